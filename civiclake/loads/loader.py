@@ -12,7 +12,7 @@ from civiclake.loads.lake import Lake
 from civiclake.loads.merge import append_missing
 from civiclake.loads.options import InvalidOptions, LoadOptions
 from civiclake.loads.run_log import RunReport
-from civiclake.sources.records import drop_undated, normalize
+from civiclake.sources.records import drop_undated, readable_records, with_partition_columns
 from civiclake.sources.window import Cursor, Feed, LoadWindow, load_order
 from civiclake.storage.scratch import cached
 
@@ -49,11 +49,9 @@ class Loader:
             mode, window = "incremental", self._resume(cursor, run_time)
 
         try:
-            self._lake.table.open()
-            batch = self._lake.archive.write(self._feed.take(window, now, options.max_records), run_time.date())
-            records, last = self._store(batch) if batch else (0, None)
+            records, cursor, batch = self._store(self._feed.take(window, now, options.max_records), run_time)
             hit_limit = options.max_records is not None and records >= options.max_records
-            report = RunReport(mode, run_time, window.start, records, hit_limit, last or Cursor(run_time), batch)
+            report = RunReport(mode, run_time, window.start, records, hit_limit, cursor, batch)
             self._lake.runs.record(report)
         except Exception as error:
             log.error("The %s load up to %s failed and left the cursor unchanged: %s", mode, run_time, error)
@@ -94,9 +92,14 @@ class Loader:
                 outcomes.append((event.event_id, run.mode, *figures))
         return self._lake.spark.createDataFrame(outcomes, _EVENT_OUTCOME_SCHEMA)
 
-    def _store(self, batch: str) -> tuple[int, Cursor | None]:
-        """Load an archived batch into the table; returns its size and its last record."""
-        with cached(drop_undated(normalize(self._lake.archive.read_batch(batch)))) as rows:
-            records, last = rows.agg(F.count("*"), F.max(F.struct(*load_order()))).first()
-            append_missing(self._lake.table, rows)
-        return records, Cursor(last.created_date, last.unique_key, last.record_id) if last else None
+    def _store(self, taken: DataFrame, run_time: datetime) -> tuple[int, Cursor, str | None]:
+        """Archive and append the records. Returns their number, the next cursor and the archive's batch."""
+        table = self._lake.table.open()
+        with cached(with_partition_columns(readable_records(taken))) as rows:
+            position = F.when(F.col("created_date").isNotNull(), F.struct(*load_order()))
+            records, last = rows.agg(F.count("*"), F.max(position)).first()
+            batch = self._lake.archive.write(rows, run_time.date()) if records else None
+            if last is None:
+                return records, Cursor(run_time), batch
+            append_missing(table, drop_undated(rows))
+        return records, Cursor(last.created_date, last.unique_key, last.record_id), batch

@@ -1,11 +1,14 @@
 """Ways to bring typed rows into the request table that are safe to repeat."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.operators.joins import match_on
+from civiclake.operators.joins import match_on, without_keys
 from civiclake.operators.ranking import first_per_key
 from civiclake.schema import COLUMNS, PARTITION_COLUMNS
 from civiclake.sources.published_feed import latest_versions
@@ -13,10 +16,38 @@ from civiclake.sources.records import drop_undated, normalize
 from civiclake.storage.request_table import Month, RequestTable, arranged_by_month, in_months, months_of
 from civiclake.storage.scratch import materialize
 
+# A batch's keys are broadcast up to this measured size, with an allowance per key for the hash table.
+BROADCAST_KEY_BYTES = 32 * 1024 * 1024
+_BYTES_PER_ENTRY = 32
+
 # What identifies a request that has no key. The location is left out because its spacing is not stable.
 _CONTENT = [name for name in COLUMNS if name != "location"]
 
 
+@dataclass(frozen=True)
+class _Extent:
+    """What a batch covers, which limits how much of the table has to be looked at."""
+
+    least_key: str | None
+    greatest_key: str | None
+    key_bytes: int
+    keyless_months: list[Month]
+
+    @classmethod
+    def of(cls, batch: DataFrame) -> _Extent:
+        least, greatest, key_bytes, months = batch.agg(
+            F.min("unique_key"),
+            F.max("unique_key"),
+            F.sum(F.octet_length("unique_key") + _BYTES_PER_ENTRY),
+            F.collect_set(F.when(F.isnull("unique_key"), F.struct(*PARTITION_COLUMNS))),
+        ).first()
+        return cls(least, greatest, key_bytes or 0, [Month(*month) for month in months])
+
+    @property
+    def is_small(self) -> bool:
+        return self.key_bytes <= BROADCAST_KEY_BYTES
+
+
 def first_arrivals(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """One row per request, the first by `order`, in the table's columns."""
     identified = rows.select(*COLUMNS, *order, F.when(F.isnull("unique_key"), F.struct(*_CONTENT)).alias("content"))
@@ -34,18 +65,11 @@ def append_missing(table: RequestTable, batch: DataFrame) -> None:
     keyless = first_per_key(batch.where(~has_key), _CONTENT, ["location"])
 
     if table.open().months():
-        least, greatest, keyless_months = batch.agg(
-            F.min("unique_key"), F.max("unique_key"), F.collect_set(F.when(~has_key, F.struct(*PARTITION_COLUMNS)))
-        ).first()
-        stored = table.read()
-        # A key may lie in any month, but keys rise with time, so their range skips most row groups.
-        # An anti join alone would shuffle every stored key; the semi join can broadcast a small batch.
-        in_range = stored.select("unique_key").where(F.col("unique_key").between(least, greatest))
-        known = in_range.join(keyed.select("unique_key"), "unique_key", "left_semi").distinct()
-        keyed = keyed.join(known, "unique_key", "left_anti")
-
-        stored_keyless = stored.where(~has_key & in_months(Month(*month) for month in keyless_months))
-        keyless = match_on(keyless, stored_keyless.select(*_CONTENT).distinct(), _CONTENT, "left_anti")
+        stored, extent = table.read(), _Extent.of(batch)
+        known = _stored_copies(stored, keyed, extent, ["unique_key"]).select("unique_key")
+        keyed = keyed.join(F.broadcast(known) if extent.is_small else known, "unique_key", "left_anti")
+        stored_keyless = stored.where(~has_key & in_months(extent.keyless_months)).select(*_CONTENT).distinct()
+        keyless = match_on(keyless, stored_keyless, _CONTENT, "left_anti") if extent.keyless_months else keyless.limit(0)
 
     table.append(keyed.unionByName(keyless))
 
@@ -56,9 +80,29 @@ def upsert_latest(table: RequestTable, records: DataFrame) -> None:
     Only the months that lose or gain a row are rewritten.
     """
     updates = materialize(latest_versions(drop_undated(normalize(records))).select(*COLUMNS), "updates")
-    keys = updates.select("unique_key")
-    stored = table.open().read()
-    touched = months_of(stored.join(keys, "unique_key", "left_semi").unionByName(updates))
-    if touched:
-        kept = stored.where(in_months(touched)).join(keys, "unique_key", "left_anti")
-        table.replace_months(touched, arranged_by_month(kept.unionByName(updates)))
+    stored, extent = table.open().read(), _Extent.of(updates)
+    outdated = _stored_copies(stored, updates, extent, ["unique_key", *PARTITION_COLUMNS])
+    touched = months_of(outdated.unionByName(updates.select(*outdated.columns)))
+    if not touched:
+        return
+
+    rows, keys = stored.where(in_months(touched)), updates.select("unique_key")
+    if extent.is_small:
+        kept = rows.join(F.broadcast(keys), "unique_key", "left_anti")
+    else:
+        kept = without_keys(rows, keys, "unique_key", spread=F.col("_metadata.row_index"))
+    table.replace_months(touched, arranged_by_month(kept.unionByName(updates)))
+
+
+def _stored_copies(stored: DataFrame, batch: DataFrame, extent: _Extent, columns: list[str]) -> DataFrame:
+    """The distinct `columns` of the stored rows whose key is in `batch`.
+
+    A key may lie in any month, but keys rise with time, so their range skips most row groups. With
+    a small batch only the matches are shuffled; otherwise copies of a key are merged first.
+    """
+    in_range = stored.select(*columns).where(F.col("unique_key").between(extent.least_key, extent.greatest_key))
+    keys = batch.select("unique_key")
+    if extent.is_small:
+        return in_range.join(F.broadcast(keys), "unique_key", "left_semi").distinct()
+    # Spark would move a semi join below the distinct; the batch has each key once, so an inner join does as well.
+    return in_range.distinct().join(keys, "unique_key")

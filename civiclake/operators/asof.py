@@ -6,34 +6,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclake.functions.clock import day_of
+from civiclake.operators.joins import match_on
 
 
 def with_next_event(probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, output: str) -> DataFrame:
-    """Add `output` to `probes`: the earliest `time` of `events` strictly after the probe's, for the same keys.
+    """The distinct `probes` with their `count` and `output`: the first `time` of the keys' `events` strictly after.
 
-    Keys and times must not be null. Probes and events share one timeline, cut into days so that a
-    hot key is spread over as many tasks as it has days. A probe with no later event on its own day
-    takes the first event of the days that follow.
+    Times must not be null. Probes and events share one timeline, cut into days so that a hot key is
+    spread over as many tasks as it has days. A probe with no later event on its own day takes the
+    first event of the days that follow.
     """
-    marks = events.select(*keys, time).distinct().withColumn("_event", F.col(time))
-    timeline = probes.unionByName(marks, allowMissingColumns=True).withColumn("_day", day_of(time))
+    marks = events.select(*keys, time, F.lit(True).alias("_is_event"))
+    both = probes.withColumn("_is_event", F.lit(False)).unionByName(marks, allowMissingColumns=True)
+    timeline = both.groupBy(*both.columns).count().withColumn("_day", day_of(time))
+    event_time = F.when(F.col("_is_event"), F.col(time))
 
     later_days = Window.partitionBy(*keys).orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
     after_day = (
         timeline.groupBy(*keys, "_day")
-        .agg(F.min("_event").alias("_first"))
-        .select(*keys, "_day", F.min("_first").over(later_days).alias("_after_day"))
+        .agg(F.min(event_time).alias("_first"), F.sum(F.when(~F.col("_is_event"), F.col("count"))).alias("_probes"))
+        .withColumn("_after_day", F.min("_first").over(later_days))
+        .where((F.col("_probes") > 0) & F.col("_after_day").isNotNull())
+        .select(*keys, "_day", "_after_day")
     )
 
-    # Latest first, and at equal times probes before events, so the rows above a probe are strictly later.
+    # Latest first, and at equal times probes before events, so the events above a probe are strictly later.
     later_that_day = (
-        Window.partitionBy(*keys, "_day")
-        .orderBy(F.desc(time), F.asc_nulls_first("_event"))
-        .rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*keys, "_day").orderBy(F.desc(time), "_is_event").rowsBetween(Window.unboundedPreceding, -1)
     )
-    return (
-        timeline.withColumn("_same_day", F.min("_event").over(later_that_day))
-        .where(F.col("_event").isNull())
-        .join(after_day, [*keys, "_day"])
-        .select(*probes.columns, F.coalesce("_same_day", "_after_day").alias(output))
+    probed = timeline.withColumn("_same_day", F.min(event_time).over(later_that_day)).where(~F.col("_is_event"))
+    return match_on(probed, after_day, [*keys, "_day"], "left").select(
+        *probes.columns, "count", F.coalesce("_same_day", "_after_day").alias(output)
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,3 +16,20 @@ def match_on(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str =
     renamed = {key: f"_matched_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def without_keys(rows: DataFrame, keys: DataFrame, key: str, spread: Column, hot_keys: int = 2_000) -> DataFrame:
+    """The rows whose `key` is not among the distinct `keys`, when both sides are large.
+
+    The `hot_keys` most repeated keys are looked up beforehand. Their rows, and those without a
+    key, are then dropped at once or salted with `spread`, any number that varies from row to row.
+    """
+    copies = rows.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > 1)
+    hottest = copies.orderBy(F.desc("count")).limit(hot_keys)
+    is_listed = dict(hottest.join(keys.withColumn("listed", F.lit(True)), key, "left").select(key, "listed").collect())
+
+    unlisted = F.isnull(key) | ~F.col(key).isin([hot for hot, listed in is_listed.items() if listed])
+    salt = F.when(F.isnull(key) | F.col(key).isin(list(is_listed)), spread).otherwise(0)
+    salted = rows.withColumn("_salted", F.struct(key, salt.cast("long").alias("salt"))).where(unlisted)
+    unsalted = keys.select(F.struct(key, F.lit(0).cast("long").alias("salt")).alias("_salted"))
+    return salted.join(unsalted, "_salted", "left_anti").drop("_salted")

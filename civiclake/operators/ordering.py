@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from civiclake.storage.scratch import materialize
 
-# Spark's top-k gathers its result in one task, which suits no more rows than this.
-TOP_K_LIMIT = 20_000
+# Spark's top-k sends up to k rows from every partition to one task, which should get no more than this.
+TOP_K_ROWS = 200_000
 
 
 def sorted_blocks(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
@@ -21,9 +21,9 @@ def sorted_blocks(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     return materialize(rows.orderBy(*order).withColumns(numbered), "sorted")
 
 
-def first_rows(rows: DataFrame, order: Sequence[str | Column], n: int, top_k_limit: int = TOP_K_LIMIT) -> DataFrame:
+def first_rows(rows: DataFrame, order: Sequence[str | Column], n: int, top_k_rows: int = TOP_K_ROWS) -> DataFrame:
     """The first `n` rows by `order`, for any `n`."""
-    if n <= top_k_limit:
+    if n * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= top_k_rows:
         return rows.orderBy(*order).limit(n)
     blocks = sorted_blocks(rows, order)
     for start, size in sorted(blocks.groupBy("block").agg(F.min("place"), F.count("*")).drop("block").collect()):

@@ -15,7 +15,7 @@ def describe_exactly(
     keys: Sequence[str],
     value: str,
     percents: Sequence[int],
-    sort_limit: int = 1_000_000,
+    sort_limit: int = 100_000,
     slices: int = 4096,
 ) -> DataFrame:
     """Per group: count, mean, max and a column p<percent> for each percentile of a non-null integer `value`.

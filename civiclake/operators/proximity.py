@@ -25,7 +25,8 @@ _CHUNK_REPORTS = 16
 
 _POINT = ("latitude", "longitude")
 _MOMENT = ("kind", "time", *_POINT)
-_SLAB = ("kind", "tile_row", "tile_column", "slab")
+# The hash of the other four comes first because sorts are fast when the first column tells rows apart.
+_SLAB = ("slab_hash", "kind", "tile_row", "tile_column", "slab")
 _BOX = ("kind", "slot", "cell_row", "cell_column")
 
 
@@ -111,7 +112,7 @@ def _stretches_to_search(reports: DataFrame, grid: _Grid, horizon: int) -> DataF
             reports.withColumn("tick", epoch_micros("time")), "latitude", "latitude", "longitude", "longitude"
         )
         .withColumn("slab", F.explode(F.sequence(home["slab"], floor_div(tick + horizon, slab_length))))
-        .withColumns(grid.cell())
+        .withColumns({"slab_hash": F.xxhash64(*_SLAB[1:]), **grid.cell()})
     )
 
     slab = Window.partitionBy(*_SLAB)

@@ -41,7 +41,7 @@ QUALIFY row_number() OVER (PARTITION BY unique_key ORDER BY resolution_action_up
 
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each column is filled, month by month."""
-    return table.column_completeness(tables.requests(spark, data_dir))
+    return table.column_completeness(tables.spread_over_cores(tables.requests(spark, data_dir)))
 
 
 COLUMN_COMPLETENESS_SQL = " UNION ALL ".join(

@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.functions.clock import instant
-from civiclake.plans.settings import NOW, REPORT_YEAR, scratch_lake
+from civiclake.plans.settings import NOW, REPORT_YEAR, scratch_database_name, scratch_lake
 from civiclake.quality import table as table_checks
 from civiclake.reports.filters import in_partition
+from civiclake.schema import REQUEST_SCHEMA
 from civiclake.sources import tables
 from civiclake.storage import views
+from civiclake.storage.catalog import create_database, create_external_table
 from civiclake.storage.request_table import Month, write_partitioned
+from civiclake.storage.scratch import scratch_folder
 from civiclake.storage.sql_cache import SqlCache
 
 CHECKED_MONTH = 2
@@ -57,10 +60,18 @@ def partition_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_partition(tables.requests(spark, data_dir), REPORT_YEAR, CHECKED_MONTH).limit(PREVIEW_ROWS)
 
 
+def _database_with_requests(spark: SparkSession, data_dir: str) -> str:
+    """A new database whose table `requests` reads the input where it lies."""
+    database = scratch_database_name()
+    create_database(spark, database, scratch_folder(spark, "database"))
+    create_external_table(spark, f"{database}.requests", REQUEST_SCHEMA, tables.location(spark, data_dir, "requests"))
+    return database
+
+
 def recent_requests_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """This and last calendar year's requests, newest first, read through the view `recent_requests`."""
-    tables.requests(spark, data_dir).createOrReplaceTempView("stored_requests")
-    return views.create_recent_view(spark, "recent_requests", "stored_requests", NOW.date())
+    database = _database_with_requests(spark, data_dir)
+    return views.create_recent_view(spark, f"{database}.recent_requests", f"{database}.requests", NOW.date())
 
 
 RECENT_REQUESTS_VIEW_SQL = f"""
@@ -70,8 +81,8 @@ SELECT {", ".join(views.RECENT_COLUMNS)} FROM requests WHERE try_cast(year AS IN
 
 def deduplicated_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests without exact copies, read through the view `distinct_requests`."""
-    tables.requests(spark, data_dir).createOrReplaceTempView("stored_requests")
-    return views.create_deduplicated_view(spark, "distinct_requests", "stored_requests")
+    database = _database_with_requests(spark, data_dir)
+    return views.create_deduplicated_view(spark, f"{database}.distinct_requests", f"{database}.requests")
 
 
 DEDUPLICATED_VIEW_SQL = "SELECT DISTINCT * FROM requests"

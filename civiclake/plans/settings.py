@@ -28,6 +28,11 @@ def selected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return DASHBOARD_FILTER.apply(tables.requests(spark, data_dir))
 
 
+def scratch_database_name() -> str:
+    """A name that no other run uses."""
+    return f"civic_{unique_name()}"
+
+
 def scratch_lake(spark: SparkSession) -> Lake:
     """An empty lake with a database of its own."""
-    return Lake(spark, scratch_folder(spark, "lake"), f"civic_{unique_name()}")
+    return Lake(spark, scratch_folder(spark, "lake"), scratch_database_name())

@@ -86,7 +86,7 @@ def recurrence_after_closure(requests: DataFrame, within: timedelta = timedelta(
     """Per agency: how often a closure is followed by a new request of the same type at the same address."""
     problem = ["incident_address", "complaint_type"]
     rows = with_values(requests, *problem)
-    closures = closed_requests(rows).groupBy(*problem, F.col("closed_date").alias("time"), "agency_name").count()
+    closures = closed_requests(rows).select(*problem, F.col("closed_date").alias("time"), "agency_name")
     reports = rows.select(*problem, F.col("created_date").alias("time"))
     followed = with_next_event(closures, reports, problem, "time", "successor")
 

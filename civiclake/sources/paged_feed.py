@@ -37,11 +37,12 @@ def judge_pages(calls: DataFrame) -> DataFrame:
     answers = (F.col("attempt") <= MAX_ATTEMPTS) & ~busy
     elements = F.when(F.col("http_status") == OK, F.array_size(parse_array(F.col("body")))).alias("elements")
     answer = F.when(answers, F.struct("requested_at", "response_id", "page_limit", elements))
-    pages = (
+    pages = materialize(
         calls.select("fetch_id", "page_offset", busy.alias("busy"), answer.alias("answer"))
         .groupBy("fetch_id", "page_offset")
         .agg(F.count("*").alias("calls"), F.count_if("busy").alias("busy_calls"), F.min("answer").alias("answer"))
-        .select("fetch_id", "page_offset", "calls", "busy_calls", "answer.*")
+        .select("fetch_id", "page_offset", "calls", "busy_calls", "answer.*"),
+        "pages",
     )
 
     good = F.col("elements").isNotNull()
@@ -81,7 +82,7 @@ def read_fetches(calls: DataFrame, fields: Sequence[str]) -> DataFrame:
 
     A failed fetch has no rows, just like an empty one; `fetch_outcomes` lists which is which.
     """
-    pages = materialize(judge_pages(calls), "judged-pages")
+    pages = judge_pages(calls)
     failed, first = pages.where(F.col("outcome") == "failed").agg(F.count_distinct("fetch_id"), F.min("fetch_id")).first()
     if failed:
         log.warning("%d fetches failed and give no records; the first is fetch %d", failed, first)

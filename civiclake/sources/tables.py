@@ -1,6 +1,9 @@
 """The input tables, each a Parquet file or folder `<name>.parquet` in a data folder."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from civiclake.schema import RECORD_SCHEMA, REQUEST_SCHEMA
 from civiclake.storage.paths import ClusterPath
@@ -18,42 +21,52 @@ DASHBOARD_FILTER_SCHEMA = (
 _SPLIT_BYTES = 128 * 1024 * 1024
 
 
+def location(spark: SparkSession, data_dir: str, table: str) -> str:
+    """The full path of an input table."""
+    return str(ClusterPath(spark, f"{data_dir}/{table}.parquet"))
+
+
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table, one row per stored copy of a request."""
-    return spark.read.schema(REQUEST_SCHEMA).parquet(f"{data_dir}/requests.parquet")
+    return _read(spark, data_dir, "requests", REQUEST_SCHEMA)
 
 
 def feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw feed, one row per published version of a request."""
-    path = f"{data_dir}/feed_records.parquet"
-    return _spread_for_parsing(spark.read.schema(RECORD_SCHEMA).parquet(path), path, "record_id")
+    return spread_over_cores(_read(spark, data_dir, "feed_records", RECORD_SCHEMA))
 
 
 def feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recorded answers of the paged feed, one row per HTTP call."""
-    path = f"{data_dir}/feed_pages.parquet"
-    return _spread_for_parsing(spark.read.schema(FEED_PAGE_SCHEMA).parquet(path), path, "response_id")
+    return spread_over_cores(_read(spark, data_dir, "feed_pages", FEED_PAGE_SCHEMA))
 
 
 def archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived batches, one row per file with a JSON array."""
-    path = f"{data_dir}/archive_files.parquet"
-    return _spread_for_parsing(spark.read.schema(ARCHIVE_FILE_SCHEMA).parquet(path), path, "file_id")
+    return spread_over_cores(_read(spark, data_dir, "archive_files", ARCHIVE_FILE_SCHEMA))
 
 
 def load_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls of the load, each with its options as JSON."""
-    return spark.read.schema(LOAD_EVENT_SCHEMA).parquet(f"{data_dir}/load_events.parquet")
+    return _read(spark, data_dir, "load_events", LOAD_EVENT_SCHEMA)
 
 
 def dashboard_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Selections saved in the dashboard."""
-    return spark.read.schema(DASHBOARD_FILTER_SCHEMA).parquet(f"{data_dir}/dashboard_filters.parquet")
+    return _read(spark, data_dir, "dashboard_filters", DASHBOARD_FILTER_SCHEMA)
+
+
+def spread_over_cores(table: DataFrame) -> DataFrame:
+    """Ahead of costly work per row, share out a table too small to give every core a split.
+
+    A large table has splits enough and is not shuffled.
+    """
+    spark, files = table.sparkSession, table.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) < cores and sum(ClusterPath(spark, unquote(file)).size() for file in files) < cores * _SPLIT_BYTES:
+        return table.repartition(cores, "_metadata.row_index")
+    return table
 
 
-def _spread_for_parsing(rows: DataFrame, path: str, row_id: str) -> DataFrame:
-    """Share out a table of JSON that is too small to give every core a split; a large one is not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) < cores and ClusterPath(rows.sparkSession, path).size() < cores * _SPLIT_BYTES:
-        return rows.repartition(cores, row_id)
-    return rows
+def _read(spark: SparkSession, data_dir: str, table: str, schema: StructType | str) -> DataFrame:
+    return spark.read.schema(schema).parquet(location(spark, data_dir, table))

@@ -1,6 +1,9 @@
 """Catalog statements, with names and text quoted so that they cannot change the statement."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 
 def quote_name(name: str) -> str:
@@ -19,3 +22,14 @@ def create_database(spark: SparkSession, name: str, location: str, comment: str
         f"CREATE DATABASE IF NOT EXISTS {quote_name(name)} "
         f"COMMENT {quote_text(comment)} LOCATION {quote_text(location)}"
     )
+
+
+def create_external_table(
+    spark: SparkSession, name: str, schema: StructType, location: str, partitioned_by: Sequence[str] = ()
+) -> None:
+    """Declare a table over Snappy Parquet files unless it exists. Dropping it leaves the files."""
+    partitioning = f"PARTITIONED BY ({', '.join(map(quote_name, partitioned_by))})" if partitioned_by else ""
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {quote_name(name)} ({schema.toDDL()}) "
+        f"USING parquet OPTIONS (compression 'snappy') {partitioning} LOCATION {quote_text(location)}"
+    )

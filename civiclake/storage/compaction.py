@@ -9,7 +9,7 @@ from civiclake.functions.numbers import ceil_div
 from civiclake.schema import PARTITION_COLUMNS
 from civiclake.storage.request_table import Month, RequestTable, in_months
 
-TARGET_FILE_BYTES = 256 * 1024 * 1024
+TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 def file_counts(table: RequestTable) -> DataFrame:

@@ -10,7 +10,6 @@ from civiclake.functions.clock import next_run_date
 from civiclake.functions.text import is_filled
 from civiclake.schema import RECORD_SCHEMA
 from civiclake.storage.paths import ClusterPath, unique_name
-from civiclake.storage.scratch import cached
 
 _BATCH_IN_PATH = r"/(raw/\d{4}/\d\d/\d\d/[^/]+)/[^/]+$"
 _PARALLEL_MOVES = 8
@@ -31,13 +30,10 @@ class RawArchive:
         self._spark = spark
         self._root = ClusterPath(spark, root)
 
-    def write(self, records: DataFrame, run_date: date) -> str | None:
-        """Archive one run's records and return the name of the batch. Without records, nothing is written."""
-        with cached(records.select(*RECORD_SCHEMA.names)) as taken:
-            if taken.count() == 0:
-                return None
-            batch = f"{_day_folder(run_date)}/{unique_name()}"
-            taken.hint("rebalance").write.parquet(str(self._root / batch))
+    def write(self, records: DataFrame, run_date: date) -> str:
+        """Archive one run's records and return the name of the batch."""
+        batch = f"{_day_folder(run_date)}/{unique_name()}"
+        records.select(*RECORD_SCHEMA.names).hint("rebalance").write.parquet(str(self._root / batch))
         return batch
 
     def write_history(self, records: DataFrame) -> None:
@@ -57,10 +53,6 @@ class RawArchive:
         with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
             list(pool.map(publish, staging.names()))
 
-    def read_batch(self, batch: str) -> DataFrame:
-        """The records of one batch."""
-        return self._spark.read.schema(RECORD_SCHEMA).parquet(str(self._root / batch))
-
     def read(self, under: str = "raw") -> DataFrame:
         """The records of the archive, or of one year, month or day, with batch, folder and run_date."""
         start = self._root / under

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.schema import COLUMNS, PARTITION_COLUMNS, REQUEST_SCHEMA
-from civiclake.storage.catalog import create_database, quote_name, quote_text
+from civiclake.storage.catalog import create_database, create_external_table, quote_name, quote_text
 from civiclake.storage.journal import Journal
 from civiclake.storage.paths import ClusterPath, unique_name
 from civiclake.storage.scratch import materialize
@@ -88,11 +88,7 @@ class RequestTable:
         """Create the database and the table unless they exist. No partition is registered."""
         create_database(self.spark, self.database, self.root)
         ClusterPath(self.spark, self.folder).make_folder()
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._sql_name} ({REQUEST_SCHEMA.toDDL()}) "
-            f"USING parquet OPTIONS (compression 'snappy') "
-            f"PARTITIONED BY (year, month) LOCATION {quote_text(self.folder)}"
-        )
+        create_external_table(self.spark, self.name, REQUEST_SCHEMA, self.folder, PARTITION_COLUMNS)
 
     def discover_partitions(self) -> None:
         """Register every month that has a folder, including those that a stopped job left behind."""

@@ -24,20 +24,19 @@ RECENT_COLUMNS = (
 
 
 def _create_view(spark: SparkSession, view: str, query: str) -> DataFrame:
-    """A name with a database makes a lasting view; a bare name makes one for this session."""
-    kind = "VIEW" if "." in view else "TEMPORARY VIEW"
-    spark.sql(f"CREATE OR REPLACE {kind} {quote_name(view)} AS {query}")
+    spark.sql(f"CREATE OR REPLACE VIEW {quote_name(view)} AS {query}")
     return spark.table(quote_name(view))
 
 
 def create_recent_view(spark: SparkSession, view: str, table: str, today: date | None = None) -> DataFrame:
     """Requests from last calendar year on, newest first. Without `today`, the view moves with the clock."""
     this_year = today.year if today else "year(current_date())"
+    # The second sort key lets Spark share out a flood of rows with one created_date.
     return _create_view(
         spark,
         view,
         f"SELECT {', '.join(RECENT_COLUMNS)} FROM {quote_name(table)} "
-        f"WHERE try_cast(year AS INT) >= {this_year} - 1 ORDER BY created_date DESC",
+        f"WHERE try_cast(year AS INT) >= {this_year} - 1 ORDER BY created_date DESC, _metadata.row_index",
     )
 
 

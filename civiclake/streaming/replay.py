@@ -27,7 +27,9 @@ def replay(rows: DataFrame, job: StreamJob, folder: str, min_batches: int = 3) -
     rows.select(*job.schema.names).write.option("maxRecordsPerFile", rows_per_file).parquet(str(waiting), mode="append")
     files = sorted(waiting.names(), key=_numbers_in)
     per_batch = min(FILES_PER_BATCH, math.ceil(len(files) / min_batches))
-    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), size // _ROWS_PER_STATE_PARTITION + 1)
+    # Adaptive execution cannot merge state partitions, and each costs files in every batch.
+    useful_partitions = max(spark.sparkContext.defaultParallelism, size // _ROWS_PER_STATE_PARTITION)
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), useful_partitions)
 
     for first in range(0, len(files), per_batch):
         for name in files[first : first + per_batch]:
