@@ -2,14 +2,17 @@
 
 Left alone, `from_json` takes single quotes and NaN, ignores whatever follows the first value and
 returns the readable beginning of a cut-off document. To tell a damaged download from a whole one,
-the text is parsed inside an envelope whose last member is reached only if the text ends cleanly.
+the text is parsed as the first element of an array, followed by a marker that no input contains.
+Only one complete value leaves the marker in second place.
 """
 
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MARKER = f"m{uuid.uuid4().hex[:12]}"
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -18,35 +21,32 @@ _OPTIONS = {
 _TEXT_OPENING_WITH_BRACE = r'"(\{|\\u007[bB])'
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` a single time, however often `use` mentions it."""
-    return F.transform(F.array(value), use)[0]
+def _parse_whole(text: Column, data_type: str, marker: str, is_marker: Callable[[Column], Column]) -> Column:
+    wrapped = F.concat(F.lit(f'{{"{_MARKER}":['), text, F.lit(f",{marker}]}}"))
+    envelope = F.from_json(wrapped, f"{_MARKER} array<{data_type}>, damage string", _OPTIONS)
 
+    def sole_value(parsed: Column) -> Column:
+        values = parsed[_MARKER]
+        return F.when(parsed["damage"].isNull() & is_marker(F.get(values, 1)), F.get(values, 0))
 
-def parse_json(text: Column, data_type: str) -> Column:
-    """The one value of type `data_type` that `text` holds, or null."""
-    envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}')),
-        f"values array<{data_type}>, complete boolean, damage string",
-        _OPTIONS,
-    )
+    # As the argument of a lambda, the envelope is parsed once however often it is mentioned.
+    return F.transform(F.array(envelope), sole_value)[0]
 
-    def sole_value(parsed: Column) -> Column:
-        whole = parsed["complete"] & parsed["damage"].isNull() & (F.size(parsed["values"]) == 1)
-        return F.when(whole, F.get(parsed["values"], 0))
 
-    return _once(envelope, sole_value)
+def parse_struct(text: Column, members: str) -> Column:
+    """A struct with `members`, given in DDL; null unless `text` is an object in which they have these types."""
+    marked = f"struct<{members}, {_MARKER} boolean>"
+    return _parse_whole(text, marked, f'{{"{_MARKER}":true}}', lambda value: value[_MARKER])
 
 
 def parse_object(text: Column, fields: Iterable[str]) -> Column:
-    """A struct of the named members as text, nested ones as JSON; null unless `text` is an object."""
-    members = ", ".join(f"`{name}` string" for name in fields)
-    return parse_json(text, f"struct<{members}>")
+    """A struct with the named members as text, nested ones as JSON; null unless `text` is an object."""
+    return parse_struct(text, ", ".join(f"`{name}` string" for name in fields))
 
 
 def parse_array(text: Column) -> Column:
     """The elements as text, nested ones as JSON; null unless `text` is an array."""
-    return parse_json(text, "array<string>")
+    return _parse_whole(text, "array<string>", f'["{_MARKER}"]', lambda value: F.get(value, 0) == _MARKER)
 
 
 def array_objects(text: Column) -> Column:

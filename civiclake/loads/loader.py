@@ -49,6 +49,7 @@ class Loader:
             mode, window = "incremental", self._resume(cursor, run_time)
 
         try:
+            self._lake.table.open()
             records, cursor, batch = self._store(self._feed.take(window, now, options.max_records), run_time)
             hit_limit = options.max_records is not None and records >= options.max_records
             report = RunReport(mode, run_time, window.start, records, hit_limit, cursor, batch)
@@ -94,12 +95,11 @@ class Loader:
 
     def _store(self, taken: DataFrame, run_time: datetime) -> tuple[int, Cursor, str | None]:
         """Archive and append the records. Returns their number, the next cursor and the archive's batch."""
-        table = self._lake.table.open()
         with cached(with_partition_columns(readable_records(taken))) as rows:
             position = F.when(F.col("created_date").isNotNull(), F.struct(*load_order()))
             records, last = rows.agg(F.count("*"), F.max(position)).first()
             batch = self._lake.archive.write(rows, run_time.date()) if records else None
             if last is None:
                 return records, Cursor(run_time), batch
-            append_missing(table, drop_undated(rows))
+            append_missing(self._lake.table, drop_undated(rows))
         return records, Cursor(last.created_date, last.unique_key, last.record_id), batch

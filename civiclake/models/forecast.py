@@ -50,10 +50,10 @@ def forecast_daily_volume(requests: DataFrame, first: date, last: date, horizon_
 
 
 def _without_storms() -> Column:
-    """The count, cut to what is plausible beside the weeks around it, so that one storm is not taken for a season."""
+    """The count or, far above the weeks around it, their median, so that one storm is not taken for a season."""
     around = Window.partitionBy("borough").orderBy("date").rowsBetween(-_NEIGHBOR_DAYS, _NEIGHBOR_DAYS)
-    usual = F.avg("count").over(around)
-    return F.least(F.col("count").cast("double"), 1.1 * usual + 3 * F.sqrt(usual))
+    usual = F.percentile("count", 0.5).over(around)
+    return F.when(F.col("count") > 1.25 * usual + 4 * F.sqrt(usual + 1), usual).otherwise(F.col("count"))
 
 
 def _predictors(starts: dict[str, date], last: date) -> list[Column]:

@@ -15,8 +15,6 @@ from civiclake.operators.ranking import commonest
 from civiclake.reports.filters import with_values
 from civiclake.storage.scratch import materialize
 
-_RESULT_SCHEMA = "agency_name string, topic_id int, topic_terms string, typical_note string, count long, share double"
-
 # Usual stop words that decide what a note means.
 _NEGATIONS = ("no", "nor", "not", "cannot")
 _AGENCY_STAND_IN = "agency"
@@ -30,14 +28,34 @@ def resolution_topics(requests: DataFrame, k: int = 14) -> DataFrame:
 
     Topics are k-means clusters of whole notes as unit TF-IDF vectors, numbered from the largest.
     Agency names are masked so that notes group by outcome, not by author. Notes are mostly stock
-    phrases, so each distinct one is read once and carries its count. Notes without words are left out.
+    phrases, so each distinct one is read once and carries its count. Notes without a telling word
+    form one more topic, which has no terms.
     """
     notes = with_values(requests, "resolution_description").groupBy("agency_name", "resolution_description").count()
-    notes = materialize(notes, "notes")
-    wordings = materialize(_with_terms(_without_agency_names(notes)), "wordings")
+    wordings = materialize(_with_terms(_without_agency_names(materialize(notes, "notes"))), "wordings")
+    assigned = _clustered(wordings, k)
+
+    # The window sees one row per topic.
+    by_size = Window.orderBy(F.desc("size"), "typical_note")
+    topics = (
+        assigned.groupBy("cluster", "note")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("cluster")
+        .agg(F.sum("count").alias("size"), commonest("note").alias("typical_note"))
+        .withColumn("topic_id", F.row_number().over(by_size) - 1)
+    )
+    counts = assigned.groupBy("agency_name", "cluster", "topic_terms").agg(F.sum("count").alias("count"))
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("agency_name"))
+    return match_on(counts, topics, ["cluster"]).select(
+        "agency_name", "topic_id", "topic_terms", "typical_note", "count", share.alias("share")
+    )
+
+
+def _clustered(wordings: DataFrame, k: int) -> DataFrame:
+    """Add `cluster` and its weightiest `topic_terms`; both are null for a wording without terms."""
     vocabulary = commonest_values(wordings, F.explode("terms"), _VOCABULARY_SIZE)
     if not vocabulary:
-        return requests.sparkSession.createDataFrame([], _RESULT_SCHEMA)
+        return wordings.withColumns({"cluster": F.lit(None).cast("int"), "topic_terms": F.lit(None).cast("string")})
 
     stages = [
         CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="present"),
@@ -45,31 +63,14 @@ def resolution_topics(requests: DataFrame, k: int = 14) -> DataFrame:
         Normalizer(inputCol="weighted", outputCol="features"),
     ]
     vectors = Pipeline(stages=stages).fit(wordings).transform(wordings)
-    model = fit_weighted(vectors, k, tolerance=1e-3)
-    assigned = model.transform(vectors).select("agency_name", "note", "count", "prediction")
-
-    terms = [
-        ", ".join(vocabulary[index] for index in (-center).argsort(kind="stable")[:_TERMS_SHOWN] if center[index] > 0)
+    has_terms = F.size("terms") > 0
+    model = fit_weighted(vectors.where(has_terms), k, tolerance=1e-3)
+    labels = [
+        ", ".join(vocabulary[term] for term in (-center).argsort(kind="stable")[:_TERMS_SHOWN] if center[term] > 0)
         for center in model.clusterCenters()
     ]
-    topics = (
-        assigned.groupBy("prediction", "note")
-        .agg(F.sum("count").alias("count"))
-        .groupBy("prediction")
-        .agg(F.sum("count").alias("size"), commonest("note").alias("typical_note"))
-        .orderBy(F.desc("size"), "typical_note")
-        .limit(k)
-        .withColumn("topic_id", F.row_number().over(Window.orderBy(F.desc("size"), "typical_note")) - 1)
-    )
-    counts = assigned.groupBy("agency_name", "prediction").agg(F.sum("count").alias("count"))
-    return match_on(counts, topics, ["prediction"]).select(
-        "agency_name",
-        "topic_id",
-        F.get(F.lit(terms), F.col("prediction")).alias("topic_terms"),
-        "typical_note",
-        "count",
-        (F.col("count") / F.sum("count").over(Window.partitionBy("agency_name"))).alias("share"),
-    )
+    cluster = F.when(has_terms, F.col("prediction"))
+    return model.transform(vectors).withColumns({"cluster": cluster, "topic_terms": F.get(F.lit(labels), cluster)})
 
 
 def _without_agency_names(notes: DataFrame) -> DataFrame:
@@ -83,4 +84,4 @@ def _without_agency_names(notes: DataFrame) -> DataFrame:
 def _with_terms(notes: DataFrame) -> DataFrame:
     stop_words = {*StopWordsRemover.loadDefaultStopWords("english"), _AGENCY_STAND_IN}.difference(_NEGATIONS)
     terms = F.array_except(words(F.col("note")), F.split(F.lit(" ".join(sorted(stop_words))), " "))
-    return notes.withColumn("terms", terms).where(F.size("terms") > 0)
+    return notes.withColumn("terms", terms)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.plans import sql_parts as sql
+from civiclake.plans.settings import NOW
 from civiclake.quality import repairs, table
 from civiclake.schema import FIELDS, TEXT_FIELDS
 from civiclake.sources import tables
@@ -54,6 +55,21 @@ COLUMN_COMPLETENESS_SQL = " UNION ALL ".join(
 )
 
 
+def date_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, the rows whose dates cannot be right."""
+    return table.date_anomalies(tables.requests(spark, data_dir), NOW)
+
+
+DATE_ANOMALIES_SQL = f"""
+SELECT year, month, count(*) AS row_count, count(*) FILTER (created_date > {sql.NOW}) AS created_in_future,
+       count(*) FILTER (closed_date < created_date) AS closed_before_created,
+       count(*) FILTER (status = 'Closed' AND closed_date IS NULL) AS closed_without_date,
+       count(closed_date) FILTER ({sql.ACTIVE}) AS active_with_closed_date,
+       count(*) FILTER (year || '/' || month <> strftime(created_date, '%Y/%m')) AS in_wrong_folder
+FROM requests GROUP BY 1, 2
+"""
+
+
 def borough_fill_from_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that borough filters miss, with the borough that their ZIP code suggests."""
     return repairs.boroughs_from_zip(tables.requests(spark, data_dir))

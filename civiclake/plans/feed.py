@@ -6,7 +6,7 @@ from civiclake.plans import sql_parts as sql
 from civiclake.plans.settings import NOW
 from civiclake.quality import feed as audits
 from civiclake.quality.checks import check_records
-from civiclake.schema import FIELDS
+from civiclake.schema import COORDINATE_FIELDS, FIELDS, TIME_FIELDS
 from civiclake.sources import paged_feed, tables
 from civiclake.sources.records import normalize
 
@@ -138,3 +138,31 @@ FROM (SELECT unique_key, status AS feed_status FROM {sql.FEED} WHERE unique_key
       QUALIFY row_number() OVER (PARTITION BY unique_key ORDER BY published_at DESC, record_id DESC) = 1)
 LEFT JOIN requests USING (unique_key) GROUP BY 1, 2
 """
+
+
+def feed_cast_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The times and coordinates that loads silently turn into null, grouped by the shape of their text."""
+    return audits.cast_losses(tables.feed_records(spark, data_dir))
+
+
+FEED_CAST_LOSSES_SQL = f"WITH feed AS {sql.FEED}" + " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS field_name, regexp_replace(text, '[0-9]', '9', 'g') AS shape, count(*) AS lost_values,
+           min(text) AS example, min(published_at) AS first_seen, max(published_at) AS last_seen
+    FROM (SELECT published_at, try_cast(payload AS JSON) ->> '{name}' AS text FROM feed WHERE {name} IS NULL)
+    WHERE text IS NOT NULL GROUP BY 2"""
+    for name in TIME_FIELDS + COORDINATE_FIELDS
+)
+
+
+def feed_publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each agency's requests reach the feed, to choose the lookback of a backfill."""
+    return audits.publication_lag(tables.feed_records(spark, data_dir))
+
+
+FEED_PUBLICATION_LAG_SQL = f"""
+SELECT agency_name, count(*) AS requests, list(hours ORDER BY hours)[(50 * count(*) + 99) // 100] AS p50_hours,
+       list(hours ORDER BY hours)[(99 * count(*) + 99) // 100] AS p99_hours, max(hours) AS max_hours
+FROM (SELECT *, (epoch_us(published_at) - epoch_us(created_date)) / 3600000000 AS hours FROM {_FIRST_VERSIONS})
+WHERE hours >= 0 GROUP BY 1
+"""

@@ -5,14 +5,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civiclake.functions.clock import month_of, next_run_date, run_time_on
+from civiclake.functions.clock import MICROS_PER_HOUR, micros_between, month_of, next_run_date, run_time_on
 from civiclake.functions.parsing import parse_timestamp
 from civiclake.functions.strict_json import array_objects, parse_object
 from civiclake.operators.joins import match_on
+from civiclake.operators.percentiles import describe_exactly
 from civiclake.operators.ranking import first_per_key
-from civiclake.schema import FIELDS
+from civiclake.schema import COORDINATE_FIELDS, FIELDS, TIME_FIELDS
 from civiclake.sources.published_feed import PUBLICATION_ORDER, latest_versions
-from civiclake.sources.records import readable_records
+from civiclake.sources.records import readable_records, typed_field
 from civiclake.sources.window import is_active
 
 
@@ -54,8 +55,7 @@ def high_water_marks(files: DataFrame) -> DataFrame:
 
 def cursor_misses(records: DataFrame) -> DataFrame:
     """Active requests that were first published after the daily load's cursor had passed their created_date."""
-    versions = readable_records(records, ["unique_key", "created_date", "status"]).drop("payload")
-    first = first_per_key(versions.where(F.col("unique_key").isNotNull()), ["unique_key"], PUBLICATION_ORDER)
+    first = _first_versions(records, "status")
     offered = first.where(is_active() & (F.col("created_date") <= F.col("published_at"))).select(
         "unique_key", "created_date", "published_at", next_run_date("published_at").alias("run_date")
     )
@@ -83,3 +83,40 @@ def reconcile(records: DataFrame, requests: DataFrame) -> DataFrame:
         .groupBy("unique_key", "feed_status")
         .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("stored_rows"), finding.alias("finding"))
     )
+
+
+def cast_losses(records: DataFrame) -> DataFrame:
+    """Per time or coordinate field and shape of text: the values that were sent but could not be read.
+
+    Loads turn such values into null without a word. In a shape each digit is a 9, so that a change
+    of format in the feed shows up as one large row.
+    """
+    fields = TIME_FIELDS + COORDINATE_FIELDS
+    parsed = records.select("published_at", F.explode(F.array(parse_object(F.col("payload"), fields))).alias("sent"))
+    texts = {name: F.col(f"sent.{name}") for name in fields}
+    lost = [F.when(typed_field(name, text).isNull(), text).alias(name) for name, text in texts.items()]
+    return (
+        parsed.unpivot("published_at", lost, "field_name", "text")
+        .where(F.col("text").isNotNull())
+        .groupBy("field_name", F.translate("text", "012345678", "9" * 9).alias("shape"))
+        .agg(
+            F.count("*").alias("lost_values"),
+            F.min("text").alias("example"),
+            F.min("published_at").alias("first_seen"),
+            F.max("published_at").alias("last_seen"),
+        )
+    )
+
+
+def publication_lag(records: DataFrame) -> DataFrame:
+    """Per agency: how many hours after their creation requests first appear, which says how far to backfill."""
+    first = _first_versions(records, "agency_name").where(F.col("created_date") <= F.col("published_at"))
+    lags = first.withColumn("lag", micros_between(F.col("created_date"), F.col("published_at")))
+    described = describe_exactly(materialize(lags.select("agency_name", "lag"), "lags"), ["agency_name"], "lag", (50, 99))
+    hours = ((F.col(figure) / MICROS_PER_HOUR).alias(f"{figure}_hours") for figure in ("p50", "p99", "max"))
+    return described.select("agency_name", F.col("count").alias("requests"), *hours)
+
+
+def _first_versions(records: DataFrame, *fields: str) -> DataFrame:
+    versions = readable_records(records, ["unique_key", "created_date", *fields]).drop("payload")
+    return first_per_key(versions.where(F.col("unique_key").isNotNull()), ["unique_key"], PUBLICATION_ORDER)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.parsing import parse_number
-from civiclake.functions.strict_json import parse_array, parse_json, parse_object
+from civiclake.functions.strict_json import parse_array, parse_object, parse_struct
 from civiclake.operators.joins import match_on
 from civiclake.operators.ranking import commonest
 from civiclake.schema import BOROUGHS
@@ -28,7 +28,7 @@ def coordinates_from_location(requests: DataFrame) -> DataFrame:
     location = F.col("location")
     forms = requests.where(F.isnull("latitude") | F.isnull("longitude")).withColumns(
         {
-            "nested": parse_json(location, "struct<coordinates array<string>>")["coordinates"],
+            "nested": parse_struct(location, "coordinates array<string>")["coordinates"],
             "named": parse_object(location, ["latitude", "longitude"]),
             "bare": parse_array(location),
         }

@@ -1,9 +1,13 @@
 """Audits of the stored request table."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civiclake.functions.clock import instant, month_text, year_text
 from civiclake.schema import COLUMNS, COORDINATE_FIELDS, FIELDS, PARTITION_COLUMNS, TEXT_FIELDS, TIME_FIELDS
+from civiclake.sources.window import is_active
 from civiclake.storage.request_table import Month, RequestTable, in_months
 
 
@@ -77,3 +81,21 @@ def column_completeness(requests: DataFrame) -> DataFrame:
         rows_where(F.trim("text") == "").alias("blank_count"),
         F.count_if(~missing).alias("distinct_count"),
     )
+
+
+def date_anomalies(requests: DataFrame, now: datetime) -> DataFrame:
+    """Per month: the rows whose dates contradict each other, their status or their folder.
+
+    These are the rows that closing times leave out, that a backlog never sheds, or that a filter
+    which skips folders would miss.
+    """
+    created, closed = F.col("created_date"), F.col("closed_date")
+    anomalies = {
+        "created_in_future": created > instant(now),
+        "closed_before_created": closed < created,
+        "closed_without_date": (F.col("status") == "Closed") & closed.isNull(),
+        "active_with_closed_date": is_active() & closed.isNotNull(),
+        "in_wrong_folder": (F.col("year") != year_text("created_date")) | (F.col("month") != month_text("created_date")),
+    }
+    counts = (F.count_if(anomaly).alias(name) for name, anomaly in anomalies.items())
+    return requests.groupBy(*PARTITION_COLUMNS).agg(F.count("*").alias("row_count"), *counts)

@@ -87,4 +87,4 @@ def read_fetches(calls: DataFrame, fields: Sequence[str]) -> DataFrame:
     if failed:
         log.warning("%d fetches failed and give no records; the first is fetch %d", failed, first)
     records = fetched_records(calls, pages).withColumn("record", parse_object(F.col("payload"), fields))
-    return records.select("fetch_id", "page_offset", "item_no", "record.*")
+    return records.select("fetch_id", "page_offset", "item_no", *(f"record.{name}" for name in fields))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,6 @@ from civiclake.storage.journal import Journal
 from civiclake.storage.paths import ClusterPath, unique_name
 from civiclake.storage.scratch import materialize
 
-_APPLIED_REWRITE = "civiclake.applied_rewrite"
-
 
 class Month(NamedTuple):
     """One partition of the table."""
@@ -65,6 +64,15 @@ def read_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(REQUEST_SCHEMA).parquet(folder)
 
 
+def _month_folders(parent: ClusterPath) -> dict[Month, str]:
+    def value(name: str) -> str:
+        return unquote(name.partition("=")[2])
+
+    root = str(parent)
+    names = [(year, month) for year in parent.names() for month in (parent / year).names()]
+    return {Month(value(year), value(month)): f"{root}/{year}/{month}" for year, month in names}
+
+
 class RequestTable:
     """The external table `<database>.service_requests`, kept under `root`, for one writer at a time.
 
@@ -93,7 +101,7 @@ class RequestTable:
     def discover_partitions(self) -> None:
         """Register every month that has a folder, including those that a stopped job left behind."""
         self.spark.catalog.recoverPartitions(self._sql_name)
-        self._point_catalog_at_rewrites()
+        self._relocate(self._rewritten())
 
     def add_partition(self, year: int | str, month: int | str, location: str | None = None) -> None:
         """Register one month by hand, unless it is registered."""
@@ -151,30 +159,27 @@ class RequestTable:
         with self._writing():
             arranged_by_month(rows.select(*COLUMNS)).write.insertInto(self._sql_name)
             self._appends.append({})
-            # A stream writes through a copy of the session, which leaves this one's file list stale.
-            self.spark.catalog.refreshTable(self._sql_name)
 
     def replace_months(self, months: list[Month], rows: DataFrame) -> None:
         """Make `rows`, written as they are partitioned, the whole content of `months`."""
         with self._writing():
             target = ClusterPath(self.spark, f"{self.root}/rewrites/{unique_name()}")
             rows.select(*COLUMNS).write.parquet(str(target), partitionBy=PARTITION_COLUMNS, compression="snappy")
-            current = self._rewritten()
-            for month in months:
-                folder = target / month.folder
-                folder.make_folder()
-                current[month] = str(folder)
-            folders = [[*month, folder] for month, folder in current.items()]
-            self._rewrites.append({"folders": folders, "changed": months})
-            self._point_catalog_at_rewrites()
+            written = _month_folders(target)
+            for emptied in set(months) - set(written):
+                (target / emptied.folder).make_folder()
+                written[emptied] = str(target / emptied.folder)
+            current = self._rewritten() | written
+            self._rewrites.append({"folders": [[*month, folder] for month, folder in current.items()]})
+            self._relocate(written)
 
     def superseded_folders(self) -> list[str]:
-        """Month folders that rewrites have replaced, for the operator's retention policy to expire."""
+        """Month folders that are no longer read, for the operator's retention policy to expire between jobs."""
         rewrites = ClusterPath(self.spark, f"{self.root}/rewrites")
-        parents = [self.folder, *(f"{rewrites}/{name}" for name in rewrites.names())]
-        current = self._rewritten()
-        earlier = {f"{parent}/{month.folder}" for parent in parents for month in current} - set(current.values())
-        return sorted(folder for folder in earlier if ClusterPath(self.spark, folder).exists())
+        original = _month_folders(ClusterPath(self.spark, self.folder))
+        copies = [original, *(_month_folders(rewrites / name) for name in rewrites.names())]
+        current = original | self._rewritten()
+        return sorted(folder for copy in copies for month, folder in copy.items() if folder != current.get(month))
 
     @contextmanager
     def _writing(self) -> Iterator[None]:
@@ -182,6 +187,8 @@ class RequestTable:
         self.open()
         self._catalog_version = None
         yield
+        # A stream writes through a copy of the session, which leaves this one's list of files stale.
+        self.spark.catalog.refreshTable(self._sql_name)
         self._catalog_version = self.version()
 
     def _rewritten(self) -> dict[Month, str]:
@@ -189,21 +196,11 @@ class RequestTable:
         entry = self._rewrites.latest() or {"folders": []}
         return {Month(year, month): folder for year, month, folder in entry["folders"]}
 
-    def _point_catalog_at_rewrites(self) -> None:
-        entry = self._rewrites.latest()
-        if entry is None:
-            return
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._sql_name}").collect())
-        behind = entry["entry_no"] - int(properties.get(_APPLIED_REWRITE, 0))
-        if behind == 0:
-            return
-        folders, registered = self._rewritten(), set(self.months())
-        outdated = [Month(*month) for month in entry["changed"]] if behind == 1 else list(folders)
-        for month in outdated:
+    def _relocate(self, folders: dict[Month, str]) -> None:
+        registered = self.months() if folders else []
+        for month, folder in folders.items():
             change = f"{month.clause} SET" if month in registered else f"ADD {month.clause}"
-            self._alter(f"{change} LOCATION {quote_text(folders[month])}")
-        self._alter(f"SET TBLPROPERTIES ('{_APPLIED_REWRITE}' = '{entry['entry_no']}')")
-        self.spark.catalog.refreshTable(self._sql_name)
+            self._alter(f"{change} LOCATION {quote_text(folder)}")
 
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self._sql_name} {change}")

@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from civiclake.storage.request_table import RequestTable
-from civiclake.storage.scratch import materialize
+from civiclake.storage.scratch import checkpoint
 
 
 class SqlCache:
@@ -34,12 +34,6 @@ class SqlCache:
         statement = (sql, repr(parameters))
         expires, result = self._results.get(statement, (0.0, None))
         if result is None or time.monotonic() >= expires:
-            result = self._stored(self._table.spark.sql(sql, args=parameters))
+            result = checkpoint(self._table.spark.sql(sql, args=parameters))
             self._results[statement] = (time.monotonic() + self._max_age, result)
         return result
-
-    @staticmethod
-    def _stored(result: DataFrame) -> DataFrame:
-        """Parquet refuses repeated column names, which a SELECT may well have."""
-        numbered = result.toDF(*(f"column_{number}" for number in range(len(result.columns))))
-        return materialize(numbered, "sql-result").toDF(*result.columns)

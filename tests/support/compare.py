@@ -24,12 +24,14 @@ def query(data_dir, sql):
 
 
 def assert_matches_sql(result, data_dir, sql):
-    """Same columns, types and rows in any order. Locations compare as JSON, and doubles to nine digits."""
+    """Same columns, types and rows, which it returns. Locations compare as JSON, and doubles to nine digits."""
     connection = database(data_dir)
     expected = connection.sql(sql)
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types))
-    assert_same_rows(result.collect(), expected.fetchall(), result.columns)
+    rows = result.collect()
+    assert_same_rows(rows, expected.fetchall(), result.columns)
+    return rows
 
 
 def assert_same_rows(actual, expected, columns):

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from civiclake.schema import RECORD_SCHEMA, REQUEST_SCHEMA
 
@@ -52,7 +52,8 @@ def published(payloads, time="2025-01-01", first_id=1):
 
 
 def frame(spark, table, rows):
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), SCHEMAS[table]))
+    schema = from_arrow_schema(SCHEMAS[table], prefer_timestamp_ntz=True)
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), SCHEMAS[table]), schema)
 
 
 def write_file(path, table, rows):

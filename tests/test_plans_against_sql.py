@@ -19,8 +19,9 @@ RANKINGS = [
 
 
 @pytest.mark.parametrize("name", [name for name, plan in PLANS.items() if plan.sql])
-def test_plan_gives_the_result_of_its_sql(spark, data_dir, name):
-    assert_matches_sql(PLANS[name].run(spark, data_dir), data_dir, PLANS[name].sql)
+def test_plan_gives_the_result_of_its_sql(spark, data_dir, empty_dir, name):
+    rows = assert_matches_sql(PLANS[name].run(spark, data_dir), data_dir, PLANS[name].sql)
+    assert rows or data_dir == empty_dir
 
 
 @pytest.mark.parametrize("name", RANKINGS)
