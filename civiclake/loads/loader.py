@@ -65,7 +65,8 @@ class Loader:
 
     def backfill(self, now: datetime, lookback_days: int) -> RunReport:
         """Load the whole lookback again, to pick up older requests and those that were published late."""
-        return self.run(now, LoadOptions(force_initial_load=True, max_records=None, initial_lookback_days=lookback_days))
+        options = LoadOptions(force_initial_load=True, max_records=None, initial_lookback_days=lookback_days)
+        return self.run(now, options)
 
     def catch_up(self, now: datetime, options: LoadOptions = LoadOptions()) -> list[RunReport]:
         """Run again and again, each time from the saved cursor, until a run stays under the cap."""

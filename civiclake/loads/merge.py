@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.operators.joins import match_on, without_keys
+from civiclake.operators.joins import match_on, salted_join
 from civiclake.operators.ranking import first_per_key
 from civiclake.schema import COLUMNS, PARTITION_COLUMNS
 from civiclake.sources.published_feed import latest_versions
@@ -69,7 +69,7 @@ def append_missing(table: RequestTable, batch: DataFrame) -> None:
         known = _stored_copies(stored, keyed, extent, ["unique_key"]).select("unique_key")
         keyed = keyed.join(F.broadcast(known) if extent.is_small else known, "unique_key", "left_anti")
         stored_keyless = stored.where(~has_key & in_months(extent.keyless_months)).select(*_CONTENT).distinct()
-        keyless = match_on(keyless, stored_keyless, _CONTENT, "left_anti") if extent.keyless_months else keyless.limit(0)
+        keyless = match_on(keyless, stored_keyless, _CONTENT, "left_anti")
 
     table.append(keyed.unionByName(keyless))
 
@@ -88,10 +88,12 @@ def upsert_latest(table: RequestTable, records: DataFrame) -> None:
 
     rows, keys = stored.where(in_months(touched)), updates.select("unique_key")
     if extent.is_small:
-        kept = rows.join(F.broadcast(keys), "unique_key", "left_anti")
+        # The rows that stay are read month by month, and so need no shuffle.
+        merged = rows.join(F.broadcast(keys), "unique_key", "left_anti").unionByName(arranged_by_month(updates))
     else:
-        kept = without_keys(rows, keys, "unique_key", spread=F.col("_metadata.row_index"))
-    table.replace_months(touched, arranged_by_month(kept.unionByName(updates)))
+        kept = salted_join(rows, keys, ["unique_key"], spread="_metadata.row_index", how="left_anti")
+        merged = arranged_by_month(kept.unionByName(updates))
+    table.replace_months(touched, merged)
 
 
 def _stored_copies(stored: DataFrame, batch: DataFrame, extent: _Extent, columns: list[str]) -> DataFrame:

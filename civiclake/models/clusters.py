@@ -24,7 +24,8 @@ def map_centers(requests: DataFrame, k: int = 20) -> DataFrame:
     points = located.select(F.array("latitude", F.col("longitude") * LONGITUDE_SCALE).alias("features"), "count")
     clusters = find_clusters(materialize(points, "map-points"), k, _CENTER_TOLERANCE_DEGREES)
     centers = [(number, north, east / LONGITUDE_SCALE, size) for number, ((north, east), size) in enumerate(clusters)]
-    return requests.sparkSession.createDataFrame(centers, "cluster_id int, latitude double, longitude double, count long")
+    schema = "cluster_id int, latitude double, longitude double, count long"
+    return requests.sparkSession.createDataFrame(centers, schema)
 
 
 def zip_profiles(requests: DataFrame, min_requests: int) -> DataFrame:
@@ -41,7 +42,10 @@ def zip_profiles(requests: DataFrame, min_requests: int) -> DataFrame:
         pairs.groupBy("incident_zip", F.coalesce(own_place, shared_place).cast("int").alias("place"))
         .agg(F.sum("count").alias("count"))
         .groupBy("incident_zip")
-        .agg(F.sum("count").alias("requests"), F.map_from_entries(F.collect_list(F.struct("place", "count"))).alias("at"))
+        .agg(
+            F.sum("count").alias("requests"),
+            F.map_from_entries(F.collect_list(F.struct("place", "count"))).alias("at"),
+        )
     )
     places = F.sequence(F.lit(1), F.lit(len(types) + _SLOTS_FOR_RARER_TYPES))
     shares = F.transform(places, lambda place: F.coalesce(F.try_element_at("at", place), F.lit(0)) / F.col("requests"))
@@ -51,7 +55,7 @@ def zip_profiles(requests: DataFrame, min_requests: int) -> DataFrame:
 def neighborhood_kinds(requests: DataFrame, k: int = 5, min_requests: int = 20) -> DataFrame:
     """Groups ZIP codes, each weighing the same, by their mix of types. Clusters are numbered by their least ZIP."""
     profiles = materialize(zip_profiles(requests, min_requests), "zip-profiles")
-    clusters = find_clusters(profiles.withColumn("count", F.lit(1)), k, _PROFILE_TOLERANCE, starts=2)
+    clusters = find_clusters(profiles.withColumn("count", F.lit(1)), k, _PROFILE_TOLERANCE, starts=3)
     assigned = profiles.withColumn("cluster", nearest_center([center for center, _ in clusters])["cluster"])
     least_zips = assigned.groupBy("cluster").agg(F.min("incident_zip").alias("least")).orderBy("least").take(k)
     in_order = F.lit([row.cluster for row in least_zips]).cast("array<int>")

@@ -40,7 +40,7 @@ def forecast_daily_volume(requests: DataFrame, first: date, last: date, horizon_
 
     start = F.try_element_at(F.map_from_arrays(F.lit(list(starts)), F.lit(list(starts.values()))), "borough")
     features = array_to_vector(F.array(*_predictors(starts, last)))
-    history = series.where(is_past & (F.col("date") >= start)).withColumn("label", _without_storms())
+    history = _without_storms(series.where(is_past & (F.col("date") >= start)))
     regression = GeneralizedLinearRegression(family="poisson", regParam=_PENALTY, maxIter=10, tol=1e-3)
     model = regression.fit(materialize(history, "volume-history").withColumn("features", features))
 
@@ -49,11 +49,19 @@ def forecast_daily_volume(requests: DataFrame, first: date, last: date, horizon_
     return scored.select("borough", "date", F.col("count").alias("actual"), forecast.alias("forecast"))
 
 
-def _without_storms() -> Column:
-    """The count or, far above the weeks around it, their median, so that one storm is not taken for a season."""
-    around = Window.partitionBy("borough").orderBy("date").rowsBetween(-_NEIGHBOR_DAYS, _NEIGHBOR_DAYS)
-    usual = F.percentile("count", 0.5).over(around)
-    return F.when(F.col("count") > 1.25 * usual + 4 * F.sqrt(usual + 1), usual).otherwise(F.col("count"))
+def _without_storms(history: DataFrame) -> DataFrame:
+    """Add `label`: the count or, far above the weeks around it, their median. One storm must not pass for a season."""
+    borough = Window.partitionBy("borough")
+    count, usual, burstiness = F.col("count"), F.col("usual"), F.col("burstiness")
+    # About 1 where requests come independently of each other, and the size of a bunch where they come in bunches.
+    scatter = F.percentile((count - usual) ** 2 / (count + usual + 1), 0.95).over(borough) / 2
+    is_storm = count > 1.25 * usual + 4 * F.sqrt(burstiness * (usual + burstiness))
+    around = borough.orderBy("date").rowsBetween(-_NEIGHBOR_DAYS, _NEIGHBOR_DAYS)
+    return (
+        history.withColumn("usual", F.percentile(count, 0.5).over(around))
+        .withColumn("burstiness", F.greatest(scatter, F.lit(1.0)))
+        .select("borough", "date", F.when(is_storm, usual).otherwise(count).alias("label"))
+    )
 
 
 def _predictors(starts: dict[str, date], last: date) -> list[Column]:

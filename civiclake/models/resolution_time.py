@@ -31,7 +31,7 @@ class ResolutionTimeModel:
 
     @classmethod
     def fit(cls, requests: DataFrame) -> ResolutionTimeModel:
-        """Learn from the closed requests. Those with equal features enter as one weighted mean, which changes nothing."""
+        """Learn from the closed requests. Those with equal features enter as one weighted mean."""
         log_hours = F.log1p(F.col("duration") / MICROS_PER_HOUR)
         grouped = _with_tokens(closed_requests(requests)).groupBy("tokens")
         with cached(grouped.agg(F.count("*").alias("count"), F.avg(log_hours).alias("label"))) as examples:
@@ -39,7 +39,8 @@ class ResolutionTimeModel:
             if not rows:
                 return cls(None)
             encoder = token_encoder(examples, _VOCABULARY_SIZE)
-            ridge = LinearRegression(weightCol="count", regParam=_PRIOR_ROWS / rows, standardization=False, solver="normal")
+            penalty = _PRIOR_ROWS / rows
+            ridge = LinearRegression(weightCol="count", regParam=penalty, standardization=False, solver="normal")
             return cls(PipelineModel([encoder, ridge.fit(encoder.transform(examples))]))
 
     def predict(self, requests: DataFrame) -> DataFrame:
@@ -60,4 +61,5 @@ def backtest_resolution_time(requests: DataFrame, cutoff: datetime) -> DataFrame
 
 def _with_tokens(requests: DataFrame) -> DataFrame:
     day = F.when(F.weekday("created_date") >= 5, "weekend").otherwise("workday")
-    return requests.withColumn("tokens", F.array(category("complaint_type"), category("agency"), category("borough"), day))
+    categories = map(category, ("complaint_type", "agency", "borough"))
+    return requests.withColumn("tokens", F.array(*categories, day))

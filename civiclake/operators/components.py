@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.operators.joins import match_on
+from civiclake.operators.joins import HotKeys, salted_join
 from civiclake.storage.scratch import materialize
 
 # What is left of a graph is finished in one task once it has been counted and is no larger than this.
@@ -25,18 +25,18 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
     Returns node and component for every node that has an edge to another.
     """
     edges = materialize(edges.toDF("a", "b").where(F.col("a") != F.col("b")), "edges")
-    merges = []
-    while not merges or edges.count() > remainder_edges:
-        # Callers link groups as stars around their least node, which the natural order folds in one pass.
-        priority = F.xxhash64("neighbor", F.lit(len(merges))) if merges else F.col("neighbor")
-        merges.append(materialize(_first_neighbors(edges, priority), "merges"))
-        edges = materialize(_contract(edges, merges[-1]), "edges")
+    passes = []
+    while not passes or edges.count() > remainder_edges:
+        ends = edges.withColumn("node", F.explode(F.array("a", "b")))
+        merge = materialize(_first_neighbors(ends, seed=len(passes)), "merges")
+        hubs = HotKeys.among(ends, ["node"])
+        edges = materialize(_contract(edges, merge, hubs), "edges")
+        passes.append((merge, hubs))
 
     labels = _label_remainder(edges)
-    for merge in reversed(merges):
-        labels = merge.join(labels.withColumnRenamed("node", "into"), "into", "left").select(
-            "node", F.coalesce("component", "into").alias("component")
-        )
+    for merge, hubs in reversed(passes):
+        followed = hubs.join(merge, labels.withColumnRenamed("node", "into"), ["into"], spread="node", how="left")
+        labels = followed.select("node", F.coalesce("component", "into").alias("component"))
     return labels
 
 
@@ -46,20 +46,26 @@ def with_component_totals(nodes: DataFrame, node: str, edges: DataFrame, **total
     labeled = nodes.join(labels, node, "left").withColumn("component", F.coalesce("component", node))
     labeled = materialize(labeled, "components")
     summary = labeled.groupBy("component").agg(*(total.alias(name) for name, total in totals.items()))
-    return match_on(labeled, summary, ["component"]).drop("component")
+    return salted_join(labeled, summary, ["component"], spread=node).drop("component")
+
 
+def _first_neighbors(ends: DataFrame, seed: int) -> DataFrame:
+    """Per node, `into`: the first among itself and its neighbors, in the order that `seed` stands for."""
+
+    def priority(node: str) -> Column:
+        # Callers link groups as stars around their least node, which the natural order folds in one pass.
+        return F.xxhash64(node, F.lit(seed)) if seed else F.col(node)
 
-def _first_neighbors(edges: DataFrame, priority: Column) -> DataFrame:
-    """Per node, `into`: the one with the least priority among itself and its neighbors."""
-    ends = F.array("a", "b")
-    closed = edges.withColumn("node", F.explode(ends)).select("node", F.explode(ends).alias("neighbor"))
-    return closed.groupBy("node").agg(F.min_by("neighbor", priority).alias("into"))
+    firsts = ends.select("node", F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b")).alias("first"))
+    return firsts.groupBy("node").agg(F.min_by("first", priority("first")).alias("into"))
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, merge: DataFrame, hubs: HotKeys) -> DataFrame:
     """The distinct edges between merged nodes."""
+    edges = edges.withColumn("edge", F.hash("a", "b"))
     for end in ("a", "b"):
-        edges = edges.join(merge.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("into", end)
+        moved = hubs.join(edges, merge.withColumnRenamed("node", end), [end], spread="edge")
+        edges = moved.drop(end).withColumnRenamed("into", end)
     between = edges.where(F.col("a") != F.col("b"))
     return between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 

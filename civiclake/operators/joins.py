@@ -1,35 +1,64 @@
 """Joins of many rows to one row per key."""
 
+from __future__ import annotations
+
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key is hot, and is split into parts of about this size, when it has more rows than this.
+HOT_KEY_ROWS = 20_000
+
+_MAX_HOT_KEYS = 1_000
+_MAX_SALTS = 4_096
+
 
 def match_on(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on `keys` the way `groupBy` compares them, null equal to null, splitting hot keys.
+    """Join on `keys` the way `groupBy` compares them, null equal to null.
 
-    Adaptive execution splits a skewed join only if each side comes straight from a shuffle. On
-    plain equality, a lookup that was just aggregated by the keys reuses its partitioning, and the
-    hot key stays in one task. Null-safe equality hashes differently, so both sides are shuffled.
+    This also lets adaptive execution split a skewed partition, which it does only if each side
+    comes straight from a shuffle. On plain equality, a lookup that was just aggregated by the keys
+    would reuse its partitioning; null-safe equality hashes differently.
     """
     renamed = {key: f"_matched_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def without_keys(rows: DataFrame, keys: DataFrame, key: str, spread: Column, hot_keys: int = 2_000) -> DataFrame:
-    """The rows whose `key` is not among the distinct `keys`, when both sides are large.
+@dataclass(frozen=True)
+class HotKeys:
+    """The most frequent keys of a table, for joins to a lookup that may be too large to broadcast.
 
-    The `hot_keys` most repeated keys are looked up beforehand. Their rows, and those without a
-    key, are then dropped at once or salted with `spread`, any number that varies from row to row.
+    Adaptive execution judges skew by compressed bytes, and the rows of a hot key compress so well
+    that it can miss them. Which keys are listed here changes how work is shared out, never a result.
     """
-    copies = rows.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > 1)
-    hottest = copies.orderBy(F.desc("count")).limit(hot_keys)
-    is_listed = dict(hottest.join(keys.withColumn("listed", F.lit(True)), key, "left").select(key, "listed").collect())
-
-    unlisted = F.isnull(key) | ~F.col(key).isin([hot for hot, listed in is_listed.items() if listed])
-    salt = F.when(F.isnull(key) | F.col(key).isin(list(is_listed)), spread).otherwise(0)
-    salted = rows.withColumn("_salted", F.struct(key, salt.cast("long").alias("salt"))).where(unlisted)
-    unsalted = keys.select(F.struct(key, F.lit(0).cast("long").alias("salt")).alias("_salted"))
-    return salted.join(unsalted, "_salted", "left_anti").drop("_salted")
+
+    hashes: list[int]
+    salts: int
+
+    @classmethod
+    def among(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+        counts = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > HOT_KEY_ROWS)
+        hottest = dict(counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS))
+        return cls(list(hottest), min(_MAX_SALTS, math.ceil(max(hottest.values(), default=1) / HOT_KEY_ROWS)))
+
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread: str | Column, how: str = "inner"
+    ) -> DataFrame:
+        """Like `match_on`. A hot key's rows are salted by `spread`, and only its lookup row is copied to each salt."""
+        if not self.hashes:
+            return match_on(rows, lookup, keys, how)
+        salts = F.when(F.xxhash64(*keys).isin(self.hashes), self.salts).otherwise(1)
+        salted = rows.withColumn("_salt", F.pmod(F.hash(spread), salts))
+        copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return match_on(salted, copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread: str | Column, how: str = "inner"
+) -> DataFrame:
+    """Find the hot keys of `rows`, which costs one more pass over them, and join with those salted."""
+    return HotKeys.among(rows, keys).join(rows, lookup, keys, spread, how)

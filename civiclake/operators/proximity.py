@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from civiclake.functions.clock import epoch_micros, micros
 from civiclake.functions.geo import METERS_PER_DEGREE, Area, distance_meters
 from civiclake.functions.numbers import floor_div
-from civiclake.operators.joins import match_on
+from civiclake.operators.joins import HotKeys
 from civiclake.storage.scratch import materialize
 
 _CELL_SIDE_PER_RADIUS = 0.7
@@ -74,6 +74,7 @@ def latest_earlier_neighbor(reports: DataFrame, area: Area, radius: float, horiz
     Reports of one kind, time and point form a moment and share their neighbors, except that each
     must pass over its own key. So two keys per moment, and two answers per moment, are enough.
     """
+    crowds = HotKeys.among(reports, _MOMENT)
     reports = reports.distinct()
     by_key = Window.partitionBy(*_MOMENT).orderBy("key")
     leading = reports.withColumn("key_no", F.row_number().over(by_key)).where(F.col("key_no") <= 2)
@@ -94,7 +95,7 @@ def latest_earlier_neighbor(reports: DataFrame, area: Area, radius: float, horiz
         .select(*_MOMENT, "best", "second")
     )
     answer = F.when(F.col("best.earlier_key") != F.col("key"), F.col("best")).otherwise(F.col("second"))
-    answered = match_on(reports, answers, _MOMENT).withColumn("answer", answer)
+    answered = crowds.join(reports, answers, _MOMENT, spread="key").withColumn("answer", answer)
     return answered.where(F.col("answer").isNotNull()).select(*reports.columns, "answer.*")
 
 
@@ -193,7 +194,8 @@ def proximity_links(reports: DataFrame, area: Area, radius: float, gap: timedelt
         F.min("longitude").alias("west"),
         F.max("longitude").alias("east"),
     )
-    stars = match_on(boxed, boxes.where("shared").select(*_BOX, "hub"), _BOX).select("key", "hub")
+    members, hubs = boxed.select(*_BOX, "key").distinct(), boxes.where("shared").select(*_BOX, "hub")
+    stars = HotKeys.among(boxed, _BOX).join(members, hubs, _BOX, spread="key").select("key", "hub")
     return stars.union(_links_between_boxes(spots, boxes, grid, micros(gap))).distinct()
 
 

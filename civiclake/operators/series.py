@@ -11,7 +11,8 @@ def fill_gaps(counts: DataFrame, key: str, step: str, steps: Column) -> DataFram
     is never longer than `steps`.
     """
     measures = counts.drop(key, step).columns
-    known = counts.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct(step, F.struct(*measures)))).alias("known"))
+    entries = F.collect_list(F.struct(step, F.struct(*measures)))
+    known = counts.groupBy(key).agg(F.map_from_entries(entries).alias("known"))
     series = F.transform(steps, lambda each: F.struct(each.alias(step), F.try_element_at("known", each).alias("found")))
     return known.select(key, F.inline(series)).select(
         key, step, *(F.coalesce(f"found.{name}", F.lit(0)).alias(name) for name in measures)

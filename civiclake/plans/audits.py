@@ -89,17 +89,20 @@ def coordinates_from_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return repairs.coordinates_from_location(tables.requests(spark, data_dir))
 
 
-def _point_sql(latitude_path: str, longitude_path: str, fits: str) -> str:
+def _point_sql(latitude_path: str, longitude_path: str, fits: str = "true") -> str:
     latitude, longitude = (sql.as_number(f"(place ->> '{path}')") for path in (latitude_path, longitude_path))
     return f"CASE WHEN {fits} AND {latitude} IS NOT NULL AND {longitude} IS NOT NULL THEN [{latitude}, {longitude}] END"
 
 
+def _pair_sql(path: str) -> str:
+    return _point_sql(f"{path}[1]", f"{path}[0]", fits=f"json_array_length(place, '{path}') = 2")
+
+
 COORDINATES_FROM_LOCATION_SQL = f"""
 SELECT unique_key, created_date, coalesce(point[1], latitude) AS latitude, coalesce(point[2], longitude) AS longitude,
        point IS NOT NULL AS recovered
 FROM (SELECT *, try_cast(location AS JSON) AS place,
-             coalesce({_point_sql("$.coordinates[1]", "$.coordinates[0]", "json_array_length(place, '$.coordinates') = 2")},
-                      {_point_sql("$.latitude", "$.longitude", "true")},
-                      {_point_sql("$[1]", "$[0]", "json_array_length(place) = 2")}) AS point
+             coalesce({_pair_sql("$.coordinates")}, {_point_sql("$.latitude", "$.longitude")}, {_pair_sql("$")})
+                 AS point
       FROM requests WHERE latitude IS NULL OR longitude IS NULL)
 """

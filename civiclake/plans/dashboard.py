@@ -18,7 +18,8 @@ def key_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 KEY_METRICS_SQL = f"""
 SELECT total, CASE WHEN n IS NULL THEN 'N/A' ELSE complaint_type END AS top_complaint_type, coalesce(n, 0) AS top_count
 FROM (SELECT count(*) AS total FROM {SELECTED})
-LEFT JOIN (SELECT complaint_type, count(*) AS n FROM {SELECTED} GROUP BY 1 ORDER BY 2 DESC, 1 NULLS LAST LIMIT 1) ON true
+LEFT JOIN (SELECT complaint_type, count(*) AS n FROM {SELECTED}
+           GROUP BY 1 ORDER BY 2 DESC, 1 NULLS LAST LIMIT 1) ON total > 0
 """
 
 
@@ -94,9 +95,10 @@ def all_zip_top_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ALL_ZIP_TOP_COMPLAINTS_SQL = f"""
 SELECT incident_zip,
-       CAST(row_number() OVER (PARTITION BY incident_zip ORDER BY count DESC, complaint_type NULLS LAST) AS INT) AS rank,
+       row_number() OVER (PARTITION BY incident_zip ORDER BY count DESC, complaint_type NULLS LAST)::INT AS rank,
        complaint_type, count, count / sum(count) OVER (PARTITION BY incident_zip) AS share
-FROM (SELECT incident_zip, complaint_type, count(*) AS count FROM {SELECTED} WHERE incident_zip IS NOT NULL GROUP BY ALL)
+FROM (SELECT incident_zip, complaint_type, count(*) AS count FROM {SELECTED}
+      WHERE incident_zip IS NOT NULL GROUP BY ALL)
 QUALIFY rank <= 10
 """
 
@@ -155,7 +157,8 @@ _RANK_IN_FILTER = "row_number() OVER (PARTITION BY filter_id ORDER BY count(*) D
 
 def saved_filter_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline numbers of every saved selection."""
-    return saved_filters.key_metrics_per_filter(tables.requests(spark, data_dir), tables.dashboard_filters(spark, data_dir))
+    filters = tables.dashboard_filters(spark, data_dir)
+    return saved_filters.key_metrics_per_filter(tables.requests(spark, data_dir), filters)
 
 
 SAVED_FILTER_METRICS_SQL = f"""

@@ -46,7 +46,8 @@ def paged_feed_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PAGED_FEED_READ_SQL = f"""
 WITH {_JUDGED_PAGES}, used AS (FROM reached JOIN fetches USING (fetch_id) WHERE outcome <> 'failed')
-SELECT fetch_id, page_offset, item_no::INT AS item_no, {", ".join(f"payload ->> '{name}' AS {name}" for name in PAGE_FIELDS)}
+SELECT fetch_id, page_offset, item_no::INT AS item_no,
+       {", ".join(f"payload ->> '{name}' AS {name}" for name in PAGE_FIELDS)}
 FROM {sql.array_items("used")} WHERE {sql.json_is("payload", "OBJECT")}
 """
 

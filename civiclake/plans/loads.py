@@ -135,7 +135,8 @@ def validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 VALIDATED_LOAD_SQL = f"""
-SELECT record_id, coalesce(outcome, 'unreadable') AS outcome, null_unique_key, null_created_date, invalid_lat_lng, future_date
+SELECT record_id, coalesce(outcome, 'unreadable') AS outcome,
+       null_unique_key, null_created_date, invalid_lat_lng, future_date
 FROM feed_records LEFT JOIN (
     SELECT record_id, CASE WHEN created_date IS NULL THEN 'undated' ELSE 'stored' END AS outcome,
            unique_key IS NULL AS null_unique_key, created_date IS NULL AS null_created_date,
@@ -193,7 +194,8 @@ def daily_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     files = tables.archive_files(spark, data_dir)
     is_early = F.col("run_date") < MIDYEAR.date()
     early, late = (
-        readable_records(array_records(files.where(part)), ["created_date", *DIMENSIONS]) for part in (is_early, ~is_early)
+        readable_records(array_records(files.where(part)), ["created_date", *DIMENSIONS])
+        for part in (is_early, ~is_early)
     )
     summary = DailySummary(spark, scratch_folder(spark, "daily-summary"))
     summary.add_batch("stored requests", tables.requests(spark, data_dir))

@@ -82,7 +82,8 @@ def incident_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 INCIDENT_CLUSTERS_SQL = f"""
 WITH RECURSIVE {_REPORTS},
-nodes AS (SELECT unique_key AS node, min(created_date) AS earliest, max(created_date) AS latest FROM reports GROUP BY 1),
+nodes AS (
+    SELECT unique_key AS node, min(created_date) AS earliest, max(created_date) AS latest FROM reports GROUP BY 1),
 links AS (
     SELECT DISTINCT here.unique_key AS a, there.unique_key AS b
     FROM (SELECT *, created_date::DATE + unnest([-1, 0, 1]) AS day FROM reports) AS here
@@ -102,7 +103,7 @@ def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HOTSPOT_REGIONS_SQL = f"""
 WITH RECURSIVE nodes AS (
-    SELECT [floor(latitude / 0.002::DOUBLE)::BIGINT, floor(longitude / 0.002::DOUBLE)::BIGINT] AS node, count(*) AS count
+    SELECT [floor(latitude / 0.002::DOUBLE), floor(longitude / 0.002::DOUBLE)]::BIGINT[] AS node, count(*) AS count
     FROM requests WHERE {sql.IN_CITY} GROUP BY 1 QUALIFY count >= avg(count) OVER ()),
 links AS (
     SELECT here.node AS a, there.node AS b

@@ -51,7 +51,8 @@ def open_request_aging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 OPEN_REQUEST_AGING_SQL = f"""
 SELECT agency_name, borough, count(*) AS active_count, count(*) FILTER (waited <= 6) AS days_0_6,
-       count(*) FILTER (waited BETWEEN 7 AND 29) AS days_7_29, count(*) FILTER (waited BETWEEN 30 AND 364) AS days_30_364,
+       count(*) FILTER (waited BETWEEN 7 AND 29) AS days_7_29,
+       count(*) FILTER (waited BETWEEN 30 AND 364) AS days_30_364,
        count(*) FILTER (waited >= 365) AS days_365_up, min(created_date) AS oldest_created
 FROM (SELECT *, (epoch_us({sql.NOW}) - epoch_us(created_date)) // 86400000000 AS waited FROM requests)
 WHERE {sql.ACTIVE} AND created_date <= {sql.NOW} GROUP BY 1, 2

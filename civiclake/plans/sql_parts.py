@@ -6,7 +6,7 @@ NOW = "TIMESTAMP '2026-01-01 02:00:00'"
 LISTED = "('BRONX', 'BROOKLYN', 'MANHATTAN', 'QUEENS', 'STATEN ISLAND')"
 ACTIVE = "status IN ('Open', 'In Progress')"
 IN_CITY = "latitude BETWEEN 40 AND 41 AND longitude BETWEEN -75 AND -73"
-IN_FILTER = f"borough IN {LISTED} AND {ACTIVE} AND created_date BETWEEN TIMESTAMP '2025-01-01' AND TIMESTAMP '2025-12-31'"
+IN_FILTER = f"borough IN {LISTED} AND {ACTIVE} AND created_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'"
 SELECTED = f"(SELECT * FROM requests WHERE {IN_FILTER})"
 ALL_COLUMNS = ", ".join(COLUMNS)
 CONTENT_COLUMNS = ", ".join(name for name in COLUMNS if name != "location")
@@ -20,7 +20,7 @@ def json_is(text: str, kind: str) -> str:
 
 def as_time(text: str) -> str:
     form = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?"
-    return f"CASE WHEN regexp_full_match({text}, '{form}') THEN try_cast(({text})[:26] AS TIMESTAMP) END"
+    return f"CASE WHEN regexp_full_match({text}, '{form}') THEN try_cast({text} AS TIMESTAMP) END"
 
 
 def as_number(text: str) -> str:

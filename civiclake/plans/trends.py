@@ -41,7 +41,8 @@ WITH counts AS (
 lengths AS (
     SELECT month(day) AS month_no, count(*) AS days
     FROM generate_series(DATE '2023-01-01', DATE '2025-12-31', INTERVAL 1 DAY) AS calendar(day) GROUP BY 1)
-SELECT complaint_type, month_no::INT AS month_no, coalesce(n, 0) AS count, count / days / (total / 1096) AS seasonal_index,
+SELECT complaint_type, month_no::INT AS month_no, coalesce(n, 0) AS count,
+       count / days / (total / 1096) AS seasonal_index,
        row_number() OVER (PARTITION BY complaint_type ORDER BY seasonal_index DESC, month_no) = 1 AS is_peak
 FROM (SELECT complaint_type, sum(n) AS total, unnest(range(1, 13)) AS month_no FROM counts GROUP BY 1)
 JOIN lengths USING (month_no) LEFT JOIN counts USING (complaint_type, month_no)
@@ -81,8 +82,9 @@ compared AS (
     FROM days AS today LEFT JOIN days AS past
     ON past.complaint_type = today.complaint_type AND today.date - past.date BETWEEN 1 AND 28
     WHERE today.count >= 5 AND today.date BETWEEN DATE '2023-01-29' AND DATE '2025-12-31' GROUP BY ALL)
-SELECT complaint_type, date, count, total / 28 AS baseline_mean, sqrt(28 * squares - total * total) / 28 AS baseline_stddev
-FROM compared WHERE 28 * count > total AND (28 * count - total) * (28 * count - total) > 9 * (28 * squares - total * total)
+SELECT complaint_type, date, count, total / 28 AS baseline_mean, sqrt(spread) / 28 AS baseline_stddev
+FROM (SELECT *, 28 * count - total AS excess, 28 * squares - total * total AS spread FROM compared)
+WHERE excess > 0 AND excess * excess > 9 * spread
 """
 
 

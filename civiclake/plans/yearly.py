@@ -61,7 +61,8 @@ def yearly_repeat_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 YEARLY_REPEAT_ADDRESSES_SQL = """
-SELECT incident_address, complaint_type, count(*) AS complaint_count, count(DISTINCT created_date) AS days_with_complaints
+SELECT incident_address, complaint_type, count(*) AS complaint_count,
+       count(DISTINCT created_date) AS days_with_complaints
 FROM requests WHERE year = '2025' AND incident_address IS NOT NULL
 GROUP BY 1, 2 HAVING count(*) > 5 ORDER BY 3 DESC, 1, 2 NULLS LAST LIMIT 20
 """

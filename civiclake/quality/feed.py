@@ -15,6 +15,7 @@ from civiclake.schema import COORDINATE_FIELDS, FIELDS, TIME_FIELDS
 from civiclake.sources.published_feed import PUBLICATION_ORDER, latest_versions
 from civiclake.sources.records import readable_records, typed_field
 from civiclake.sources.window import is_active
+from civiclake.storage.scratch import materialize
 
 
 def field_drift(records: DataFrame) -> DataFrame:
@@ -112,7 +113,8 @@ def publication_lag(records: DataFrame) -> DataFrame:
     """Per agency: how many hours after their creation requests first appear, which says how far to backfill."""
     first = _first_versions(records, "agency_name").where(F.col("created_date") <= F.col("published_at"))
     lags = first.withColumn("lag", micros_between(F.col("created_date"), F.col("published_at")))
-    described = describe_exactly(materialize(lags.select("agency_name", "lag"), "lags"), ["agency_name"], "lag", (50, 99))
+    lags = materialize(lags.select("agency_name", "lag"), "lags")
+    described = describe_exactly(lags, ["agency_name"], "lag", percents=(50, 99))
     hours = ((F.col(figure) / MICROS_PER_HOUR).alias(f"{figure}_hours") for figure in ("p50", "p99", "max"))
     return described.select("agency_name", F.col("count").alias("requests"), *hours)
 

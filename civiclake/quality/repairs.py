@@ -34,7 +34,9 @@ def coordinates_from_location(requests: DataFrame) -> DataFrame:
         }
     )
     point = F.coalesce(
-        _pair_point(F.col("nested")), _point(F.col("named.latitude"), F.col("named.longitude")), _pair_point(F.col("bare"))
+        _pair_point(F.col("nested")),
+        _point(F.col("named.latitude"), F.col("named.longitude")),
+        _pair_point(F.col("bare")),
     )
     return forms.withColumn("point", point).select(
         "unique_key",

@@ -95,7 +95,7 @@ def date_anomalies(requests: DataFrame, now: datetime) -> DataFrame:
         "closed_before_created": closed < created,
         "closed_without_date": (F.col("status") == "Closed") & closed.isNull(),
         "active_with_closed_date": is_active() & closed.isNotNull(),
-        "in_wrong_folder": (F.col("year") != year_text("created_date")) | (F.col("month") != month_text("created_date")),
+        "in_wrong_folder": F.array("year", "month") != F.array(year_text("created_date"), month_text("created_date")),
     }
     counts = (F.count_if(anomaly).alias(name) for name, anomaly in anomalies.items())
     return requests.groupBy(*PARTITION_COLUMNS).agg(F.count("*").alias("row_count"), *counts)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from civiclake.functions.clock import day_of, month_of
 from civiclake.functions.text import is_filled, tidy_upper
 from civiclake.operators.components import with_component_totals
-from civiclake.operators.joins import match_on
+from civiclake.operators.joins import match_on, salted_join
 from civiclake.operators.ranking import largest_first
 from civiclake.reports.filters import with_values
 from civiclake.storage.scratch import materialize
@@ -79,30 +79,35 @@ def repeat_episodes(requests: DataFrame, gap_days: int = 7, more_than: int = 3)
 def cooccurring_types(requests: DataFrame, min_baskets: int = 3) -> DataFrame:
     """Pairs of complaint types that share baskets, a basket being the types of one address in one month.
 
-    Requests are never paired. A basket holds each type once, equal baskets are merged, and so are
-    equal tails of baskets, before a tail is counted against the type it follows.
+    Requests are never paired. Types too rare to be in any pair are left out of the baskets, equal
+    baskets are merged, and so are equal tails of baskets, before a tail is counted against the type
+    that it follows.
     """
-    items = with_values(requests, *PROBLEM).groupBy("incident_address", month_of("created_date"))
-    types = F.array_sort(F.collect_set("complaint_type")).alias("types")
-    baskets = materialize(items.agg(types).groupBy("types").count(), "baskets")
+    basket = ["incident_address", "month_start"]
+    dated = with_values(requests, *PROBLEM).select(*PROBLEM, month_of("created_date").alias("month_start"))
+    items = materialize(dated.distinct(), "basket-items")
+    support = materialize(items.groupBy("complaint_type").count().where(F.col("count") >= min_baskets), "support")
+
+    frequent = F.when(F.col("count").isNotNull(), F.col("complaint_type"))
+    contents = match_on(items, support, ["complaint_type"], "left").groupBy(*basket)
+    baskets = contents.agg(F.sort_array(F.collect_set(frequent)).alias("types")).groupBy("types").count()
+    baskets = materialize(baskets, "baskets")
 
-    members = baskets.select("types", "count", F.posexplode("types").alias("place", "type_a"))
-    tail = F.slice("types", F.col("place") + 2, F.size("types")).alias("tail")
     pairs = (
-        members.groupBy("type_a", tail)
+        baskets.select("types", "count", F.posexplode("types").alias("place", "type_a"))
+        .groupBy("type_a", F.slice("types", F.col("place") + 2, F.size("types")).alias("tail"))
         .agg(F.sum("count").alias("count"))
         .withColumn("type_b", F.explode("tail"))
         .groupBy("type_a", "type_b")
         .agg(F.sum("count").alias("together"))
         .where(F.col("together") >= min_baskets)
     )
-    support = members.groupBy("type_a").agg(F.sum("count"))
     for side in ("a", "b"):
         pairs = pairs.join(support.toDF(f"type_{side}", f"baskets_{side}"), f"type_{side}")
 
-    all_baskets = baskets.agg(F.sum("count")).scalar()
-    lift = F.col("together").cast("double") * all_baskets / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
-    return pairs.select("type_a", "type_b", "together", "baskets_a", "baskets_b", lift.alias("lift"))
+    expected = F.col("baskets_a") / baskets.agg(F.sum("count")).scalar() * F.col("baskets_b")
+    lift = (F.col("together") / expected).alias("lift")
+    return pairs.select("type_a", "type_b", "together", "baskets_a", "baskets_b", lift)
 
 
 def building_groups(requests: DataFrame) -> DataFrame:
@@ -111,11 +116,11 @@ def building_groups(requests: DataFrame) -> DataFrame:
     uses = materialize(uses, "address-lots")
     on_lot = uses.where(is_filled("bbl"))
     hubs = on_lot.groupBy("bbl").agg(F.min("incident_address").alias("hub"), F.count("*").alias("addresses"))
-    links = match_on(on_lot, hubs.where(F.col("addresses") > 1), ["bbl"]).select("incident_address", "hub")
+    links = salted_join(on_lot, hubs.where(F.col("addresses") > 1), ["bbl"], spread="incident_address")
     return with_component_totals(
         uses.groupBy("incident_address").agg(F.sum("count").alias("complaint_count")),
         "incident_address",
-        links,
+        links.select("incident_address", "hub"),
         building=F.min("incident_address"),
         building_addresses=F.count("*"),
         building_complaints=F.sum("complaint_count"),

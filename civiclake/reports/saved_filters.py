@@ -27,7 +27,8 @@ def zip_drilldown_per_filter(requests: DataFrame, filters: DataFrame, k: int = 1
     """Per selection: the commonest complaint types of its ZIP code as typed; none for a blank one."""
     with_zip = filters.where(is_filled("zip_code")).withColumnRenamed("zip_code", "incident_zip")
     counts = _type_counts(requests, with_zip, "incident_zip")
-    return top_per_group(counts, "filter_id", "complaint_type", k).select("filter_id", "rank", "complaint_type", "count")
+    top = top_per_group(counts, "filter_id", "complaint_type", k)
+    return top.select("filter_id", "rank", "complaint_type", "count")
 
 
 def _type_counts(requests: DataFrame, filters: DataFrame, *also_equal: str) -> DataFrame:

@@ -39,8 +39,9 @@ def estimated_resolution_times(requests: DataFrame, rank_error: float = 0.0005)
     """Per complaint type: p50, p90 and p99 hours to close, from one scan and a sketch of bounded size."""
     percents = (50, 90, 99)
     sketch = F.percentile_approx("duration", [percent / 100 for percent in percents], round(1 / rank_error))
-    estimates = closed_requests(requests).groupBy("complaint_type").agg(F.count("*").alias("closed_count"), sketch.alias("at"))
-    hours = ((F.col("at")[place] / MICROS_PER_HOUR).alias(f"p{percent}_hours") for place, percent in enumerate(percents))
+    types = closed_requests(requests).groupBy("complaint_type")
+    estimates = types.agg(F.count("*").alias("closed_count"), sketch.alias("at"))
+    hours = ((F.col("at")[n] / MICROS_PER_HOUR).alias(f"p{percent}_hours") for n, percent in enumerate(percents))
     return estimates.select("complaint_type", "closed_count", *hours)
 
 
@@ -75,7 +76,10 @@ def request_aging(requests: DataFrame, now: datetime) -> DataFrame:
         .groupBy("agency_name", "borough")
         .agg(
             F.count("*").alias("active_count"),
-            *(F.count_if(waited(low) & ~waited(high)).alias(f"days_{low}_{high - 1}") for low, high in pairwise(AGE_BANDS)),
+            *(
+                F.count_if(waited(low) & ~waited(high)).alias(f"days_{low}_{high - 1}")
+                for low, high in pairwise(AGE_BANDS)
+            ),
             F.count_if(waited(AGE_BANDS[-1])).alias(f"days_{AGE_BANDS[-1]}_up"),
             F.min("created_date").alias("oldest_created"),
         )

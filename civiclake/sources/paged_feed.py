@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.strict_json import parse_array, parse_object
-from civiclake.operators.joins import match_on
+from civiclake.operators.joins import salted_join
 from civiclake.sources.records import array_records
 from civiclake.storage.scratch import materialize
 
@@ -56,8 +56,8 @@ def judge_pages(calls: DataFrame) -> DataFrame:
         .otherwise("complete")
     )
     was_read = good & (F.col("stop").isNull() | (F.col("page_offset") <= F.col("stop")))
-    judged = match_on(pages, stops, ["fetch_id"]).withColumns({"outcome": outcome, "was_read": was_read})
-    return judged.drop("first_bad", "stop")
+    judged = salted_join(pages, stops, ["fetch_id"], spread="page_offset")
+    return judged.withColumns({"outcome": outcome, "was_read": was_read}).drop("first_bad", "stop")
 
 
 def fetch_outcomes(pages: DataFrame) -> DataFrame:
@@ -83,7 +83,8 @@ def read_fetches(calls: DataFrame, fields: Sequence[str]) -> DataFrame:
     A failed fetch has no rows, just like an empty one; `fetch_outcomes` lists which is which.
     """
     pages = judge_pages(calls)
-    failed, first = pages.where(F.col("outcome") == "failed").agg(F.count_distinct("fetch_id"), F.min("fetch_id")).first()
+    failures = pages.where(F.col("outcome") == "failed")
+    failed, first = failures.agg(F.count_distinct("fetch_id"), F.min("fetch_id")).first()
     if failed:
         log.warning("%d fetches failed and give no records; the first is fetch %d", failed, first)
     records = fetched_records(calls, pages).withColumn("record", parse_object(F.col("payload"), fields))

@@ -17,19 +17,26 @@ class Journal:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = ClusterPath(spark, folder)
+        self._known_length = 0
 
     def length(self) -> int:
-        """The number of the newest entry, 0 without one."""
-        names = self.folder.names()
-        return int(names[-1].removesuffix(".json")) if names else 0
+        """The number of the newest entry, 0 without one. A long journal is listed only once."""
+        if self._known_length == 0:
+            self._known_length = max((int(name.removesuffix(".json")) for name in self.folder.names()), default=0)
+        while self._known_length and self._entry(self._known_length + 1).exists():
+            self._known_length += 1
+        return self._known_length
 
     def latest(self) -> dict[str, Any] | None:
         """The newest entry, with its `entry_no`."""
-        names = self.folder.names()
-        return json.loads((self.folder / names[-1]).read_text()) if names else None
+        number = self.length()
+        return json.loads(self._entry(number).read_text()) if number else None
 
     def append(self, entry: dict[str, Any]) -> None:
         number = self.length() + 1
         draft = self.folder / f"_draft-{unique_name()}"
         draft.write_new_text(json.dumps({**entry, "entry_no": number}, default=lambda time: time.isoformat()))
-        draft.move_to(self.folder / f"{number:010d}.json")
+        draft.move_to(self._entry(number))
+
+    def _entry(self, number: int) -> ClusterPath:
+        return self.folder / f"{number:010d}.json"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.storage.paths import ClusterPath, unique_name
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -24,10 +24,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path that every executor can reach and that lasts as long as the application."""
-    application = spark.sparkContext.applicationId
+    root = checkpoint_root(spark)
+    application = (spark.sparkContext.applicationId, root)
     if application not in _application_folders:
-        root = ClusterPath(spark, checkpoint_root(spark))
-        _application_folders[application] = str(root.make_temporary_folder("civiclake"))
+        _application_folders[application] = str(ClusterPath(spark, root).make_temporary_folder("civiclake"))
     return f"{_application_folders[application]}/{purpose}-{unique_name()}"
 
 

@@ -66,7 +66,8 @@ class RepeatAddressAlerts(TableStreamJob):
         """The current alerts, with the batch that raised each and the batch that last updated it."""
         raised = self.table.read().where(F.col("raised_in_batch").isNotNull())
         reached_at = F.col("earliest")[self._more_than].alias("reached_at")
-        return raised.select(*PROBLEM, "complaint_count", reached_at, "last_created", "raised_in_batch", "updated_in_batch")
+        batches = ("raised_in_batch", "updated_in_batch")
+        return raised.select(*PROBLEM, "complaint_count", reached_at, "last_created", *batches)
 
     def _summarize(self, requests: DataFrame) -> DataFrame:
         """One row per address and type. Spark applies the limit on the rank before the shuffle too."""

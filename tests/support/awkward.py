@@ -45,9 +45,10 @@ LOCATIONS = [
     [[1, 2], [3, 4]],
     [True, 1],
 ]
-DAMAGED_OBJECTS = [None, "", " ", "null", "[]", "7", '"{}"', '[{"unique_key": "1"}]', "{'status': 'Open'}", "{} x", "{}{}"]
+DAMAGED_OBJECTS = [None, "", " ", "null", "[]", "7", '"{}"', '[{"unique_key": "1"}]', "{'status': 'Open'}"]
+DAMAGED_OBJECTS += ["{} x", "{}{}"]
 DAMAGED_ARRAYS = ["", "{}", "null", "[] x", "[][]", "<p>busy</p>"]
-BAD_TIMES = ["", "2025-02-30T10:00:00", "2025-06-01", "2025-06-01 10:00:00", "2025-06-01T10:00:00Z", "2025-06-01T24:00:00"]
+BAD_TIMES = ["", "2025-02-30T10:00:00", *(f"2025-06-01{time}" for time in ("", " 10:00:00", "T10:00:00Z", "T24:00:00"))]
 
 
 def awkward_tables(seed):

@@ -19,7 +19,8 @@ def test_a_lake_from_first_load_to_dashboard(spark, lake, tmp_path, capsys):
         return capsys.readouterr().out
 
     feed, changes, inbox = tmp_path / "feed.parquet", tmp_path / "changes.parquet", tmp_path / "inbox"
-    write_file(feed, "feed_records", published([payload("a", borough="BRONX"), payload("b"), payload("old", "2024-01-01")]))
+    versions = [payload("a", borough="BRONX"), payload("b"), payload("old", "2024-01-01")]
+    write_file(feed, "feed_records", published(versions))
     write_file(changes, "feed_records", published([payload("b", status="Closed")]))
     write_file(inbox / "1.parquet", "feed_records", published([payload("b"), payload("c")]))
 

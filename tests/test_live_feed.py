@@ -84,7 +84,8 @@ def test_the_last_page_asks_only_for_what_the_cap_leaves(endpoint):
 
 def test_a_busy_page_is_tried_again_after_five_and_ten_seconds(endpoint):
     calls = endpoint(payloads(12), {10: [503, 503]}).fetch()
-    assert values(calls, "page_offset", "attempt", "http_status") == [(0, 1, 200), (10, 1, 503), (10, 2, 503), (10, 3, 200)]
+    tries = [(0, 1, 200), (10, 1, 503), (10, 2, 503), (10, 3, 200)]
+    assert values(calls, "page_offset", "attempt", "http_status") == tries
     assert endpoint.noted("waited") == [5, 10]
 
 

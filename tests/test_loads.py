@@ -14,6 +14,7 @@ from civiclake.loads.options import InvalidOptions, LoadOptions
 from civiclake.loads.rebuild import RebuildReport, rebuild_from_array_files, replay_archive
 from civiclake.loads.summary import DailySummary
 from civiclake.loads.validated import load_with_checks
+from civiclake.operators import joins
 from civiclake.plans import sql_parts
 from civiclake.plans.loads import scheduled_load_runs
 from civiclake.plans.settings import scratch_lake
@@ -47,12 +48,14 @@ def fail(*arguments):
 def either_join(request, monkeypatch):
     if request.param == "shuffled":
         monkeypatch.setattr(merge, "BROADCAST_KEY_BYTES", 0)
+        monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1)
 
 
 def test_three_daily_runs(spark, lake):
     first = [payload("edge", "2024-02-22"), payload("too old", "2024-02-21T23:59:59"), payload("a", "2025-02-20")]
-    ignored = [payload("closed", "2025-02-20", status="Closed"), payload("future", "2025-09-01"), payload("undated", None)]
-    feed = feed_of(spark, published(first + ignored), published([payload("b", "2025-02-21T12:00")], "2025-02-21T13:00", 9))
+    ignored = [payload("closed", "2025-02-20", status="Closed"), payload("future", "2025-09-01"), payload("x", None)]
+    second = published([payload("b", "2025-02-21T12:00")], "2025-02-21T13:00", first_id=9)
+    feed = feed_of(spark, published(first + ignored), second)
 
     day1, day2 = (Loader(feed, reopened(lake)).run(datetime(2025, 2, day, 2)) for day in (21, 22))
     files = data_files(lake.root)
@@ -97,7 +100,8 @@ def test_ways_to_resume(spark, resume, expected):
 
 
 def test_capped_runs_lose_nothing_between_equal_times(spark, lake, caplog):
-    records = [payload(None, descriptor=str(n)) for n in range(3)] + [payload("b"), payload("a"), payload("z", "2025-05-01")]
+    records = [payload(None, descriptor=str(n)) for n in range(3)]
+    records += [payload("b"), payload("a"), payload("z", "2025-05-01")]
     reports = Loader(feed_of(spark, published(records)), lake).catch_up(NOW, LoadOptions(True, max_records=2))
     assert [(run.records, run.hit_limit, run.cursor.unique_key) for run in reports] == [
         (2, True, "a"),
@@ -110,7 +114,7 @@ def test_capped_runs_lose_nothing_between_equal_times(spark, lake, caplog):
 
 
 def test_stopped_loads_keep_the_cursor_and_a_restart_doubles_nothing(spark, lake, monkeypatch, caplog):
-    records = [payload(key, created) for key, created in [("a", "2025-05-01"), (None, "2025-05-02"), ("b", "2025-06-01")]]
+    records = [payload("a", "2025-05-01"), payload(None, "2025-05-02"), payload("b", "2025-06-01")]
     loader = Loader(feed_of(spark, published(records)), lake)
 
     def write_one_month(rows):
@@ -166,7 +170,8 @@ def test_backfill_adds_late_and_older_requests_once(spark, lake, either_join):
 
 def test_upsert_moves_rows_and_spares_other_months(spark, lake, either_join):
     existing = [stored("moves", "2025-01-05"), stored("moves", "2025-02-05"), stored("aside", "2025-03-05")]
-    lake.table.append(frame(spark, "requests", existing + [stored(None, "2025-02-06"), stored("twice", "2025-02-07")] * 2))
+    existing += [stored(None, "2025-02-06"), stored("twice", "2025-02-07")] * 2
+    lake.table.append(frame(spark, "requests", existing))
     versions = [payload("moves", "2025-04-01", status="Closed"), payload("moves", None), payload("new", "2025-02-01")]
     records = frame(spark, "feed_records", published([*versions, payload(None)]))
     expected = [("aside", "03", "Open"), ("moves", "04", "Closed"), ("new", "02", "Open")]
@@ -182,7 +187,7 @@ def test_upsert_moves_rows_and_spares_other_months(spark, lake, either_join):
 def test_checked_load_puts_each_record_in_the_table_or_the_quarantine(spark, lake, caplog):
     # The first payload is cut off on purpose.
     rejected = ['{"unique_key": "1', None, payload("undated", None)]
-    accepted = [payload("far", latitude="41.1"), payload("far", latitude="41.1"), payload("", "2030-01-01", latitude=41)]
+    accepted = [payload("far", latitude="41.1")] * 2 + [payload("", "2030-01-01", latitude=41)]
     load_with_checks(frame(spark, "feed_records", published(rejected + accepted)), lake, NOW)
     assert values(lake.quarantined("records"), "record_id", "payload", "reason") == [
         (1, rejected[0], "unreadable"),
@@ -196,7 +201,8 @@ def test_checked_load_puts_each_record_in_the_table_or_the_quarantine(spark, lak
 
 def test_rebuild_sets_unreadable_files_aside(spark, lake):
     cut_off = f"[{payload('lost')}, {{"
-    bodies = [f"[{payload('a', status='second')}]", f"[{payload('a', None)}, {payload('a', status='first')}]", cut_off, "[]"]
+    earlier_file = f"[{payload('a', None)}, {payload('a', status='first')}]"
+    bodies = [f"[{payload('a', status='second')}]", earlier_file, cut_off, "[]"]
     files = [{"file_id": n, "run_date": date(2025, 6, 9 - n), "body": body} for n, body in enumerate(bodies)]
     report = rebuild_from_array_files(frame(spark, "archive_files", files), lake)
     assert report == RebuildReport(records=3, undated_records=1, unreadable_files=1)

@@ -37,7 +37,8 @@ def spread(points):
 def test_map_centers_are_the_means_of_their_nearest_requests(spark, data_dir):
     found = models.geo_cluster_centers(spark, data_dir).collect()
     located = query(data_dir, f"SELECT latitude, longitude FROM requests WHERE {sql_parts.IN_CITY}")
-    assert [row.cluster_id for row in sorted(found, key=lambda row: row[1:3])] == list(range(min(20, len(set(located)))))
+    south_to_north = sorted(found, key=lambda row: row[1:3])
+    assert [row.cluster_id for row in south_to_north] == list(range(min(20, len(set(located)))))
     if not found:
         return
     points, centers = (np.array(rows) * [1, LONGITUDE_SCALE] for rows in (located, [row[1:3] for row in sorted(found)]))
@@ -78,7 +79,8 @@ def test_neighborhood_kinds_explain_the_mix_of_types(spark, data_dir):
 def test_zips_with_equal_profiles_share_a_kind(spark):
     mixes = {"1": "b" * 20, "2": "ab" * 10, "3": "ab" * 30, "4": "a" * 19}
     rows = [stored(incident_zip=code, complaint_type=kind) for code, kinds in mixes.items() for kind in kinds]
-    assert values(neighborhood_kinds(requests(spark, rows)), "incident_zip", "cluster_id") == [("1", 0), ("2", 1), ("3", 1)]
+    found = neighborhood_kinds(requests(spark, rows))
+    assert values(found, "incident_zip", "cluster_id") == [("1", 0), ("2", 1), ("3", 1)]
 
 
 def test_forecast_beats_repeating_the_last_week(spark, data_dir, sample_dir):
@@ -98,7 +100,7 @@ def test_forecast_does_not_look_ahead(spark, sample_dir):
     table = tables.requests(spark, sample_dir)
     known = table.where(F.to_date("created_date") <= date(2025, 12, 3))
     with_future, without = (
-        [row[2] for row in values(forecast_daily_volume(rows, date(2023, 1, 1), date(2025, 12, 3)), "borough", "date", "forecast")]
+        [row.forecast for row in sorted(forecast_daily_volume(rows, date(2023, 1, 1), date(2025, 12, 3)).collect())]
         for rows in (table, known)
     )
     assert with_future == pytest.approx(without, rel=1e-9)
@@ -115,16 +117,19 @@ def test_one_flooded_day_does_not_move_a_steady_forecast(spark, days):
 
 def test_resolution_model_beats_the_mean_of_the_type(spark, data_dir, sample_dir):
     found = models.resolution_time_model(spark, data_dir).collect()
-    closed = query(data_dir, "SELECT complaint_type, created_date, closed_date FROM requests WHERE closed_date >= created_date")
+    columns = "complaint_type, created_date, closed_date"
+    closed = query(data_dir, f"SELECT {columns} FROM requests WHERE closed_date >= created_date")
     hours = [(kind, start, end, (end - start) / timedelta(hours=1)) for kind, start, end in closed]
-    assert Counter(row[1:4] for row in found) == Counter((start, kind, h) for kind, start, _, h in hours if start >= CUTOFF)
+    held_out = Counter((start, kind, taken) for kind, start, _, taken in hours if start >= CUTOFF)
+    assert Counter(row[1:4] for row in found) == held_out
     assert all(0 <= row.predicted_hours < math.inf for row in found)
     if data_dir == sample_dir:
         past = defaultdict(list)
         for kind, _, end, taken in hours:
             if end < CUTOFF:
                 past[kind].append(math.log1p(taken))
-        means = defaultdict(lambda: np.concatenate(list(past.values())).mean(), {kind: np.mean(each) for kind, each in past.items()})
+        overall = np.concatenate(list(past.values())).mean()
+        means = defaultdict(lambda: overall, {kind: np.mean(each) for kind, each in past.items()})
         actual, predicted = np.log1p([row[3:] for row in found]).T
         assert abs(actual - predicted).mean() < abs(actual - [means[row.complaint_type] for row in found]).mean()
 
@@ -152,7 +157,8 @@ def test_routing_beats_the_usual_agency_of_the_type(spark, data_dir, sample_dir)
 @pytest.mark.parametrize("agency", [None, "ONLY"])
 def test_routing_with_nothing_to_choose_from(spark, agency):
     intake = requests(spark, [stored()]).select("complaint_type", "descriptor", "borough")
-    assert values(RoutingModel.fit(requests(spark, [stored(agency=agency)])).predict(intake), "predicted_agency") == [agency]
+    model = RoutingModel.fit(requests(spark, [stored(agency=agency)]))
+    assert values(model.predict(intake), "predicted_agency") == [agency]
 
 
 def test_topics_follow_the_outcome_and_not_the_author(spark):

@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from civiclake.functions.geo import CITY
+from civiclake.operators import joins
 from civiclake.operators.asof import with_next_event
 from civiclake.operators.components import connected_components
-from civiclake.operators.joins import match_on, without_keys
+from civiclake.operators.joins import match_on, salted_join
 from civiclake.operators.ordering import first_rows, periods, sorted_blocks
 from civiclake.operators.percentiles import describe_exactly
 from civiclake.operators.proximity import latest_earlier_neighbor, proximity_links
@@ -23,6 +24,11 @@ START = datetime(2025, 3, 8)
 REPORT_SCHEMA = "key string, time timestamp_ntz, kind string, latitude double, longitude double"
 
 
+@pytest.fixture(autouse=True)
+def keys_are_soon_hot(monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 4)
+
+
 @pytest.fixture
 def many_blocks(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "24"})
@@ -164,7 +170,8 @@ def test_next_event_is_strictly_later_and_may_be_days_away(spark):
     chance = random.Random(11)
 
     def moments(count):
-        return [(chance.choice(["a", "b", None]), START + timedelta(hours=6 * chance.randrange(80))) for _ in range(count)]
+        times = [START + timedelta(hours=6 * step) for step in range(80)]
+        return [(chance.choice(["a", "b", None]), chance.choice(times)) for _ in range(count)]
 
     probes, events = moments(300) + [("lonely", START)], moments(40)
     expected = {
@@ -180,7 +187,8 @@ def test_sample_is_proportional_and_independent_of_layout(spark):
     table = spark.createDataFrame(rows, "stratum string, year int, n int")
 
     def draw(layout, seed=0):
-        return values(stratified_sample(layout, "stratum", F.col("year"), 300, seed, slots=16), *table.columns, "weight")
+        drawn = stratified_sample(layout, "stratum", F.col("year"), 300, seed, slots=16)
+        return values(drawn, *table.columns, "weight")
 
     sample = draw(table)
     assert Counter((row[0], row[3]) for row in sample) == {("big", 15.0): 300, (None, 7.0): 1}
@@ -197,10 +205,18 @@ def test_matching_treats_null_as_a_key(spark):
     assert values(match_on(rows, lookup, ["key"], "left"), "key", "n") == [("", None), ("a", 2), (None, 1)]
 
 
-@pytest.mark.parametrize("hot_keys", [0, 2, 100])
-def test_salted_removal_equals_an_anti_join(spark, hot_keys):
-    keys = ["gone"] * 50 + ["kept"] * 40 + [None] * 30 + ["twice", "twice", "once", "other", "pair", "pair"]
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_salting_changes_no_result(spark, how):
+    keys = ["listed"] * 50 + ["unlisted"] * 40 + [None] * 30 + ["twice", "twice", "once", "other"]
     rows = spark.createDataFrame(list(enumerate(keys)), "n long, key string")
-    unwanted = spark.createDataFrame([("gone",), ("twice",), ("once",), ("absent",)], "key string")
-    kept = without_keys(rows, unwanted, "key", F.col("n"), hot_keys)
-    assert values(kept, "n", "key") == values(rows.join(unwanted, "key", "left_anti"), "n", "key")
+    lookup = spark.createDataFrame([("listed", 1), ("twice", 2), ("once", 3), ("absent", 4)], "key string, found int")
+    salted, plain = salted_join(rows, lookup, ["key"], "n", how), match_on(rows, lookup, ["key"], how)
+    assert values(salted, "*", "n") == values(plain, "*", "n")
+
+
+def test_salting_shares_a_hot_key_out_among_tasks(spark, many_blocks, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(3000).withColumn("key", F.least("id", F.lit(2000)))
+    joined = salted_join(rows, rows.groupBy("key").count(), ["key"], spread="id")
+    per_task = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
+    assert per_task.total() == 3000 and max(per_task.values()) < 250

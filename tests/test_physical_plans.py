@@ -23,14 +23,16 @@ def test_filter_and_columns_reach_the_scan(spark, sample_dir, capsys):
 
 
 def test_a_date_range_skips_the_folders_of_other_months(spark, lake, tmp_path):
-    lake.table.append(frame(spark, "requests", [stored(created=day) for day in ("2024-11-30", "2024-12-31", "2025-01-01")]))
+    rows = [stored(created=day) for day in ("2024-11-30", "2024-12-31", "2025-01-01")]
+    lake.table.append(frame(spark, "requests", rows))
     # Spoiled on purpose: reading this file would be an error.
     next(tmp_path.rglob("month=11/*.parquet")).write_text("not Parquet")
     assert RequestFilter(start=date(2024, 12, 5), end=date(2025, 1, 2)).read(lake.table).count() == 2
 
 
 def test_a_payload_is_parsed_once_however_it_is_filtered(spark, sample_dir, capsys):
-    rows = normalize(tables.feed_records(spark, sample_dir)).where("status = 'Open' AND year = '2025' AND latitude > 40")
+    rows = normalize(tables.feed_records(spark, sample_dir))
+    rows = rows.where("status = 'Open' AND year = '2025' AND latitude > 40")
     assert plan_of(rows, capsys).count("from_json") == 1
 
 

@@ -71,7 +71,8 @@ def test_normalizing_keeps_text_and_undated_records(spark):
 def test_batches_with_other_columns_and_types_are_conformed(spark):
     inferred = spark.createDataFrame(
         [(7, "2025-02-01T00:00:00.000", "n/a", ("Point", [1.0, 2.0]), "x")],
-        "unique_key long, created_date string, latitude string, location struct<type string, at array<double>>, extra string",
+        "unique_key long, created_date string, latitude string, "
+        "location struct<type string, at array<double>>, extra string",
     )
     typed = frame(spark, "requests", [stored("8", "2025-03-09T02:30:00", latitude=40.5, longitude=float("nan"))])
     both = union_batches(inferred, typed.drop("status"))

@@ -44,14 +44,18 @@ def test_a_typed_zip_is_only_text(spark, typed):
 
 
 def test_ties_go_to_the_smaller_label_and_null_can_win_outright(spark):
-    tied = [stored(borough=borough, complaint_type=kind, incident_zip="1") for borough, kind in (("QUEENS", None), ("BRONX", "z"))]
+    tied = [
+        stored(borough="QUEENS", complaint_type=None, incident_zip="1"),
+        stored(borough="BRONX", complaint_type="z", incident_zip="1"),
+    ]
     assert volumes.top_zips_labeled(requests(spark, tied)).first().zip_borough == "1 (BRONX)"
     assert tuple(volumes.key_metrics(requests(spark, tied)).first()) == (2, "z", 1)
     assert tuple(volumes.key_metrics(requests(spark, tied + tied[:1])).first()) == (3, None, 2)
 
 
 def test_repeats_count_days_or_instants(spark):
-    rows = [stored(created=f"2025-06-01T0{hour}:00", incident_address=str(size)) for size in (3, 5, 6) for hour in range(size)]
+    times = [f"2025-06-01T0{hour}:00" for hour in range(6)]
+    rows = [stored(created=time, incident_address=str(size)) for size in (3, 5, 6) for time in times[:size]]
     by_day = addresses.repeat_addresses(requests(spark, rows))
     by_instant = addresses.repeat_addresses(requests(spark, rows), more_than=5, count_instants=True)
     assert values(by_day, "complaint_count", "days_with_complaints") == [(5, 1), (6, 1)]
@@ -107,7 +111,8 @@ def test_address_estimates_are_close(spark, data_dir):
 
 def test_sketches_of_many_addresses_roll_up_and_update_by_month(spark, tmp_path):
     def month(number, first, last):
-        columns = ["string(id) AS incident_address", "'BRONX' AS borough", f"TIMESTAMP_NTZ '2025-{number}-01' AS created_date"]
+        created = f"TIMESTAMP_NTZ '2025-{number}-01' AS created_date"
+        columns = ["string(id) AS incident_address", "'BRONX' AS borough", created]
         return spark.range(first, last).selectExpr(*columns)
 
     sketches = estimates.AddressSketches(spark, str(tmp_path))
@@ -118,16 +123,17 @@ def test_sketches_of_many_addresses_roll_up_and_update_by_month(spark, tmp_path)
 
 
 def test_a_heavy_address_is_found_among_many_light_ones(spark):
-    address = "CASE WHEN id % 500 = 0 THEN 'heavy' WHEN id % 501 = 1 THEN 'nearly' ELSE string(id) END AS incident_address"
+    address = "if(id % 500 = 0, 'heavy', if(id % 501 = 1, 'nearly', string(id))) AS incident_address"
     found = estimates.heavy_addresses(spark.range(500_000, numPartitions=16).selectExpr(address))
     assert values(found, *found.columns) == [("heavy", 1000, 500_000)]
 
 
 def test_estimated_percentiles_lie_near_their_places(spark, data_dir):
     hours = "(epoch_us(closed_date) - epoch_us(created_date)) / 3600000000"
-    durations = dict(query(data_dir, f"SELECT complaint_type, list({hours}) FROM requests WHERE {hours} >= 0 GROUP BY 1"))
+    per_type = f"SELECT complaint_type, list({hours}) FROM requests WHERE {hours} >= 0 GROUP BY 1"
+    durations = dict(query(data_dir, per_type))
     found = approx_resolution_percentiles(spark, data_dir).collect()
-    assert {row.complaint_type: row.closed_count for row in found} == {kind: len(each) for kind, each in durations.items()}
+    assert dict(row[:2] for row in found) == {kind: len(each) for kind, each in durations.items()}
     for row in found:
         ordered, n = sorted(durations[row.complaint_type]), row.closed_count
         for quantile, estimate in zip((0.5, 0.9, 0.99), row[2:]):

@@ -36,7 +36,8 @@ def fail(*arguments):
 @pytest.fixture
 def fragmented(spark, lake):
     for _ in range(3):
-        lake.table.append(requests(spark, stored("a", "2025-01-01"), stored(None, "2025-01-09"), stored("b", "2025-02-01")))
+        rows = stored("a", "2025-01-01"), stored(None, "2025-01-09"), stored("b", "2025-02-01")
+        lake.table.append(requests(spark, *rows))
     lake.table.append(requests(spark, stored("c", "2025-03-01")))
     return lake.table
 
@@ -171,7 +172,8 @@ def test_a_refresh_replaces_panels_and_points_together(spark, tmp_path):
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
-    assert all(spark.conf.get("spark.checkpoint.dir") in file for file in materialize(spark.range(1), "test").inputFiles())
+    files = materialize(spark.range(1), "test").inputFiles()
+    assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
 def test_a_cluster_must_name_its_checkpoint_folder():

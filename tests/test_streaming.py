@@ -40,9 +40,11 @@ def crash_after_storing(job, monkeypatch):
 
 def test_a_replayed_batch_adds_no_requests(lake, deliver, monkeypatch):
     with pytest.raises(StreamingQueryException):
-        deliver(crash_after_storing(Ingest(lake.table), monkeypatch), "feed_records", published([payload(), payload(None)]))
+        doomed = crash_after_storing(Ingest(lake.table), monkeypatch)
+        deliver(doomed, "feed_records", published([payload(), payload(None)]))
     assert lake.table.read().count() == 2
-    later = published([payload(status="In Progress"), payload(None), payload("2"), payload("old", "1999-01-01")], first_id=3)
+    versions = [payload(status="In Progress"), payload(None), payload("2"), payload("old", "1999-01-01")]
+    later = published(versions, first_id=3)
     deliver(Ingest(lake.table), "feed_records", later)
     expected = [("1", "Open"), ("2", "Open"), ("old", "Open"), (None, "Open")]
     assert values(lake.table.read(), "unique_key", "status") == expected
@@ -77,7 +79,7 @@ def test_an_alert_is_raised_with_the_fourth_complaint_and_moved_by_late_ones(spa
     def alerts_after(*days):
         rows = [stored(created=f"2025-06-{day:02d}", incident_address="", complaint_type=None) for day in days]
         deliver(job, "requests", rows)
-        return values(job.alerts(), "complaint_count", "reached_at", "last_created", "raised_in_batch", "updated_in_batch")
+        return values(job.alerts(), *job.alerts().columns[2:])
 
     assert alerts_after(10, 11, 11) == []
     assert alerts_after(20) == [(4, at("2025-06-20"), at("2025-06-20"), 1, 1)]
