@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.operators.joins import match_on, salted_join
+from civiclake.operators.joins import salted_join
 from civiclake.operators.ranking import first_per_key
 from civiclake.schema import COLUMNS, PARTITION_COLUMNS
 from civiclake.sources.published_feed import latest_versions
@@ -20,9 +20,6 @@ from civiclake.storage.scratch import materialize
 BROADCAST_KEY_BYTES = 32 * 1024 * 1024
 _BYTES_PER_ENTRY = 32
 
-# What identifies a request that has no key. The location is left out because its spacing is not stable.
-_CONTENT = [name for name in COLUMNS if name != "location"]
-
 
 @dataclass(frozen=True)
 class _Extent:
@@ -50,7 +47,7 @@ class _Extent:
 
 def first_arrivals(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """One row per request, the first by `order`, in the table's columns."""
-    identified = rows.select(*COLUMNS, *order, F.when(F.isnull("unique_key"), F.struct(*_CONTENT)).alias("content"))
+    identified = rows.select(*COLUMNS, *order, _keyless_content())
     return first_per_key(identified, ["unique_key", "content"], order).select(*COLUMNS)
 
 
@@ -62,16 +59,16 @@ def append_missing(table: RequestTable, batch: DataFrame) -> None:
     batch = batch.select(*COLUMNS)
     has_key = F.col("unique_key").isNotNull()
     keyed = batch.where(has_key)
-    keyless = first_per_key(batch.where(~has_key), _CONTENT, ["location"])
+    keyless = first_per_key(batch.where(~has_key).select("*", _keyless_content()), ["content"], ["location"])
 
     if table.open().months():
         stored, extent = table.read(), _Extent.of(batch)
         known = _stored_copies(stored, keyed, extent, ["unique_key"]).select("unique_key")
         keyed = keyed.join(F.broadcast(known) if extent.is_small else known, "unique_key", "left_anti")
-        stored_keyless = stored.where(~has_key & in_months(extent.keyless_months)).select(*_CONTENT).distinct()
-        keyless = match_on(keyless, stored_keyless, _CONTENT, "left_anti")
+        stored_keyless = stored.where(~has_key & in_months(extent.keyless_months)).select(_keyless_content())
+        keyless = keyless.join(stored_keyless.distinct(), "content", "left_anti")
 
-    table.append(keyed.unionByName(keyless))
+    table.append(keyed.unionByName(keyless.drop("content")))
 
 
 def upsert_latest(table: RequestTable, records: DataFrame) -> None:
@@ -96,6 +93,12 @@ def upsert_latest(table: RequestTable, records: DataFrame) -> None:
     table.replace_months(touched, merged)
 
 
+def _keyless_content() -> Column:
+    """What identifies a request that has no key: all but its location, whose spacing is not stable."""
+    content = F.struct(*(name for name in COLUMNS if name != "location"))
+    return F.when(F.isnull("unique_key"), content).alias("content")
+
+
 def _stored_copies(stored: DataFrame, batch: DataFrame, extent: _Extent, columns: list[str]) -> DataFrame:
     """The distinct `columns` of the stored rows whose key is in `batch`.
 

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civiclake.session import temporary_settings
 from civiclake.storage.paths import ClusterPath, unique_name
 
 _application_folders: dict[tuple[str, str], str] = {}
@@ -53,7 +54,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the block. Lost partitions are recomputed from lineage."""
-    rows.persist()
+    # Otherwise a small batch stays spread over as many partitions as the largest shuffle needs.
+    with temporary_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

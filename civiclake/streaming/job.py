@@ -1,13 +1,13 @@
 """How a streaming job is described and run."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from civiclake.session import temporary_settings
 from civiclake.storage.keyed_table import KeyedTable
 
 FILES_PER_BATCH = 1_000
@@ -61,7 +61,8 @@ class StreamJob(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
         partitions = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
-        with _session_settings(self.spark, _STATE_SETTINGS | partitions):
+        # A stream copies the session's settings as it starts, so they can be put back at once.
+        with temporary_settings(self.spark, _STATE_SETTINGS | partitions):
             return writer.start()
 
 
@@ -87,19 +88,3 @@ class TableStreamJob(StreamJob):
     def write(self, changes: DataFrame, batch_id: int) -> None:
         """Merge the changed rows, saving `batch_id` as the table's progress in the same step."""
         self.table.merge(changes, batch_id)
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they can be put back at once."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -2,6 +2,7 @@
 
 import math
 import re
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
@@ -26,15 +27,15 @@ def replay(rows: DataFrame, job: StreamJob, folder: str, min_batches: int = 3) -
     rows_per_file = min(_MAX_ROWS_PER_FILE, math.ceil(size / min_batches))
     rows.select(*job.schema.names).write.option("maxRecordsPerFile", rows_per_file).parquet(str(waiting), mode="append")
     files = sorted(waiting.names(), key=_numbers_in)
-    per_batch = min(FILES_PER_BATCH, math.ceil(len(files) / min_batches))
+    batches = min(len(files), max(min_batches, math.ceil(len(files) / FILES_PER_BATCH)))
     # Adaptive execution cannot merge state partitions, and each costs files in every batch.
     useful_partitions = max(spark.sparkContext.defaultParallelism, size // _ROWS_PER_STATE_PARTITION)
     partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), useful_partitions)
 
-    for first in range(0, len(files), per_batch):
-        for name in files[first : first + per_batch]:
+    for first, end in pairwise(len(files) * number // batches for number in range(batches + 1)):
+        for name in files[first:end]:
             (waiting / name).move_to(inbox / name)
-        job.start(str(inbox), f"{folder}/checkpoint", per_batch, state_partitions=partitions).awaitTermination()
+        job.start(str(inbox), f"{folder}/checkpoint", end - first, state_partitions=partitions).awaitTermination()
 
 
 def _numbers_in(name: str) -> list[int]:

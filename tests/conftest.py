@@ -1,11 +1,12 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from civiclake.loads.lake import Lake
 from civiclake.plans.settings import scratch_database_name
-from civiclake.session import build_session
+from civiclake.session import build_session, temporary_settings
 from tests.support.awkward import awkward_tables
 from tests.support.rows import write_tables
 
@@ -54,13 +55,5 @@ def lake(spark, tmp_path):
 @pytest.fixture
 def configure(spark):
     """Changes session settings for one test."""
-    before = {}
-
-    def change(settings):
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(temporary_settings(spark, settings))
