@@ -5,11 +5,15 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WHITE_SPACE = " \t\r\n"
+
 
 def tidy_upper(text: Column) -> Column:
     """ASCII letters in upper case and white space reduced to single inner spaces."""
-    spaced = F.trim(F.regexp_replace(text, r"[ \t\r\n]+", " "))
-    return F.translate(spaced, string.ascii_lowercase, string.ascii_uppercase)
+    spaced = F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " "))
+    # `upper` is much faster than `translate`, but would also change letters outside ASCII.
+    by_table = F.translate(spaced, string.ascii_lowercase, string.ascii_uppercase)
+    return F.when(F.length(text) == F.octet_length(text), F.upper(spaced)).otherwise(by_table)
 
 
 def words(text: Column) -> Column:

@@ -25,8 +25,7 @@ _CHUNK_REPORTS = 16
 
 _POINT = ("latitude", "longitude")
 _MOMENT = ("kind", "time", *_POINT)
-# The hash of the other four comes first because sorts are fast when the first column tells rows apart.
-_SLAB = ("slab_hash", "kind", "tile_row", "tile_column", "slab")
+_SLAB = ("slab", "kind")
 _BOX = ("kind", "slot", "cell_row", "cell_column")
 
 
@@ -99,21 +98,28 @@ def latest_earlier_neighbor(reports: DataFrame, area: Area, radius: float, horiz
     return answered.where(F.col("answer").isNotNull()).select(*reports.columns, "answer.*")
 
 
+def _slab_number(period: Column, tile_row: Column, tile_column: Column) -> Column:
+    """A tile during a period, as one number that sorts fast. Only tiles far apart can share one, which is harmless."""
+    return F.shiftleft(period, 32) + F.shiftleft(tile_row.bitwiseAND(0xFFFF), 16) + tile_column.bitwiseAND(0xFFFF)
+
+
 def _stretches_to_search(reports: DataFrame, grid: _Grid, horizon: int) -> DataFrame:
-    """Number the candidates of each tile in time order, and give each moment the numbers worth checking.
+    """Number the candidates of each slab in time order, and give each moment the numbers worth checking.
 
     A moment need not look further back than the last two keys in its own cell, since those are
     certainly in reach. The stretches of one cell hardly overlap, so a candidate is checked a
     bounded number of times however crowded the tile is.
     """
     tick, slab_length = F.col("tick"), horizon * _HORIZONS_PER_SLAB
-    home = {**grid.tile(F.col("latitude"), F.col("longitude")), "slab": floor_div(tick, slab_length)}
+    own_tile = grid.tile(F.col("latitude"), F.col("longitude"))
+    own_period = floor_div(tick, slab_length)
+    placed = reports.withColumn("tick", epoch_micros("time"))
+    placed = placed.withColumns({"home": _slab_number(own_period, *own_tile.values()), **grid.cell()})
     copies = (
-        grid.copy_to_tiles_in_reach(
-            reports.withColumn("tick", epoch_micros("time")), "latitude", "latitude", "longitude", "longitude"
-        )
-        .withColumn("slab", F.explode(F.sequence(home["slab"], floor_div(tick + horizon, slab_length))))
-        .withColumns({"slab_hash": F.xxhash64(*_SLAB[1:]), **grid.cell()})
+        grid.copy_to_tiles_in_reach(placed, "latitude", "latitude", "longitude", "longitude")
+        .withColumn("period", F.explode(F.sequence(own_period, floor_div(tick + horizon, slab_length))))
+        .withColumn("slab", _slab_number(F.col("period"), F.col("tile_row"), F.col("tile_column")))
+        .withColumn("asks", (F.col("slab") == F.col("home")) & (F.col("key_no") == 1))
     )
 
     slab = Window.partitionBy(*_SLAB)
@@ -134,12 +140,11 @@ def _stretches_to_search(reports: DataFrame, grid: _Grid, horizon: int) -> DataF
 
     in_cell = cell.orderBy(*worst_first)
     other_key_number = F.when(F.lag("key").over(in_cell) != F.col("key"), F.lag("number").over(in_cell))
-    at_home = F.struct(*home) == F.struct(*(value.alias(name) for name, value in home.items()))
     return (
         numbered.withColumns({"last": last_before("number", slab, 0), "expired": last_before("number", slab, horizon)})
         .withColumn("other_key_number", other_key_number)
         .withColumn("first", F.greatest(F.col("expired") + 1, last_before("other_key_number", cell, 0)))
-        .withColumn("searches", at_home & (F.col("key_no") == 1) & (F.col("first") <= F.col("last")))
+        .withColumn("searches", F.col("asks") & (F.col("first") <= F.col("last")))
     )
 
 
@@ -148,20 +153,15 @@ def _candidates_in_stretch(stretches: DataFrame) -> DataFrame:
 
     Candidates are handed over in chunks of a fixed size, and a moment visits the chunks it needs.
     """
-
-    def chunks(first: str, last: str, offered: bool) -> Column:
-        numbers = F.sequence(floor_div(F.col(first), _CHUNK_REPORTS), floor_div(F.col(last), _CHUNK_REPORTS))
-        return F.transform(numbers, lambda chunk: F.struct(chunk.alias("chunk"), F.lit(offered).alias("offered")))
-
-    visits = F.concat(
-        F.when(F.col("is_candidate"), chunks("number", "number", offered=True)).otherwise(F.array()),
-        F.when(F.col("searches"), chunks("first", "last", offered=False)).otherwise(F.array()),
-    )
-    offer = F.when(F.col("offered"), F.struct("number", "key", "time", *_POINT))
+    own, first, last = (floor_div(F.col(number), _CHUNK_REPORTS) for number in ("number", "first", "last"))
+    # Null stands for a report's own chunk, where it is offered; the others are those it searches.
+    searched = F.when(F.col("searches"), F.sequence(first, last)).otherwise(F.array())
+    visits = stretches.withColumn("visit", F.explode(F.concat(F.array(F.lit(None)), searched)))
+    offer = F.when(F.isnull("visit") & F.col("is_candidate"), F.struct("number", "key", "time", *_POINT))
     return (
-        stretches.select("*", F.inline(visits))
+        visits.withColumn("chunk", F.coalesce("visit", own))
         .withColumn("offers", F.collect_list(offer).over(Window.partitionBy(*_SLAB, "chunk")))
-        .where(~F.col("offered"))
+        .where(F.col("visit").isNotNull())
         .withColumn("other", F.explode("offers"))
         .where(F.col("other.number").between(F.col("first"), F.col("last")))
     )

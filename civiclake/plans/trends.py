@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.plans import sql_parts as sql
 from civiclake.plans.settings import FIRST_YEAR, REPORT_YEAR, YEAR_END
-from civiclake.reports import trends, volumes
+from civiclake.reports import categories, trends
 from civiclake.sources import tables
 
 # The first day that has four weeks of history before it.
@@ -15,7 +15,7 @@ FIRST_SPIKE_DAY = date(FIRST_YEAR, 1, 29)
 
 def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume by agency, complaint type and descriptor, with subtotals."""
-    return volumes.category_rollup(tables.requests(spark, data_dir))
+    return categories.category_rollup(tables.requests(spark, data_dir))
 
 
 CATEGORY_ROLLUP_SQL = f"""

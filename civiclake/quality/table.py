@@ -62,14 +62,14 @@ def current_rows(requests: DataFrame) -> DataFrame:
 
 def column_completeness(requests: DataFrame) -> DataFrame:
     """Per month and column: rows, nulls, blank texts and exact distinct values."""
-    kinds = {"text": TEXT_FIELDS, "time": TIME_FIELDS, "number": COORDINATE_FIELDS}
-
-    def cell(name: str) -> Column:
-        slots = (F.col(name) if name in names else F.lit(None) for names in kinds.values())
-        return F.struct(*(slot.alias(kind) for slot, kind in zip(slots, kinds))).alias(name)
-
-    cells = requests.unpivot(list(PARTITION_COLUMNS), [cell(name) for name in FIELDS], "column_name", "value")
-    values = cells.groupBy(*PARTITION_COLUMNS, "column_name", *(f"value.{kind}" for kind in kinds)).count()
+    # With a slot for each type, no value has to be turned into text.
+    slots = (TEXT_FIELDS, TIME_FIELDS, COORDINATE_FIELDS)
+    cells = [
+        part for name in FIELDS for part in (F.lit(name), *(name if name in slot else F.lit(None) for slot in slots))
+    ]
+    stacked = F.stack(F.lit(len(FIELDS)), *cells).alias("column_name", "text", "time", "number")
+    values = requests.select(*PARTITION_COLUMNS, stacked)
+    values = values.groupBy(*values.columns).count()
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclake.functions.clock import day_of, month_of
-from civiclake.functions.text import is_filled, tidy_upper
+from civiclake.functions.text import WHITE_SPACE, is_filled, tidy_upper
 from civiclake.operators.components import with_component_totals
 from civiclake.operators.joins import match_on, salted_join
 from civiclake.operators.ranking import largest_first
@@ -34,15 +34,16 @@ def repeat_addresses(requests: DataFrame, more_than: int = 3, k: int = 20, count
 
 def repeat_addresses_across_spellings(requests: DataFrame, more_than: int = 3) -> DataFrame:
     """All repeat pairs, with addresses that differ only in ASCII case or spacing counted as one."""
-    daily = with_values(requests, "incident_address").groupBy(*PROBLEM, day_of("created_date").alias("day")).count()
     return (
-        daily.groupBy(tidy_upper(F.col("incident_address")).alias("address"), "complaint_type")
+        requests.where(F.btrim("incident_address", F.lit(WHITE_SPACE)) != "")
+        .groupBy(tidy_upper(F.col("incident_address")).alias("address"), "complaint_type")
         .agg(
-            F.sum("count").alias("complaint_count"),
-            F.count_distinct("day").alias("days_with_complaints"),
+            F.count("*").alias("complaint_count"),
+            # The calendar bounds this set, and a second distinct count would triple the shuffle.
+            F.size(F.collect_set(day_of("created_date"))).cast("long").alias("days_with_complaints"),
             F.count_distinct("incident_address").alias("spellings"),
         )
-        .where((F.col("complaint_count") > more_than) & (F.col("address") != ""))
+        .where(F.col("complaint_count") > more_than)
     )
 
 

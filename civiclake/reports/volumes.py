@@ -4,14 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclake.functions.clock import day_of
-from civiclake.operators.joins import match_on
 from civiclake.operators.ranking import commonest, largest_first, ranked_counts, top_per_group
 from civiclake.reports.filters import with_values
-from civiclake.sources.window import is_active
-from civiclake.storage.scratch import materialize
 
 NO_TYPE = "N/A"
-CATEGORY_LEVELS = ("agency_name", "complaint_type", "descriptor")
 
 
 def headline() -> list[Column]:
@@ -88,39 +84,5 @@ def daily_status_counts(requests: DataFrame) -> DataFrame:
     return requests.groupBy(day_of("created_date").alias("date"), "status").count().orderBy("date", "status")
 
 
-def category_rollup(requests: DataFrame) -> DataFrame:
-    """Volume at depth 0 (all), 1 (agency), 2 (complaint type) and 3 (descriptor), with its share of the parent."""
-    per_address = requests.groupBy(*CATEGORY_LEVELS, "incident_address").agg(
-        F.count("*").alias("count"), F.count_if(is_active()).alias("active_count")
-    )
-    # A rollup of no rows has no grand total, so one row that counts for nothing is always there.
-    nothing = requests.sparkSession.sql("SELECT 0L AS count, 0L AS active_count")
-    groups = (
-        per_address.unionByName(nothing, allowMissingColumns=True)
-        .rollup(*CATEGORY_LEVELS)
-        .agg(
-            (len(CATEGORY_LEVELS) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.sum("count").alias("count"),
-            F.sum("active_count").alias("active_count"),
-            F.count_distinct("incident_address").alias("addresses"),
-        )
-        .where((F.col("depth") == 0) | (F.col("count") > 0))
-    )
-
-    def path(depth: Column) -> Column:
-        return F.when(depth >= 0, F.slice(F.array(*CATEGORY_LEVELS), 1, depth)).alias("path")
-
-    groups = materialize(groups, "categories")
-    parents = groups.select(path(F.col("depth")), F.col("count").alias("parent_count"))
-    return match_on(groups.select("*", path(F.col("depth") - 1)), parents, ["path"], "left").select(
-        "depth",
-        *CATEGORY_LEVELS,
-        "count",
-        "active_count",
-        "addresses",
-        (F.col("count") / F.col("parent_count")).alias("parent_share"),
-    )
-
-
 def _zip_borough_pairs(requests: DataFrame) -> DataFrame:
     return with_values(requests, "incident_zip", "borough").groupBy("incident_zip", "borough").count()
