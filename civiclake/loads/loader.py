@@ -12,6 +12,7 @@ from civiclake.loads.lake import Lake
 from civiclake.loads.merge import append_missing
 from civiclake.loads.options import InvalidOptions, LoadOptions
 from civiclake.loads.run_log import RunReport
+from civiclake.session import small_table
 from civiclake.sources.records import drop_undated, readable_records, with_partition_columns
 from civiclake.sources.window import Cursor, Feed, LoadWindow, load_order
 from civiclake.storage.scratch import cached
@@ -92,7 +93,7 @@ class Loader:
             else:
                 figures = (run.run_time, run.window_start, run.records, run.hit_limit, run.cursor.created_date)
                 outcomes.append((event.event_id, run.mode, *figures))
-        return self._lake.spark.createDataFrame(outcomes, _EVENT_OUTCOME_SCHEMA)
+        return small_table(self._lake.spark, outcomes, _EVENT_OUTCOME_SCHEMA)
 
     def _store(self, taken: DataFrame, run_time: datetime) -> tuple[int, Cursor, str | None]:
         """Archive and append the records. Returns their number, the next cursor and the archive's batch."""

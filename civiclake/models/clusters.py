@@ -7,6 +7,7 @@ from civiclake.functions.geo import CITY
 from civiclake.models.features import commonest_values
 from civiclake.models.kmeans import find_clusters, nearest_center
 from civiclake.reports.filters import with_values
+from civiclake.session import small_table
 from civiclake.storage.scratch import materialize
 
 # The length of a degree of longitude in the city, in degrees of latitude.
@@ -25,7 +26,7 @@ def map_centers(requests: DataFrame, k: int = 20) -> DataFrame:
     clusters = find_clusters(materialize(points, "map-points"), k, _CENTER_TOLERANCE_DEGREES)
     centers = [(number, north, east / LONGITUDE_SCALE, size) for number, ((north, east), size) in enumerate(clusters)]
     schema = "cluster_id int, latitude double, longitude double, count long"
-    return requests.sparkSession.createDataFrame(centers, schema)
+    return small_table(requests.sparkSession, centers, schema)
 
 
 def zip_profiles(requests: DataFrame, min_requests: int) -> DataFrame:

@@ -75,7 +75,7 @@ def backfill_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forced two-year reload into the existing table. Returns the rows it added."""
     lake = scratch_lake(spark)
     lake.table.append(tables.requests(spark, data_dir))
-    earlier_files = lake.table.files()
+    earlier_files = lake.table.file_names()
     Loader(PublishedFeed(tables.feed_records(spark, data_dir)), lake).backfill(NOW, lookback_days=730)
     return lake.table.read_added_since(earlier_files)
 

@@ -3,9 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civiclake.sources.records import normalize
+
 _RUN_DATE_IN_PATH = r"/(\d{4}/\d\d/\d\d)/[^/]+$"
 
 
+def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Files with one JSON object per line, in the table's columns. Unreadable lines are left out."""
+    return normalize(spark.read.text(path, recursiveFileLookup=True).toDF("payload"))
+
+
 def read_array_files(spark: SparkSession, folder: str) -> DataFrame:
     """Files under `folder`/YYYY/MM/DD that each hold one JSON array: file_id, run_date and body.
 

@@ -1,10 +1,13 @@
 """Catalog statements, with names and text quoted so that they cannot change the statement."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from civiclake.storage.paths import ClusterPath
+
 
 def quote_name(name: str) -> str:
     """A dotted name with each part in backticks."""
@@ -27,9 +30,12 @@ def create_database(spark: SparkSession, name: str, location: str, comment: str
 def create_external_table(
     spark: SparkSession, name: str, schema: StructType, location: str, partitioned_by: Sequence[str] = ()
 ) -> None:
-    """Declare a table over Snappy Parquet files unless it exists. Dropping it leaves the files."""
+    """Declare a table over Snappy Parquet files unless it exists, in which case it must lie at `location`."""
     partitioning = f"PARTITIONED BY ({', '.join(map(quote_name, partitioned_by))})" if partitioned_by else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {quote_name(name)} ({schema.toDDL()}) "
         f"USING parquet OPTIONS (compression 'snappy') {partitioning} LOCATION {quote_text(location)}"
     )
+    described = json.loads(spark.sql(f"DESCRIBE EXTENDED {quote_name(name)} AS JSON").first()[0])
+    if str(ClusterPath(spark, described["location"])) != str(ClusterPath(spark, location)):
+        raise ValueError(f"{name} already stands for {described['location']}; use another database for {location}")

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from civiclake.functions.numbers import ceil_div
 from civiclake.schema import PARTITION_COLUMNS
 from civiclake.storage.request_table import Month, RequestTable, in_months
+from civiclake.storage.scratch import materialize
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 def file_counts(table: RequestTable) -> DataFrame:
-    """The number of data files and their bytes, per month."""
-    return table.files().groupBy(*PARTITION_COLUMNS).agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+    """The number of data files and their bytes, per month, as of now."""
+    files = table.read().select(*PARTITION_COLUMNS, "_metadata.file_name", "_metadata.file_size").distinct()
+    counts = files.groupBy(*PARTITION_COLUMNS).agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+    return materialize(counts, "file-counts")
 
 
 def compact(table: RequestTable, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:

@@ -14,7 +14,6 @@ from civiclake.schema import COLUMNS, PARTITION_COLUMNS, REQUEST_SCHEMA
 from civiclake.storage.catalog import create_database, create_external_table, quote_name, quote_text
 from civiclake.storage.journal import Journal
 from civiclake.storage.paths import ClusterPath, unique_name
-from civiclake.storage.scratch import materialize
 
 
 class Month(NamedTuple):
@@ -130,9 +129,10 @@ class RequestTable:
 
     def months(self) -> list[Month]:
         """The registered months."""
-        return [Month(row.year, row.month) for row in self.partitions().collect()]
+        return [Month(unquote(row.year), unquote(row.month)) for row in self.partitions().collect()]
 
     def read(self) -> DataFrame:
+        """The rows of the registered months."""
         return self.spark.table(self._sql_name)
 
     def contents(self) -> DataFrame:
@@ -145,14 +145,13 @@ class RequestTable:
             F.max("created_date").alias("last_created"),
         )
 
-    def files(self) -> DataFrame:
-        """The data files as of now: year, month, file_path and file_size."""
-        listed = self.read().select(*PARTITION_COLUMNS, "_metadata.file_path", "_metadata.file_size")
-        return materialize(listed.distinct(), "table-files")
+    def file_names(self) -> set[str]:
+        """The names of the data files. Every write names its files differently from all other writes."""
+        return {path.rpartition("/")[2] for path in self.read().inputFiles()}
 
-    def read_added_since(self, files: DataFrame) -> DataFrame:
-        """The rows that were appended after `files` was listed, provided that no month was rewritten since."""
-        return self.read().select("*", "_metadata.file_path").join(files, "file_path", "left_anti").select(*COLUMNS)
+    def read_added_since(self, file_names: set[str]) -> DataFrame:
+        """The rows appended since `file_names` was taken, if no month was rewritten. Opens no older file."""
+        return self.read().where(F.col("_metadata.file_name").isin(sorted(self.file_names() - file_names)))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their months' current folders and register the months that are new."""

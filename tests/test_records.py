@@ -11,9 +11,9 @@ from civiclake.functions.numbers import ceil_div, floor_div
 from civiclake.functions.parsing import parse_number, parse_timestamp
 from civiclake.functions.strict_json import array_objects, parse_object
 from civiclake.schema import REQUEST_SCHEMA
-from civiclake.sources.json_files import read_array_files
+from civiclake.sources.json_files import read_array_files, read_json_lines
 from civiclake.sources.records import conform_schema, normalize, union_batches
-from tests.support.rows import frame, published, stored, values
+from tests.support.rows import frame, payload, published, stored, values
 
 
 def evaluate(spark, expression, texts):
@@ -84,6 +84,12 @@ def test_batches_with_other_columns_and_types_are_conformed(spark):
     assert conform_schema(spark.range(1)).columns == REQUEST_SCHEMA.names
 
 
+def test_json_lines_become_typed_rows(spark, tmp_path):
+    (tmp_path / "day.jsonl").write_text(f"{payload('a', latitude='40.5')}\n{{cut\n{payload('b', None)}\n")
+    rows = read_json_lines(spark, str(tmp_path))
+    assert values(rows, "unique_key", "latitude", "month") == [("a", 40.5, "06"), ("b", None, None)]
+
+
 def test_array_files_are_read_whole_with_their_run_date(spark, tmp_path):
     for name in ("2025/02/21/data.json", "notes/data.json", "2025/02/21/readme.txt"):
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)

@@ -60,6 +60,13 @@ def test_partitions_show_only_once_registered(spark, lake):
         Month.of(2025, 13)
 
 
+def test_a_second_lake_cannot_take_over_the_name_of_the_first(spark, lake, tmp_path):
+    lake.table.open()
+    with pytest.raises(ValueError, match="use another database"):
+        RequestTable(spark, str(tmp_path / "other"), lake.table.database).append(requests(spark, stored()))
+    assert lake.table.read().count() == 0
+
+
 def test_files_with_other_columns_are_read_by_name(spark, tmp_path):
     rows = requests(spark, stored(created="2025-02-01", bbl="007"))
     for batch in (rows.drop("bbl"), rows.withColumn("channel", F.lit("APP")), rows.select(*reversed(COLUMNS))):
