@@ -49,7 +49,8 @@ class LoadWindow:
     @classmethod
     def from_next_second(cls, cursor: Cursor, run_time: datetime) -> LoadWindow:
         """More than one second after the cursor. Records tied with it, or in that second, are skipped."""
-        return cls(cursor.created_date + timedelta(seconds=1), run_time, includes_start=False)
+        second = min(timedelta(seconds=1), datetime.max - cursor.created_date)
+        return cls(cursor.created_date + second, run_time, includes_start=False)
 
     @classmethod
     def from_next_record(cls, cursor: Cursor, run_time: datetime) -> LoadWindow:

@@ -168,8 +168,7 @@ class RequestTable:
             for emptied in set(months) - set(written):
                 (target / emptied.folder).make_folder()
                 written[emptied] = str(target / emptied.folder)
-            current = self._rewritten() | written
-            self._rewrites.append({"folders": [[*month, folder] for month, folder in current.items()]})
+            self._note_rewritten(self._rewritten() | written)
             self._relocate(written)
 
     def superseded_folders(self) -> list[str]:
@@ -193,7 +192,12 @@ class RequestTable:
     def _rewritten(self) -> dict[Month, str]:
         """The current folder of every month that has left `processed`."""
         entry = self._rewrites.latest() or {"folders": []}
-        return {Month(year, month): folder for year, month, folder in entry["folders"]}
+        return {Month(year, month): f"{self.root}/{folder}" for year, month, folder in entry["folders"]}
+
+    def _note_rewritten(self, folders: dict[Month, str]) -> None:
+        """Folders are noted relative to the root, so that a lake can be moved or copied."""
+        relative = [[*month, folder.removeprefix(f"{self.root}/")] for month, folder in folders.items()]
+        self._rewrites.append({"folders": relative})
 
     def _relocate(self, folders: dict[Month, str]) -> None:
         registered = self.months() if folders else []

@@ -28,6 +28,7 @@ EDGES = [
     datetime(2026, 1, 1),
     datetime(2026, 1, 1, 2),
 ]
+FAR_TIMES = [datetime(1582, 10, 10), datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime(9999, 1, 1)]
 NUDGES = [timedelta(0)] * 3 + [timedelta(microseconds=1), timedelta(microseconds=-1), timedelta(seconds=1)]
 STRIDES = [timedelta(hours=hours) for hours in (0, 0, 0, 0, 1, 24, -24, 168, -168, 720, -720)]
 ODD_COORDINATES = [None, None, None, 0.0, 40.0, 41.0, -73.0, -75.0, 95.0, math.nan, math.inf]
@@ -64,6 +65,8 @@ def awkward_tables(seed):
 
 
 def _time(chance):
+    if chance.random() < 0.01:
+        return chance.choice(FAR_TIMES)
     if chance.random() < 0.7:
         return chance.choice(EDGES) + chance.choice(STRIDES) + chance.choice(NUDGES)
     return chance.choice(EDGES) + timedelta(minutes=chance.randrange(-3000, 3000))

@@ -1,5 +1,6 @@
 """Tables, archive, journals and caches, with jobs stopped at the worst moments."""
 
+import shutil
 from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -87,6 +88,13 @@ def test_compaction_changes_no_row_and_later_appends_follow_it(spark, fragmented
     assert fragmented.open().read().count() == len(rows) + 2
 
 
+def test_a_copied_lake_reads_its_own_files(spark, lake, fragmented, tmp_path):
+    compact(fragmented)
+    copy = RequestTable(spark, str(shutil.copytree(lake.root, tmp_path / "copy")), scratch_database_name()).open()
+    assert copy.read().count() == 10
+    assert all("/copy/" in file for file in copy.read().inputFiles())
+
+
 def test_compaction_splits_a_large_month(spark, lake):
     for _ in range(4):
         lake.table.append(requests(spark, *[stored()] * 100))
