@@ -26,6 +26,7 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
     """
     edges = materialize(edges.toDF("a", "b").where(F.col("a") != F.col("b")), "edges")
     passes = []
+    # At least one pass runs, so that no graph goes through a single task as it was given.
     while not passes or edges.count() > remainder_edges:
         ends = edges.withColumn("node", F.explode(F.array("a", "b")))
         merge = materialize(_first_neighbors(ends, seed=len(passes)), "merges")

@@ -1,6 +1,6 @@
 """Derived tables that jobs keep current batch by batch."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,10 @@ from civiclake.operators.joins import match_on
 from civiclake.operators.ranking import last_per_key
 from civiclake.storage.journal import Journal
 from civiclake.storage.paths import ClusterPath, unique_name
+from civiclake.storage.scratch import cached
+
+# The most keys of a batch that are broadcast, as hashes of eight bytes.
+BROADCAST_HASHES = 2_000_000
 
 
 class KeyedTable:
@@ -36,7 +40,8 @@ class KeyedTable:
         state = self._journal.latest()
         if state is None:
             raise FileNotFoundError(f"nothing has been written to {self._folder}")
-        return self._newest_rows(state["parts"], state["schema"]).drop("_version")
+        versions = self._read_parts(state["parts"], state["schema"])
+        return (versions if len(state["parts"]) == 1 else self._newest(versions)).drop("_version")
 
     def progress(self) -> Any:
         """What the last write noted about the input it had consumed; None before the first."""
@@ -50,12 +55,28 @@ class KeyedTable:
         """Update or insert `rows`, one per key. `progress`, any JSON value, is saved in the same step."""
         self._commit(rows, progress, keep_stored=True)
 
+    def update(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], progress: Any = None) -> None:
+        """Merge what `combine` makes of `rows`, one per key, each with its key's current row as the struct `stored`.
+
+        For a new key `stored` is null. `rows` must have the columns of the table.
+        """
+        state = self._journal.latest()
+        if state is None:
+            self.merge(combine(rows.withColumn("stored", F.lit(None).cast(rows.schema))), progress)
+            return
+        with cached(rows):
+            versions = self._read_parts(state["parts"], state["schema"])
+            # A small batch picks its keys out during the scan, so the rest of the table is not shuffled.
+            if rows.count() <= BROADCAST_HASHES:
+                hashes = rows.select(F.xxhash64(*self.keys).alias("_hash"))
+                versions = versions.join(F.broadcast(hashes), F.xxhash64(*self.keys) == F.col("_hash"), "left_semi")
+            stored = self._newest(versions).select(*self.keys, F.struct(*rows.columns).alias("stored"))
+            self.merge(combine(match_on(rows, stored, self.keys, "left")), progress)
+
     def add_counts(self, counts: DataFrame, progress: Any = None) -> None:
         """Merge `counts`, one row per key, adding its `count` to the stored one."""
-        if self.exists():
-            both = match_on(counts, self.read().withColumnRenamed("count", "stored"), self.keys, "left")
-            counts = both.select(*self.keys, (F.col("count") + F.zeroifnull("stored")).alias("count"))
-        self.merge(counts, progress)
+        total = (F.col("count") + F.zeroifnull("stored.count")).alias("count")
+        self.update(counts, lambda both: both.select(*self.keys, total), progress)
 
     def _commit(self, rows: DataFrame, progress: Any, keep_stored: bool) -> None:
         state = self._journal.latest() or {"entry_no": 0, "parts": []}
@@ -70,14 +91,16 @@ class KeyedTable:
         """Rewrite the parts as one, sparing the oldest while it outweighs all the others."""
         oldest, *newer = [(self._folder / part).size() for part in parts]
         spared = 1 if oldest > sum(newer) else 0
-        return [*parts[:spared], self._write_part(self._newest_rows(parts[spared:], schema))]
+        return [*parts[:spared], self._write_part(self._newest(self._read_parts(parts[spared:], schema)))]
 
     def _write_part(self, rows: DataFrame) -> str:
         part = f"data/{unique_name()}"
         rows.write.parquet(str(self._folder / part))
         return part
 
-    def _newest_rows(self, parts: list[str], schema: dict[str, Any]) -> DataFrame:
+    def _read_parts(self, parts: list[str], schema: dict[str, Any]) -> DataFrame:
         folders = [str(self._folder / part) for part in parts]
-        rows = self._spark.read.schema(StructType.fromJson(schema)).parquet(*folders)
-        return rows if len(parts) == 1 else last_per_key(rows, self.keys, ["_version"])
+        return self._spark.read.schema(StructType.fromJson(schema)).parquet(*folders)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return last_per_key(versions, self.keys, ["_version"])

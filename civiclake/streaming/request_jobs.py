@@ -47,20 +47,18 @@ class RepeatAddressAlerts(TableStreamJob):
         return with_values(arrivals, "incident_address", "created_date")
 
     def write(self, changes: DataFrame, batch_id: int) -> None:
-        groups = self._summarize(changes).withColumn("raised_in_batch", F.lit(None).cast("long"))
-        if self.table.exists():
-            stored = self.table.read().select(*PROBLEM, F.struct("*").alias("stored"))
-            earliest = F.concat("earliest", F.coalesce("stored.earliest", F.array()))
-            groups = match_on(groups, stored, PROBLEM, "left").select(
-                *PROBLEM,
-                (F.col("complaint_count") + F.zeroifnull("stored.complaint_count")).alias("complaint_count"),
-                F.greatest("last_created", "stored.last_created").alias("last_created"),
-                F.slice(F.sort_array(earliest), 1, self._more_than + 1).alias("earliest"),
-                "stored.raised_in_batch",
-            )
         this_batch = F.lit(batch_id).cast("long")
-        raised = F.coalesce("raised_in_batch", F.when(F.col("complaint_count") > self._more_than, this_batch))
-        self.table.merge(groups.withColumns({"raised_in_batch": raised, "updated_in_batch": this_batch}), batch_id)
+        count = F.col("complaint_count") + F.zeroifnull("stored.complaint_count")
+        times = F.sort_array(F.concat("earliest", F.coalesce("stored.earliest", F.array())))
+        combined = {
+            "complaint_count": count,
+            "last_created": F.greatest("last_created", "stored.last_created"),
+            "earliest": F.slice(times, 1, self._more_than + 1),
+            "raised_in_batch": F.coalesce("stored.raised_in_batch", F.when(count > self._more_than, this_batch)),
+        }
+        columns = [*PROBLEM, *(value.alias(name) for name, value in combined.items()), "updated_in_batch"]
+        marks = {"raised_in_batch": F.lit(None).cast("long"), "updated_in_batch": this_batch}
+        self.table.update(self._summarize(changes).withColumns(marks), lambda both: both.select(*columns), batch_id)
 
     def alerts(self) -> DataFrame:
         """The current alerts, with the batch that raised each and the batch that last updated it."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from civiclake.plans.settings import scratch_database_name
 from civiclake.reports.dashboard import PublishedDashboard
 from civiclake.schema import COLUMNS
+from civiclake.storage import keyed_table
 from civiclake.storage.compaction import compact, file_counts
 from civiclake.storage.journal import Journal
 from civiclake.storage.keyed_table import KeyedTable
@@ -136,6 +137,16 @@ def test_keyed_table_keeps_the_newest_row_as_parts_are_combined(spark, tmp_path)
         assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2
 
 
+@pytest.mark.parametrize("broadcast_hashes", [0, 100])
+def test_counts_are_added_to_the_newest_stored_ones(spark, tmp_path, monkeypatch, broadcast_hashes):
+    monkeypatch.setattr(keyed_table, "BROADCAST_HASHES", broadcast_hashes)
+    table = KeyedTable(spark, str(tmp_path), ["a", "b"])
+    # The first two keys have the same hash, because hashing skips nulls.
+    for batch in ([("x", None, 1), (None, "x", 2)], [("x", None, 10), (None, None, 3)], [("x", None, 100)]):
+        table.add_counts(spark.createDataFrame(batch, "a string, b string, count long"))
+    assert values(table.read(), "a", "b", "count") == [("x", None, 111), (None, "x", 2), (None, None, 3)]
+
+
 def test_stopped_merge_leaves_a_keyed_table_as_it_was(spark, tmp_path, monkeypatch):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     with pytest.raises(FileNotFoundError):
