@@ -41,8 +41,16 @@ class HotKeys:
 
     @classmethod
     def among(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        counts = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > HOT_KEY_ROWS)
-        hottest = dict(counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS))
+        return cls._hottest(rows.groupBy(F.xxhash64(*keys)).count())
+
+    @classmethod
+    def counted(cls, totals: DataFrame, keys: Sequence[str], count: str) -> HotKeys:
+        """From a table that already has one row per key with the key's number of rows."""
+        return cls._hottest(totals.select(F.xxhash64(*keys), F.col(count).alias("count")))
+
+    @classmethod
+    def _hottest(cls, counts: DataFrame) -> HotKeys:
+        hottest = dict(counts.where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count")).take(_MAX_HOT_KEYS))
         return cls(list(hottest), min(_MAX_SALTS, math.ceil(max(hottest.values(), default=1) / HOT_KEY_ROWS)))
 
     def join(

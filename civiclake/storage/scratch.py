@@ -39,7 +39,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     broadcasts it in a join only if it is under `spark.sql.autoBroadcastJoinThreshold`.
     """
     folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
