@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from civiclake.llm.hilbert import hilbert_keys
 from civiclake.llm.rows import whole_text
 from civiclake.llm.subwords import SubwordEncoder, read_word_tokenizer
-from civiclake.llm.words import Words, in_slices
+from civiclake.llm.words import Words, binary_array, in_slices
 from civiclake.operators.ordering import sorted_blocks
 from civiclake.session import small_table
 from civiclake.storage.scratch import materialize
@@ -105,14 +105,13 @@ def _encode(definition: str, end_id: int, batches: Iterator[pa.RecordBatch]) ->
     encoder = SubwordEncoder(definition)
     for batch in in_slices(batches):
         ids, offsets = encoder.encode(Words.split(batch["text"]), end_id)
-        buffers = [None, pa.py_buffer((4 * offsets).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "tie": batch["tie"],
                 "curve_key": _curve_keys(ids, offsets),
                 "doc_tokens": np.diff(offsets),
-                "ids": pa.Array.from_buffers(pa.binary(), batch.num_rows, buffers),
+                "ids": binary_array(ids.astype("<u4"), offsets),
             }
         )
 

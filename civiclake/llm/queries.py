@@ -6,11 +6,17 @@ Each applies one operator to a whole table and reports digests in place of texts
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civiclake.llm.decontamination import mark_contamination
+from civiclake.llm.html_extraction import extract_main_text
+from civiclake.llm.licenses import scan_licenses
+from civiclake.llm.lm_scoring import score_documents
 from civiclake.llm.near_duplicates import Similarity, near_duplicate_groups
 from civiclake.llm.packing import pack_documents
+from civiclake.llm.quality_classifier import fit_quality_model, score_quality
 from civiclake.llm.quality_rules import clean_lines
 from civiclake.llm.repeated_spans import mark_repeats
 from civiclake.llm.rows import whole_text
+from civiclake.llm.token_counts import UnigramVocabulary, count_tokens
 from civiclake.sources.tables import location, spread_over_cores
 
 
@@ -36,11 +42,49 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens under the pieces of the 32,000-piece vocabulary."""
+    return count_tokens(read_documents(spark, data_dir), UnigramVocabulary.from_sentencepiece())
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, at a similarity of 0.85 over shingles of three words."""
     return near_duplicate_groups(read_documents(spark, data_dir), Similarity(shingle_words=3, threshold=0.85))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log-probability under models learned from six of seven folds."""
+    return score_documents(read_documents(spark, data_dir), held_out=_in_fold(2, of=7))
+
+
+def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes."""
+    return scan_licenses(read_documents(spark, data_dir))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality by rules learned from the labels of four of five folds; good from a score of 0.3."""
+    held_out = _in_fold(0, of=5)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model = fit_quality_model(read_table(spark, data_dir, "documents"), labels)
+    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
+    scored = score_quality(read_documents(spark, data_dir).select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether benchmark items have leaked into it, and the best covered of them."""
+    marked = mark_contamination(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    worst = F.get("leaks", 0)
+    return marked.select(
+        "doc_id",
+        "contaminated",
+        F.size("leaks").alias("n_items"),
+        F.zeroifnull(worst["coverage"]).alias("coverage"),
+        worst["item_id"].alias("item_id"),
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the sequences of 4,096 tokens."""
     pieces = pack_documents(read_documents(spark, data_dir))
@@ -57,6 +101,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _fold(folds: int) -> Column:
-    """A document's fold by the checksum of its id; null without an id."""
-    return F.crc32(F.col("doc_id").cast("string")) % folds
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(spread_over_cores(read_table(spark, data_dir, "pages")))
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether the checksum of a row's doc_id has this remainder. A row without an id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from civiclake.operators.joins import match_on
 
-WHITE_SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
 

@@ -13,10 +13,12 @@ import xxhash
 SLICE_BYTES = 2 << 20
 
 
-def in_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices with about `size` bytes of `text`. A longer text is never cut."""
+def in_slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices with about `size` bytes in `column`. A longer value is never cut."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + 256)
+        ends = np.cumsum(pc.binary_length(batch[column]).to_numpy().astype(np.int64) + 256)
         firsts = np.flatnonzero(np.diff(ends // size, prepend=-1)).tolist()
         for first, end in zip(firsts, [*firsts[1:], batch.num_rows]):
             yield batch.slice(first, end - first)
@@ -54,6 +56,12 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of each stretch of `values` as one Arrow value."""
+    buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, with the constants of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
