@@ -1,10 +1,12 @@
 """Operators that depend on the order of rows, without putting a key or the table in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civiclake.session import small_table
 from civiclake.storage.scratch import materialize
 
 # Spark's top-k sends up to k rows from every partition to one task, which should get no more than this.
@@ -21,6 +23,16 @@ def sorted_blocks(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     return materialize(rows.orderBy(*order).withColumns(numbered), "sorted")
 
 
+def with_running_total(rows: DataFrame, order: Sequence[str | Column], weight: Column, name: str) -> DataFrame:
+    """Add `name`: the sum of the integer `weight` over all earlier rows by `order`. One total per block links them."""
+    blocks = sorted_blocks(rows, order)
+    totals = dict(sorted(blocks.groupBy("block").agg(F.sum(weight)).collect()))
+    starts = list(zip(totals, accumulate(totals.values(), initial=0)))
+    in_block = F.sum(weight).over(Window.partitionBy("block").orderBy("place")) - weight
+    placed = blocks.join(small_table(rows.sparkSession, starts, "block int, block_start long"), "block")
+    return placed.select(*rows.columns, (F.col("block_start") + in_block).alias(name))
+
+
 def first_rows(rows: DataFrame, order: Sequence[str | Column], n: int, top_k_rows: int = TOP_K_ROWS) -> DataFrame:
     """The first `n` rows by `order`, for any `n`."""
     if n * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= top_k_rows:
