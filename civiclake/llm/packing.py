@@ -7,19 +7,17 @@ Texts are tokenized once, the sort moves only keys and lengths, and the ids are
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.llm.hilbert import hilbert_keys
 from civiclake.llm.rows import whole_text
 from civiclake.llm.subwords import SubwordEncoder, read_word_tokenizer
 from civiclake.llm.words import Words, binary_array, in_slices
-from civiclake.operators.ordering import sorted_blocks
-from civiclake.session import small_table
+from civiclake.operators.ordering import with_running_total
 from civiclake.storage.scratch import materialize
 
 _FEATURE_BITS = 10
@@ -47,6 +45,8 @@ def pack_documents(
         partial(_encode, definition, end_id), "doc_id long, tie long, curve_key long, doc_tokens long, ids binary"
     )
     encoded = materialize(encoded.withColumn("row", F.monotonically_increasing_id()), "tokens")
+    along_curve = ["curve_key", "doc_id", "tie", "row"]
+    placed = with_running_total(encoded.drop("ids"), along_curve, F.col("doc_tokens"), "position")
 
     first, sequence_start = F.col("position"), F.col("sequence_id") * sequence_length
     end = first + F.col("doc_tokens")
@@ -54,7 +54,7 @@ def pack_documents(
     piece_start = F.greatest(first, sequence_start)
     start, length = piece_start - first, F.least(end, sequence_start + sequence_length) - piece_start
     return (
-        encoded.join(_positions(encoded), "row")
+        encoded.join(placed.select("row", "position"), "row")
         .withColumn("sequence_id", F.explode(spanned))
         .select(
             "doc_id",
@@ -91,16 +91,6 @@ def assemble_sequences(pieces: DataFrame, sequence_length: int = 4096, pad_id: i
     )
 
 
-def _positions(encoded: DataFrame) -> DataFrame:
-    """Per row, the number of tokens before it on the curve. One total per sorted block links the blocks."""
-    blocks = sorted_blocks(encoded.drop("ids"), ["curve_key", "doc_id", "tie", "row"])
-    totals = dict(sorted(blocks.groupBy("block").agg(F.sum("doc_tokens")).collect()))
-    starts = list(zip(totals, accumulate(totals.values(), initial=0)))
-    in_block = F.sum("doc_tokens").over(Window.partitionBy("block").orderBy("place")) - F.col("doc_tokens")
-    placed = blocks.join(small_table(encoded.sparkSession, starts, "block int, block_start long"), "block")
-    return placed.select("row", (F.col("block_start") + in_block).alias("position"))
-
-
 def _encode(definition: str, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     encoder = SubwordEncoder(definition)
     for batch in in_slices(batches):
