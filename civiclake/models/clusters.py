@@ -1,11 +1,13 @@
 """Clusters of places: on the map, and by what they complain about."""
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.geo import CITY
-from civiclake.models.features import commonest_values
-from civiclake.models.kmeans import find_clusters, nearest_center
+from civiclake.models.kmeans import find_clusters, nearest_center, sparse_features
+from civiclake.operators.joins import salted_join
+from civiclake.operators.ordering import with_running_total
 from civiclake.reports.filters import with_values
 from civiclake.session import small_table
 from civiclake.storage.scratch import materialize
@@ -15,47 +17,39 @@ LONGITUDE_SCALE = 0.76
 
 _CENTER_TOLERANCE_DEGREES = 0.002
 _PROFILE_TOLERANCE = 1e-6
-_PROFILE_TYPES = 1_000
-_SLOTS_FOR_RARER_TYPES = 24
 
 
 def map_centers(requests: DataFrame, k: int = 20) -> DataFrame:
     """`k` centers of the located requests, numbered from south to north, with the requests nearest to each."""
     located = requests.where(CITY.contains_point()).groupBy("latitude", "longitude").count()
-    points = located.select(F.array("latitude", F.col("longitude") * LONGITUDE_SCALE).alias("features"), "count")
-    clusters = find_clusters(materialize(points, "map-points"), k, _CENTER_TOLERANCE_DEGREES)
+    position = F.array("latitude", F.col("longitude") * LONGITUDE_SCALE).alias("values")
+    points = materialize(located.select(F.lit([0, 1]).alias("places"), position, "count"), "map-points")
+    clusters = find_clusters(points.withColumn("features", array_to_vector("values")), k, _CENTER_TOLERANCE_DEGREES)
     centers = [(number, north, east / LONGITUDE_SCALE, size) for number, ((north, east), size) in enumerate(clusters)]
     schema = "cluster_id int, latitude double, longitude double, count long"
     return small_table(requests.sparkSession, centers, schema)
 
 
 def zip_profiles(requests: DataFrame, min_requests: int) -> DataFrame:
-    """Per ZIP code with enough `requests`: `features`, the share of each complaint type.
-
-    The commonest thousand types have a place of their own; any beyond them share a few hashed ones.
-    """
+    """Per ZIP code with enough `requests`: the share of each complaint type, as a sparse point for `kmeans`."""
     pairs = with_values(requests, "incident_zip", "complaint_type").groupBy("incident_zip", "complaint_type").count()
     pairs = materialize(pairs, "zip-types")
-    types = commonest_values(pairs, F.col("complaint_type"), _PROFILE_TYPES)
-    own_place = F.nullifzero(F.array_position(F.lit(types).cast("array<string>"), F.col("complaint_type")))
-    shared_place = len(types) + 1 + F.pmod(F.hash("complaint_type"), F.lit(_SLOTS_FOR_RARER_TYPES))
-    zips = (
-        pairs.groupBy("incident_zip", F.coalesce(own_place, shared_place).cast("int").alias("place"))
-        .agg(F.sum("count").alias("count"))
+    types = with_running_total(pairs.select("complaint_type").distinct(), ["complaint_type"], F.lit(1), "number")
+    entries = F.sort_array(F.collect_list(F.struct(F.col("number").cast("int").alias("place"), "count")))
+    shares = F.transform("entries.count", lambda count: count / F.col("requests"))
+    profiles = (
+        salted_join(pairs, types, ["complaint_type"], spread="incident_zip")
         .groupBy("incident_zip")
-        .agg(
-            F.sum("count").alias("requests"),
-            F.map_from_entries(F.collect_list(F.struct("place", "count"))).alias("at"),
-        )
+        .agg(F.sum("count").alias("requests"), entries.alias("entries"))
+        .where(F.col("requests") >= min_requests)
+        .select("incident_zip", "requests", F.col("entries.place").alias("places"), shares.alias("values"))
     )
-    places = F.sequence(F.lit(1), F.lit(len(types) + _SLOTS_FOR_RARER_TYPES))
-    shares = F.transform(places, lambda place: F.coalesce(F.try_element_at("at", place), F.lit(0)) / F.col("requests"))
-    return zips.where(F.col("requests") >= min_requests).select("incident_zip", "requests", shares.alias("features"))
+    return materialize(profiles, "zip-profiles").withColumn("features", sparse_features(types.count()))
 
 
 def neighborhood_kinds(requests: DataFrame, k: int = 5, min_requests: int = 20) -> DataFrame:
     """Groups ZIP codes, each weighing the same, by their mix of types. Clusters are numbered by their least ZIP."""
-    profiles = materialize(zip_profiles(requests, min_requests), "zip-profiles")
+    profiles = zip_profiles(requests, min_requests)
     clusters = find_clusters(profiles.withColumn("count", F.lit(1)), k, _PROFILE_TOLERANCE, starts=3)
     assigned = profiles.withColumn("cluster", nearest_center([center for center, _ in clusters])["cluster"])
     least_zips = assigned.groupBy("cluster").agg(F.min("incident_zip").alias("least")).orderBy("least").take(k)

@@ -1,25 +1,23 @@
-"""What is known about a request when it comes in, as tokens for a linear model."""
+"""Scoring with models that are tables, which may be as large as the data that they were learned from."""
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.text import tidy_upper
-from civiclake.operators.ranking import largest_first
-
-
-def category(column: str) -> Column:
-    """The token "column=VALUE". Spellings that differ in case or spacing share it, and null has its own."""
-    return F.concat_ws("=", F.lit(column), tidy_upper(F.col(column)))
+from civiclake.operators.joins import HotKeys
+from civiclake.storage.scratch import materialize
 
 
-def commonest_values(counted: DataFrame, value: Column, limit: int) -> list[str]:
-    """The `limit` values with the highest total `count`, commonest first."""
-    totals = counted.select(value.alias("value"), "count").groupBy("value").agg(F.sum("count").alias("count"))
-    return [row.value for row in totals.orderBy(*largest_first("count", "value")).take(limit)]
+def with_tidy_type(cases: DataFrame) -> DataFrame:
+    """Add tidy_type, shared by spellings that differ in case or spacing. Models fall back on it for unseen types."""
+    return cases.withColumn("tidy_type", tidy_upper(F.col("complaint_type")))
 
 
-def token_encoder(counted: DataFrame, vocabulary_size: int) -> CountVectorizerModel:
-    """Turns `tokens` into 0/1 `features`, one for each of the commonest tokens of the `counted` examples."""
-    vocabulary = commonest_values(counted, F.explode("tokens"), vocabulary_size)
-    return CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="features", binary=True)
+def predict_per_case(rows: DataFrame, inputs: Sequence[str], predict: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Let `predict` add columns to the distinct `inputs`, and give them to the rows in one salted join."""
+    cases = materialize(rows.groupBy(*inputs).count(), "cases")
+    predictions = materialize(predict(cases.drop("count")), "predictions")
+    # Salting by the input partition also spreads rows that are exact copies.
+    return HotKeys.counted(cases, inputs, "count").join(rows, predictions, inputs, spread=F.spark_partition_id())

@@ -17,14 +17,15 @@ _DAYS_PER_YEAR = 365.25
 _HARMONICS = 4
 _NEIGHBOR_DAYS = 14
 _PENALTY = 1e-4
+_DISTRUST = 12
 
 
 def forecast_daily_volume(requests: DataFrame, first: date, last: date, horizon_days: int = 28) -> DataFrame:
     """Learn from the days `first` to `last`; per borough and following day, give the actual count and a forecast.
 
     The model is a Poisson regression with a level and a trend per borough, and a weekly and a yearly
-    cycle that the boroughs share. The yearly cycle is left out with less than two years of history,
-    where it cannot be told from the trend.
+    cycle that the boroughs share. The shorter the history, the more a penalty holds back the trend and
+    the yearly cycle, which take one and two years to tell apart.
     """
     end = last + timedelta(days=horizon_days)
     days = F.sequence(F.lit(first), F.lit(end))
@@ -65,11 +66,14 @@ def _without_storms(history: DataFrame) -> DataFrame:
 
 
 def _predictors(starts: dict[str, date], last: date) -> list[Column]:
+    def trust(start: date, years_needed: int) -> float:
+        """Scaling a predictor by this raises the penalty on its coefficient by the inverse square."""
+        return min((last - start).days / (years_needed * _DAYS_PER_YEAR), 1) ** _DISTRUST
+
     years = F.datediff("date", F.lit(last)) / _DAYS_PER_YEAR
     predictors = [(F.weekday("date") == day).cast("double") for day in range(7)]
     for borough, start in sorted(starts.items()):
         inside = (F.col("borough") == borough).cast("double")
-        predictors += [inside, inside * years] if (last - start).days >= _DAYS_PER_YEAR else [inside]
-    if (last - min(starts.values())).days >= 2 * _DAYS_PER_YEAR:
-        predictors += [wave(2 * math.pi * n * years) for n in range(1, _HARMONICS + 1) for wave in (F.sin, F.cos)]
-    return predictors
+        predictors += [inside, inside * years * trust(start, 1)]
+    waves = [wave(2 * math.pi * n * years) for n in range(1, _HARMONICS + 1) for wave in (F.sin, F.cos)]
+    return predictors + [wave * trust(min(starts.values()), 2) for wave in waves]

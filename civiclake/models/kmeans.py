@@ -1,17 +1,30 @@
-"""K-means over distinct points that carry a `count`."""
+"""K-means over distinct points that carry a `count`.
+
+A point is given twice: as the arrays `places` and `values` of its stored coordinates, in rising order
+of place, and as the MLlib vector `features`.
+"""
 
 import math
+from functools import reduce
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _EXTRA_COPIES = 2_000
 _MAX_SETTLING_PASSES = 200
 
 
+def sparse_features(width: int) -> Column:
+    """`places` and `values` as a sparse vector. Spark has no function for that, but reads one from JSON."""
+    fields = F.lit(0).alias("type"), F.lit(width).alias("size"), F.col("places").alias("indices"), "values"
+    text = F.to_json(F.struct(F.struct(*fields).alias("vector")))
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
+
+
 def fit_weighted(points: DataFrame, k: int, tolerance: float, starts: int = 1) -> KMeansModel:
     """The best of `starts` MLlib fits to the vectors `features`; it may have fewer than `k` centers.
 
@@ -20,34 +33,46 @@ def fit_weighted(points: DataFrame, k: int, tolerance: float, starts: int = 1) -
     """
     copies = F.ceil(F.col("count") / points.agg(F.sum("count")).first()[0] * _EXTRA_COPIES).cast("int")
     split = points.select("features", F.explode(F.array_repeat(F.col("count") / copies, copies)).alias("weight"))
-    fits = (KMeans(k=k, weightCol="weight", maxIter=40, tol=tolerance, seed=seed).fit(split) for seed in range(starts))
+    # The block solver fails when there are fewer distinct points than centers.
+    means = KMeans(k=k, weightCol="weight", maxIter=40, tol=tolerance, solver="row")
+    fits = (means.setSeed(seed).fit(split) for seed in range(starts))
     return min(fits, key=lambda fit: fit.summary.trainingCost)
 
 
 def nearest_center(centers: list[list[float]]) -> Column:
-    """For the array `features`, a struct of the squared `distance` to the nearest center and its index, `cluster`."""
+    """For a point, a struct of the squared `distance` to the nearest center and its index, `cluster`."""
+
+    def squares(numbers: Column) -> Column:
+        return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number * number)
 
     def measured(center: Column, index: Column) -> Column:
-        squares = F.zip_with("features", center, lambda a, b: (a - b) * (a - b))
-        return F.struct(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b).alias("distance"), index.alias("cluster"))
+        facing = F.transform("places", lambda place: center[place])
+        # What the center has in other places. Both sums run in the same order, so it is exactly 0 for a dense point.
+        elsewhere = lengths[index] - squares(facing)
+        distance = squares(F.zip_with("values", facing, lambda a, b: a - b)) + elsewhere
+        return F.struct(distance.alias("distance"), index.alias("cluster"))
 
+    summed = [reduce(lambda total, number: total + number * number, center, 0.0) for center in centers]
+    lengths = F.lit(summed).cast("array<double>")
     return F.array_min(F.transform(F.from_json(F.lit(str(centers)), "array<array<double>>"), measured))
 
 
 def find_clusters(points: DataFrame, k: int, tolerance: float, starts: int = 1) -> list[tuple[list[float], int]]:
-    """`k` centers for the arrays `features`, or one per distinct point if there are fewer, in rising order.
+    """`k` centers for the points, or one per distinct point if there are fewer, in rising order.
 
     Each comes with the positive total `count` of the points nearest to it, and lies within
     `tolerance` of their mean. MLlib promises neither, so its fit is checked, and carried on if need be.
     """
     if points.isEmpty():
         return []
-    vectors = points.withColumn("features", array_to_vector("features"))
-    centers = sorted(center.tolist() for center in fit_weighted(vectors, k, tolerance / 2, starts).clusterCenters())
+    centers = sorted(center.tolist() for center in fit_weighted(points, k, tolerance / 2, starts).clusterCenters())
     for _ in range(_MAX_SETTLING_PASSES):
         clusters = _describe_clusters(points, centers)
         outliers = sorted((cluster.farthest for cluster in clusters if cluster.divisible), reverse=True)
-        new_centers = [outlier.features for outlier in outliers[: k - len(clusters)]]
+        new_centers = [
+            Vectors.sparse(len(centers[0]), *outlier.point).toArray().tolist()
+            for outlier in outliers[: k - len(clusters)]
+        ]
         if not new_centers and all(math.dist(centers[each.cluster], each.mean) <= tolerance for each in clusters):
             return sorted((centers[each.cluster], each.size) for each in clusters)
         centers = sorted([each.mean.toArray().tolist() for each in clusters] + new_centers)
@@ -56,14 +81,15 @@ def find_clusters(points: DataFrame, k: int, tolerance: float, starts: int = 1)
 
 def _describe_clusters(points: DataFrame, centers: list[list[float]]) -> list[Row]:
     """One row per center that has points."""
+    point = F.struct("places", "values")
     return (
-        points.select("features", "count", F.inline(F.array(nearest_center(centers))))
+        points.select("*", F.inline(F.array(nearest_center(centers))))
         .groupBy("cluster")
         .agg(
             F.sum("count").alias("size"),
-            Summarizer.mean(array_to_vector("features"), F.col("count").cast("double")).alias("mean"),
-            F.max(F.struct("distance", "features")).alias("farthest"),
-            (F.min("features") != F.max("features")).alias("divisible"),
+            Summarizer.mean(F.col("features"), F.col("count").cast("double")).alias("mean"),
+            F.max(F.struct("distance", point.alias("point"))).alias("farthest"),
+            (F.min(point) != F.max(point)).alias("divisible"),
         )
         .collect()
     )

@@ -2,64 +2,89 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.clock import MICROS_PER_HOUR, instant
-from civiclake.models.features import category, token_encoder
+from civiclake.models.features import predict_per_case, with_tidy_type
+from civiclake.operators.joins import match_on
 from civiclake.reports.service_levels import closed_requests
-from civiclake.storage.scratch import cached
+from civiclake.storage.scratch import materialize
 
-_VOCABULARY_SIZE = 2_000
-# The ridge penalty weighs as much as this many requests, which keeps rare types near the overall level.
-_PRIOR_ROWS = 0.5
+_INPUTS = ("complaint_type", "agency", "borough", "weekend")
+# Each of these explains what the type and the ones before it have left over.
+_EFFECTS = (("borough",), ("weekend",), ("complaint_type", "agency"))
+# An effect smaller than this many standard errors is taken for noise.
+_SIGNIFICANCE = 3.0
 
 
 @dataclass(frozen=True)
 class ResolutionTimeModel:
-    """A ridge regression of ln(1 + hours) on complaint type, agency, borough and weekend.
+    """ln(1 + hours) as the exact type's mean, plus the clear effects of borough, weekend and agency.
 
-    `pipeline` is None if there was nothing to learn from; every prediction is then 0.
+    All parts are tables with a row for every value seen in training. `cells` holds the count and the
+    mean `label` per combination of inputs. With nothing to learn from, every prediction is 0.
     """
 
-    pipeline: PipelineModel | None
+    cells: DataFrame
+    effects: dict[Sequence[str], DataFrame]
 
     @classmethod
     def fit(cls, requests: DataFrame) -> ResolutionTimeModel:
-        """Learn from the closed requests. Those with equal features enter as one weighted mean."""
+        """Learn from the closed requests."""
         log_hours = F.log1p(F.col("duration") / MICROS_PER_HOUR)
-        grouped = _with_tokens(closed_requests(requests)).groupBy("tokens")
-        with cached(grouped.agg(F.count("*").alias("count"), F.avg(log_hours).alias("label"))) as examples:
-            rows = examples.agg(F.sum("count")).first()[0]
-            if not rows:
-                return cls(None)
-            encoder = token_encoder(examples, _VOCABULARY_SIZE)
-            penalty = _PRIOR_ROWS / rows
-            ridge = LinearRegression(weightCol="count", regParam=penalty, standardization=False, solver="normal")
-            return cls(PipelineModel([encoder, ridge.fit(encoder.transform(examples))]))
+        figures = F.count("*").alias("count"), F.avg(log_hours).alias("label"), F.var_pop(log_hours).alias("scatter")
+        grouped = _with_weekend(closed_requests(requests)).groupBy(*_INPUTS).agg(*figures)
+        cells = materialize(with_tidy_type(grouped), "resolution-cells")
+
+        left, effects = _subtract(cells, _means(cells, ["complaint_type"]), ["complaint_type"]), {}
+        variance = left.agg(_weighted_mean(F.col("scatter") + F.col("label") ** 2)).first()[0] or 0.0
+        for keys in _EFFECTS:
+            mean = _weighted_mean(F.col("label"))
+            clear = F.when(mean**2 * F.sum("count") > _SIGNIFICANCE**2 * variance, mean)
+            effects[keys] = materialize(left.groupBy(*keys).agg(clear.alias("mean")).dropna(subset="mean"), "effects")
+            left = _subtract(left, effects[keys], keys)
+        return cls(cells, effects)
 
     def predict(self, requests: DataFrame) -> DataFrame:
         """Add predicted_hours."""
-        if self.pipeline is None:
-            return requests.withColumn("predicted_hours", F.lit(0.0))
-        hours = F.greatest(F.expm1("prediction"), F.lit(0.0))
-        return self.pipeline.transform(_with_tokens(requests)).select(*requests.columns, hours.alias("predicted_hours"))
+        return predict_per_case(_with_weekend(requests), _INPUTS, self._estimate).drop("weekend")
+
+    def _estimate(self, cases: DataFrame) -> DataFrame:
+        cases = with_tidy_type(cases).withColumn("label", F.lit(_means(self.cells, []).first()[0] or 0.0))
+        for keys in (["tidy_type"], ["complaint_type"]):
+            matched = match_on(cases, _means(self.cells, keys), keys, "left")
+            cases = matched.withColumn("label", F.coalesce("mean", "label")).drop("mean")
+        for keys, effect in self.effects.items():
+            cases = _subtract(cases, effect.withColumn("mean", -F.col("mean")), keys)
+        return cases.select(*_INPUTS, F.greatest(F.expm1("label"), F.lit(0.0)).alias("predicted_hours"))
 
 
 def backtest_resolution_time(requests: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from requests closed before `cutoff`; give actual and predicted hours for those created since."""
     model = ResolutionTimeModel.fit(requests.where(F.col("closed_date") < instant(cutoff)))
-    scored = model.predict(closed_requests(requests.where(F.col("created_date") >= instant(cutoff))))
+    recent = closed_requests(requests.where(F.col("created_date") >= instant(cutoff)))
     actual = (F.col("duration") / MICROS_PER_HOUR).alias("actual_hours")
-    return scored.select("unique_key", "created_date", "complaint_type", actual, "predicted_hours")
+    intake = recent.select("unique_key", "created_date", "complaint_type", "agency", "borough", actual)
+    return model.predict(intake).drop("agency", "borough")
+
+
+def _with_weekend(requests: DataFrame) -> DataFrame:
+    return requests.withColumn("weekend", F.weekday("created_date") >= 5)
+
+
+def _weighted_mean(value: Column) -> Column:
+    return F.sum(value * F.col("count")) / F.sum("count")
+
+
+def _means(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return cells.groupBy(*keys).agg(_weighted_mean(F.col("label")).alias("mean"))
 
 
-def _with_tokens(requests: DataFrame) -> DataFrame:
-    day = F.when(F.weekday("created_date") >= 5, "weekend").otherwise("workday")
-    categories = map(category, ("complaint_type", "agency", "borough"))
-    return requests.withColumn("tokens", F.array(*categories, day))
+def _subtract(cells: DataFrame, means: DataFrame, keys: Sequence[str]) -> DataFrame:
+    matched = match_on(cells, means, keys, "left")
+    return matched.withColumn("label", F.col("label") - F.zeroifnull("mean")).drop("mean")

@@ -2,76 +2,73 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.clock import instant
-from civiclake.functions.text import words
-from civiclake.models.features import category, commonest_values, token_encoder
+from civiclake.models.features import predict_per_case, with_tidy_type
+from civiclake.operators.joins import match_on
+from civiclake.operators.ranking import commonest
 from civiclake.reports.filters import with_values
 from civiclake.storage.scratch import materialize
 
 _INPUTS = ("complaint_type", "descriptor", "borough")
-_VOCABULARY_SIZE = 5_000
-_AGENCIES_OFFERED = 200
-# The penalty weighs as much as this many requests.
-_PRIOR_ROWS = 1.0
+# Where a type may have exceptions, the most specific first.
+_CONTEXTS = (_INPUTS, ("complaint_type", "descriptor"), ("complaint_type", "borough"))
+# An exception must lead the type's usual agency by this many standard errors of a sign test.
+_LEAD = 2.0
 
 
 @dataclass(frozen=True)
 class RoutingModel:
-    """A multinomial logistic regression on complaint type, borough and the words of the descriptor.
+    """A decision list: the exact type's commonest agency, unless descriptor or borough clearly say otherwise.
 
-    With fewer than two `agencies` there is nothing to choose, and `pipeline` is None.
+    `examples` counts every combination of inputs and agency, so no agency or wording is left out.
     """
 
-    agencies: list[str]
-    pipeline: PipelineModel | None
+    examples: DataFrame
 
     @classmethod
-    def fit(cls, requests: DataFrame, iterations: int = 30) -> RoutingModel:
-        """Learn from the requests that name an agency. Equal examples are merged first, so iterations stay small."""
+    def fit(cls, requests: DataFrame) -> RoutingModel:
+        """Learn from the requests that name an agency."""
         counted = with_values(requests, "agency").groupBy(*_INPUTS, "agency").count()
-        examples = materialize(_with_tokens(counted).drop(*_INPUTS), "routing-examples")
-        agencies = commonest_values(examples, F.col("agency"), _AGENCIES_OFFERED)
-        if len(agencies) < 2:
-            return cls(agencies, None)
-
-        encoder = token_encoder(examples, _VOCABULARY_SIZE)
-        labeled = examples.withColumn("label", F.array_position(F.lit(agencies), F.col("agency")) - 1)
-        regression = LogisticRegression(
-            family="multinomial",
-            weightCol="count",
-            regParam=_PRIOR_ROWS / examples.agg(F.sum("count")).first()[0],
-            standardization=False,
-            maxIter=iterations,
-            rawPredictionCol="",
-            probabilityCol="",
-        )
-        return cls(agencies, PipelineModel([encoder, regression.fit(encoder.transform(labeled.where("label >= 0")))]))
+        return cls(materialize(with_tidy_type(counted), "routing-examples"))
 
     def predict(self, requests: DataFrame) -> DataFrame:
-        """Add predicted_agency, which is null only if training saw no agency."""
-        if self.pipeline is None:
-            scored = requests.withColumn("prediction", F.lit(0))
-        else:
-            scored = self.pipeline.transform(_with_tokens(requests))
-        agency = F.get(F.lit(self.agencies).cast("array<string>"), F.col("prediction").cast("int"))
-        return scored.select(*requests.columns, agency.alias("predicted_agency"))
+        """Add predicted_agency, which is null only if training saw no agency. Ties go to the smaller code."""
+        return predict_per_case(requests, _INPUTS, self._decide)
+
+    def _decide(self, cases: DataFrame) -> DataFrame:
+        rules = [(context, self._exceptions(context)) for context in _CONTEXTS]
+        rules += [(keys, self._usual(keys)) for keys in (["complaint_type"], ["tidy_type"])]
+        cases = with_tidy_type(cases).withColumn("chosen", F.lit(None).cast("string"))
+        for keys, choices in rules:
+            matched = match_on(cases, choices, keys, "left")
+            cases = matched.withColumn("chosen", F.coalesce("chosen", "choice")).drop("choice")
+        overall = self._usual([]).first().choice
+        return cases.select(*_INPUTS, F.coalesce("chosen", F.lit(overall)).alias("predicted_agency"))
+
+    def _counts(self, keys: Sequence[str]) -> DataFrame:
+        return self.examples.groupBy(*keys, "agency").agg(F.sum("count").alias("count"))
+
+    def _usual(self, keys: Sequence[str]) -> DataFrame:
+        return self._counts(keys).groupBy(*keys).agg(commonest("agency").alias("choice"))
+
+    def _exceptions(self, context: Sequence[str]) -> DataFrame:
+        usual = self._usual(["complaint_type"]).withColumnRenamed("choice", "usual")
+        leading = F.max("count")
+        trailing = F.max(F.when(F.col("agency") == F.col("usual"), F.col("count")).otherwise(0))
+        is_clear = leading - trailing >= _LEAD * F.sqrt(leading + trailing)
+        judged = match_on(self._counts(context), usual, ["complaint_type"]).groupBy(*context)
+        return judged.agg(commonest("agency").alias("choice"), is_clear.alias("clear")).where("clear").drop("clear")
 
 
 def backtest_routing(requests: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from requests created before `cutoff`; give the real and the suggested agency of those created since."""
     is_past = F.col("created_date") < instant(cutoff)
-    scored = RoutingModel.fit(requests.where(is_past)).predict(requests.where(~is_past))
-    return scored.select("unique_key", "created_date", "complaint_type", "agency", "predicted_agency")
-
-
-def _with_tokens(requests: DataFrame) -> DataFrame:
-    categories = F.array(category("complaint_type"), category("borough"))
-    return requests.withColumn("tokens", F.array_union(categories, words(F.col("descriptor"))))
+    recent = requests.where(~is_past).select("unique_key", "created_date", *_INPUTS, "agency")
+    return RoutingModel.fit(requests.where(is_past)).predict(recent).drop("descriptor", "borough")

@@ -1,39 +1,35 @@
 """Finds the outcomes that recur in agencies' resolution notes."""
 
-import re
-
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer, StopWordsRemover
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclake.functions.text import words
-from civiclake.models.features import commonest_values
 from civiclake.models.kmeans import fit_weighted
 from civiclake.operators.joins import match_on
-from civiclake.operators.ranking import commonest
+from civiclake.operators.ranking import commonest, top_per_group
 from civiclake.reports.filters import with_values
 from civiclake.storage.scratch import materialize
 
 # Usual stop words that decide what a note means.
 _NEGATIONS = ("no", "nor", "not", "cannot")
 _AGENCY_STAND_IN = "agency"
-_AGENCIES_MASKED = 200
-_VOCABULARY_SIZE = 20_000
+_HASHED_FEATURES = 1 << 15
 _TERMS_SHOWN = 5
 
 
 def resolution_topics(requests: DataFrame, k: int = 14) -> DataFrame:
     """Per agency and topic: its notes and their share of the agency's, with the topic's terms and commonest note.
 
-    Topics are k-means clusters of whole notes as unit TF-IDF vectors, numbered from the largest.
-    Agency names are masked so that notes group by outcome, not by author. Notes are mostly stock
-    phrases, so each distinct one is read once and carries its count. Notes without a telling word
-    form one more topic, which has no terms.
+    Topics are k-means clusters of whole notes as unit TF-IDF vectors, numbered from the largest. Words
+    are hashed, so all of them count. Agency names are masked so that notes group by outcome, not by
+    author. Notes are mostly stock phrases, so each distinct one is read once and carries its count.
+    Notes without a telling word form one more topic, which has no terms.
     """
     notes = with_values(requests, "resolution_description").groupBy("agency_name", "resolution_description").count()
     wordings = materialize(_with_terms(_without_agency_names(materialize(notes, "notes"))), "wordings")
-    assigned = _clustered(wordings, k)
+    assigned = materialize(_clustered(wordings, k), "topics")
 
     # The window sees one row per topic.
     by_size = Window.orderBy(F.desc("size"), "typical_note")
@@ -44,41 +40,61 @@ def resolution_topics(requests: DataFrame, k: int = 14) -> DataFrame:
         .agg(F.sum("count").alias("size"), commonest("note").alias("typical_note"))
         .withColumn("topic_id", F.row_number().over(by_size) - 1)
     )
-    counts = assigned.groupBy("agency_name", "cluster", "topic_terms").agg(F.sum("count").alias("count"))
+    counts = assigned.groupBy("agency_name", "cluster").agg(F.sum("count").alias("count"))
     share = F.col("count") / F.sum("count").over(Window.partitionBy("agency_name"))
-    return match_on(counts, topics, ["cluster"]).select(
+    return match_on(counts, match_on(topics, _labels(assigned), ["cluster"], "left"), ["cluster"]).select(
         "agency_name", "topic_id", "topic_terms", "typical_note", "count", share.alias("share")
     )
 
 
 def _clustered(wordings: DataFrame, k: int) -> DataFrame:
-    """Add `cluster` and its weightiest `topic_terms`; both are null for a wording without terms."""
-    vocabulary = commonest_values(wordings, F.explode("terms"), _VOCABULARY_SIZE)
-    if not vocabulary:
-        return wordings.withColumns({"cluster": F.lit(None).cast("int"), "topic_terms": F.lit(None).cast("string")})
+    """Add `cluster`, which is null for a wording without terms."""
+    has_terms = F.size("terms") > 0
+    if wordings.where(has_terms).isEmpty():
+        return wordings.withColumn("cluster", F.lit(None).cast("int"))
 
     stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="present"),
+        HashingTF(inputCol="terms", outputCol="present", numFeatures=_HASHED_FEATURES),
         IDF(inputCol="present", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
     ]
     vectors = Pipeline(stages=stages).fit(wordings).transform(wordings)
-    has_terms = F.size("terms") > 0
     model = fit_weighted(vectors.where(has_terms), k, tolerance=1e-3)
-    labels = [
-        ", ".join(vocabulary[term] for term in (-center).argsort(kind="stable")[:_TERMS_SHOWN] if center[term] > 0)
-        for center in model.clusterCenters()
-    ]
-    cluster = F.when(has_terms, F.col("prediction"))
-    return model.transform(vectors).withColumns({"cluster": cluster, "topic_terms": F.get(F.lit(labels), cluster)})
+    return model.transform(vectors).select(*wordings.columns, F.when(has_terms, F.col("prediction")).alias("cluster"))
+
+
+def _labels(assigned: DataFrame) -> DataFrame:
+    """Per cluster, `topic_terms`: the words that its notes use most and other clusters' notes least."""
+    used = assigned.select("cluster", F.explode("terms").alias("term"), "count")
+    inside = used.groupBy("cluster", "term").agg(F.sum("count").alias("notes"))
+    # The window sees at most one row per topic.
+    weight = F.col("notes") * (F.col("notes") / F.sum("notes").over(Window.partitionBy("term")))
+    best = top_per_group(inside.withColumn("count", weight), "cluster", "term", _TERMS_SHOWN)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
+    return best.groupBy("cluster").agg(F.array_join(in_order, ", ").alias("topic_terms"))
 
 
 def _without_agency_names(notes: DataFrame) -> DataFrame:
-    named = notes.where(F.trim("agency_name") != "")
-    names = sorted(commonest_values(named, F.trim("agency_name"), _AGENCIES_MASKED), key=len, reverse=True)
-    any_name = "|".join(map(re.escape, names or [_AGENCY_STAND_IN]))
-    note = F.regexp_replace("resolution_description", rf"(?<!\p{{L}})({any_name})(?!\p{{L}})", _AGENCY_STAND_IN)
-    return notes.select("agency_name", note.alias("note"), "count")
+    """Mask every agency's name in every note. A note is tried only for the names whose rarest word it has."""
+
+    def each_word(text: str) -> Column:
+        return F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0))).alias("word")
+
+    def mask(note: Column, name: Column) -> Column:
+        quoted = F.regexp_replace(name, r"\p{Punct}", r"\\$0")
+        alone = F.concat(F.lit(r"(?<![\p{L}\p{N}])"), quoted, F.lit(r"(?![\p{L}\p{N}])"))
+        return F.regexp_replace(note, alone, F.lit(_AGENCY_STAND_IN))
+
+    name_words = notes.select(F.trim("agency_name").alias("name")).distinct().select("name", each_word("name"))
+    counted = match_on(name_words, name_words.groupBy("word").count(), ["word"])
+    rarest = counted.groupBy("name").agg(F.min(F.struct("count", "word"))["word"].alias("word"))
+
+    notes = notes.withColumn("digest", F.xxhash64("agency_name", "resolution_description"))
+    longest_first = F.sort_array(F.collect_set(F.struct(-F.length("name"), "name")))["name"]
+    mentions = match_on(notes.select("digest", each_word("resolution_description")), rarest, ["word"])
+    named = notes.join(mentions.groupBy("digest").agg(longest_first.alias("names")), "digest", "left")
+    note = F.coalesce(F.aggregate("names", "resolution_description", mask), "resolution_description")
+    return named.select("agency_name", note.alias("note"), "count")
 
 
 def _with_terms(notes: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -83,6 +84,12 @@ def test_zips_with_equal_profiles_share_a_kind(spark):
     assert values(found, "incident_zip", "cluster_id") == [("1", 0), ("2", 1), ("3", 1)]
 
 
+def test_rare_types_tell_zips_apart_among_thousands(spark):
+    rows = [stored(incident_zip="0", complaint_type=f"common {n}") for n in range(1500)] * 21
+    rows += [stored(incident_zip=f"{n:02d}", complaint_type=f"rare {n}") for n in range(1, 30)] * 20
+    assert values(neighborhood_kinds(requests(spark, rows), k=30), "cluster_id") == list(range(30))
+
+
 def test_forecast_beats_repeating_the_last_week(spark, data_dir, sample_dir):
     found = models.daily_volume_forecast(spark, data_dir).collect()
     counts = Counter(query(data_dir, "SELECT borough, created_date::DATE FROM requests"))
@@ -141,6 +148,29 @@ def test_resolution_model_needs_only_what_is_known_at_intake(spark):
     assert values(model.predict(intake), "predicted_hours") == pytest.approx([24, 24])
 
 
+def test_resolution_model_knows_every_type_by_its_exact_text(spark):
+    hours = {"Noise": 1, "NOISE": 500, None: 7} | {f"type {n}": 1 + 499 * (n % 2) for n in range(3000)}
+    closed = {kind: datetime(2025, 6, 1) + timedelta(hours=taken) for kind, taken in hours.items()}
+    table = requests(spark, [stored(complaint_type=kind, closed_date=time) for kind, time in closed.items()] * 2)
+    predicted = ResolutionTimeModel.fit(table).predict(table)
+    assert dict(values(predicted, "complaint_type", "predicted_hours")) == pytest.approx(hours)
+
+
+def test_routing_knows_every_agency_and_every_type_by_its_exact_text(spark):
+    agencies = {"Noise": "A", "NOISE": "B", None: "C"} | {f"type {n}": f"agency {n}" for n in range(6000)}
+    table = requests(spark, [stored(complaint_type=kind, agency=agency) for kind, agency in agencies.items()])
+    assert dict(values(RoutingModel.fit(table).predict(table), "complaint_type", "predicted_agency")) == agencies
+
+
+def test_routing_makes_an_exception_only_on_clear_evidence(spark):
+    past = [stored(agency="USUAL")] * 50 + [stored(agency="LOCAL", borough="BRONX")] * 9
+    past += [stored(agency="STRAY", descriptor="rare")] * 2 + [stored(agency="ROADS", complaint_type="Pothole")]
+    asked = [stored("a", borough="BRONX"), stored("b", descriptor="rare")]
+    asked += [stored("c", complaint_type=" POTHOLE"), stored("d", complaint_type="New")]
+    predicted = RoutingModel.fit(requests(spark, past)).predict(requests(spark, asked))
+    assert values(predicted, "unique_key", "predicted_agency") == list(zip("abcd", ["LOCAL", "USUAL", "ROADS", "USUAL"]))
+
+
 def test_routing_beats_the_usual_agency_of_the_type(spark, data_dir, sample_dir):
     found = models.agency_routing_model(spark, data_dir).collect()
     rows = query(data_dir, "SELECT unique_key, created_date, complaint_type, agency FROM requests")
@@ -180,6 +210,18 @@ def test_topics_follow_the_outcome_and_not_the_author(spark):
     assert "access" in topics.where("topic_id = 1").first().topic_terms
 
 
+def test_rare_words_count_and_every_agency_is_masked(spark):
+    # These notes are made up for the test. The first has more than 20,000 different words.
+    wordy = " ".join("zz" + "".join(letters) for letters in product("abcdefghijklm", repeat=4))
+    rows = [stored(resolution_description=wordy)] * 5
+    rows += [stored(resolution_description=note) for note in ("pothole repaired", "inspector denied entry")]
+    rows += [stored(agency_name=f"Office {n}", resolution_description=f"Ask Office {299 - n}") for n in range(300)]
+    labels = dict(values(resolution_topics(requests(spark, rows), k=4), "typical_note", "topic_terms"))
+    assert labels.keys() == {wordy, "pothole repaired", "inspector denied entry", "Ask agency"}
+    assert labels["pothole repaired"] == "pothole, repaired"
+    assert labels["inspector denied entry"] == "denied, entry, inspector"
+
+
 def test_topics_account_for_every_note(spark, data_dir):
     totals = models.resolution_text_topics(spark, data_dir).groupBy("agency_name").sum("count")
     notes = "SELECT agency_name, count(*) FROM requests WHERE resolution_description IS NOT NULL GROUP BY 1"
