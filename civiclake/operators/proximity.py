@@ -1,31 +1,29 @@
 """Neighbors in place and time, without comparing all the reports of a crowded spot with each other.
 
-Both operators take reports with the non-null columns key, kind, time, latitude and longitude,
-inside a known area. They rest on one fact: in a grid cell whose diagonal is under the radius,
-every two points are in reach of each other.
+Both operators take reports with the non-null columns key, kind, time, latitude and longitude, inside
+a known area. A grid brings possible neighbors into groups, and `neighbor_search` searches those.
 """
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.functions.clock import epoch_micros, micros
-from civiclake.functions.geo import METERS_PER_DEGREE, Area, distance_meters
+from civiclake.functions.clock import epoch_micros, instant, micros
+from civiclake.functions.geo import METERS_PER_DEGREE, Area
 from civiclake.functions.numbers import floor_div
-from civiclake.operators.joins import HotKeys
+from civiclake.operators.joins import HotKeys, salted_join
+from civiclake.operators.neighbor_search import any_in_reach, latest_in_reach, may_reach, rectangle
 from civiclake.storage.scratch import materialize
 
 _CELL_SIDE_PER_RADIUS = 0.7
 _CELLS_PER_TILE_SIDE = 8
 _REACH_MARGIN = 1.001
-_HORIZONS_PER_SLAB = 3
-_CHUNK_REPORTS = 16
+_HORIZONS_PER_PERIOD = 8
 
 _POINT = ("latitude", "longitude")
-_MOMENT = ("kind", "time", *_POINT)
-_SLAB = ("slab", "kind")
+_TILE = ("kind", "slot", "tile_row", "tile_column")
 _BOX = ("kind", "slot", "cell_row", "cell_column")
 
 
@@ -60,111 +58,25 @@ class _Grid:
         return rows
 
 
-def _distance_to(latitude: Column, longitude: Column) -> Column:
-    return distance_meters(F.col("latitude"), F.col("longitude"), latitude, longitude)
-
-
 def latest_earlier_neighbor(reports: DataFrame, area: Area, radius: float, horizon: timedelta) -> DataFrame:
     """Give each distinct report its latest earlier one of the same kind and another key, if it has one.
 
     The earlier report lies within `radius` meters and at most `horizon` back; ties go to the
     smallest key. Adds earlier_key and earlier_time.
 
-    Reports of one kind, time and point form a moment and share their neighbors, except that each
-    must pass over its own key. So two keys per moment, and two answers per moment, are enough.
+    A report asks in its own tile and period, and is offered in all those from which it could be found.
     """
-    crowds = HotKeys.among(reports, _MOMENT)
-    reports = reports.distinct()
-    by_key = Window.partitionBy(*_MOMENT).orderBy("key")
-    leading = reports.withColumn("key_no", F.row_number().over(by_key)).where(F.col("key_no") <= 2)
-
-    stretches = _stretches_to_search(leading, _Grid(area, radius), micros(horizon))
-    neighbors = _candidates_in_stretch(stretches).where(
-        _distance_to(F.col("other.latitude"), F.col("other.longitude")) <= radius
-    )
-
-    moment = list(dict.fromkeys(_SLAB + _MOMENT))
-    best_first = Window.partitionBy(*moment).orderBy(F.desc("earlier_time"), "earlier_key")
-    answers = (
-        neighbors.groupBy(*moment, F.col("other.key").alias("earlier_key"))
-        .agg(F.max("other.time").alias("earlier_time"))
-        .withColumn("best", F.struct("earlier_key", "earlier_time"))
-        .withColumns({"choice": F.row_number().over(best_first), "second": F.lead("best").over(best_first)})
-        .where(F.col("choice") == 1)
-        .select(*_MOMENT, "best", "second")
-    )
-    answer = F.when(F.col("best.earlier_key") != F.col("key"), F.col("best")).otherwise(F.col("second"))
-    answered = crowds.join(reports, answers, _MOMENT, spread="key").withColumn("answer", answer)
-    return answered.where(F.col("answer").isNotNull()).select(*reports.columns, "answer.*")
-
+    grid, tick, period = _Grid(area, radius), F.col("tick"), micros(horizon) * _HORIZONS_PER_PERIOD
+    placed = reports.distinct().withColumn("tick", epoch_micros("time"))
+    home = _group("kind", floor_div(tick, period), *grid.tile(F.col("latitude"), F.col("longitude")).values())
+    since, asker = (tick - micros(horizon)).alias("since"), F.struct(*reports.columns).alias("asker")
+    slots = F.sequence(floor_div(tick, period), floor_div(tick + micros(horizon), period))
+    copies = grid.copy_to_tiles_in_reach(placed, "latitude", "latitude", "longitude", "longitude")
+    offers = copies.withColumn("slot", F.explode(slots)).select(_group(*_TILE), tick, "key", *_POINT)
 
-def _slab_number(period: Column, tile_row: Column, tile_column: Column) -> Column:
-    """A tile during a period, as one number that sorts fast. Only tiles far apart can share one, which is harmless."""
-    return F.shiftleft(period, 32) + F.shiftleft(tile_row.bitwiseAND(0xFFFF), 16) + tile_column.bitwiseAND(0xFFFF)
-
-
-def _stretches_to_search(reports: DataFrame, grid: _Grid, horizon: int) -> DataFrame:
-    """Number the candidates of each slab in time order, and give each moment the numbers worth checking.
-
-    A moment need not look further back than the last two keys in its own cell, since those are
-    certainly in reach. The stretches of one cell hardly overlap, so a candidate is checked a
-    bounded number of times however crowded the tile is.
-    """
-    tick, slab_length = F.col("tick"), horizon * _HORIZONS_PER_SLAB
-    own_tile = grid.tile(F.col("latitude"), F.col("longitude"))
-    own_period = floor_div(tick, slab_length)
-    placed = reports.withColumn("tick", epoch_micros("time"))
-    placed = placed.withColumns({"home": _slab_number(own_period, *own_tile.values()), **grid.cell()})
-    copies = (
-        grid.copy_to_tiles_in_reach(placed, "latitude", "latitude", "longitude", "longitude")
-        .withColumn("period", F.explode(F.sequence(own_period, floor_div(tick + horizon, slab_length))))
-        .withColumn("slab", _slab_number(F.col("period"), F.col("tile_row"), F.col("tile_column")))
-        .withColumn("asks", (F.col("slab") == F.col("home")) & (F.col("key_no") == 1))
-    )
-
-    slab = Window.partitionBy(*_SLAB)
-    cell = Window.partitionBy(*_SLAB, "cell_row", "cell_column")
-    worst_first = ("tick", F.desc("key"))
-
-    # Of one key repeated at one point with nothing in between, only the last two can be anyone's answer.
-    who_and_where = F.struct("key", *_POINT)
-    next_two = [F.lead(who_and_where, step).over(slab.orderBy(*worst_first)) for step in (1, 2)]
-    is_candidate = ~(next_two[0].eqNullSafe(who_and_where) & next_two[1].eqNullSafe(who_and_where))
-    so_far = slab.orderBy(*worst_first).rowsBetween(Window.unboundedPreceding, 0)
-    numbered = copies.withColumn("is_candidate", is_candidate)
-    numbered = numbered.withColumn("number", F.sum(F.col("is_candidate").cast("long")).over(so_far))
-
-    def last_before(column: str, scope: Window, ticks: int) -> Column:
-        earlier = scope.orderBy("tick").rangeBetween(Window.unboundedPreceding, -ticks - 1)
-        return F.coalesce(F.max(column).over(earlier), F.lit(0))
-
-    in_cell = cell.orderBy(*worst_first)
-    other_key_number = F.when(F.lag("key").over(in_cell) != F.col("key"), F.lag("number").over(in_cell))
-    return (
-        numbered.withColumns({"last": last_before("number", slab, 0), "expired": last_before("number", slab, horizon)})
-        .withColumn("other_key_number", other_key_number)
-        .withColumn("first", F.greatest(F.col("expired") + 1, last_before("other_key_number", cell, 0)))
-        .withColumn("searches", F.col("asks") & (F.col("first") <= F.col("last")))
-    )
-
-
-def _candidates_in_stretch(stretches: DataFrame) -> DataFrame:
-    """One row per moment and candidate of its stretch, as `other`, without leaving the partition.
-
-    Candidates are handed over in chunks of a fixed size, and a moment visits the chunks it needs.
-    """
-    own, first, last = (floor_div(F.col(number), _CHUNK_REPORTS) for number in ("number", "first", "last"))
-    # Null stands for a report's own chunk, where it is offered; the others are those it searches.
-    searched = F.when(F.col("searches"), F.sequence(first, last)).otherwise(F.array())
-    visits = stretches.withColumn("visit", F.explode(F.concat(F.array(F.lit(None)), searched)))
-    offer = F.when(F.isnull("visit") & F.col("is_candidate"), F.struct("number", "key", "time", *_POINT))
-    return (
-        visits.withColumn("chunk", F.coalesce("visit", own))
-        .withColumn("offers", F.collect_list(offer).over(Window.partitionBy(*_SLAB, "chunk")))
-        .where(F.col("visit").isNotNull())
-        .withColumn("other", F.explode("offers"))
-        .where(F.col("other.number").between(F.col("first"), F.col("last")))
-    )
+    found = latest_in_reach(placed.select(home, tick, "key", *_POINT, since, asker), offers, radius)
+    earlier_time = instant(datetime(1970, 1, 1)) + F.col("found_tick") * F.lit(timedelta(microseconds=1))
+    return found.select("asker.*", F.col("found_key").alias("earlier_key"), earlier_time.alias("earlier_time"))
 
 
 def proximity_links(reports: DataFrame, area: Area, radius: float, gap: timedelta) -> DataFrame:
@@ -189,10 +101,7 @@ def proximity_links(reports: DataFrame, area: Area, radius: float, gap: timedelt
         F.min("least_key").alias("hub"),
         (F.min("least_key") != F.max("greatest_key")).alias("shared"),
         F.min("first").alias("first"),
-        F.min("latitude").alias("south"),
-        F.max("latitude").alias("north"),
-        F.min("longitude").alias("west"),
-        F.max("longitude").alias("east"),
+        *rectangle(),
     )
     members, hubs = boxed.select(*_BOX, "key").distinct(), boxes.where("shared").select(*_BOX, "hub")
     stars = HotKeys.among(boxed, _BOX).join(members, hubs, _BOX, spread="key").select("key", "hub")
@@ -203,7 +112,7 @@ def _links_between_boxes(spots: DataFrame, boxes: DataFrame, grid: _Grid, gap: i
     """Link a spot to each later box that has a point in its reach.
 
     A spot meets the boxes around its tile, whose number the grid bounds. Their rectangles rule out
-    most; the rest are searched only until the first point in reach.
+    most; in the rest it asks for a point in reach.
     """
     nearby = grid.copy_to_tiles_in_reach(boxes, "south", "north", "west", "east").select(
         "kind",
@@ -212,22 +121,21 @@ def _links_between_boxes(spots: DataFrame, boxes: DataFrame, grid: _Grid, gap: i
         F.struct(*boxes.drop("kind", "shared").columns).alias("box"),
         F.explode(F.array("slot", F.col("slot") - 1)).alias("slot"),
     )
-    position = _BOX[1:]
-    is_later = F.struct(*(f"box.{name}" for name in position)) > F.struct(*position)
-    to_rectangle = _distance_to(
-        F.greatest("box.south", F.least("box.north", "latitude")),
-        F.greatest("box.west", F.least("box.east", "longitude")),
-    )
-    prospects = (
-        spots.withColumns(grid.tile(F.col("latitude"), F.col("longitude")))
-        .join(nearby, ["kind", "tile_row", "tile_column", "slot"])
-        .where(is_later & (F.col("box.first") - F.col("last") <= gap) & (to_rectangle <= grid.radius * _REACH_MARGIN))
+    there = [F.col(f"box.{name}") for name in _BOX[1:]]
+    in_time = (F.struct(*there) > F.struct(*_BOX[1:])) & (F.col("box.first") - F.col("last") <= gap)
+    tiled = spots.withColumns(grid.tile(F.col("latitude"), F.col("longitude")))
+    prospects = salted_join(tiled, nearby, _TILE, spread=F.xxhash64(*_POINT))
+    askers = prospects.where(in_time & may_reach(F.col("box"), grid.radius)).select(
+        _group("kind", *there),
+        (F.col("last") + gap + 1).alias("tick"),
+        F.lit(None).cast(spots.schema["least_key"].dataType).alias("key"),
+        *_POINT,
+        F.col("box.first").alias("since"),
+        F.struct("least_key", "box.hub", "slot", *_POINT, _group("kind", *there)).alias("asker"),
     )
-    in_reach = [
-        F.col("other.kind") == F.col("kind"),
-        *(F.col(f"other.{name}") == F.col(f"box.{name}") for name in position),
-        F.col("other.first") - F.col("last") <= gap,
-        _distance_to(F.col("other.latitude"), F.col("other.longitude")) <= grid.radius,
-    ]
-    others = spots.select(F.struct(*_BOX, *_POINT, "first").alias("other"))
-    return prospects.join(others, in_reach, "left_semi").select("least_key", "box.hub")
+    offers = spots.select(_group(*_BOX), F.col("first").alias("tick"), F.col("least_key").alias("key"), *_POINT)
+    return any_in_reach(materialize(askers, "prospects"), offers, grid.radius).select("asker.least_key", "asker.hub")
+
+
+def _group(kind: str, *numbers: str | Column) -> Column:
+    return F.concat_ws(" ", *numbers, kind).alias("group")

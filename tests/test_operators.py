@@ -6,15 +6,17 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import combinations, groupby, pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from civiclake.functions.geo import CITY
-from civiclake.operators import joins
+from civiclake.operators import joins, neighbor_search, neighbor_tree
 from civiclake.operators.asof import with_next_event
 from civiclake.operators.components import connected_components
 from civiclake.operators.joins import match_on, salted_join
-from civiclake.operators.ordering import first_rows, periods, sorted_blocks
+from civiclake.operators.ordering import first_rows, periods, sorted_blocks, with_running_total
 from civiclake.operators.percentiles import describe_exactly
 from civiclake.operators.proximity import latest_earlier_neighbor, proximity_links
 from civiclake.operators.sampling import stratified_sample
@@ -73,7 +75,14 @@ SCATTERINGS = {
 }
 
 
-@pytest.mark.parametrize("scattering", SCATTERINGS)
+@pytest.fixture(params=[*SCATTERINGS, "crowded, in parts", "few keys, in parts", "one instant, in parts"])
+def scattering(request, monkeypatch):
+    name, _, in_parts = request.param.partition(", ")
+    if in_parts:
+        monkeypatch.setattr(neighbor_search, "PART_ROWS", 3)
+    return name
+
+
 def test_latest_earlier_neighbor_equals_a_search_of_all_pairs(spark, scattering):
     reports = scattered_reports(*SCATTERINGS[scattering])
     expected = []
@@ -90,7 +99,6 @@ def test_latest_earlier_neighbor_equals_a_search_of_all_pairs(spark, scattering)
     assert expected and values(found, *found.columns) == sorted(expected)
 
 
-@pytest.mark.parametrize("scattering", SCATTERINGS)
 def test_proximity_links_connect_what_all_pairs_would(spark, scattering):
     reports = scattered_reports(*SCATTERINGS[scattering])
     pairs = [
@@ -107,6 +115,33 @@ def test_a_crowd_at_one_spot_gives_one_link_per_key(spark):
     assert proximity_links(crowd, CITY, 100, timedelta(hours=1)).count() <= 2000
 
 
+@pytest.mark.parametrize("crowd", ["own key all around", "others just out of reach"])
+def test_twice_the_crowd_costs_about_twice_the_comparisons(monkeypatch, crowd):
+    measure, compared = neighbor_tree.meters_between, []
+
+    def counting(here, there):
+        compared[-1] += len(here)
+        return measure(here, there)
+
+    monkeypatch.setattr(neighbor_tree, "meters_between", counting)
+    for size in (20_000, 40_000):
+        # Askers and offers lie along two parallel diagonals, which are 102 meters apart if their keys differ.
+        offers, along = np.arange(size) % 2 == 0, np.random.RandomState(1).uniform(0, 60, size)
+        apart = offers & (crowd == "others just out of reach")
+        rows = {
+            "part": ["all"] * size,
+            "offers": offers,
+            **dict.fromkeys(["asker", "tick"], np.arange(size)),
+            "since": np.zeros(size, int),
+            "key": apart * (1 + np.arange(size)),
+            "latitude": 40.7 + (along + apart * 72.2) / 111_195,
+            "longitude": -73.9 + (along - apart * 72.2) / 84_300,
+        }
+        compared.append(0)
+        assert len(neighbor_tree.search_parts(pa.table(rows), 100)) == 0
+    assert compared[1] <= 2.2 * compared[0] <= 100 * 20_000
+
+
 @pytest.mark.parametrize("remainder_edges", [0, 1_000_000])
 def test_components_follow_long_chains_stars_and_cycles(spark, remainder_edges):
     chance = random.Random(7)
@@ -147,6 +182,11 @@ def test_first_rows_takes_any_number(spark, many_blocks, n):
     assert values(first_rows(rows, ["tied", "id"], n, top_k_rows=0), "id") == expected
 
 
+def test_running_total_crosses_block_boundaries(spark, many_blocks):
+    totals = with_running_total(spark.range(500), [F.desc("id")], F.col("id"), "before")
+    assert values(totals, "id", "before") == [(n, sum(range(n + 1, 500))) for n in range(500)]
+
+
 @pytest.mark.parametrize("sort_limit", [20, 100_000])
 def test_percentiles_are_exact(spark, sort_limit):
     chance = random.Random(5)
