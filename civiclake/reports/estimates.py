@@ -1,4 +1,4 @@
-"""Figures about addresses from summaries of bounded size, in place of a shuffle of all addresses."""
+"""How many addresses complain, and which of them dominate."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,13 +43,11 @@ class AddressSketches:
 def heavy_addresses(requests: DataFrame, share: float = 0.002) -> DataFrame:
     """The addresses that hold at least `share` of the requests with an address, and that total.
 
-    A Misra-Gries summary of 2 / `share` counters finds the candidates and can miss none. A second
-    scan counts just those, with everything else in one group, so the counts are in fact exact.
+    Tasks merge their own copies of an address and the counts meet in a shuffle by address, so they
+    are exact and no single task sees them all.
     """
     addresses = with_values(requests, "incident_address").select("incident_address")
-    candidates = addresses.freqItems(["incident_address"], share / 2).first()[0]
-    address = F.col("incident_address")
-    counts = addresses.groupBy(F.when(address.isin(candidates), address).alias("incident_address")).count()
-    counts = counts.withColumn("total_rows", counts.agg(F.sum("count")).scalar())
-    heavy = address.isNotNull() & (F.col("count") / F.col("total_rows") >= share)
-    return counts.where(heavy).withColumnRenamed("count", "estimated_count")
+    total = addresses.count()
+    counts = addresses.groupBy("incident_address").agg(F.count("*").alias("estimated_count"))
+    heavy = F.col("estimated_count") / max(total, 1) >= share
+    return counts.where(heavy).withColumn("total_rows", F.lit(total).cast("long"))

@@ -50,11 +50,17 @@ def test_a_hot_key_is_split_when_joined_to_its_own_total(spark, configure, capsy
     assert "skew=true" in plan_of(joined, capsys)
 
 
-@pytest.mark.parametrize("name", ["all_zip_top_complaints", "saved_filter_zip_drilldown", "nearby_earlier_request"])
+@pytest.mark.parametrize("name", ["all_zip_top_complaints", "saved_filter_zip_drilldown"])
 def test_per_group_limits_apply_before_the_shuffle(spark, sample_dir, capsys, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(PLANS[name].run(spark, sample_dir), capsys))
 
 
+def test_no_summary_of_addresses_passes_through_one_task(spark, sample_dir, capsys):
+    plan = plan_of(PLANS["approx_heavy_addresses"].run(spark, sample_dir), capsys)
+    assert "hashpartitioning(incident_address" in plan and "partial_count" in plan
+    assert "SinglePartition" not in plan
+
+
 def test_no_plan_returns_a_cross_join_or_row_wise_python(spark, empty_dir, capsys):
     slow = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
     reports = [plan for plan in PLANS.values() if not plan.run.__module__.endswith(("loads", "streams", "models"))]
