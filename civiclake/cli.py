@@ -9,9 +9,10 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civiclake.loads.columns import backfill_columns
 from civiclake.loads.lake import Lake
 from civiclake.loads.loader import Loader
-from civiclake.loads.merge import upsert_latest
+from civiclake.loads.merge import upsert_into_lake
 from civiclake.loads.options import InvalidOptions, LoadOptions
 from civiclake.loads.rebuild import rebuild_from_array_files, replay_archive
 from civiclake.plans.registry import PLANS
@@ -47,13 +48,19 @@ def _backfill(arguments: Arguments) -> None:
 def _upsert(arguments: Arguments) -> None:
     """Bring stored requests up to their latest published version."""
     lake = _lake(arguments)
-    upsert_latest(lake.table, _records(lake.spark, arguments.records))
+    upsert_into_lake(lake, _records(lake.spark, arguments.records), arguments.now)
+
+
+def _columns(arguments: Arguments) -> None:
+    """Add undeclared fields to the table as text columns, and fill them from the lake's archive."""
+    lake = _lake(arguments)
+    backfill_columns(lake.table, lake.archive.read(), arguments.names)
 
 
 def _stream(arguments: Arguments) -> None:
     """Append active requests as files of records arrive in a folder."""
     lake = _lake(arguments)
-    Ingest(lake.table).start(arguments.inbox, f"{lake.root}/state/stream", every=arguments.every).awaitTermination()
+    Ingest(lake).start(arguments.inbox, f"{lake.root}/state/stream", every=arguments.every).awaitTermination()
 
 
 def _rebuild(arguments: Arguments) -> None:
@@ -62,13 +69,13 @@ def _rebuild(arguments: Arguments) -> None:
     if arguments.files:
         print(rebuild_from_array_files(read_array_files(lake.spark, arguments.files), lake))
     else:
-        replay_archive(Lake(lake.spark, arguments.from_lake), lake.table)
+        print(replay_archive(Lake(lake.spark, arguments.from_lake), lake.table))
 
 
 def _compact(arguments: Arguments) -> None:
     """Merge small files, and list the folders that are no longer read."""
     table = _lake(arguments).table
-    _deliver(compact(table).orderBy("year", "month"), arguments)
+    _deliver(compact(table, in_place=arguments.in_place).orderBy("year", "month"), arguments)
     print(*table.superseded_folders(), sep="\n")
 
 
@@ -133,13 +140,13 @@ def _deliver(result: DataFrame, arguments: Arguments) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    lake, feed, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    lake, feed, clock, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     lake.add_argument("--lake", required=True, help="the lake's root folder")
     lake.add_argument("--database", default="civic", help="the catalog database of the table")
     source = feed.add_mutually_exclusive_group(required=True)
     source.add_argument("--records", help="Parquet with record_id, published_at and payload")
     source.add_argument("--url", help=f"the live feed; its access token is read from {TOKEN_VARIABLE}")
-    feed.add_argument("--now", type=datetime.fromisoformat, default=datetime.now(), help="the city's wall-clock time")
+    clock.add_argument("--now", type=datetime.fromisoformat, default=datetime.now(), help="the city's wall-clock time")
     output.add_argument("--output", help="write the whole result to this new folder instead of showing it")
     output.add_argument("--rows", type=int, default=50, help="how many rows to show")
 
@@ -152,18 +159,20 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    load = command(_load, lake, feed)
+    load = command(_load, lake, feed, clock)
     load.add_argument("--options", default="{}", help='JSON, such as {"max_records": 10000}')
     load.add_argument("--catch-up", action="store_true", help="keep running until a run stays under the cap")
-    command(_backfill, lake, feed).add_argument("--days", type=int, required=True, help="how far to reach back")
-    command(_upsert, lake).add_argument("--records", required=True, help="Parquet with the published versions")
+    command(_backfill, lake, feed, clock).add_argument("--days", type=int, required=True, help="how far to reach back")
+    command(_upsert, lake, clock).add_argument("--records", required=True, help="Parquet with the published versions")
+    command(_columns, lake).add_argument("names", nargs="+", help="the fields to add")
     stream = command(_stream, lake)
     stream.add_argument("--inbox", required=True, help="the folder that Parquet files of records arrive in")
     stream.add_argument("--every", help='keep watching at this interval, such as "5 minutes"')
     archive = command(_rebuild, lake).add_mutually_exclusive_group(required=True)
     archive.add_argument("--files", help="a folder of YYYY/MM/DD/*.json files, each one JSON array")
     archive.add_argument("--from-lake", help="the root folder of the lake to copy")
-    command(_compact, lake, output)
+    compaction = command(_compact, lake, output)
+    compaction.add_argument("--in-place", action="store_true", help="leave every month's files in its own folder")
     command(_status, lake, output)
     dashboard = command(_dashboard, lake, output)
     dashboard.add_argument("--boroughs", nargs="*", help="give none to admit all")

@@ -1,5 +1,7 @@
 """Each request's history of statuses, as a slowly changing dimension."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,12 +11,16 @@ from civiclake.storage.keyed_table import KeyedTable
 from civiclake.storage.scratch import cached
 
 
-def write_status_history(records: DataFrame, folder: str) -> DataFrame:
-    """Replace the history table in `folder` and return it: one row per key and unbroken period of one status."""
-    fields = readable_records(records, ["unique_key", "status"]).where(F.col("unique_key").isNotNull())
+def status_periods(records: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """One row per key and unbroken period of one status, with the `carried` fields of its first record."""
+    fields = readable_records(records, ["unique_key", "status", *carried]).where(F.col("unique_key").isNotNull())
     # Sorting reads its input twice, once for a sample; the cache saves parsing it twice.
     with cached(fields.drop("payload")) as versions:
-        history = periods(versions, key="unique_key", value="status", time="published_at", tie_break="record_id")
+        return periods(versions, "unique_key", "status", time="published_at", tie_break="record_id", carried=carried)
+
+
+def write_status_history(records: DataFrame, folder: str) -> DataFrame:
+    """Replace the history table in `folder` by the `status_periods`, and return it."""
     table = KeyedTable(records.sparkSession, folder, ["unique_key", "version_no"])
-    table.replace(history.withColumn("is_current", F.isnull("valid_to")))
+    table.replace(status_periods(records).withColumn("is_current", F.isnull("valid_to")))
     return table.read()

@@ -1,10 +1,14 @@
 """Everything that the loads keep under one root folder."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.functions.clock import instant
-from civiclake.loads.run_log import RunLog
+from civiclake.loads.run_log import RunLog, RunReport
 from civiclake.storage.raw_archive import RawArchive
 from civiclake.storage.request_table import RequestTable
 
@@ -25,6 +29,18 @@ class Lake:
         saved = instant(cursor.created_date) if cursor else F.lit(None).cast("timestamp_ntz")
         return self.table.open().contents().drop("first_created", "last_created").withColumn("cursor_after", saved)
 
+    @contextmanager
+    def archived_run(self, mode: str, records: DataFrame, run_time: datetime | None = None) -> Iterator[None]:
+        """Archive `records` and, once the block has stored them, log a run that leaves the cursor as it is.
+
+        The run time defaults to the latest publication. Without records there is nothing to archive or log.
+        """
+        count, latest = records.agg(F.count("*"), F.max("published_at")).first()
+        batch = self.archive.write(records, (run_time or latest).date()) if count else None
+        yield
+        if batch:
+            self.runs.record(RunReport(mode, run_time or latest, None, count, False, self.runs.cursor(), batch))
+
     def quarantine(self, rows: DataFrame, kind: str) -> None:
         """Set input aside that could not be loaded, so that someone can look at it."""
         rows.hint("rebalance").write.parquet(f"{self.root}/quarantine/{kind}", mode="append")

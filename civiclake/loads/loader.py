@@ -45,29 +45,18 @@ class Loader:
         run_time = options.run_time(now)
         cursor = None if options.force_initial_load else self._lake.runs.cursor()
         if cursor is None:
-            mode, window = "initial", LoadWindow.lookback(options.initial_lookback_days, run_time)
-        else:
-            mode, window = "incremental", self._resume(cursor, run_time)
-
-        try:
-            self._lake.table.open()
-            records, cursor, batch = self._store(self._feed.take(window, now, options.max_records), run_time)
-            hit_limit = options.max_records is not None and records >= options.max_records
-            report = RunReport(mode, run_time, window.start, records, hit_limit, cursor, batch)
-            self._lake.runs.record(report)
-        except Exception as error:
-            log.error("The %s load up to %s failed and left the cursor unchanged: %s", mode, run_time, error)
-            raise
-
-        log.info("The %s load took %d records created from %s to %s", mode, records, window.start, run_time)
-        if hit_limit:
-            log.warning("The load reached its cap of %d records; more may be waiting", options.max_records)
-        return report
+            window = LoadWindow.lookback(options.initial_lookback_days, run_time)
+            return self._load("initial", window, now, options.max_records)
+        return self._load("incremental", self._resume(cursor, run_time), now, options.max_records)
 
     def backfill(self, now: datetime, lookback_days: int) -> RunReport:
-        """Load the whole lookback again, to pick up older requests and those that were published late."""
-        options = LoadOptions(force_initial_load=True, max_records=None, initial_lookback_days=lookback_days)
-        return self.run(now, options)
+        """Load the whole lookback again, to pick up older requests and those that were published late.
+
+        A cursor that lies before the lookback stays where it is, since the records between them are still waiting.
+        """
+        window = LoadWindow.lookback(lookback_days, LoadOptions(initial_lookback_days=lookback_days).run_time(now))
+        saved = self._lake.runs.cursor()
+        return self._load("initial", window, now, None, saved if saved and saved.created_date < window.start else None)
 
     def catch_up(self, now: datetime, options: LoadOptions = LoadOptions()) -> list[RunReport]:
         """Run again and again, each time from the saved cursor, until a run stays under the cap."""
@@ -95,6 +84,25 @@ class Loader:
                 outcomes.append((event.event_id, run.mode, *figures))
         return small_table(self._lake.spark, outcomes, _EVENT_OUTCOME_SCHEMA)
 
+    def _load(
+        self, mode: str, window: LoadWindow, now: datetime, cap: int | None, held_cursor: Cursor | None = None
+    ) -> RunReport:
+        run_time = window.end
+        try:
+            self._lake.table.open()
+            records, cursor, batch = self._store(self._feed.take(window, now, cap), run_time)
+            hit_limit = cap is not None and records >= cap
+            report = RunReport(mode, run_time, window.start, records, hit_limit, held_cursor or cursor, batch)
+            self._lake.runs.record(report)
+        except Exception as error:
+            log.error("The %s load up to %s failed and left the cursor unchanged: %s", mode, run_time, error)
+            raise
+
+        log.info("The %s load took %d records created from %s to %s", mode, records, window.start, run_time)
+        if hit_limit:
+            log.warning("The load reached its cap of %d records; more may be waiting", cap)
+        return report
+
     def _store(self, taken: DataFrame, run_time: datetime) -> tuple[int, Cursor, str | None]:
         """Archive and append the records. Returns their number, the next cursor and the archive's batch."""
         with cached(with_partition_columns(readable_records(taken))) as rows:

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civiclake.functions.clock import instant
+from civiclake.loads.lake import Lake
 from civiclake.operators.joins import salted_join
 from civiclake.operators.ranking import first_per_key
 from civiclake.schema import COLUMNS, PARTITION_COLUMNS
 from civiclake.sources.published_feed import latest_versions
-from civiclake.sources.records import drop_undated, normalize
+from civiclake.sources.records import drop_undated, normalize, readable_records
 from civiclake.storage.request_table import Month, RequestTable, arranged_by_month, in_months, months_of
 from civiclake.storage.scratch import materialize
 
@@ -45,10 +48,9 @@ class _Extent:
         return self.key_bytes <= BROADCAST_KEY_BYTES
 
 
-def first_arrivals(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """One row per request, the first by `order`, in the table's columns."""
-    identified = rows.select(*COLUMNS, *order, _keyless_content())
-    return first_per_key(identified, ["unique_key", "content"], order).select(*COLUMNS)
+def first_arrivals(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """One row per request, the first by `order`."""
+    return first_per_key(rows.select("*", _keyless_content()), ["unique_key", "content"], order).drop("content")
 
 
 def append_missing(table: RequestTable, batch: DataFrame) -> None:
@@ -63,7 +65,7 @@ def append_missing(table: RequestTable, batch: DataFrame) -> None:
 
     if table.open().months():
         stored, extent = table.read(), _Extent.of(batch)
-        known = _stored_copies(stored, keyed, extent, ["unique_key"]).select("unique_key")
+        known = _possible_copies(stored, keyed, extent).select("unique_key").distinct()
         keyed = keyed.join(F.broadcast(known) if extent.is_small else known, "unique_key", "left_anti")
         stored_keyless = stored.where(~has_key & in_months(extent.keyless_months)).select(_keyless_content())
         keyless = keyless.join(stored_keyless.distinct(), "content", "left_anti")
@@ -71,43 +73,64 @@ def append_missing(table: RequestTable, batch: DataFrame) -> None:
     table.append(keyed.unionByName(keyless.drop("content")))
 
 
+def latest_dated_records(records: DataFrame) -> DataFrame:
+    """Each key's latest record that has a created_date: what an upsert takes."""
+    dated = drop_undated(readable_records(records, ["unique_key", "created_date"]))
+    return latest_versions(dated).select(*records.columns)
+
+
+def upsert_into_lake(lake: Lake, records: DataFrame, now: datetime) -> None:
+    """Upsert the records published by `now` as a run of the lake, so that its archive can repeat it."""
+    taken = materialize(latest_dated_records(records.where(F.col("published_at") <= instant(now))), "upserted")
+    with lake.archived_run("upsert", taken, now):
+        upsert_latest(lake.table, taken)
+
+
 def upsert_latest(table: RequestTable, records: DataFrame) -> None:
     """Replace all stored rows of each key in the feed by its latest dated version, or insert it.
 
-    Only the months that lose or gain a row are rewritten.
+    Only the months in which something changes are rewritten, so a repeated upsert writes nothing.
     """
-    updates = materialize(latest_versions(drop_undated(normalize(records))).select(*COLUMNS), "updates")
+    updates = materialize(normalize(latest_dated_records(records)).select(*COLUMNS), "updates")
     stored, extent = table.open().read(), _Extent.of(updates)
-    outdated = _stored_copies(stored, updates, extent, ["unique_key", *PARTITION_COLUMNS])
-    touched = months_of(outdated.unionByName(updates.select(*outdated.columns)))
+    changes = materialize(_changes(stored, updates, extent), "changes")
+    touched = months_of(changes.select(F.inline("months")))
     if not touched:
         return
 
-    rows, keys = stored.where(in_months(touched)), updates.select("unique_key")
+    rows, keys, updates = stored.where(in_months(touched)), changes.select("unique_key"), changes.drop("months")
     if extent.is_small:
         # The rows that stay are read month by month, and so need no shuffle.
-        merged = rows.join(F.broadcast(keys), "unique_key", "left_anti").unionByName(arranged_by_month(updates))
+        kept = rows.join(F.broadcast(keys), "unique_key", "left_anti")
+        merged = kept.unionByName(arranged_by_month(updates), allowMissingColumns=True)
     else:
         kept = salted_join(rows, keys, ["unique_key"], spread="_metadata.row_index", how="left_anti")
-        merged = arranged_by_month(kept.unionByName(updates))
+        merged = arranged_by_month(kept.unionByName(updates, allowMissingColumns=True))
     table.replace_months(touched, merged)
 
 
+def _changes(stored: DataFrame, updates: DataFrame, extent: _Extent) -> DataFrame:
+    """The updates whose key is not stored as exactly one equal row, with the `months` that lose or gain a row."""
+    digest = F.sha2(F.to_json(F.struct(*COLUMNS), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}), 256)
+    month = F.struct(*PARTITION_COLUMNS)
+    copies = _possible_copies(stored, updates, extent).groupBy("unique_key")
+    known = copies.agg(F.when(F.count("*") == 1, F.max(digest)).alias("sole"), F.collect_set(month).alias("months"))
+    changed = updates.join(known, "unique_key", "left").where(~digest.eqNullSafe(F.col("sole")))
+    return changed.select(*COLUMNS, F.coalesce(F.array_append("months", month), F.array(month)).alias("months"))
+
+
 def _keyless_content() -> Column:
     """What identifies a request that has no key: all but its location, whose spacing is not stable."""
     content = F.struct(*(name for name in COLUMNS if name != "location"))
     return F.when(F.isnull("unique_key"), content).alias("content")
 
 
-def _stored_copies(stored: DataFrame, batch: DataFrame, extent: _Extent, columns: list[str]) -> DataFrame:
-    """The distinct `columns` of the stored rows whose key is in `batch`.
+def _possible_copies(stored: DataFrame, batch: DataFrame, extent: _Extent) -> DataFrame:
+    """The stored rows whose key may be in `batch`, found without a shuffle: for a small batch, exactly those.
 
-    A key may lie in any month, but keys rise with time, so their range skips most row groups. With
-    a small batch only the matches are shuffled; otherwise copies of a key are merged first.
+    A key may lie in any month, but keys rise with time, so their range skips most row groups.
     """
-    in_range = stored.select(*columns).where(F.col("unique_key").between(extent.least_key, extent.greatest_key))
-    keys = batch.select("unique_key")
-    if extent.is_small:
-        return in_range.join(F.broadcast(keys), "unique_key", "left_semi").distinct()
-    # Spark would move a semi join below the distinct; the batch has each key once, so an inner join does as well.
-    return in_range.distinct().join(keys, "unique_key")
+    in_range = stored.where(F.col("unique_key").between(extent.least_key, extent.greatest_key))
+    if not extent.is_small:
+        return in_range
+    return in_range.join(F.broadcast(batch.select("unique_key")), "unique_key", "left_semi")

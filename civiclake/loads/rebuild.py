@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from civiclake.functions.strict_json import array_objects
 from civiclake.loads.lake import Lake
 from civiclake.loads.merge import append_missing, first_arrivals
+from civiclake.operators.joins import salted_join
+from civiclake.schema import COLUMNS
 from civiclake.sources.records import drop_undated, normalize, with_fields, with_partition_columns
 from civiclake.storage.request_table import RequestTable
 from civiclake.storage.scratch import materialize
@@ -23,12 +25,21 @@ class RebuildReport:
     records: int
     undated_records: int
     unreadable_files: int
+    files_without_run_date: int
+
+
+@dataclass(frozen=True)
+class ReplayReport:
+    """The archived batches that no finished run took, and so were left out."""
+
+    skipped_batches: list[str]
 
 
 def rebuild_from_array_files(files: DataFrame, lake: Lake) -> RebuildReport:
     """Load files (file_id, run_date, body) that each hold a JSON array, keeping each request's first copy.
 
     A file that is not a well-formed array gives no records and goes to the quarantine whole.
+    Files without a run date are counted, and read after all others.
     """
     opened = files.withColumn("objects", F.explode(F.array(array_objects(F.col("body")))))
     items = opened.select(
@@ -41,20 +52,52 @@ def rebuild_from_array_files(files: DataFrame, lake: Lake) -> RebuildReport:
 
     unreadable = F.col("body").isNotNull()
     undated = F.col("readable") & F.isnull("created_date")
-    report = RebuildReport(*parsed.agg(F.count_if("readable"), F.count_if(undated), F.count_if(unreadable)).first())
-    log.log(logging.WARNING if report.undated_records or report.unreadable_files else logging.INFO, "%s", report)
+    misplaced = F.isnull("run_date") & (F.zeroifnull("item_no") == 0)
+    records, *faults = parsed.agg(*map(F.count_if, ("readable", undated, unreadable, misplaced))).first()
+    report = RebuildReport(records, *faults)
+    log.log(logging.WARNING if any(faults) else logging.INFO, "%s", report)
 
     lake.quarantine(parsed.where(unreadable).select("file_id", "run_date", "body"), "files")
-    append_missing(lake.table, first_arrivals(drop_undated(parsed), ["run_date", "file_id", "item_no"]))
+    order = [F.isnull("run_date"), "run_date", "file_id", "item_no"]
+    append_missing(lake.table, first_arrivals(drop_undated(parsed), order))
     return report
 
 
 def taken_records(lake: Lake) -> DataFrame:
-    """The archived records of every finished run, with its run_no. Batches of stopped runs are left out."""
-    return lake.archive.read().join(lake.runs.read().select("batch", "run_no"), "batch")
+    """The archived records of every finished run, with its run_no and mode. Batches of stopped runs are left out."""
+    return lake.archive.read().join(lake.runs.read().select("batch", "run_no", "mode"), "batch")
+
+
+def replay_archive(lake: Lake, target: RequestTable) -> ReplayReport:
+    """Fill the empty `target` with the rows that the lake's finished runs stored, from its archive and run log alone.
+
+    The runs are not repeated one by one. A request's row is that of its last upsert or, without one,
+    that of the first run to bring it; checked loads add all of theirs that no later upsert replaced.
+    """
+    if not target.open().read().isEmpty():
+        raise ValueError(f"{target.name} already has rows; replay into a new lake")
+    rows = materialize(drop_undated(normalize(taken_records(lake))).select(*COLUMNS, "run_no", "mode"), "replayed")
+    is_upsert, is_checked = F.col("mode") == "upsert", F.col("mode") == "checked"
+    precedence = F.when(is_upsert, -F.col("run_no")).otherwise(F.col("run_no"))
+    winners = first_arrivals(rows, [precedence, "location"]).where(~is_checked)
+
+    upserts = rows.where(is_upsert).groupBy("unique_key").agg(F.max("run_no").alias("replaced_in"))
+    checked = salted_join(rows.where(is_checked), upserts, ["unique_key"], "_metadata.row_index", "left")
+    surviving = checked.where(F.col("run_no") > F.zeroifnull("replaced_in")).drop("replaced_in")
+    target.append(winners.unionByName(surviving))
+
+    skipped = lake.archive.read().select("batch").distinct().subtract(lake.runs.read().select("batch"))
+    report = ReplayReport(sorted(row.batch for row in skipped.collect()))
+    log.log(logging.WARNING if report.skipped_batches else logging.INFO, "%s", report)
+    return report
 
 
-def replay_archive(lake: Lake, target: RequestTable) -> None:
-    """Fill `target` with the rows that the lake's finished runs stored, without calling the feed."""
-    rows = drop_undated(normalize(taken_records(lake)))
-    append_missing(target, materialize(first_arrivals(rows, ["run_no", "record_id"]), "replayed"))
+def count_differences(table: RequestTable, copy: RequestTable) -> tuple[int, int]:
+    """How many rows, repeats included, the copy lacks and how many it has too many. Warns of any."""
+    signed = [each.open().read().select(*COLUMNS, F.lit(sign).alias("sign")) for each, sign in ((table, 1), (copy, -1))]
+    balances = signed[0].union(signed[1]).groupBy(*COLUMNS).agg(F.sum("sign").alias("balance"))
+    totals = (F.zeroifnull(F.sum(F.greatest(F.col("balance") * sign, F.lit(0)))) for sign in (1, -1))
+    missing, surplus = balances.agg(*totals).first()
+    level = logging.WARNING if missing or surplus else logging.INFO
+    log.log(level, "Against %s, %s lacks %d rows and has %d others", table.name, copy.name, missing, surplus)
+    return missing, surplus

@@ -20,10 +20,10 @@ class RunReport:
 
     mode: str
     run_time: datetime
-    window_start: datetime
+    window_start: datetime | None
     records: int
     hit_limit: bool
-    cursor: Cursor
+    cursor: Cursor | None
     batch: str | None
 
 
@@ -36,10 +36,9 @@ class RunLog:
 
     def cursor(self) -> Cursor | None:
         """Where the last run stopped; None before the first."""
-        entry = self._journal.latest()
-        if entry is None:
+        saved = (self._journal.latest() or {"cursor": None})["cursor"]
+        if saved is None:
             return None
-        saved = entry["cursor"]
         return Cursor(datetime.fromisoformat(saved["created_date"]), saved["unique_key"], saved["record_id"])
 
     def record(self, report: RunReport) -> None:

@@ -27,7 +27,8 @@ def load_with_checks(records: DataFrame, lake: Lake, now: datetime) -> DataFrame
     )
     warn_of_defects(judged.agg(*count_defects(instant(now))).first())
 
-    lake.table.append(judged.where(~rejected))
+    with lake.archived_run("checked", records, now):
+        lake.table.append(judged.where(~rejected))
     lake.quarantine(judged.where(rejected).select("record_id", "payload", F.col("outcome").alias("reason")), "records")
 
     flags = (flag.alias(name) for name, flag in defect_flags(instant(now)).items())

@@ -45,14 +45,15 @@ def first_rows(rows: DataFrame, order: Sequence[str | Column], n: int, top_k_row
     return blocks.select(*rows.columns)
 
 
-def periods(rows: DataFrame, key: str, value: str, time: str, tie_break: str) -> DataFrame:
+def periods(rows: DataFrame, key: str, value: str, time: str, tie_break: str, carried: Sequence[str] = ()) -> DataFrame:
     """Merge each key's consecutive rows of equal `value` into numbered periods.
 
-    Returns `key`, version_no, `value`, valid_from and valid_to, which is null for a key's last
-    period. A key may span many sorted blocks: periods are found within each block, and one summary
-    row per key and block carries the numbering and the open period over the boundaries.
+    Returns `key`, version_no, `value`, valid_from, valid_to, which is null for a key's last period,
+    and the `carried` columns of the period's first row. A key may span many sorted blocks: periods are
+    found within each block, and one summary row per key and block carries the numbering and the open
+    period over the boundaries.
     """
-    blocks = sorted_blocks(rows.select(key, value, time, tie_break), [key, time, tie_break])
+    blocks = sorted_blocks(rows.select(key, value, time, tie_break, *carried), [key, time, tie_break])
 
     in_block = Window.partitionBy(key, "block").orderBy("place")
     changed = (F.row_number().over(in_block) == 1) | ~F.lag(value).over(in_block).eqNullSafe(F.col(value))
@@ -66,7 +67,7 @@ def periods(rows: DataFrame, key: str, value: str, time: str, tie_break: str) ->
     later_blocks = Window.partitionBy(key).orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     continues = (F.row_number().over(forward) > 1) & F.lag("last").over(forward).eqNullSafe(F.col("first"))
     first_change = F.when(F.col("continues"), F.col("second_start")).otherwise(F.col("first_start"))
-    carried = (
+    boundaries = (
         runs.groupBy(key, "block")
         .agg(
             F.count("*").alias("runs"),
@@ -86,7 +87,7 @@ def periods(rows: DataFrame, key: str, value: str, time: str, tie_break: str) ->
     )
 
     return (
-        runs.join(carried, [key, "block"])
+        runs.join(boundaries, [key, "block"])
         .where(~F.col("continues") | (F.col("run_no") > 1))
         .select(
             key,
@@ -94,5 +95,6 @@ def periods(rows: DataFrame, key: str, value: str, time: str, tie_break: str) ->
             value,
             F.col(time).alias("valid_from"),
             F.coalesce("next_start", "later_start").alias("valid_to"),
+            *carried,
         )
     )

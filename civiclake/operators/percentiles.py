@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclake.functions.numbers import ceil_div, floor_div
-from civiclake.operators.joins import match_on
+from civiclake.operators.joins import HotKeys, match_on
 from civiclake.storage.scratch import materialize
 
 
@@ -37,19 +37,20 @@ def describe_exactly(
     ranges = summary.select(*keys, "count", "min", "max", F.explode(F.lit(list(percents))).alias("percent"))
     ranges = ranges.withColumn("place", F.greatest(F.lit(1), ceil_div(F.col("percent") * F.col("count"), 100)))
 
+    hot = HotKeys.counted(summary, keys, "count")
     slice_width = ceil_div(F.col("max") - F.col("min") + 1, slices)
     while not ranges.where((F.col("count") > sort_limit) & (F.col("min") < F.col("max"))).isEmpty():
-        ranges = materialize(_narrow(values, ranges.withColumn("width", slice_width), keys), "percentile-ranges")
+        ranges = materialize(_narrow(values, ranges.withColumn("width", slice_width), keys, hot), "percentile-ranges")
 
-    found = _narrow(values, ranges.withColumn("width", F.lit(1)), keys)
+    found = _narrow(values, ranges.withColumn("width", F.lit(1)), keys, hot)
     picks = [F.max(F.when(F.col("percent") == percent, F.col("min"))).alias(f"p{percent}") for percent in percents]
     return match_on(summary.drop("min"), found.groupBy(*keys).agg(*picks), keys)
 
 
-def _narrow(values: DataFrame, ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _narrow(values: DataFrame, ranges: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
     """Replace each range by its slice of `width` values that holds `place`, now counted within the slice."""
     counted = (
-        match_on(values, ranges, keys)
+        hot.join(values, ranges, keys, spread=F.spark_partition_id())
         .where(F.col("_value").between(F.col("min"), F.col("max")))
         .groupBy(*keys, "percent", "place", floor_div(F.col("_value") - F.col("min"), F.col("width")).alias("slice"))
         .agg(F.count("*").alias("count"), F.min("_value").alias("min"), F.max("_value").alias("max"))

@@ -1,25 +1,49 @@
 """Reading the raw feed and auditing what it sends."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civiclake.plans import sql_parts as sql
 from civiclake.plans.settings import NOW
 from civiclake.quality import feed as audits
 from civiclake.quality.checks import check_records
 from civiclake.schema import COORDINATE_FIELDS, FIELDS, TIME_FIELDS
-from civiclake.sources import paged_feed, tables
-from civiclake.sources.records import normalize
+from civiclake.sources import paged_feed, records, tables
 
 PAGE_FIELDS = ("unique_key", "created_date", "status", "complaint_type")
 
 
 def normalize_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable record in the declared, typed columns."""
-    return normalize(tables.feed_records(spark, data_dir)).drop("published_at")
+    return records.normalize(tables.feed_records(spark, data_dir)).drop("published_at")
 
 
 NORMALIZE_RECORDS_SQL = f"SELECT record_id, {sql.ALL_COLUMNS} FROM {sql.FEED}"
 
+
+def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows, archived batches and fetched pages, whose columns and types differ, under the declared schema."""
+
+    def labeled(batch: DataFrame, source: str, batch_id: str | None) -> DataFrame:
+        number = F.col(batch_id) if batch_id else F.lit(None).cast("long")
+        return batch.withColumns({"source": F.lit(source), "batch_id": number})
+
+    answered = tables.feed_pages(spark, data_dir).where(F.col("http_status") == 200)
+    return records.union_batches(
+        labeled(tables.requests(spark, data_dir), "table", None),
+        labeled(records.array_rows(tables.archive_files(spark, data_dir)), "archive", "file_id"),
+        labeled(records.array_rows(answered), "page", "response_id"),
+        carried=["source", "batch_id"],
+    )
+
+
+UNION_BATCHES_SQL = f"""
+SELECT 'table' AS source, NULL::BIGINT AS batch_id, {sql.ALL_COLUMNS} FROM requests
+UNION ALL SELECT 'archive', file_id, {sql.ALL_COLUMNS} FROM {sql.ARCHIVED}
+UNION ALL SELECT 'page', response_id, {sql.ALL_COLUMNS} FROM {sql.typed(sql.array_items("feed_pages"))}
+          WHERE http_status = 200
+"""
+
 _JUDGED_PAGES = f"""
 answers AS (
     SELECT *, CASE WHEN http_status = 200 AND {sql.json_is("body", "ARRAY")}

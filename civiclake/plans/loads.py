@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civiclake.loads.columns import backfill_columns
 from civiclake.loads.history import write_status_history
 from civiclake.loads.loader import Loader
 from civiclake.loads.merge import upsert_latest
@@ -16,6 +17,7 @@ from civiclake.loads.validated import load_with_checks
 from civiclake.plans import sql_parts as sql
 from civiclake.plans.settings import DASHBOARD_FILTER, MIDYEAR, NOW, UNCAPPED, scratch_lake
 from civiclake.reports.dashboard import overview_panels
+from civiclake.schema import FIELDS
 from civiclake.sources import tables
 from civiclake.sources.published_feed import PublishedFeed
 from civiclake.sources.records import array_records, readable_records
@@ -23,24 +25,9 @@ from civiclake.sources.window import LoadWindow
 from civiclake.storage.scratch import scratch_folder
 
 EARLIER_RUN = datetime(2025, 7, 1, 2)
+NEW_COLUMNS = ("intake_channel", "cross_street")
 
-
-def _taken_sql(run_time: str, begun: str) -> str:
-    return f"""(
-        SELECT * FROM (
-            SELECT * FROM {sql.FEED} WHERE published_at <= {run_time}
-            QUALIFY unique_key IS NULL
-                 OR row_number() OVER (PARTITION BY unique_key ORDER BY published_at DESC, record_id DESC) = 1)
-        WHERE {sql.ACTIVE} AND created_date {begun} AND created_date <= {run_time})"""
-
-
-def _stored_once_sql(rows: str) -> str:
-    return f"""
-        SELECT {sql.ALL_COLUMNS} FROM {rows}
-        QUALIFY row_number() OVER (PARTITION BY {sql.CONTENT_COLUMNS} ORDER BY location NULLS FIRST) = 1"""
-
-
-PAST_YEAR_RECORDS = _taken_sql(sql.NOW, ">= TIMESTAMP '2025-01-01'")
+PAST_YEAR_RECORDS = sql.taken(sql.NOW, ">= TIMESTAMP '2025-01-01'")
 
 
 def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +37,7 @@ def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.table.read()
 
 
-INITIAL_LOAD_SQL = _stored_once_sql(PAST_YEAR_RECORDS)
+INITIAL_LOAD_SQL = sql.stored_once(PAST_YEAR_RECORDS)
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,9 +52,9 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 _EARLIER_RUN = "TIMESTAMP '2025-07-01 02:00:00'"
 _AFTER_CURSOR = f"> (SELECT coalesce(max(created_date), {_EARLIER_RUN}) + INTERVAL 1 SECOND FROM earlier)"
 INCREMENTAL_LOAD_SQL = f"""
-WITH earlier AS {_taken_sql(_EARLIER_RUN, ">= TIMESTAMP '2024-07-01'")},
-later AS {_taken_sql(sql.NOW, _AFTER_CURSOR)}
-{_stored_once_sql("(FROM earlier UNION ALL FROM later ANTI JOIN earlier USING (unique_key))")}
+WITH earlier AS {sql.taken(_EARLIER_RUN, ">= TIMESTAMP '2024-07-01'")},
+later AS {sql.taken(sql.NOW, _AFTER_CURSOR)}
+{sql.stored_once("(FROM earlier UNION ALL FROM later ANTI JOIN earlier USING (unique_key))")}
 """
 
 
@@ -81,7 +68,7 @@ def backfill_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BACKFILL_LOAD_SQL = f"""
-SELECT * FROM ({_stored_once_sql(_taken_sql(sql.NOW, ">= TIMESTAMP '2024-01-02'"))}) AS taken
+SELECT * FROM ({sql.stored_once(sql.taken(sql.NOW, ">= TIMESTAMP '2024-01-02'"))}) AS taken
 WHERE NOT EXISTS (FROM requests WHERE requests.unique_key = taken.unique_key)
   AND json_array({sql.CONTENT_COLUMNS}) NOT IN (SELECT json_array({sql.CONTENT_COLUMNS}) FROM requests)
 """
@@ -89,7 +76,7 @@ WHERE NOT EXISTS (FROM requests WHERE requests.unique_key = taken.unique_key)
 
 def scheduled_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs a scheduler's events, each with its own options. Returns what each one did."""
-    feed = PublishedFeed(tables.feed_records(spark, data_dir), many_runs=True)
+    feed = PublishedFeed(tables.feed_records(spark, data_dir))
     loader = Loader(feed, scratch_lake(spark), LoadWindow.from_next_second)
     return loader.run_events(tables.load_events(spark, data_dir))
 
@@ -97,7 +84,7 @@ def scheduled_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def capped_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Works off the past year's backlog under a cap of a third of it. Returns which run took each record."""
     lake = scratch_lake(spark)
-    feed = PublishedFeed(tables.feed_records(spark, data_dir), many_runs=True)
+    feed = PublishedFeed(tables.feed_records(spark, data_dir))
     backlog = feed.take(LoadWindow.lookback(UNCAPPED.initial_lookback_days, NOW), NOW).count()
     Loader(feed, lake).catch_up(NOW, LoadOptions(max_records=math.ceil(backlog / 3)))
     taken = readable_records(taken_records(lake), ["unique_key", "created_date"])
@@ -162,6 +149,25 @@ SELECT * FROM latest UNION ALL SELECT {sql.ALL_COLUMNS} FROM requests ANTI JOIN
 """
 
 
+def table_column_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adds two fields that the feed sends undeclared to the table, and fills them in. Returns the table."""
+    table = scratch_lake(spark).table
+    table.append(tables.requests(spark, data_dir))
+    backfill_columns(table, tables.feed_records(spark, data_dir), NEW_COLUMNS)
+    return table.read()
+
+
+_LATEST_TEXTS = ", ".join(
+    f"arg_max(fields ->> '{name}', (published_at, record_id)) FILTER (json_type(fields, '{name}') = 'VARCHAR') AS {name}"
+    for name in NEW_COLUMNS
+)
+TABLE_COLUMN_BACKFILL_SQL = f"""
+SELECT {", ".join(FIELDS + NEW_COLUMNS)}, year, month FROM requests LEFT JOIN (
+    SELECT unique_key, {_LATEST_TEXTS} FROM (SELECT *, try_cast(payload AS JSON) AS fields FROM {sql.FEED}) GROUP BY 1
+) USING (unique_key)
+"""
+
+
 def raw_archive_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archives the whole feed in dated folders. Returns what each folder holds, as read back."""
     archive = scratch_lake(spark).archive

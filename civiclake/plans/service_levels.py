@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civiclake.loads.history import status_periods
 from civiclake.plans import sql_parts as sql
 from civiclake.plans.settings import NOW, YEAR_END, YEAR_START
 from civiclake.reports import service_levels
@@ -22,6 +23,27 @@ WHERE closed_date >= created_date GROUP BY 1, 2
 """
 
 
+def status_transition_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long requests stay in each status before they reach the next, per agency."""
+    return service_levels.transition_times(status_periods(tables.feed_records(spark, data_dir), ["agency_name"]))
+
+
+STATUS_TRANSITION_TIMES_SQL = f"""
+WITH changes AS (
+    SELECT unique_key, status, agency_name, published_at, record_id FROM {sql.FEED} WHERE unique_key IS NOT NULL
+    WINDOW versions AS (PARTITION BY unique_key ORDER BY published_at, record_id)
+    QUALIFY row_number() OVER versions = 1 OR lag(status) OVER versions IS DISTINCT FROM status),
+steps AS (
+    SELECT agency_name, status AS from_status, lead(status) OVER periods AS to_status,
+           (epoch_us(lead(published_at) OVER periods) - epoch_us(published_at)) / 3600000000 AS hours
+    FROM changes WINDOW periods AS (PARTITION BY unique_key ORDER BY published_at, record_id))
+SELECT agency_name, from_status, to_status, count(*) AS transitions, avg(hours) AS mean_hours,
+       list(hours ORDER BY hours)[(50 * count(*) + 99) // 100] AS median_hours,
+       list(hours ORDER BY hours)[(90 * count(*) + 99) // 100] AS p90_hours, max(hours) AS max_hours
+FROM steps WHERE hours IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+
 def approx_resolution_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quick estimates of typical and worst closing times per complaint type."""
     return service_levels.estimated_resolution_times(tables.requests(spark, data_dir))

@@ -50,6 +50,23 @@ def next_run_date(time: str) -> str:
     return f"(CAST({time} AS DATE) + CAST(CAST({time} AS TIME) > TIME '02:00:00' AS INTEGER))"
 
 
+def taken(run_time: str, begun: str) -> str:
+    """The records that a load takes at `run_time`, if their created_date meets the condition `begun`."""
+    return f"""(
+        SELECT * FROM (
+            SELECT * FROM {FEED} WHERE published_at <= {run_time}
+            QUALIFY unique_key IS NULL
+                 OR row_number() OVER (PARTITION BY unique_key ORDER BY published_at DESC, record_id DESC) = 1)
+        WHERE {ACTIVE} AND created_date {begun} AND created_date <= {run_time})"""
+
+
+def stored_once(rows: str) -> str:
+    """The table's columns of `rows`, without the repeats that differ at most in location."""
+    return f"""
+        SELECT {ALL_COLUMNS} FROM {rows}
+        QUALIFY row_number() OVER (PARTITION BY {CONTENT_COLUMNS} ORDER BY location NULLS FIRST) = 1"""
+
+
 FEED = typed("feed_records")
 ARCHIVED = typed(array_items("archive_files"))
 

@@ -13,7 +13,7 @@ from civiclake.streaming.request_jobs import RepeatAddressAlerts, ZipWeeklyWindo
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recurring load as a stream: appends active requests as their files arrive. Returns the table."""
-    job = Ingest(scratch_lake(spark).table)
+    job = Ingest(scratch_lake(spark))
     replay(tables.feed_records(spark, data_dir).orderBy("record_id"), job, scratch_folder(spark, "stream"))
     return job.table.read()
 

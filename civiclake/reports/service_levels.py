@@ -12,6 +12,7 @@ from civiclake.operators.percentiles import describe_exactly
 from civiclake.operators.series import fill_gaps
 from civiclake.reports.filters import with_values
 from civiclake.sources.window import is_active
+from civiclake.storage.scratch import materialize
 
 # The ages, in whole days, at which a waiting request moves to the next band.
 AGE_BANDS = (0, 7, 30, 365)
@@ -25,12 +26,25 @@ def closed_requests(requests: DataFrame) -> DataFrame:
 
 def resolution_times(requests: DataFrame) -> DataFrame:
     """Per agency and complaint type: closed requests and their exact mean, median, p90 and longest hours."""
-    keys = ["agency_name", "complaint_type"]
-    described = describe_exactly(closed_requests(requests), keys, "duration", percents=(50, 90))
+    return _hours_per_group(closed_requests(requests), ["agency_name", "complaint_type"], "closed_count")
+
+
+def transition_times(periods: DataFrame) -> DataFrame:
+    """Per agency, status and next status: how often that step was taken, and the exact hours spent before it."""
+    number_before = (F.col("version_no") - 1).alias("version_no")
+    following = periods.select("unique_key", number_before, F.col("status").alias("to_status"))
+    steps = periods.withColumnRenamed("status", "from_status").join(following, ["unique_key", "version_no"])
+    keys = ["agency_name", "from_status", "to_status"]
+    timed = steps.select(*keys, micros_between(F.col("valid_from"), F.col("valid_to")).alias("duration"))
+    return _hours_per_group(materialize(timed, "transitions"), keys, "transitions")
+
+
+def _hours_per_group(rows: DataFrame, keys: list[str], count: str) -> DataFrame:
+    described = describe_exactly(rows, keys, "duration", percents=(50, 90))
     hours = {"mean": "mean_hours", "p50": "median_hours", "p90": "p90_hours", "max": "max_hours"}
     return described.select(
         *keys,
-        F.col("count").alias("closed_count"),
+        F.col("count").alias(count),
         *((F.col(figure) / MICROS_PER_HOUR).alias(name) for figure, name in hours.items()),
     )
 

@@ -16,7 +16,7 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_array_files(spark: SparkSession, folder: str) -> DataFrame:
     """Files under `folder`/YYYY/MM/DD that each hold one JSON array: file_id, run_date and body.
 
-    file_id is the file's path. Files outside a dated folder are left out.
+    file_id is the file's path. Outside a dated folder, run_date is null.
     """
     files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json*")
     day = F.translate(F.regexp_extract("_metadata.file_path", _RUN_DATE_IN_PATH, 1), "/", "-")
@@ -24,4 +24,4 @@ def read_array_files(spark: SparkSession, folder: str) -> DataFrame:
         F.col("_metadata.file_path").alias("file_id"),
         day.try_cast("date").alias("run_date"),
         F.col("value").alias("body"),
-    ).where(F.col("run_date").isNotNull())
+    )

@@ -16,6 +16,10 @@ from civiclake.storage.scratch import materialize
 
 PUBLICATION_ORDER = ("published_at", "record_id")
 
+# A window's keys are broadcast up to this measured size, with an allowance per record for the hash table.
+BROADCAST_WINDOW_BYTES = 32 * 1024 * 1024
+_BYTES_PER_ENTRY = 48
+
 
 def latest_versions(versions: DataFrame) -> DataFrame:
     """Each key's last published version; keyless records are left out."""
@@ -25,30 +29,36 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 class PublishedFeed:
     """Shows the feed as it stood at any time: each key's latest version by then, and all keyless ones.
 
-    With `many_runs`, the fields that decide what a run takes are parsed once and kept.
+    The fields that decide what a run takes are parsed once, into an index without payloads. A run
+    shuffles only the versions of keys that have one in its window, and reads only the payloads it takes.
     """
 
-    def __init__(self, records: DataFrame, many_runs: bool = False):
-        versions = readable_records(records, ["unique_key", "created_date", "status"])
-        self._records = records
-        self._versions = materialize(versions, "feed-index") if many_runs else versions
+    def __init__(self, records: DataFrame):
+        self._records = records.select(*RECORD_SCHEMA.names)
 
     def take(self, window: LoadWindow, published_by: datetime, limit: int | None = None) -> DataFrame:
         """The oldest `limit` current records in the window: record_id, published_at and payload."""
-        # A version outside the window can still supersede one inside, but need not carry its payload.
-        versions = self._versions.where(F.col("published_at") <= instant(published_by)).select(
-            "unique_key",
-            F.when(F.isnull("unique_key"), F.col("record_id")).alias("keyless_id"),
-            "created_date",
-            *PUBLICATION_ORDER,
-            F.when(window.condition(), F.col("payload")).alias("payload"),
-        )
-        current = last_per_key(versions, ["unique_key", "keyless_id"], PUBLICATION_ORDER)
-        taken = current.where(F.col("payload").isNotNull())
-        if limit is not None and limit < self._size:
+        visible = self._index.where(F.col("published_at") <= instant(published_by))
+        inside, key, record_id = visible.where(window.condition()), F.col("unique_key"), F.col("record_id")
+        count, key_bytes, *bounds = inside.agg(
+            F.count("*"), F.sum(F.octet_length(key)), F.min(key), F.max(key), F.min(record_id), F.max(record_id)
+        ).first()
+        is_small = (key_bytes or 0) + count * _BYTES_PER_ENTRY <= BROADCAST_WINDOW_BYTES
+
+        # A version outside the window can still supersede one inside. With too many keys to broadcast,
+        # their range has to do, and the choice of the latest merges a hot key's versions before the shuffle.
+        rivals = visible.where(key.between(*bounds[:2]))
+        if is_small:
+            rivals = rivals.join(F.broadcast(inside.select(key)), "unique_key", "left_semi")
+        taken = latest_versions(rivals).where(window.condition()).unionByName(inside.where(key.isNull()))
+        if limit is not None and limit < count:
             taken = first_rows(taken, load_order(), limit)
-        return taken.select(*RECORD_SCHEMA.names)
+
+        wanted, candidates = taken.select(*PUBLICATION_ORDER), self._records.where(record_id.between(*bounds[2:]))
+        records = candidates.join(F.broadcast(wanted) if is_small else wanted, list(PUBLICATION_ORDER), "left_semi")
+        return records.select(*RECORD_SCHEMA.names)
 
     @cached_property
-    def _size(self) -> int:
-        return self._records.count()
+    def _index(self) -> DataFrame:
+        versions = readable_records(self._records, ["unique_key", "created_date", "status"])
+        return materialize(versions.drop("payload"), "feed-index")

@@ -58,15 +58,28 @@ def array_records(files: DataFrame) -> DataFrame:
     return files.select(*files.drop("body").columns, items).where(F.col("payload").isNotNull())
 
 
-def conform_schema(batch: DataFrame) -> DataFrame:
-    """Bring a batch that already has columns, from CSV or inferred JSON say, to the table's 26."""
+def array_rows(files: DataFrame) -> DataFrame:
+    """Replace each `body` that is a JSON array by its objects' declared fields, still as text."""
+    records = array_records(files)
+    parsed = records.withColumn("_parsed", F.explode(F.array(parse_object(F.col("payload"), FIELDS))))
+    return parsed.select(*files.drop("body").columns, *(f"_parsed.{name}" for name in FIELDS))
+
+
+def conform_schema(batch: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Bring a batch that already has columns, from CSV or inferred JSON say, to the table's 26, after `carried`.
+
+    A batch that has all 26 in their declared types keeps its values as they are.
+    """
     given = {field.name: field.dataType for field in batch.schema}
-    return with_partition_columns(batch.select(*(_conformed(name, given.get(name)).alias(name) for name in FIELDS)))
+    if all(given.get(field.name) == field.dataType for field in REQUEST_SCHEMA):
+        return batch.select(*carried, *REQUEST_SCHEMA.names)
+    fields = (_conformed(name, given.get(name)).alias(name) for name in FIELDS)
+    return with_partition_columns(batch.select(*carried, *fields))
 
 
-def union_batches(*batches: DataFrame) -> DataFrame:
-    """All rows of batches whose columns and types may differ, under the table's schema."""
-    return reduce(DataFrame.union, map(conform_schema, batches))
+def union_batches(*batches: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """All rows of batches whose columns and types may differ, under the table's schema and the `carried` columns."""
+    return reduce(DataFrame.union, (conform_schema(batch, carried) for batch in batches))
 
 
 def _conformed(name: str, given: DataType | None) -> Column:

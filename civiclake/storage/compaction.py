@@ -20,9 +20,10 @@ def file_counts(table: RequestTable) -> DataFrame:
     return materialize(counts, "file-counts")
 
 
-def compact(table: RequestTable, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+def compact(table: RequestTable, target_file_bytes: int = TARGET_FILE_BYTES, in_place: bool = False) -> DataFrame:
     """Rewrite each month that has more files than its size calls for, changing no row.
 
+    With `in_place`, the new files end up in the months' own folders (see `RequestTable.settle`).
     Returns every month as read back: row_count, distinct_keys, first_created, last_created,
     files_before and files_after.
     """
@@ -32,6 +33,8 @@ def compact(table: RequestTable, target_file_bytes: int = TARGET_FILE_BYTES) ->
     if needed:
         rows = table.read().where(in_months(needed)).repartitionById(sum(needed.values()), _output_file(needed))
         table.replace_months(list(needed), rows.sortWithinPartitions(*PARTITION_COLUMNS, "created_date"))
+    if in_place:
+        table.settle()
 
     report = table.contents()
     for name, counts in (("files_before", before), ("files_after", file_counts(table))):

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
+from itertools import groupby
 from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.schema import COLUMNS, PARTITION_COLUMNS, REQUEST_SCHEMA
+from civiclake.schema import COLUMNS, FIELDS, PARTITION_COLUMNS, REQUEST_SCHEMA
 from civiclake.storage.catalog import create_database, create_external_table, quote_name, quote_text
 from civiclake.storage.journal import Journal
 from civiclake.storage.paths import ClusterPath, unique_name
 
+_HOME = "processed"
+_REWRITES = "state/rewrites"
+
 
 class Month(NamedTuple):
     """One partition of the table."""
@@ -59,8 +65,27 @@ def write_partitioned(rows: DataFrame, folder: str) -> None:
 
 
 def read_partitioned(spark: SparkSession, folder: str) -> DataFrame:
-    """Read request files by column name: absent columns are null and undeclared ones are left out."""
-    return spark.read.schema(REQUEST_SCHEMA).parquet(folder)
+    """Read request files by column name: absent columns are null and undeclared ones are left out.
+
+    If `folder` is that of a `RequestTable`, its rewritten months are read from where they now lie.
+    """
+    root, _, name = str(ClusterPath(spark, folder)).rpartition("/")
+    rewritten = _rewritten_months(spark, root, Journal(spark, f"{root}/{_REWRITES}")) if name == _HOME else {}
+    if not rewritten:
+        return spark.read.schema(REQUEST_SCHEMA).parquet(folder)
+    current = sorted((_month_folders(ClusterPath(spark, folder)) | rewritten).values())
+    by_base = groupby(current, lambda month_folder: month_folder.rsplit("/", 2)[0])
+    parts = [spark.read.schema(REQUEST_SCHEMA).option("basePath", base).parquet(*months) for base, months in by_base]
+    return reduce(DataFrame.union, parts)
+
+
+def _rewritten_months(spark: SparkSession, root: str, journal: Journal) -> dict[Month, str]:
+    """The current folder of every month that has left `processed`. One that is gone has been moved back there."""
+    entry = journal.latest() or {"folders": []}
+    noted = {Month(year, month): f"{root}/{folder}" for year, month, folder in entry["folders"]}
+    if not entry.get("settling"):
+        return noted
+    return {month: folder for month, folder in noted.items() if ClusterPath(spark, folder).exists()}
 
 
 def _month_folders(parent: ClusterPath) -> dict[Month, str]:
@@ -78,17 +103,19 @@ class RequestTable:
     Months start out in `root/processed`. A job that changes stored rows writes the months it
     touches to a new folder in `root/rewrites`, notes that in a journal, and points the catalog
     there. Nothing is overwritten, so a job may stop anywhere and running queries keep their files.
+    `settle` brings such months back to `processed`, for tools that read that folder directly.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str):
         self.spark = spark
         self.root = str(ClusterPath(spark, root))
-        self.folder = f"{self.root}/processed"
+        self.folder = f"{self.root}/{_HOME}"
         self.database = database
         self.name = f"{database}.service_requests"
         self._sql_name = quote_name(self.name)
         self._appends = Journal(spark, f"{self.root}/state/appends")
-        self._rewrites = Journal(spark, f"{self.root}/state/rewrites")
+        self._rewrites = Journal(spark, f"{self.root}/{_REWRITES}")
+        self._columns = Journal(spark, f"{self.root}/state/columns")
         self._catalog_version: int | None = None
 
     def declare(self) -> None:
@@ -96,11 +123,28 @@ class RequestTable:
         create_database(self.spark, self.database, self.root)
         ClusterPath(self.spark, self.folder).make_folder()
         create_external_table(self.spark, self.name, REQUEST_SCHEMA, self.folder, PARTITION_COLUMNS)
+        for name in self.added_columns():
+            if name not in self.read().columns:
+                self._alter(f"ADD COLUMNS ({quote_name(name)} string)")
+
+    def add_columns(self, names: Sequence[str]) -> None:
+        """Declare more text columns, unless they were added before. They are null in the files that lack them."""
+        if refused := [name for name in names if name in COLUMNS or not re.fullmatch("[a-z][a-z0-9_]*", name)]:
+            raise ValueError(f"these are no names for new columns: {refused}")
+        known = self.added_columns()
+        if not set(names) <= set(known):
+            self._columns.append({"added": list(dict.fromkeys([*known, *names]))})
+        self.open()
+
+    def added_columns(self) -> list[str]:
+        """The text columns beyond the usual ones, in the order they were added."""
+        return (self._columns.latest() or {"added": []})["added"]
 
     def discover_partitions(self) -> None:
         """Register every month that has a folder, including those that a stopped job left behind."""
         self.spark.catalog.recoverPartitions(self._sql_name)
-        self._relocate(self._rewritten())
+        self._relocate(self._settled() | self._rewritten())
+        self.spark.catalog.refreshTable(self._sql_name)
 
     def add_partition(self, year: int | str, month: int | str, location: str | None = None) -> None:
         """Register one month by hand, unless it is registered."""
@@ -119,7 +163,7 @@ class RequestTable:
 
     def version(self) -> int:
         """A number that rises with every finished write, whichever application made it."""
-        return self._appends.length() + self._rewrites.length()
+        return self._appends.length() + self._rewrites.length() + self._columns.length()
 
     def partitions(self) -> DataFrame:
         """The catalog's list of partitions: year, month and partition_name."""
@@ -156,14 +200,14 @@ class RequestTable:
     def append(self, rows: DataFrame) -> None:
         """Add rows to their months' current folders and register the months that are new."""
         with self._writing():
-            arranged_by_month(rows.select(*COLUMNS)).write.insertInto(self._sql_name)
+            arranged_by_month(self._as_declared(rows)).write.insertInto(self._sql_name)
             self._appends.append({})
 
     def replace_months(self, months: list[Month], rows: DataFrame) -> None:
         """Make `rows`, written as they are partitioned, the whole content of `months`."""
         with self._writing():
             target = ClusterPath(self.spark, f"{self.root}/rewrites/{unique_name()}")
-            rows.select(*COLUMNS).write.parquet(str(target), partitionBy=PARTITION_COLUMNS, compression="snappy")
+            self._as_declared(rows).write.parquet(str(target), partitionBy=PARTITION_COLUMNS, compression="snappy")
             written = _month_folders(target)
             for emptied in set(months) - set(written):
                 (target / emptied.folder).make_folder()
@@ -171,11 +215,32 @@ class RequestTable:
             self._note_rewritten(self._rewritten() | written)
             self._relocate(written)
 
+    def settle(self) -> None:
+        """Make each rewritten month's files the content of its own folder in `processed`.
+
+        The files that they replace are kept, in `root/superseded`. Each step is one rename, after which
+        `open` and `read_partitioned` find every row exactly once. Queries that are already running may
+        fail, so call this between jobs, and only on a file system that renames folders atomically.
+        """
+        rewritten = self._rewritten()
+        if not rewritten:
+            return
+        with self._writing():
+            self._note_rewritten(rewritten, settling=True)
+            shelf = ClusterPath(self.spark, f"{self.root}/superseded/{unique_name()}")
+            for folder in rewritten.values():
+                home = ClusterPath(self.spark, self._home_of(folder))
+                if home.exists():
+                    home.move_to(shelf / str(home).removeprefix(f"{self.folder}/"))
+                ClusterPath(self.spark, folder).move_to(home)
+            self._note_rewritten({})
+            self.discover_partitions()
+
     def superseded_folders(self) -> list[str]:
         """Month folders that are no longer read, for the operator's retention policy to expire between jobs."""
-        rewrites = ClusterPath(self.spark, f"{self.root}/rewrites")
         original = _month_folders(ClusterPath(self.spark, self.folder))
-        copies = [original, *(_month_folders(rewrites / name) for name in rewrites.names())]
+        stores = [ClusterPath(self.spark, f"{self.root}/{store}") for store in ("rewrites", "superseded")]
+        copies = [original, *(_month_folders(store / name) for store in stores for name in store.names())]
         current = original | self._rewritten()
         return sorted(folder for copy in copies for month, folder in copy.items() if folder != current.get(month))
 
@@ -189,15 +254,30 @@ class RequestTable:
         self.spark.catalog.refreshTable(self._sql_name)
         self._catalog_version = self.version()
 
+    def _as_declared(self, rows: DataFrame) -> DataFrame:
+        absent = F.lit(None).cast("string")
+        added = (name if name in rows.columns else absent.alias(name) for name in self.added_columns())
+        return rows.select(*FIELDS, *added, *PARTITION_COLUMNS)
+
+    def _home_of(self, month_folder: str) -> str:
+        return "/".join([self.folder, *month_folder.split("/")[-2:]])
+
     def _rewritten(self) -> dict[Month, str]:
-        """The current folder of every month that has left `processed`."""
-        entry = self._rewrites.latest() or {"folders": []}
-        return {Month(year, month): f"{self.root}/{folder}" for year, month, folder in entry["folders"]}
+        return _rewritten_months(self.spark, self.root, self._rewrites)
+
+    def _settled(self) -> dict[Month, str]:
+        """The own folder of every month that was ever rewritten; some catalog may still point elsewhere."""
+        homes = (self._rewrites.latest() or {}).get("homes", [])
+        return {Month(year, month): f"{self.root}/{folder}" for year, month, folder in homes}
 
-    def _note_rewritten(self, folders: dict[Month, str]) -> None:
+    def _note_rewritten(self, folders: dict[Month, str], settling: bool = False) -> None:
         """Folders are noted relative to the root, so that a lake can be moved or copied."""
-        relative = [[*month, folder.removeprefix(f"{self.root}/")] for month, folder in folders.items()]
-        self._rewrites.append({"folders": relative})
+
+        def relative(some: dict[Month, str]) -> list[list[str]]:
+            return [[*month, folder.removeprefix(f"{self.root}/")] for month, folder in some.items()]
+
+        homes = self._settled() | {month: self._home_of(folder) for month, folder in folders.items()}
+        self._rewrites.append({"folders": relative(folders), "homes": relative(homes), "settling": settling})
 
     def _relocate(self, folders: dict[Month, str]) -> None:
         registered = self.months() if folders else []

@@ -1,5 +1,6 @@
 """Runs users' SQL over the request table and reuses the results while they are current."""
 
+import math
 import time
 from collections.abc import Mapping
 from datetime import timedelta
@@ -21,19 +22,20 @@ class SqlCache:
         self._table = table
         self._max_age = max_age.total_seconds()
         self._version: int | None = None
-        self._results: dict[tuple[str, str], tuple[float, DataFrame]] = {}
+        self._expires = -math.inf
+        self._results: dict[tuple[str, str], DataFrame] = {}
 
     def run(self, sql: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """The result of `sql`, whose `:name` markers are bound to `parameters` and never pasted in."""
-        version = self._table.open().version()
-        if version != self._version:
+        version, now = self._table.open().version(), time.monotonic()
+        if version != self._version or now >= self._expires:
+            # A result is as old as the list of files that it was computed from, so all expire with that list.
+            self._table.discover_partitions()
             self._results.clear()
-            self._version = version
+            self._version, self._expires = version, now + self._max_age
 
         parameters = dict(sorted((parameters or {}).items()))
         statement = (sql, repr(parameters))
-        expires, result = self._results.get(statement, (0.0, None))
-        if result is None or time.monotonic() >= expires:
-            result = checkpoint(self._table.spark.sql(sql, args=parameters))
-            self._results[statement] = (time.monotonic() + self._max_age, result)
-        return result
+        if statement not in self._results:
+            self._results[statement] = checkpoint(self._table.spark.sql(sql, args=parameters))
+        return self._results[statement]

@@ -4,34 +4,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.clock import day_of
+from civiclake.loads.lake import Lake
 from civiclake.loads.merge import append_missing, first_arrivals
 from civiclake.quality.checks import CHECKED_FIELDS, count_defects
 from civiclake.schema import RECORD_SCHEMA
 from civiclake.sources.published_feed import latest_versions
-from civiclake.sources.records import drop_undated, normalize, readable_records, with_fields
+from civiclake.sources.records import drop_undated, readable_records, with_fields, with_partition_columns
 from civiclake.sources.window import is_active
-from civiclake.storage.request_table import RequestTable
 from civiclake.storage.scratch import cached
 from civiclake.streaming.job import StreamJob, TableStreamJob
 
 
 class Ingest(StreamJob):
-    """Appends each active, dated request to the request table the first time it arrives.
+    """Archives each active, dated request and appends it to the request table the first time it arrives.
 
     The table itself says what has been seen, so a batch that is replayed adds nothing.
     """
 
     schema = RECORD_SCHEMA
 
-    def __init__(self, table: RequestTable):
-        super().__init__(table.spark)
-        self.table = table.open()
+    def __init__(self, lake: Lake):
+        super().__init__(lake.spark)
+        self._lake = lake
+        self.table = lake.table.open()
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return drop_undated(normalize(arrivals)).where(is_active())
+        return with_partition_columns(drop_undated(readable_records(arrivals))).where(is_active())
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(first_arrivals(batch, ["record_id"])) as requests:
+        with cached(first_arrivals(batch, ["record_id"])) as requests, self._lake.archived_run("stream", requests):
             append_missing(self.table, requests)
 
 

@@ -8,21 +8,23 @@ from pathlib import Path
 import pytest
 
 from civiclake.loads import merge
+from civiclake.loads.columns import backfill_columns
 from civiclake.loads.lake import Lake
 from civiclake.loads.loader import Loader
 from civiclake.loads.options import InvalidOptions, LoadOptions
-from civiclake.loads.rebuild import RebuildReport, rebuild_from_array_files, replay_archive
+from civiclake.loads.rebuild import RebuildReport, count_differences, rebuild_from_array_files, replay_archive
 from civiclake.loads.summary import DailySummary
 from civiclake.loads.validated import load_with_checks
 from civiclake.operators import joins
 from civiclake.plans import sql_parts
 from civiclake.plans.loads import scheduled_load_runs
-from civiclake.plans.settings import scratch_lake
+from civiclake.plans.settings import scratch_database_name, scratch_lake
 from civiclake.schema import COLUMNS
+from civiclake.sources import published_feed
 from civiclake.sources.published_feed import PublishedFeed
 from civiclake.sources.window import Cursor, LoadWindow
 from civiclake.storage.request_table import Month, write_partitioned
-from tests.support.compare import database
+from tests.support.compare import database, plan_of
 from tests.support.rows import at, frame, payload, published, stored, values
 
 NOW = datetime(2025, 7, 1, 2)
@@ -48,6 +50,7 @@ def fail(*arguments):
 def either_join(request, monkeypatch):
     if request.param == "shuffled":
         monkeypatch.setattr(merge, "BROADCAST_KEY_BYTES", 0)
+        monkeypatch.setattr(published_feed, "BROADCAST_WINDOW_BYTES", 0)
         monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1)
 
 
@@ -77,7 +80,7 @@ def test_three_daily_runs(spark, lake):
     assert values(lake.runs.read(), "run_no", "window_start", "records")[0] == (1, at("2024-02-22"), 2)
 
 
-def test_a_run_sees_only_the_latest_version_published_by_then(spark, lake):
+def test_a_run_sees_only_the_latest_version_published_by_then(spark, lake, either_join):
     feed = feed_of(
         spark,
         published([payload("closed since"), payload("closed later"), payload("redated")], "2025-06-01", first_id=10),
@@ -168,6 +171,24 @@ def test_backfill_adds_late_and_older_requests_once(spark, lake, either_join):
     assert values(lake.archive.inventory(), "folder", "records") == [("raw/2025/07/01", 10)]
 
 
+def test_a_backfill_does_not_skip_what_a_capped_run_left_waiting(spark, lake):
+    loader = Loader(feed_of(spark, published([payload(str(n), f"2025-0{n}-28") for n in range(1, 7)])), lake)
+    capped = loader.run(NOW, LoadOptions(max_records=2))
+    assert loader.backfill(NOW, lookback_days=7).cursor == capped.cursor
+    loader.catch_up(NOW)
+    assert values(lake.table.read(), "unique_key") == list("123456")
+
+
+def test_a_short_window_shuffles_only_its_own_keys_and_parses_nothing_again(spark, capsys):
+    feed = feed_of(spark, published([payload(str(n), f"2025-0{n}-28") for n in range(1, 7)]))
+    taken = feed.take(LoadWindow.lookback(7, NOW), NOW)
+    tree = plan_of(taken, capsys)
+    assert "from_json" not in tree
+    (below_the_shuffle,) = tree.partition("\n\n")[0].split("- Exchange")[1:]
+    assert "BroadcastHashJoin LeftSemi" in below_the_shuffle
+    assert values(taken, "record_id") == [6]
+
+
 def test_upsert_moves_rows_and_spares_other_months(spark, lake, either_join):
     existing = [stored("moves", "2025-01-05"), stored("moves", "2025-02-05"), stored("aside", "2025-03-05")]
     existing += [stored(None, "2025-02-06"), stored("twice", "2025-02-07")] * 2
@@ -180,8 +201,38 @@ def test_upsert_moves_rows_and_spares_other_months(spark, lake, either_join):
     merge.upsert_latest(lake.table, records)
     assert values(lake.table.read(), "unique_key", "month", "status") == expected
     assert lake.table.superseded_folders() == [f"{lake.table.folder}/{Month.of(2025, n).folder}" for n in (1, 2)]
+    files = data_files(lake.root)
     merge.upsert_latest(lake.table, records)
     assert values(lake.table.read(), "unique_key", "month", "status") == expected
+    assert data_files(lake.root) == files
+
+
+def test_upsert_sees_equal_copies_and_a_change_of_a_microsecond(spark, lake):
+    lake.table.append(frame(spark, "requests", [stored("twice"), stored("twice"), stored("nudged", "2025-05-01")]))
+    same, nudged = {"borough": "QUEENS", "complaint_type": "Noise"}, "2025-05-01T00:00:00.000001"
+    versions = [payload("twice", **same), payload("nudged", nudged, **same)]
+    merge.upsert_latest(lake.table, frame(spark, "feed_records", published(versions)))
+    expected = [("nudged", at(nudged)), ("twice", at("2025-06-01"))]
+    assert values(lake.table.read(), "unique_key", "created_date") == expected
+
+
+def test_added_columns_take_the_latest_string_and_outlast_later_writes(spark, lake):
+    lake.table.append(frame(spark, "requests", [stored("a"), stored("a"), stored(None), stored("b", "2025-01-01")]))
+    versions = [payload("a", channel="PHONE", corner="Elm"), payload("a", channel=""), payload(None, channel="APP")]
+    versions += [payload("a", channel=5, corner={"x": "y"}), payload("a", corner=None), payload("new", channel="APP")]
+    records = frame(spark, "feed_records", published(versions))
+    backfill_columns(lake.table, records, ["channel", "corner"])
+    files = data_files(lake.root)
+    backfill_columns(lake.table, records, ["channel", "corner"])
+    assert data_files(lake.root) == files and len(lake.table.superseded_folders()) == 1
+
+    elsewhere = Lake(spark, lake.root, scratch_database_name()).table
+    elsewhere.append(frame(spark, "requests", [stored("c")]))
+    merge.upsert_latest(elsewhere, frame(spark, "feed_records", published([payload("d")])))
+    expected = [("a", "", "Elm")] * 2 + [(key, None, None) for key in ("b", "c", "d", None)]
+    assert values(lake.table.open().read(), "unique_key", "channel", "corner") == expected
+    with pytest.raises(ValueError):
+        lake.table.add_columns(["status"])
 
 
 def test_checked_load_puts_each_record_in_the_table_or_the_quarantine(spark, lake, caplog):
@@ -204,9 +255,10 @@ def test_rebuild_sets_unreadable_files_aside(spark, lake):
     earlier_file = f"[{payload('a', None)}, {payload('a', status='first')}]"
     bodies = [f"[{payload('a', status='second')}]", earlier_file, cut_off, "[]"]
     files = [{"file_id": n, "run_date": date(2025, 6, 9 - n), "body": body} for n, body in enumerate(bodies)]
+    files.append({"file_id": 9, "run_date": None, "body": f"[{payload('a', status='last')}, {payload('b')}]"})
     report = rebuild_from_array_files(frame(spark, "archive_files", files), lake)
-    assert report == RebuildReport(records=3, undated_records=1, unreadable_files=1)
-    assert values(lake.table.read(), "unique_key", "status") == [("a", "first")]
+    assert report == RebuildReport(records=5, undated_records=1, unreadable_files=1, files_without_run_date=1)
+    assert values(lake.table.read(), "unique_key", "status") == [("a", "first"), ("b", "Open")]
     assert values(lake.quarantined("files"), "file_id", "body") == [(2, cut_off)]
 
 
@@ -221,6 +273,29 @@ def test_the_archive_alone_gives_the_table_back(spark, lake):
     assert values(copy.read(), *COLUMNS) == values(lake.table.read(), *COLUMNS)
 
 
+def test_replay_follows_upserts_and_checked_loads_and_skips_a_stopped_run(spark, lake, monkeypatch):
+    def records(*payloads):
+        return frame(spark, "feed_records", published(payloads))
+
+    load_with_checks(records(*[payload("twice"), payload("merged"), payload(None)] * 2), lake, NOW)
+    assert lake.runs.cursor() is None
+    cursor = Loader(PublishedFeed(records(payload("a"), payload("twice", borough="BRONX"))), lake).run(NOW).cursor
+    merge.upsert_into_lake(lake, records(payload("a", status="Closed"), payload("merged", status="Closed")), NOW)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(merge, "upsert_latest", fail)
+        merge.upsert_into_lake(lake, records(payload("a", status="Lost")), NOW)
+
+    copy = scratch_lake(spark).table
+    assert len(replay_archive(lake, copy).skipped_batches) == 1
+    expected = [("a", "Closed"), ("merged", "Closed"), *[("twice", "Open")] * 2, *[(None, "Open")] * 2]
+    assert values(copy.read(), "unique_key", "status") == expected
+    assert (count_differences(lake.table, copy), lake.runs.cursor()) == ((0, 0), cursor)
+    copy.append(copy.read().where("unique_key = 'twice'"))
+    assert count_differences(lake.table, copy) == (0, 2)
+    with pytest.raises(ValueError, match="already has rows"):
+        replay_archive(lake, copy)
+
+
 def test_summary_remembers_its_batches(spark, tmp_path):
     rows = frame(spark, "requests", [stored(borough=None)])
     applied = [DailySummary(spark, str(tmp_path)).add_batch(name, rows) for name in ("one", "two", "one")]

@@ -94,7 +94,8 @@ def test_array_files_are_read_whole_with_their_run_date(spark, tmp_path):
     for name in ("2025/02/21/data.json", "notes/data.json", "2025/02/21/readme.txt"):
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text("[\n{}\n]")
-    assert values(read_array_files(spark, str(tmp_path)), "run_date", "body") == [(date(2025, 2, 21), "[\n{}\n]")]
+    found = values(read_array_files(spark, str(tmp_path)), "run_date", "body")
+    assert found == [(date(2025, 2, 21), "[\n{}\n]"), (None, "[\n{}\n]")]
 
 
 @pytest.mark.parametrize(

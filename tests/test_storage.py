@@ -8,18 +8,20 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from civiclake.loads.merge import upsert_latest
 from civiclake.plans.settings import scratch_database_name
 from civiclake.reports.dashboard import PublishedDashboard
-from civiclake.schema import COLUMNS
-from civiclake.storage import keyed_table
+from civiclake.schema import COLUMNS, REQUEST_SCHEMA
+from civiclake.storage import keyed_table, sql_cache
 from civiclake.storage.compaction import compact, file_counts
 from civiclake.storage.journal import Journal
 from civiclake.storage.keyed_table import KeyedTable
+from civiclake.storage.paths import ClusterPath
 from civiclake.storage.request_table import Month, RequestTable, read_partitioned, write_partitioned
 from civiclake.storage.scratch import checkpoint_root, materialize
 from civiclake.storage.sql_cache import SqlCache
 from civiclake.storage.views import create_recent_view
-from tests.support.rows import frame, published, stored, values
+from tests.support.rows import frame, payload, published, stored, values, write_file
 
 
 def requests(spark, *rows):
@@ -115,6 +117,38 @@ def test_stopped_compaction_loses_and_doubles_nothing(spark, fragmented, monkeyp
     assert values(in_fresh_catalog(fragmented).read(), "unique_key") == [*rows, None]
 
 
+def test_reading_by_path_follows_compactions_upserts_and_later_appends(spark, fragmented):
+    compact(fragmented)
+    upsert_latest(fragmented, frame(spark, "feed_records", published([payload("b", "2025-05-01", status="Closed")])))
+    fragmented.append(requests(spark, stored("late", "2025-01-31")))
+    rows = values(fragmented.read(), *COLUMNS)
+    assert values(read_partitioned(spark, fragmented.folder), *COLUMNS) == rows
+
+    in_fresh_catalog(fragmented).settle()
+    assert values(spark.read.schema(REQUEST_SCHEMA).parquet(fragmented.folder), *COLUMNS) == rows
+    assert values(fragmented.open().read(), *COLUMNS) == rows
+
+
+def test_compaction_in_place_survives_a_stop_at_every_rename(spark, lake, fragmented, tmp_path, monkeypatch):
+    rows, move_to = values(fragmented.read(), "unique_key"), ClusterPath.move_to
+    compact(fragmented)
+    # Two journal entries, and two renames for each of two months.
+    for allowed in range(6):
+        root = shutil.copytree(lake.root, tmp_path / f"copy-{allowed}")
+        table, steps = RequestTable(spark, str(root), scratch_database_name()), iter([move_to] * allowed)
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(ClusterPath, "move_to", lambda *paths: next(steps, fail)(*paths))
+            table.settle()
+        assert values(read_partitioned(spark, table.folder), "unique_key") == rows
+        assert values(table.open().read(), "unique_key") == rows
+        table.settle()
+        assert values(spark.read.parquet(table.folder), "unique_key") == rows
+
+    assert values(compact(fragmented, in_place=True), "files_after") == [1, 1, 1]
+    assert len(list(Path(lake.root, "processed").rglob("*.parquet"))) == 3
+    assert len(fragmented.superseded_folders()) == 2
+
+
 def test_archive_returns_payloads_byte_for_byte(spark, lake):
     # Damaged text, made up for the test.
     payloads = ['{\r\n "a": "噪音 \U0001f6a7"\n}', "\x00﻿", " ", '{"cut']
@@ -175,6 +209,19 @@ def test_sql_results_are_reused_until_any_application_loads(spark, lake):
     assert expiring.run("SELECT 1") is not expiring.run("SELECT 1")
 
 
+def test_an_expired_sql_result_sees_files_that_other_tools_added(spark, lake, monkeypatch):
+    clock = SimpleNamespace(monotonic=lambda: 0)
+    monkeypatch.setattr(sql_cache, "time", clock)
+    lake.table.append(requests(spark, stored("a")))
+    cache, statement = SqlCache(lake.table), f"SELECT count(*) FROM {lake.table.name}"
+    assert cache.run(statement).first()[0] == 1
+    for month in ("06", "07"):
+        write_file(Path(lake.root, f"processed/year=2025/month={month}/outside.parquet"), "requests", [stored("b")])
+    assert cache.run(statement).first()[0] == 1
+    clock.monotonic = lambda: 3600
+    assert cache.run(statement).first()[0] == 3
+
+
 def test_reused_sql_results_keep_their_order(spark, lake, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     result = SqlCache(lake.table).run("SELECT id, repeat(md5(string(id)), id) FROM range(200) ORDER BY id")

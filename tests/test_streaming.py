@@ -40,12 +40,12 @@ def crash_after_storing(job, monkeypatch):
 
 def test_a_replayed_batch_adds_no_requests(lake, deliver, monkeypatch):
     with pytest.raises(StreamingQueryException):
-        doomed = crash_after_storing(Ingest(lake.table), monkeypatch)
+        doomed = crash_after_storing(Ingest(lake), monkeypatch)
         deliver(doomed, "feed_records", published([payload(), payload(None)]))
     assert lake.table.read().count() == 2
     versions = [payload(status="In Progress"), payload(None), payload("2"), payload("old", "1999-01-01")]
     later = published(versions, first_id=3)
-    deliver(Ingest(lake.table), "feed_records", later)
+    deliver(Ingest(lake), "feed_records", later)
     expected = [("1", "Open"), ("2", "Open"), ("old", "Open"), (None, "Open")]
     assert values(lake.table.read(), "unique_key", "status") == expected
 
@@ -95,7 +95,7 @@ def test_a_late_row_counts_even_after_a_future_one(spark, tmp_path, deliver):
 
 
 def test_replay_delivers_rows_in_order_in_several_batches(spark, lake, tmp_path, monkeypatch):
-    job, batches = Ingest(lake.table), []
+    job, batches = Ingest(lake), []
     monkeypatch.setattr(job, "store", lambda batch, batch_id: batches.append(values(batch, "record_id")))
     records = frame(spark, "feed_records", reversed(published([payload()] * 50)))
     replay(records.orderBy("record_id"), job, str(tmp_path), min_batches=4)
