@@ -43,9 +43,9 @@ class ClusterPath:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def make_temporary_folder(self, prefix: str) -> ClusterPath:
+    def make_temporary_folder(self, prefix: str) -> OwnFolder:
         """Make a new subfolder that is removed when the application ends."""
-        folder = self / f"{prefix}-{unique_name()}"
+        folder = OwnFolder(self._spark, str(self), prefix)
         folder.make_folder()
         self._files.deleteOnExit(folder._path)
         return folder
@@ -72,3 +72,13 @@ class ClusterPath:
             stream.write(text.encode())
         finally:
             stream.close()
+
+
+class OwnFolder(ClusterPath):
+    """A subfolder under a name that this run has just made up. No other kind of path can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{unique_name()}")
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)

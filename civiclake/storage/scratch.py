@@ -1,15 +1,17 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.session import temporary_settings
-from civiclake.storage.paths import ClusterPath, unique_name
+from civiclake.storage.paths import ClusterPath, OwnFolder
 
 _application_folders: dict[tuple[str, str], str] = {}
+_intermediate_tables: ContextVar[list[OwnFolder]] = ContextVar("intermediate_tables")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -25,11 +27,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path that every executor can reach and that lasts as long as the application."""
-    root = checkpoint_root(spark)
-    application = (spark.sparkContext.applicationId, root)
-    if application not in _application_folders:
-        _application_folders[application] = str(ClusterPath(spark, root).make_temporary_folder("civiclake"))
-    return f"{_application_folders[application]}/{purpose}-{unique_name()}"
+    return str(_own_folder(spark, purpose))
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -38,9 +36,24 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     The result has no lineage and outlives any executor. Spark also knows its real size, and so
     broadcasts it in a join only if it is under `spark.sql.autoBroadcastJoinThreshold`.
     """
-    folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    folder = _own_folder(rows.sparkSession, purpose)
+    _intermediate_tables.get([]).append(folder)
+    rows.write.parquet(str(folder), compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+
+
+def materialize_result(job: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Materialize what `job` returns, and free the tables that it materialized on the way."""
+    made: list[OwnFolder] = []
+    outer = _intermediate_tables.set(made)
+    try:
+        rows = job()
+    finally:
+        _intermediate_tables.reset(outer)
+    result = materialize(rows, purpose)
+    for folder in made:
+        folder.remove()
+    return result
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -61,3 +74,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _own_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    root = checkpoint_root(spark)
+    application = (spark.sparkContext.applicationId, root)
+    if application not in _application_folders:
+        _application_folders[application] = str(ClusterPath(spark, root).make_temporary_folder("civiclake"))
+    return OwnFolder(spark, _application_folders[application], purpose)

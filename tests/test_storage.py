@@ -18,7 +18,7 @@ from civiclake.storage.journal import Journal
 from civiclake.storage.keyed_table import KeyedTable
 from civiclake.storage.paths import ClusterPath
 from civiclake.storage.request_table import Month, RequestTable, read_partitioned, write_partitioned
-from civiclake.storage.scratch import checkpoint_root, materialize
+from civiclake.storage.scratch import checkpoint_root, materialize, materialize_result
 from civiclake.storage.sql_cache import SqlCache
 from civiclake.storage.views import create_recent_view
 from tests.support.rows import frame, payload, published, stored, values, write_file
@@ -249,6 +249,18 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_finished_job_frees_its_own_scratch_tables_only(spark):
+    given, steps = materialize(spark.range(3), "given"), []
+
+    def job():
+        steps.append(materialize_result(lambda: materialize(given, "inner"), "step"))
+        return steps[0]
+
+    result = materialize_result(job, "result")
+    assert values(result, "id") == values(given, "id") == [0, 1, 2]
+    assert not any(ClusterPath(spark, file).exists() for file in steps[0].inputFiles())
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     def session(master):
         return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
