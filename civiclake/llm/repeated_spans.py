@@ -14,7 +14,8 @@ from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import batched, chain, pairwise
+from itertools import batched, chain, groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -33,6 +34,7 @@ _TEXT_BYTES_PER_RANGE = 24 << 20
 _SAMPLE_TEXTS = 2_000
 _SAMPLE_TEXT_BYTES = 3_000
 _MAX_SPLITTERS = 255
+_CONTAINERS_TRIED = 16
 
 _EXCHANGED = pa.schema(
     {"range": pa.int32(), "run": pa.binary(), "key": pa.binary(), "start": pa.int32(), "end": pa.int32()}
@@ -41,6 +43,9 @@ _SPANS = "array<struct<start:int,end:int>>"
 
 # A suffix's origin is the 16 bytes of its row's key and the 4 bytes of its position.
 _KEY_BYTES, _ORIGIN_BYTES = 16, 20
+# A suffix, the bytes before it and its origin.
+Anchored = tuple[bytes, bytes, bytes]
+# A row's key, and the start and end of repeated bytes.
 Span = tuple[bytes, int, int]
 
 
@@ -137,8 +142,7 @@ class _Layout(NamedTuple):
     def ranges(self) -> int:
         return (len(self.splitters) + 1) * self.hashed_parts
 
-    def range_of(self, suffix: bytes) -> int:
-        seed = suffix[: self.anchoring.seed_length]
+    def range_of(self, seed: bytes) -> int:
         return bisect_right(self.splitters, seed) * self.hashed_parts + zlib.crc32(seed) % self.hashed_parts
 
 
@@ -163,10 +167,12 @@ def _sort_runs(layout: _Layout, buffer_bytes: int, batches: Iterator[pa.RecordBa
 def _outgoing(layout: _Layout, origins: dict[tuple[bytes, bytes], bytes], known: set[Span]) -> pa.RecordBatch:
     """One row per run and one per known span."""
     by_range = defaultdict(list)
-    for entry in sorted(origins.items(), key=lambda item: item[0][0]):
-        by_range[layout.range_of(entry[0][0])].append(entry)
+    ordered = sorted(((*sides, origin) for sides, origin in origins.items()), key=itemgetter(0))
+    for seed, same_seed in groupby(ordered, lambda entry: entry[0][: layout.anchoring.seed_length]):
+        entries = list(same_seed)
+        by_range[layout.range_of(seed)] += _without_contained(entries, known) if len(entries) > 1 else entries
     runs = [
-        {"range": number, "run": front_code((suffix, origin + before) for (suffix, before), origin in entries)}
+        {"range": number, "run": front_code((suffix, origin + before) for suffix, before, origin in entries)}
         for number, entries in by_range.items()
     ]
     spans = [
@@ -176,6 +182,22 @@ def _outgoing(layout: _Layout, origins: dict[tuple[bytes, bytes], bytes], known:
     return pa.RecordBatch.from_pylist(runs + spans, _EXCHANGED)
 
 
+def _without_contained(entries: list[Anchored], known: set[Span]) -> list[Anchored]:
+    """Drop the entries of one seed that lie wholly inside a longer one, and add the repeats they prove to `known`.
+
+    A crowd of near copies, whose edits cut their common passages off at ever different places, shrinks to a few.
+    """
+    kept: list[Anchored] = []
+    for suffix, before, origin in sorted(entries, key=lambda entry: -len(entry[0]) - len(entry[1])):
+        for outer_suffix, outer_before, outer in kept[:_CONTAINERS_TRIED]:
+            if outer_suffix.startswith(suffix) and outer_before.endswith(before):
+                known.update(_span(copy, len(before), len(suffix)) for copy in (outer, origin))
+                break
+        else:
+            kept.append((suffix, before, origin))
+    return sorted(kept)
+
+
 def _merge_range(anchoring: Anchoring, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pass the known spans on, and add those that the merge of the runs shows."""
     runs = []

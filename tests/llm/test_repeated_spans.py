@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from civiclake.llm import queries, suffix_runs
+from civiclake.llm import queries, repeated_spans, suffix_runs
 from civiclake.llm.anchors import Anchoring
 from civiclake.llm.repeated_spans import mark_repeats, remove_repeats
 from civiclake.llm.suffix_runs import front_code, merge_runs, read_run
@@ -89,6 +89,17 @@ def test_a_crowd_of_edited_copies(spark):
     assert marked(documents(spark, rows), 400) == Counter(brute_force(rows, 400))
 
 
+def test_near_copies_send_their_common_passages_a_few_times_only():
+    rng, base = random.Random(4), prose("crowd", 300)
+    places = [rng.randrange(len(base)) for _ in range(1500)]
+    texts = pa.array([f"{base[:at]}{chr(0x400 + n)}{base[at + 1 :]}".encode() for n, at in enumerate(places)])
+    anchoring = Anchoring.avoiding_frequent_seeds(400, flat_bytes(texts)[0])
+    batch = pa.record_batch({"key": [rng.randbytes(16) for _ in places], "text": texts})
+    (sent,) = repeated_spans._sort_runs(repeated_spans._Layout(anchoring, [], 1), 1 << 30, [batch])
+    seeds = Counter(suffix[: anchoring.seed_length] for _, suffix, _ in read_run(sent["run"][0].as_py()))
+    assert max(seeds.values()) < 20
+
+
 def test_a_line_in_every_text_does_not_gather_their_suffixes():
     lines = [prose(f"boilerplate {n}", 30) for n in range(5)]
     data, offsets = flat_bytes(pa.array([f"{prose(n, 80)}\n{lines[n % 5]}\n{prose(n + 1000, 80)}" for n in range(500)]))
