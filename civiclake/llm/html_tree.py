@@ -90,13 +90,14 @@ class _TreeBuilder(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
+        self._after_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self._end_implied(tag)
             self._end_block()
         if tag == "br":
-            self.handle_data(" ")
+            self._break_line()
         if tag in _VOID or tag in _FRAME:
             return
 
@@ -126,6 +127,7 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._stack[-1].unread:
             self._pieces.append(data)
+            self._after_break &= data.isspace()
             self._link_chars += len(data.strip()) if self._stack[-1].linked else 0
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
@@ -144,6 +146,13 @@ class _TreeBuilder(HTMLParser):
         names = " ".join(given.get(name, "") for name in ("class", "id", "role"))
         return {word.lower() for word in _NAME_WORD.findall(_DESCRIBING_NAME.sub("", names))}
 
+    def _break_line(self) -> None:
+        """One line break is white space; two in a row part paragraphs."""
+        if self._after_break:
+            self._end_block()
+        self.handle_data(" ")
+        self._after_break = True
+
     def _end_implied(self, tag: str) -> None:
         self.handle_endtag("p")
         while self._stack[-1].element.tag in _ENDED_BY.get(tag, ()):

@@ -30,6 +30,7 @@ LAYOUTS = {
     "sections": f"<article><h1>Title</h1><section><p>{A}</p></section><section><p>{B}</p></section>{C}</article>",
     "siblings": f"<div><h1>Title</h1><div><p>{A}</p></div><div class=ad>{C}</div><div><p>{B}</p><p>{C}</p></div></div>",
     "divs as paragraphs": f"<div class=story><h1>Title</h1><div>{A}</div><div>{B}</div><div>{C}</div></div>",
+    "line breaks": f"<div><h1>Title</h1>{A}<br><br>{B}<br/>\n<br/><br>{C}</div>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td><h1>Title</h1><p>{A}<p>{B}<p>{C}</table>",
     "described wrapper": f"<div class='page has-sidebar'><h1>Title</h1><p>{A}</p><p>{B}</p><p>{C}</p></div>",
     "furniture inside": f"""<article><header><h1>Title</h1><p>By someone</p></header><p>{A}</p>
