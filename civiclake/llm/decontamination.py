@@ -104,8 +104,9 @@ def _candidate_pairs(suspects: DataFrame, items: DataFrame, min_match: int, min_
         .groupBy("item", "words", "assumed", "seed")
         .count()
     )
+    document_seeds = suspects.select("key", F.explode(F.array_distinct("seeds")).alias("seed"))
     return (
-        match_on(suspects.select("key", F.explode(F.array_distinct("seeds")).alias("seed")), item_seeds, ["seed"])
+        salted_join(document_seeds, materialize(item_seeds, "seeds"), ["seed"], spread="key")
         .groupBy("key", "item", "words", "assumed")
         .agg(F.sum("count").alias("shared"))
         .where(could_cover(F.col("shared") + F.col("assumed")))

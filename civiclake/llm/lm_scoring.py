@@ -21,7 +21,7 @@ from civiclake.llm.rows import whole_text
 from civiclake.llm.subwords import SubwordEncoder, read_word_tokenizer
 from civiclake.llm.word_counts import HEAD_WORDS, WordCounts, with_ends
 from civiclake.llm.words import Words, binary_array, flat_bytes, in_slices, list_array, sums
-from civiclake.operators.joins import match_on
+from civiclake.operators.joins import HotKeys
 from civiclake.storage.scratch import materialize
 
 # Each turn takes the documents whose lot, one of 16, lies between two of these bounds. The first is
@@ -68,7 +68,8 @@ def score_documents(
     scored = carried.mapInArrow(
         partial(_score, model), f"{carried.drop('ids').schema.toDDL()}, n_subwords long, score double"
     )
-    found = match_on(encoded.select("row", F.explode("tail").alias("word")), counts.tail, ["word"])
+    tail_words = encoded.select("row", F.explode("tail").alias("word"))
+    found = HotKeys.counted(counts.tail, ["word"], "count").join(tail_words, counts.tail, ["word"], spread="row")
     tails = found.groupBy("row").agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("logs"))
     denominators = F.col("n_tokens") * math.log10(counts.tokens + counts.distinct + 1)
     return scored.join(tails, "row", "left").select(
