@@ -22,7 +22,7 @@ from civiclake.llm.shingles import band_keys, fast_sketches, shingle_hashes, shi
 from civiclake.llm.words import Words, in_slices, list_array
 from civiclake.operators.components import connected_components
 from civiclake.operators.joins import HotKeys, salted_join
-from civiclake.storage.scratch import materialize
+from civiclake.storage.scratch import materialize, materialize_result
 
 # A verifying task gets one or two blocks of about this many shingles.
 BLOCK_SHINGLES = 500_000
@@ -60,18 +60,20 @@ def near_duplicate_groups(
     Repeated rows get equal results. A null id is kept only in a group without any other id. Other
     input columns are ignored.
     """
-    return _grouped_rows(documents, similarity, block_shingles).drop("key")
+    grouped = materialize_result(lambda: _grouped_rows(documents, similarity, block_shingles), "near-duplicates")
+    return grouped.drop("key", "group")
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each group of `near_duplicate_groups`, one with the least id, with all of its columns."""
-    kept = _grouped_rows(documents, similarity, BLOCK_SHINGLES, "group").where("kept")
-    chosen = kept.groupBy("group").agg(F.min("key").alias("key")).select("key")
+    grouped = materialize_result(lambda: _grouped_rows(documents, similarity, BLOCK_SHINGLES), "near-duplicates")
+    chosen = grouped.where("kept").groupBy("group").agg(F.min("key").alias("key")).select("key")
     rows = documents.select(row_key().alias("key"), F.struct("*").alias("row"))
-    return rows.join(chosen, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    return rows.dropDuplicates(["key"]).join(chosen, "key").select("row.*")
 
 
-def _grouped_rows(documents: DataFrame, similarity: Similarity, block_shingles: int, *more: str) -> DataFrame:
+def _grouped_rows(documents: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+    """The public columns, each row's `key`, and `group`, which tells components apart even if they share ids."""
     if similarity.shingle_words < 1 or not 0.4 <= similarity.threshold <= 1:
         raise ValueError("shingles need at least one word, and the threshold must lie between 0.4 and 1")
     texts = documents.select(F.col("doc_id").cast("long"), row_key().alias("key"), whole_text().alias("text"))
@@ -93,7 +95,7 @@ def _grouped_rows(documents: DataFrame, similarity: Similarity, block_shingles:
     alone = blank.withColumns({"component_id": F.col("doc_id"), "group": F.col("key")})
     every = grouped.withColumn("group", F.unhex(F.hex("component"))).drop("component").unionByName(alone)
     kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
-    return every.select("doc_id", "n_shingles", "component_id", kept, "key", *more)
+    return every.select("doc_id", "n_shingles", "component_id", kept, "key", "group")
 
 
 def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
@@ -157,7 +159,8 @@ def _tiles_across_blocks(
     of_stray = F.transform(_up_to(strays + F.col("main_blocks")), lambda j: F.sort_array(F.array(stray_block, j)))
     tile = F.explode(F.when(F.col("component") == F.col("largest"), of_main).otherwise(of_stray))
     placed = hot.join(members, shapes.where(strays > 0), ["pivot"], spread="node")
-    return placed.join(candidates.select("node", "text"), "node").select("pivot", tile.alias("tile"), "component", "text")
+    with_texts = placed.join(candidates.select("node", "text"), "node")
+    return with_texts.select("pivot", tile.alias("tile"), "component", "text")
 
 
 def _linkable(texts: DataFrame, similarity: Similarity) -> DataFrame:

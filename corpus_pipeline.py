@@ -16,7 +16,7 @@ from civiclake.llm.quality_rules import drop_low_quality
 from civiclake.llm.queries import read_documents, read_table
 from civiclake.llm.repeated_spans import remove_repeats
 from civiclake.llm.rows import WORD
-from civiclake.storage.scratch import materialize
+from civiclake.storage.scratch import materialize_result
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,12 +60,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. What each keeps is written as Parquet to the shared folder and read back."""
-    docs = read_documents(spark, sf_dir)
-    *filters, (_, last) = STAGES
-    for name, stage in filters:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return last(spark, docs, sf_dir)
+    """Apply the stages to `documents`.
+
+    Each result is written as Parquet to the shared checkpoint folder, read back, and freed once the next is written.
+    """
+
+    def result_of(stages: list) -> DataFrame:
+        if not stages:
+            return read_documents(spark, sf_dir)
+        *earlier, (name, stage) = stages
+        return materialize_result(lambda: stage(spark, result_of(earlier), sf_dir), name)
+
+    return result_of(STAGES)
 
 
 def _with_lengths(docs: DataFrame) -> DataFrame:
