@@ -2,7 +2,8 @@
 
 import os
 from collections.abc import Sequence
-from itertools import batched, chain, repeat
+from itertools import batched, repeat
+from operator import itemgetter
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -13,7 +14,7 @@ WORD_BPE = "word_bpe_49k.json"
 
 # A task forgets the words it has seen when there are more than this many.
 _REMEMBERED_WORDS = 700_000
-_WORDS_PER_CALL = 4_096
+_WORDS_PER_CALL = 200
 
 
 def tokenizer_file(name: str) -> str:
@@ -39,8 +40,6 @@ class SubwordEncoder:
     """Encodes the batches of one task."""
 
     def __init__(self, definition: str):
-        # Spark already runs one task per core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
         self._forget()
 
@@ -62,18 +61,21 @@ class SubwordEncoder:
         lengths = (self._offsets[slots + 1] - starts)[words.codes]
         return self._ids[ranges(starts[words.codes], lengths)], lengths
 
-    def _learn(self, spellings: Sequence[str]) -> range:
-        encoded = [
-            encoding.ids
-            for some in batched(spellings, _WORDS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
-        ]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(encoded), np.int32)])
-        self._offsets = np.concatenate([self._offsets, self._offsets[-1] + np.cumsum(lengths)])
-        slots = range(len(self._slots), len(self._slots) + len(encoded))
-        self._slots.update(zip(spellings, slots))
-        return slots
+    def _learn(self, spellings: Sequence[str]) -> np.ndarray:
+        slots = range(len(self._slots), len(self._slots) + len(spellings))
+        if slots:
+            ids, lengths = zip(*map(self._encode_together, batched(spellings, _WORDS_PER_CALL)))
+            self._ids = np.concatenate([self._ids, *ids])
+            self._offsets = np.concatenate([self._offsets, self._offsets[-1] + np.cumsum(np.concatenate(lengths))])
+            self._slots.update(zip(spellings, slots))
+        return np.arange(slots.start, slots.stop)
+
+    def _encode_together(self, spellings: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """One text of many words costs the tokenizer half as much as many texts. Offsets tell the words apart."""
+        encoding = self._tokenizer.encode(" ".join(spellings), add_special_tokens=False)
+        token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64, len(encoding))
+        word_starts = offsets_of(np.fromiter(map(len, spellings), np.int64, len(spellings)) + 1)
+        return np.array(encoding.ids, np.int32), np.diff(np.searchsorted(token_starts, word_starts))
 
     def _forget(self) -> None:
         self._slots: dict[str, int] = {}
