@@ -12,6 +12,7 @@ from civiclake.loads.loader import Loader
 from civiclake.loads.merge import upsert_latest
 from civiclake.loads.options import LoadOptions
 from civiclake.loads.rebuild import rebuild_from_array_files, taken_records
+from civiclake.loads.retention import expire_array_files
 from civiclake.loads.summary import DIMENSIONS, DailySummary
 from civiclake.loads.validated import load_with_checks
 from civiclake.plans import sql_parts as sql
@@ -182,6 +183,27 @@ FROM feed_records WHERE payload <> '' GROUP BY 1
 """
 
 
+def raw_archive_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archives the saved files and keeps seven days of them. Returns the space freed and the requests lost."""
+    lake = scratch_lake(spark)
+    lake.archive.write_array_files(tables.archive_files(spark, data_dir))
+    return expire_array_files(lake, tables.requests(spark, data_dir))
+
+
+RAW_ARCHIVE_EXPIRY_SQL = f"""
+WITH days AS (
+    SELECT run_date, run_date < max(run_date) OVER () - 7 AS expired, count(*) AS files, sum(strlen(body)) AS bytes
+    FROM archive_files GROUP BY 1),
+held AS (SELECT run_date, expired, unique_key FROM {sql.ARCHIVED} JOIN days USING (run_date)),
+lost AS (
+    FROM held ANTI JOIN requests USING (unique_key) ANTI JOIN (FROM held WHERE NOT expired) USING (unique_key))
+SELECT run_date, expired, files, if(expired, 0, files) AS files_left, if(expired, bytes, 0)::BIGINT AS bytes_freed,
+       (SELECT count(*) FROM held WHERE held.run_date = days.run_date) AS records,
+       (SELECT count(DISTINCT unique_key) FROM lost WHERE lost.run_date = days.run_date) AS lost_keys
+FROM days
+"""
+
+
 def archive_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuilds the table from archived JSON arrays. Returns the table."""
     lake = scratch_lake(spark)

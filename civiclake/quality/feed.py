@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from civiclake.functions.clock import MICROS_PER_HOUR, micros_between, month_of, next_run_date, run_time_on
 from civiclake.functions.parsing import parse_timestamp
 from civiclake.functions.strict_json import array_objects, parse_object
-from civiclake.operators.joins import match_on
+from civiclake.operators.joins import salted_join
 from civiclake.operators.percentiles import describe_exactly
 from civiclake.operators.ranking import first_per_key
 from civiclake.schema import COORDINATE_FIELDS, FIELDS, TIME_FIELDS
@@ -60,13 +60,14 @@ def cursor_misses(records: DataFrame) -> DataFrame:
     offered = first.where(is_active() & (F.col("created_date") <= F.col("published_at"))).select(
         "unique_key", "created_date", "published_at", next_run_date("published_at").alias("run_date")
     )
+    offered = materialize(offered, "first-versions")
 
     # This window has one row per day.
     earlier_runs = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
     runs = offered.groupBy("run_date").agg(F.max("created_date").alias("latest"))
     cursors = runs.select("run_date", F.max("latest").over(earlier_runs).alias("cursor_before"))
     skipped = F.col("created_date") <= F.col("cursor_before") + F.lit(timedelta(seconds=1))
-    return match_on(offered, cursors, ["run_date"]).where(skipped)
+    return salted_join(offered, cursors, ["run_date"], spread="unique_key").where(skipped)
 
 
 def reconcile(records: DataFrame, requests: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from civiclake.functions.parsing import parse_number
 from civiclake.functions.strict_json import parse_array, parse_object, parse_struct
-from civiclake.operators.joins import match_on
+from civiclake.operators.joins import salted_join
 from civiclake.operators.ranking import commonest
 from civiclake.schema import BOROUGHS
 
@@ -16,7 +16,7 @@ def boroughs_from_zip(requests: DataFrame) -> DataFrame:
     pairs = requests.where(listed & F.col("incident_zip").isNotNull()).groupBy("incident_zip", "borough").count()
     primary = pairs.groupBy("incident_zip").agg(commonest("borough").alias("filled_borough"))
     unlisted = requests.where(F.isnull("borough") | ~listed).select("unique_key", "incident_zip", "borough")
-    return match_on(unlisted, primary, ["incident_zip"], "left")
+    return salted_join(unlisted, primary, ["incident_zip"], spread=F.spark_partition_id(), how="left")
 
 
 def coordinates_from_location(requests: DataFrame) -> DataFrame:

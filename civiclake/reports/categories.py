@@ -21,7 +21,9 @@ def category_rollup(requests: DataFrame) -> DataFrame:
         F.count("*").alias("count"), F.count_if(is_active()).alias("active_count")
     )
     path = F.array(*LEVELS)
-    previous = F.lag(path).over(Window.partitionBy("incident_address").orderBy(*LEVELS))
+    # Rows without an address count for none, and so need not meet in one task.
+    apart = F.when(F.isnull("incident_address"), F.xxhash64(*LEVELS))
+    previous = F.lag(path).over(Window.partitionBy("incident_address", apart).orderBy(*LEVELS))
 
     def new_addresses(depth: int) -> Column:
         is_new = ~F.slice("previous", 1, depth).eqNullSafe(F.slice(path, 1, depth))

@@ -15,6 +15,8 @@ from civiclake.operators.ranking import top_per_group
 from civiclake.reports.volumes import headline
 
 _LISTS = {"borough": "boroughs", "status": "statuses"}
+# Up to this many ZIP codes are picked out by the scan; with more, the join does it.
+_ZIPS_IN_SCAN = 1_000
 
 
 def key_metrics_per_filter(requests: DataFrame, filters: DataFrame) -> DataFrame:
@@ -26,6 +28,9 @@ def key_metrics_per_filter(requests: DataFrame, filters: DataFrame) -> DataFrame
 def zip_drilldown_per_filter(requests: DataFrame, filters: DataFrame, k: int = 10) -> DataFrame:
     """Per selection: the commonest complaint types of its ZIP code as typed; none for a blank one."""
     with_zip = filters.where(is_filled("zip_code")).withColumnRenamed("zip_code", "incident_zip")
+    asked = [row.incident_zip for row in with_zip.select("incident_zip").distinct().take(_ZIPS_IN_SCAN + 1)]
+    if len(asked) <= _ZIPS_IN_SCAN:
+        requests = requests.where(F.col("incident_zip").isin(asked))
     counts = _type_counts(requests, with_zip, "incident_zip")
     top = top_per_group(counts, "filter_id", "complaint_type", k)
     return top.select("filter_id", "rank", "complaint_type", "count")

@@ -78,7 +78,8 @@ class OwnFolder(ClusterPath):
     """A subfolder under a name that this run has just made up. No other kind of path can be removed."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        super().__init__(spark, f"{parent}/{prefix}-{unique_name()}")
+        self.name = f"{prefix}-{unique_name()}"
+        super().__init__(spark, f"{parent}/{self.name}")
 
     def remove(self) -> None:
         self._files.delete(self._path, True)

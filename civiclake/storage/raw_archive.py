@@ -6,10 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.functions.clock import next_run_date
+from civiclake.functions.clock import next_run_date, run_time_on
 from civiclake.functions.text import is_filled
 from civiclake.schema import RECORD_SCHEMA
-from civiclake.storage.paths import ClusterPath, unique_name
+from civiclake.storage.paths import ClusterPath, OwnFolder
 
 _BATCH_IN_PATH = r"/(raw/\d{4}/\d\d/\d\d/[^/]+)/[^/]+$"
 _PARALLEL_MOVES = 8
@@ -29,29 +29,31 @@ class RawArchive:
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._root = ClusterPath(spark, root)
+        self._own: dict[str, OwnFolder] = {}
 
     def write(self, records: DataFrame, run_date: date) -> str:
         """Archive one run's records and return the name of the batch."""
-        batch = f"{_day_folder(run_date)}/{unique_name()}"
-        records.select(*RECORD_SCHEMA.names).hint("rebalance").write.parquet(str(self._root / batch))
+        batch = self._new_batch(run_date)
+        records.select(*RECORD_SCHEMA.names).hint("rebalance").write.parquet(str(self._own[batch]))
         return batch
 
     def write_history(self, records: DataFrame) -> None:
         """Archive many days in one pass, each payload under the first daily run after its publication."""
-        batch = unique_name()
-        staging = (self._root / "raw").make_temporary_folder("_staging")
-        dated = records.where(is_filled("payload")).select(
-            *RECORD_SCHEMA.names, next_run_date("published_at").alias("run_date")
-        )
-        dated.hint("rebalance", "run_date").write.parquet(str(staging), mode="append", partitionBy="run_date")
+        self._write_days(records.where(is_filled("payload")).withColumn("run_date", next_run_date("published_at")))
 
-        # Spark names partition folders run_date=..., so each is moved to its place afterwards.
-        def publish(name: str) -> None:
-            run_date = date.fromisoformat(name.removeprefix("run_date="))
-            (staging / name).move_to(self._root / f"{_day_folder(run_date)}/{batch}")
+    def write_array_files(self, files: DataFrame) -> None:
+        """Archive files (file_id, run_date, body) in one pass, each body as one payload under its run date."""
+        dated = files.withColumn("published_at", run_time_on("run_date"))
+        self._write_days(dated.withColumnsRenamed({"file_id": "record_id", "body": "payload"}))
 
-        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-            list(pool.map(publish, staging.names()))
+    def own_batches(self, before: date) -> list[str]:
+        """The batches of earlier dates that this object has written."""
+        return [batch for batch in self._own if batch < _day_folder(before)]
+
+    def expire(self, before: date) -> None:
+        """Remove the `own_batches` before a date. What other runs have archived is never removed."""
+        for batch in self.own_batches(before):
+            self._own.pop(batch).remove()
 
     def read(self, under: str = "raw") -> DataFrame:
         """The records of the archive, or of one year, month or day, with batch, folder and run_date."""
@@ -73,3 +75,22 @@ class RawArchive:
             F.count("*").alias("distinct_payloads"),
             F.sum(F.col("count") * F.octet_length("payload")).alias("payload_bytes"),
         )
+
+    def _new_batch(self, run_date: date) -> str:
+        folder = OwnFolder(self._spark, f"{self._root}/{_day_folder(run_date)}", "batch")
+        batch = f"{_day_folder(run_date)}/{folder.name}"
+        self._own[batch] = folder
+        return batch
+
+    def _write_days(self, records: DataFrame) -> None:
+        staging = (self._root / "raw").make_temporary_folder("_staging")
+        dated = records.select(*RECORD_SCHEMA.names, "run_date").hint("rebalance", "run_date")
+        dated.write.parquet(str(staging), mode="append", partitionBy="run_date")
+
+        # Spark names partition folders run_date=..., so each is moved to its place afterwards.
+        def publish(name: str) -> None:
+            batch = self._new_batch(date.fromisoformat(name.removeprefix("run_date=")))
+            (staging / name).move_to(self._own[batch])
+
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            list(pool.map(publish, staging.names()))

@@ -13,6 +13,7 @@ from civiclake.loads.lake import Lake
 from civiclake.loads.loader import Loader
 from civiclake.loads.options import InvalidOptions, LoadOptions
 from civiclake.loads.rebuild import RebuildReport, count_differences, rebuild_from_array_files, replay_archive
+from civiclake.loads.retention import expire_array_files
 from civiclake.loads.summary import DailySummary
 from civiclake.loads.validated import load_with_checks
 from civiclake.operators import joins
@@ -296,6 +297,22 @@ def test_replay_follows_upserts_and_checked_loads_and_skips_a_stopped_run(spark,
         replay_archive(lake, copy)
 
 
+def test_retention_removes_only_old_batches_of_its_own_run(spark, lake, caplog):
+    def files(*days):
+        saved = [{"file_id": day, "run_date": date(2025, 6, day), "body": f"[{payload(str(day))}]"} for day in days]
+        return frame(spark, "archive_files", saved)
+
+    def expire():
+        report = expire_array_files(lake, frame(spark, "requests", [stored("2")]))
+        return [row[1:] for row in values(report, "run_date", "expired", "files_left", "lost_keys")]
+
+    reopened(lake).archive.write_array_files(files(1))
+    lake.archive.write_array_files(files(2, 3, 4, 11))
+    assert expire() == [(True, 1, 0), (True, 0, 0), (True, 0, 1), (False, 1, 0), (False, 1, 0)]
+    assert expire() == [(True, 1, 0), (False, 1, 0), (False, 1, 0)]
+    assert "1 expired dates hold batches of earlier runs" in caplog.text
+
+
 def test_summary_remembers_its_batches(spark, tmp_path):
     rows = frame(spark, "requests", [stored(borough=None)])
     applied = [DailySummary(spark, str(tmp_path)).add_batch(name, rows) for name in ("one", "two", "one")]
