@@ -53,7 +53,9 @@ def scan_licenses(
     numbered = [(number, *template) for number, template in enumerate(templates)]
     wordings = small_table(documents.sparkSession, numbered, "template int, license string, text string")
     wordings = wordings.withColumn("words", _plain_words()).withColumn("length", F.size("words"))
-    lookup = F.broadcast if sum(len(text or "") for _, text in templates) <= _BROADCAST_CHARACTERS else lambda side: side
+
+    def lookup(side: DataFrame) -> DataFrame:
+        return F.broadcast(side) if sum(len(text or "") for _, text in templates) <= _BROADCAST_CHARACTERS else side
 
     last_full = F.greatest(F.col("length") - _WINDOW_WORDS, F.lit(0))
     indexed = _band_keys(wordings.where(F.col("length") >= _SHINGLE_WORDS), F.sequence(F.lit(0), last_full), banding)

@@ -45,7 +45,8 @@ def with_fields(documents: DataFrame, struct: Column) -> DataFrame:
     """
     name = _unused_name(documents, "_fields")
     computed = documents.withColumn(name, F.explode_outer(F.array(struct)))
-    return computed.withColumns({field: F.col(name)[field] for field in computed.schema[name].dataType.names}).drop(name)
+    fields = {field: F.col(name)[field] for field in computed.schema[name].dataType.names}
+    return computed.withColumns(fields).drop(name)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

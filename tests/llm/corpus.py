@@ -20,8 +20,8 @@ CLASHING = (
 
 def prose(seed, words):
     """Invented sentences. Different seeds share no run of words but by rare chance."""
-    rng = random.Random(seed)
-    parts = ("".join(rng.choices(SYLLABLES, k=rng.randint(2, 4))) + rng.choice([""] * 8 + [",", "."]) for _ in range(words))
+    rng, endings = random.Random(seed), [""] * 8 + [",", "."]
+    parts = ("".join(rng.choices(SYLLABLES, k=rng.randint(2, 4))) + rng.choice(endings) for _ in range(words))
     return " ".join(parts).rstrip(",.") + "."
 
 

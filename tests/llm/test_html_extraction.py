@@ -15,6 +15,7 @@ from tests.llm.corpus import prose, sample_rows, with_clashing_columns
 
 A, B, C, CHATTER = prose("a", 60), prose("b", 45), prose("c", 12), prose("chatter", 400)
 LINKS = "".join(f'<li><a href="/{n}">{prose(n, 8)}</a>' for n in range(9))
+SCRAPS = "<p> </p> <div> </div> <li> <tr> <td> <br> <nav> <svg> </svg> <![x <!-- < > & a, \0".split()
 FURNITURE = f"""
     <header><h1>The Site</h1></header><nav><ul>{LINKS}</ul></nav><div><ul>{LINKS}</ul></div>
     <div class="cookie-notice"><p>{CHATTER}</p></div><aside><p>{CHATTER}</p></aside><div id="adSlot">{C}</div>
@@ -65,7 +66,7 @@ def test_a_page_of_furniture_has_no_text():
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <tr> <td> <nav> <svg> </svg> <![x <!-- < > & a, \0".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_trimmed_blocks(parts):
     assert all(block == " ".join(block.split()) for block in main_text("".join(parts)).split("\n\n"))
 
@@ -87,7 +88,8 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_the_sample_pages_give_their_articles(spark, sample_dir):
     def article(page):
-        blocks = re.split("</?(?:p|h1)>", re.sub("<br?>", " ", page.partition("<article>")[2].partition("</article>")[0]))
+        inside = page.partition("<article>")[2].partition("</article>")[0]
+        blocks = re.split("</?(?:p|h1)>", re.sub("<br?>", " ", inside))
         return "\n\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
 
     expected = {page_id: article(page) for page_id, page in sample_rows(sample_dir, "pages", ("page_id", "html"))}

@@ -33,7 +33,8 @@ def assert_base_columns(found, rows, is_held_out):
     for (doc_id, _), own in zip(rows, tokens):
         score = sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in own)
         expected.append((doc_id, is_held_out(doc_id), len(own), sum(token in counts for token in own), total, score))
-    for row, wanted in zip(*(sorted(side, key=lambda row: (str(row[:5]), row[5])) for side in (found, expected)), strict=True):
+    aligned = (sorted(side, key=lambda row: (str(row[:5]), row[5])) for side in (found, expected))
+    for row, wanted in zip(*aligned, strict=True):
         assert row[:6] == (*wanted[:5], pytest.approx(wanted[5], rel=1e-9, abs=1e-9))
         assert -math.inf < row.score < 0
 

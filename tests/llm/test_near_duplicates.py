@@ -73,7 +73,8 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 200), prose(2, 200)
-    rows = [(5, text), (3, text.title()), (3, text), (3, text), (None, other), (None, other + " more"), (8, ""), (9, "")]
+    rows = [(5, text), (3, text.title()), (3, text), (3, text), (None, other), (None, other + " more")]
+    rows += [(8, ""), (9, "")]
     table = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns

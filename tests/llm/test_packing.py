@@ -40,8 +40,8 @@ def test_the_curve_visits_every_cell_by_single_steps(dimensions, bits):
 def test_odd_rows_and_clashing_columns_come_back_whole(spark, configure, sequence_length):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = [*odd_rows(), (20, "it's <|endoftext|>x ́ ΟΔΟΣ 12　b")]
-    rebuilt = []
-    for piece in in_sequence_order(pack_documents(with_clashing_columns(documents(spark, rows)), sequence_length), sequence_length):
+    pieces, rebuilt = pack_documents(with_clashing_columns(documents(spark, rows)), sequence_length), []
+    for piece in in_sequence_order(pieces, sequence_length):
         if piece.start == 0:
             rebuilt.append((piece.doc_id, []))
         assert (piece.doc_id, piece.start) == (rebuilt[-1][0], len(rebuilt[-1][1]))
