@@ -159,7 +159,8 @@ def table_column_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _LATEST_TEXTS = ", ".join(
-    f"arg_max(fields ->> '{name}', (published_at, record_id)) FILTER (json_type(fields, '{name}') = 'VARCHAR') AS {name}"
+    f"arg_max(fields ->> '{name}', (published_at, record_id)) "
+    f"FILTER (json_type(fields, '{name}') = 'VARCHAR') AS {name}"
     for name in NEW_COLUMNS
 )
 TABLE_COLUMN_BACKFILL_SQL = f"""

@@ -17,6 +17,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loads and iterative jobs repeat the same plans, which then need not be compiled again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes to its session, and a class loader per session slows every compilation down.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -168,7 +168,8 @@ def test_routing_makes_an_exception_only_on_clear_evidence(spark):
     asked = [stored("a", borough="BRONX"), stored("b", descriptor="rare")]
     asked += [stored("c", complaint_type=" POTHOLE"), stored("d", complaint_type="New")]
     predicted = RoutingModel.fit(requests(spark, past)).predict(requests(spark, asked))
-    assert values(predicted, "unique_key", "predicted_agency") == list(zip("abcd", ["LOCAL", "USUAL", "ROADS", "USUAL"]))
+    expected = [("a", "LOCAL"), ("b", "USUAL"), ("c", "ROADS"), ("d", "USUAL")]
+    assert values(predicted, "unique_key", "predicted_agency") == expected
 
 
 def test_routing_beats_the_usual_agency_of_the_type(spark, data_dir, sample_dir):
