@@ -57,7 +57,7 @@ class Element:
 
 
 class Block(NamedTuple):
-    """The text between two block boundaries, with references decoded and white space folded."""
+    """The text between two block boundaries, with entities decoded and white space folded."""
 
     element: Element
     text: str

@@ -85,7 +85,7 @@ def score_documents(
 
 
 def _train(encoded: DataFrame, end_id: int, shape: ModelShape) -> AttentionModel:
-    """Only totals per token id and per weight reach the Spark driver, however many tasks there are."""
+    """Only totals per token id and per weight are collected, however many tasks there are."""
     tallies = encoded.select("ids").mapInArrow(partial(_count_ids, end_id), "vector array<double>")
     model = AttentionModel.untrained(_vector_sum(tallies, end_id + 1), end_id, shape)
     for (first, end), rate in zip(pairwise(_TURN_BOUNDS), _LEARNING_RATES):

@@ -56,7 +56,7 @@ def test_a_page_wrapped_in_a_form_is_still_read():
     assert main_text(f"<form><nav>{C}</nav><div><p>{A}</p><p>{B}</p></div></form>") == f"{A}\n\n{B}"
 
 
-def test_references_and_white_space():
+def test_entities_and_white_space():
     page = "<p>\n Fish&nbsp;&amp;\t<em>chi</em>ps<br>&#233;&#x1F600; &lt;p&gt; &amp;amp; <!-- no --></p><p> </p><p>End"
     assert main_text(page) == "Fish & chips é😀 <p> &amp;\n\nEnd"
 
