@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.operators.joins import HotKeys, salted_join
-from civiclake.storage.scratch import materialize
+from civiclake.storage.scratch import materialize, materialize_result
 
 # What is left of a graph is finished in one task once it has been counted and is no larger than this.
 REMAINDER_EDGES = 1_000_000
@@ -43,9 +43,12 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
 
 def with_component_totals(nodes: DataFrame, node: str, edges: DataFrame, **totals: Column) -> DataFrame:
     """Add to each row of `nodes` the named aggregates over its component. An unlinked node stands alone."""
-    labels = connected_components(edges).withColumnRenamed("node", node)
-    labeled = nodes.join(labels, node, "left").withColumn("component", F.coalesce("component", node))
-    labeled = materialize(labeled, "components")
+
+    def label() -> DataFrame:
+        labels = connected_components(edges).withColumnRenamed("node", node)
+        return nodes.join(labels, node, "left").withColumn("component", F.coalesce("component", node))
+
+    labeled = materialize_result(label, "components")
     summary = labeled.groupBy("component").agg(*(total.alias(name) for name, total in totals.items()))
     return salted_join(labeled, summary, ["component"], spread=node).drop("component")
 
