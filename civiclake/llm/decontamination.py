@@ -20,7 +20,7 @@ from civiclake.llm.rows import attach, row_key, whole_text
 from civiclake.llm.tiling import greedy_tiles
 from civiclake.llm.words import Words, in_slices, list_array, mix, ranges
 from civiclake.operators.joins import match_on, salted_join
-from civiclake.storage.scratch import materialize
+from civiclake.storage.scratch import materialize, materialize_result
 
 _FILTER_PROBES = 3
 _FILTER_BITS_PER_SEED = 256
@@ -63,6 +63,11 @@ def drop_contaminated(
 def _leaks_by_row(documents: DataFrame, benchmark: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1")
+    # Written down, the leaks have a known size, and the documents are not shuffled if that is small.
+    return materialize_result(lambda: _tile_corpus(documents, benchmark, min_match, min_coverage), "leaks")
+
+
+def _tile_corpus(documents: DataFrame, benchmark: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).mapInArrow(
         partial(_encode_items, min_match), "item_id long, pattern array<long>, seeds array<long>"
     )
