@@ -1,18 +1,21 @@
-"""Line-first cleaning: judge each line, remove those that fail, then reject documents that lost too much.
+"""Line-first cleaning: check each line, remove those that fail, then reject documents that lost too much.
 
 Everything is a column expression over one row, so the job has no shuffle and runs no Python in tasks.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.llm.rows import WORD, let, runs_of, whole_text, with_fields, words_of
+from civiclake.llm.rows import WORD, let, whole_text, with_fields, words_of
 
 _SYMBOL = r"[#*$%&|<>]"
 _SENTENCE_END = r"""[.!?…。！？؟।]["'”’»)\]]*"""
 _MENU_SEPARATOR = r"[|•·›→]|\s[»>/]\s"
+# Most lines have none of the characters that the costlier patterns look for.
+_UNUSUAL_CHARACTER = r"[#*$%&|<>!?/•·›→»]"
 # Lines that consist of one of these are links of a site's frame.
 _MENU_LINE = (
     r"(?i)^\W*(home|menu|search|log ?in|sign (in|up)|register|contact( us)?|about( us)?|next|previous"
@@ -59,9 +62,7 @@ def clean_lines(documents: DataFrame, rules: QualityRules = QualityRules()) -> D
 
     Each row is judged alone, repeated ones alike. A null or blank text has zero counts and is rejected.
     """
-    text = whole_text()
-    lines = let(F.split(text, "\n"), lambda split: _judged_lines(split, rules))
-    figures = let(words_of(text), lambda words: let(lines, lambda judged: _figures(text, words, judged)))
+    figures = let(let(F.split(whole_text(), "\n"), lambda lines: _checked_lines(lines, rules)), _figures)
     return with_fields(documents, let(figures, lambda found: _with_verdict(found, rules)))
 
 
@@ -71,61 +72,71 @@ def drop_low_quality(documents: DataFrame, rules: QualityRules = QualityRules())
     return judged.select(F.col("row").withField("text", F.col("clean_text")).alias("row")).select("row.*")
 
 
-def _judged_lines(lines: Column, rules: QualityRules) -> Column:
-    """Per line in order: place, line, is_copy, words and fault, which is null for a line that stays."""
+def _checked_lines(lines: Column, rules: QualityRules) -> Column:
+    """Per line in order: place, line, is_copy, words, symbols and fault, which is null for a line that stays."""
 
-    def judge(ordered: Column, entry: Column, i: Column) -> Column:
+    def describe(ordered: Column, entry: Column, i: Column) -> Column:
         line = entry["item"]
-        is_copy = line.eqNullSafe(F.get(ordered, i - 1)["item"])
-        return let(
-            F.regexp_count(line, F.lit(WORD)),
-            lambda words: F.struct(
-                entry["place"].alias("place"),
-                line.alias("line"),
-                (is_copy & (words > 0)).alias("is_copy"),
-                words.alias("words"),
-                F.when(words > 0, _fault(line, words, is_copy, rules)).alias("fault"),
-            ),
+        return F.struct(
+            entry["place"].alias("place"),
+            line.alias("line"),
+            (line.eqNullSafe(F.get(ordered, i - 1)["item"]) & line.rlike(WORD)).alias("is_copy"),
+            words_of(line).alias("words"),
+            line.rlike(_UNUSUAL_CHARACTER).alias("unusual"),
         )
 
-    judged = let(_sorted_with_places(lines), lambda ordered: F.transform(ordered, lambda x, i: judge(ordered, x, i)))
-    return F.sort_array(judged)
+    def check(line: Column) -> Column:
+        return line.withField("symbols", _matches(line, _SYMBOL)).withField("fault", _fault(line, rules))
 
+    placed = F.transform(lines, lambda line, i: F.struct(line.alias("item"), i.alias("place")))
+    described = let(F.sort_array(placed), lambda ordered: F.transform(ordered, lambda x, i: describe(ordered, x, i)))
+    return F.transform(F.sort_array(described), check)
+
+
+def _matches(line: Column, pattern: str) -> Column:
+    return F.when(line["unusual"], F.regexp_count(line["line"], F.lit(pattern))).otherwise(0)
+
+
+def _fault(line: Column, rules: QualityRules) -> Column:
+    text, words = line["line"], F.size(line["words"])
 
-def _fault(line: Column, words: Column, is_copy: Column, rules: QualityRules) -> Column:
     def exceeds(pattern: str, share: float) -> Column:
-        return F.regexp_count(line, F.lit(pattern)) > F.greatest(words * share, F.lit(1))
+        return _matches(line, pattern) > F.greatest(words * share, F.lit(1))
 
     short = words <= rules.short_line_words
-    sentence = F.when(short, line.rlike(rf"({_SENTENCE_END}|:)\s*$")).otherwise(line.rlike(_SENTENCE_END))
+    sentence = F.when(short, text.rlike(rf"({_SENTENCE_END}|:)\s*$")).otherwise(text.rlike(_SENTENCE_END))
     strewn = exceeds(_SYMBOL, rules.max_symbol_share) | exceeds("[!?]{2,}", rules.max_exclaimed_share)
     return (
-        F.when(exceeds(_MENU_SEPARATOR, rules.max_separator_share) | short & line.rlike(_MENU_LINE), "navigation")
+        F.when(words == 0, None)
+        .when(exceeds(_MENU_SEPARATOR, rules.max_separator_share) | short & text.rlike(_MENU_LINE), "navigation")
         .when(~sentence | strewn, "punctuation")
-        .when(is_copy | short & line.rlike(_BOILERPLATE_PHRASE), "boilerplate")
+        .when(line["is_copy"] | short & text.rlike(_BOILERPLATE_PHRASE), "boilerplate")
     )
 
 
-def _figures(text: Column, words: Column, lines: Column) -> Column:
+def _figures(lines: Column) -> Column:
     def total(counts: Column) -> Column:
         return F.aggregate(counts, F.lit(0), lambda so_far, count: so_far + count)
 
     def lines_with(fault: str) -> Column:
         return F.size(F.filter(lines["fault"], lambda found: found == fault))
 
+    def words_in(some: Column) -> Column:
+        return total(F.transform(some["words"], F.size))
+
     counts = {
-        "n_words": F.size(words),
-        "word_chars": F.length(F.array_join(words, "")),
-        "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
+        "n_words": words_in(lines),
+        "word_chars": F.length(F.concat_ws("", F.flatten(lines["words"]))),
+        "n_symbols": total(lines["symbols"]),
         "n_dup_lines": F.size(F.array_remove(lines["is_copy"], False)),
-        "n_repeat_words": _repeated_words(words),
+        "n_repeat_words": let(F.flatten(lines["words"]), _repeated_words),
         **{f"n_{fault}_lines": lines_with(fault) for fault in ("navigation", "punctuation", "boilerplate")},
     }
     staying = F.filter(lines, lambda line: line["fault"].isNull())
     distinct = F.filter(lines, lambda line: ~line["is_copy"])
     return F.struct(
         *(count.cast("long").alias(name) for name, count in counts.items()),
-        F.coalesce(1 - F.try_divide(total(staying["words"]), total(distinct["words"])), F.lit(0.0)).alias("lost_share"),
+        F.coalesce(1 - F.try_divide(words_in(staying), words_in(distinct)), F.lit(0.0)).alias("lost_share"),
         F.array_join(staying["line"], "\n").alias("clean_text"),
     )
 
@@ -138,18 +149,29 @@ def _with_verdict(figures: Column, rules: QualityRules) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting brings equal runs of three words together, so a text of n words costs n log n."""
+    """Sorting brings equal runs of three words together, so a text of n words costs n log n.
+
+    All runs are sorted as numbers, a hash above their place. Only those with equal hashes are compared as text.
+    """
+
+    def run_at(place: Column) -> list[Column]:
+        return [words[place], words[place + 1], words[place + 2]]
+
+    def spelled_out(number: Column) -> Column:
+        place = number.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *run_at(place)).alias("item"), place.alias("place"))
 
-    def count(ordered: Column, runs: Column) -> Column:
-        def is_repeated(entry: Column, i: Column) -> Column:
-            return (entry["item"] == F.get(runs, i - 1)) | (entry["item"] == F.get(runs, i + 1))
+    starts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    numbers = F.transform(starts, lambda _, place: F.shiftleft(F.hash(*run_at(place)).cast("long"), 32) + place)
+    suspects = F.transform(_having_twins(numbers, lambda number: F.shiftright(number, 32)), spelled_out)
+    places = _having_twins(suspects, lambda run: run["item"])["place"]
+    return F.size(F.array_distinct(F.flatten(F.transform(places, lambda at: F.array(at, at + 1, at + 2)))))
 
-        covered = F.transform(F.filter(ordered, is_repeated)["place"], lambda at: F.array(at, at + 1, at + 2))
-        return F.size(F.array_distinct(F.flatten(covered)))
 
-    sorted_runs = _sorted_with_places(runs_of(words, 3))
-    return let(sorted_runs, lambda ordered: let(ordered["item"], lambda runs: count(ordered, runs)))
+def _having_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose key, the leading part of their order, occurs more than once."""
 
+    def is_twin(ordered: Column, item: Column, i: Column) -> Column:
+        return (key(item) == key(F.get(ordered, i - 1))) | (key(item) == key(F.get(ordered, i + 1)))
 
-def _sorted_with_places(items: Column) -> Column:
-    return F.sort_array(F.transform(items, lambda item, i: F.struct(item.alias("item"), i.alias("place"))))
+    return let(F.sort_array(items), lambda ordered: F.filter(ordered, lambda item, i: is_twin(ordered, item, i)))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from civiclake.operators.joins import match_on
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Spark's regular expressions, white space is the space and the characters 0x09 to 0x0D.
+WORD = r"\S+"
 
 
 def whole_text(column: str = "text") -> Column:
