@@ -1,13 +1,15 @@
-"""Subword ids of whole texts, with each distinct word passed to the tokenizer once."""
+"""Subword ids of whole texts, with each distinct word encoded once."""
 
 import os
 from collections.abc import Sequence
-from itertools import batched, repeat
+from functools import cached_property
+from itertools import repeat
 from operator import itemgetter
 
 import numpy as np
 from tokenizers import Tokenizer
 
+from civiclake.llm.merges import PlainWordBpe
 from civiclake.llm.words import Words, offsets_of, ranges, sums
 
 WORD_BPE = "word_bpe_49k.json"
@@ -15,6 +17,7 @@ WORD_BPE = "word_bpe_49k.json"
 # A task forgets the words it has seen when there are more than this many.
 _REMEMBERED_WORDS = 700_000
 _WORDS_PER_CALL = 200
+_PLAIN_WORDS_PER_CALL = 5_000
 
 
 def tokenizer_file(name: str) -> str:
@@ -40,7 +43,8 @@ class SubwordEncoder:
     """Encodes the batches of one task."""
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._definition = definition
+        self._plain = PlainWordBpe(definition)
         self._forget()
 
     def encode(self, words: Words, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -56,15 +60,25 @@ class SubwordEncoder:
         spellings = words.distinct.to_numpy(zero_copy_only=False)
         slots = np.fromiter(map(self._slots.get, spellings, repeat(-1)), np.int64, len(spellings))
         new = np.flatnonzero(slots < 0)
-        slots[new] = self._learn(spellings[new])
+        is_plain = self._plain.accepts(words.distinct.take(new))
+        for wanted, encode, size in (
+            (new[is_plain], self._plain.encode, _PLAIN_WORDS_PER_CALL),
+            (new[~is_plain], self._encode_together, _WORDS_PER_CALL),
+        ):
+            encoded = [encode(spellings[wanted[first : first + size]]) for first in range(0, len(wanted), size)]
+            slots[wanted] = self._remember(spellings[wanted], encoded)
         starts = self._offsets[slots]
         lengths = (self._offsets[slots + 1] - starts)[words.codes]
         return self._ids[ranges(starts[words.codes], lengths)], lengths
 
-    def _learn(self, spellings: Sequence[str]) -> np.ndarray:
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_str(self._definition)
+
+    def _remember(self, spellings: Sequence[str], encoded: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         slots = range(len(self._slots), len(self._slots) + len(spellings))
         if slots:
-            ids, lengths = zip(*map(self._encode_together, batched(spellings, _WORDS_PER_CALL)))
+            ids, lengths = zip(*encoded)
             self._ids = np.concatenate([self._ids, *ids])
             self._offsets = np.concatenate([self._offsets, self._offsets[-1] + np.cumsum(np.concatenate(lengths))])
             self._slots.update(zip(spellings, slots))
