@@ -3,18 +3,30 @@
 Each window of `length` bytes is owned by one anchor: the start of its seed (a short substring) of
 least priority. The choice depends on the window's bytes alone, so equal windows have their anchors
 at the same offset, and comparing anchored suffixes misses no repeated window.
+
+Suffixes with the same seed have to meet in one task, so a frequent seed, such as part of a line of
+boilerplate, never anchors a window. A window that has no other kind chooses among long seeds instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from civiclake.llm.words import flat_bytes
 
 _LONGEST_SEED = 32
-_FREQUENT_SLOTS = 1 << 20
+# Frequent seeds are flagged in a table of 128 kB to 32 MB. Others that share their slots are avoided with them.
+_LEAST_SLOTS, _MOST_SLOTS = 1 << 20, 1 << 28
 _FREQUENT_FROM = 6
+# With a probe every so many bytes, a seed that occurs 100,000 times goes unflagged once in 400,000.
+_PROBE_STRIDE = 4_096
 _WINDOWS_AT_ONCE = 1 << 16
 
 
@@ -26,36 +38,75 @@ class Anchoring(NamedTuple):
     frequent: np.ndarray
 
     @classmethod
-    def avoiding_frequent_seeds(cls, length: int, sample: np.ndarray) -> Anchoring:
-        """Give the seeds that recur in `sample` the last priority.
-
-        Otherwise a line of boilerplate would gather one suffix from every document that has it. Now
-        it anchors only windows of nothing but frequent seeds, whose copies merge before the shuffle.
-        """
-        seed_length = min(_LONGEST_SEED, 1 << max(length // 8, 1).bit_length() - 1)
+    def avoiding_frequent_seeds(cls, length: int, sample: np.ndarray, corpus_bytes: int = 0) -> Anchoring:
+        """Flag the seeds that recur in `sample`, in a table with room for those of a corpus of this size."""
+        seed_length = min(_LONGEST_SEED, _power_of_two_within(length // 8))
+        slots = min(max(_power_of_two_within(2 * corpus_bytes // _PROBE_STRIDE), _LEAST_SLOTS), _MOST_SLOTS)
         hashes, counts = np.unique(_seed_hashes(sample, seed_length), return_counts=True)
-        frequent = np.zeros(_FREQUENT_SLOTS, bool)
-        frequent[hashes[counts >= _FREQUENT_FROM] & (_FREQUENT_SLOTS - 1)] = True
-        return cls(length, seed_length, np.packbits(frequent))
+        flagged, frequent = hashes[counts >= _FREQUENT_FROM] & (slots - 1), np.zeros(slots // 8, np.uint8)
+        np.bitwise_or.at(frequent, flagged >> 3, (1 << (flagged & 7)).astype(np.uint8))
+        return cls(length, seed_length, frequent)
+
+    def avoiding_crowded_seeds(self, texts: DataFrame) -> Anchoring:
+        """Also flag the seeds that are many in the binary `text` of all rows, however small their share.
 
-    def anchored(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, bytes, bytes]]:
-        """Per anchor: its text's number, its position there, and the bytes of its windows before and from it."""
-        frequent = np.unpackbits(self.frequent)
+        Probes run through every text at a fixed stride, so the bound on a seed's suffixes is the same
+        for a corpus of any size. Only the filled cells of the table are collected.
+        """
+        last = F.length("text") - self.seed_length
+        probed = texts.select("text", (F.rand(1) * _PROBE_STRIDE).cast("int").alias("first"))
+        place = F.explode(F.when(F.col("first") <= last, F.sequence("first", last, F.lit(_PROBE_STRIDE))))
+        seed = F.substring("text", F.col("place") + 1, self.seed_length).alias("seed")
+        crowded = probed.withColumn("place", place).groupBy(seed).count().where(F.col("count") >= _FREQUENT_FROM)
+        slots = crowded.mapInArrow(partial(_slots, self.seed_length, 8 * len(self.frequent)), "slot long")
+        bit = F.expr("shiftleft(1L, int(slot % 64))")
+        filled = slots.groupBy(F.shiftright("slot", 6).alias("cell")).agg(F.bit_or(bit).alias("bits")).toArrow()
+        cells = self.frequent.view("<i8").copy()
+        cells[filled["cell"].to_numpy()] |= filled["bits"].to_numpy()
+        return self._replace(frequent=cells.view(np.uint8))
+
+    @property
+    def long_seed_length(self) -> int:
+        return _power_of_two_within(2 * self.length // 3)
+
+    def anchored(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, bytes, bytes]]:
+        """Per anchor: its text's number, its position, its seed's length, and its windows' bytes before and from it."""
         for base in range(0, len(data) - self.length + 1, _WINDOWS_AT_ONCE):
             chunk = data[base : base + _WINDOWS_AT_ONCE + self.length - 1]
-            hashes = _seed_hashes(chunk, self.seed_length)
-            priorities = (hashes >> 1) | (frequent.take(hashes & (_FREQUENT_SLOTS - 1)).astype(np.uint32) << 31)
-            owners = _sliding_argmin(priorities, self.length - self.seed_length + 1)
+            owners, by_long_seed = self._owners(chunk)
 
             firsts = np.concatenate([[0], np.flatnonzero(owners[1:] != owners[:-1]) + 1])
             anchors = owners[firsts]
             texts = np.searchsorted(offsets, base + anchors, "right") - 1
             starts = np.maximum(firsts, offsets[texts] - base)
             ends = np.minimum(np.append(firsts[1:], len(owners)) + self.length - 1, offsets[texts + 1] - base)
-            table = np.stack([texts, base + anchors - offsets[texts], starts, anchors, ends])
+            seeds = np.where(by_long_seed[firsts], self.long_seed_length, self.seed_length)
+            table = np.stack([texts, base + anchors - offsets[texts], seeds, starts, anchors, ends])
             content = chunk.tobytes()
-            for text, position, start, anchor, end in zip(*table[:, ends - starts >= self.length].tolist()):
-                yield text, position, content[start:anchor], content[anchor:end]
+            for text, position, seed, start, anchor, end in zip(*table[:, ends - starts >= self.length].tolist()):
+                yield text, position, seed, content[start:anchor], content[anchor:end]
+
+    def _owners(self, chunk: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per window, its anchor and whether that starts a long seed."""
+        hashes = _seed_hashes(chunk, self.seed_length)
+        slots = hashes & (8 * len(self.frequent) - 1)
+        flags = (self.frequent.take(slots >> 3) >> (slots & 7)) & 1
+        owners = _sliding_argmin((hashes >> 1) | (flags << 31), self.length - self.seed_length + 1)
+        all_frequent = flags.take(owners).astype(bool)
+        if all_frequent.any():
+            long_hashes = _seed_hashes(chunk, self.long_seed_length)
+            np.copyto(owners, _sliding_argmin(long_hashes, self.length - self.long_seed_length + 1), where=all_frequent)
+        return owners, all_frequent
+
+
+def _slots(seed_length: int, slots: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        hashes = _seed_hashes(flat_bytes(batch["seed"])[0], seed_length)[::seed_length]
+        yield pa.record_batch({"slot": (hashes & (slots - 1)).astype(np.int64)})
+
+
+def _power_of_two_within(limit: int) -> int:
+    return 1 << max(limit, 1).bit_length() - 1
 
 
 def _seed_hashes(data: np.ndarray, length: int) -> np.ndarray:

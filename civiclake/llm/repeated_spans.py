@@ -41,8 +41,9 @@ _EXCHANGED = pa.schema(
 )
 _SPANS = "array<struct<start:int,end:int>>"
 
-# A suffix's origin is the 16 bytes of its row's key and the 4 bytes of its position.
-_KEY_BYTES, _ORIGIN_BYTES = 16, 20
+# A suffix's origin is its row's key, its position, and one byte for the binary logarithm of its seed's length.
+_KEY_BYTES, _POSITION_BYTES = 16, 4
+_ORIGIN_BYTES = _KEY_BYTES + _POSITION_BYTES + 1
 # A suffix, the bytes before it and its origin.
 Anchored = tuple[bytes, bytes, bytes]
 # A row's key, and the start and end of repeated bytes.
@@ -93,12 +94,12 @@ def _spans_by_row(documents: DataFrame, length: int, sort_buffer_bytes: int) ->
     if length < 1:
         raise ValueError("length must be positive")
     texts = documents.select(row_key().alias("key"), whole_text().cast("binary").alias("text"))
-    layout = _Layout.sampled(texts, length)
+    layout = _Layout.of(texts, length)
     exchanged = texts.mapInArrow(
         partial(_sort_runs, layout, sort_buffer_bytes), "range int, run binary, key binary, start int, end int"
     )
     covered = exchanged.repartitionById(layout.ranges, "range").mapInArrow(
-        partial(_merge_range, layout.anchoring), "key binary, start int, end int"
+        partial(_merge_range, length), "key binary, start int, end int"
     )
 
     in_text = Window.partitionBy("key").orderBy("start", "end")
@@ -115,7 +116,7 @@ def _spans_by_row(documents: DataFrame, length: int, sort_buffer_bytes: int) ->
 
 
 class _Layout(NamedTuple):
-    """How suffixes are chosen and dealt out. It comes from a bounded sample, which affects balance only."""
+    """How suffixes are chosen and dealt out. It affects the balance of the tasks, never what they find."""
 
     anchoring: Anchoring
     splitters: list[bytes]
@@ -123,18 +124,18 @@ class _Layout(NamedTuple):
     hashed_parts: int
 
     @classmethod
-    def sampled(cls, texts: DataFrame, length: int) -> _Layout:
+    def of(cls, texts: DataFrame, length: int) -> _Layout:
         rows, size = texts.count(), F.length("text")
         start = F.pmod(F.xxhash64("text"), F.greatest(size - _SAMPLE_TEXT_BYTES + 1, F.lit(1))).cast("int")
         drawn = texts.select("text").sample(min(1.0, _SAMPLE_TEXTS / max(rows, 1)), seed=1)
         sample = drawn.select(F.substring("text", start + 1, _SAMPLE_TEXT_BYTES), size).collect()
         data, offsets = flat_bytes(pa.array([excerpt for excerpt, _ in sample], pa.binary()))
-        anchoring = Anchoring.avoiding_frequent_seeds(length, data)
+        text_bytes = rows * sum(size for _, size in sample) // max(len(sample), 1)
+        anchoring = Anchoring.avoiding_frequent_seeds(length, data, text_bytes).avoiding_crowded_seeds(texts)
 
-        text_bytes = rows * sum(size for _, size in sample) / max(len(sample), 1)
         configured = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         wanted = max(configured, math.ceil(text_bytes / _TEXT_BYTES_PER_RANGE))
-        seeds = sorted({suffix[: anchoring.seed_length] for *_, suffix in anchoring.anchored(data, offsets)})
+        seeds = sorted({suffix[:seed_length] for *_, seed_length, _, suffix in anchoring.anchored(data, offsets)})
         parts = min(wanted, _MAX_SPLITTERS + 1, max(len(seeds), 1))
         return cls(anchoring, [seeds[len(seeds) * i // parts] for i in range(1, parts)], math.ceil(wanted / parts))
 
@@ -153,8 +154,8 @@ def _sort_runs(layout: _Layout, buffer_bytes: int, batches: Iterator[pa.RecordBa
     known: set[Span] = set()
     for batch in batches:
         keys = batch["key"].to_pylist()
-        for text, position, before, suffix in layout.anchoring.anchored(*flat_bytes(batch["text"])):
-            origin = keys[text] + position.to_bytes(_ORIGIN_BYTES - _KEY_BYTES)
+        for text, position, seed_length, before, suffix in layout.anchoring.anchored(*flat_bytes(batch["text"])):
+            origin = keys[text] + position.to_bytes(_POSITION_BYTES) + (seed_length.bit_length() - 1).to_bytes()
             first = origins.setdefault((suffix, before), origin)
             if first is not origin:
                 known.update(_span(copy, len(before), len(suffix)) for copy in (first, origin))
@@ -168,7 +169,7 @@ def _outgoing(layout: _Layout, origins: dict[tuple[bytes, bytes], bytes], known:
     """One row per run and one per known span."""
     by_range = defaultdict(list)
     ordered = sorted(((*sides, origin) for sides, origin in origins.items()), key=itemgetter(0))
-    for seed, same_seed in groupby(ordered, lambda entry: entry[0][: layout.anchoring.seed_length]):
+    for seed, same_seed in groupby(ordered, lambda entry: entry[0][: _seed_length(entry[2])]):
         entries = list(same_seed)
         by_range[layout.range_of(seed)] += _without_contained(entries, known) if len(entries) > 1 else entries
     runs = [
@@ -198,28 +199,28 @@ def _without_contained(entries: list[Anchored], known: set[Span]) -> list[Anchor
     return sorted(kept)
 
 
-def _merge_range(anchoring: Anchoring, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_range(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pass the known spans on, and add those that the merge of the runs shows."""
     runs = []
     for batch in batches:
         runs += [read_run(run) for run in batch["run"].drop_null().to_pylist()]
         yield batch.select(["key", "start", "end"]).drop_null()
-    for spans in batched(_repeats(merge_runs(runs), anchoring), 50_000):
+    for spans in batched(_repeats(merge_runs(runs), length), 50_000):
         keys, starts, ends = zip(*spans)
         yield pa.record_batch({"key": keys, "start": pa.array(starts, pa.int32()), "end": pa.array(ends, pa.int32())})
 
 
-def _repeats(entries: Iterable[Entry], anchoring: Anchoring) -> Iterator[Span]:
+def _repeats(entries: Iterable[Entry], length: int) -> Iterator[Span]:
     """The repeated bytes around sorted suffixes. Only the distinct suffixes of one seed are held at a time."""
     origins: dict[tuple[bytes, bytes], bytes] = {}
     prefixes: list[int] = []
-    for shared, suffix, payload in chain(entries, [(0, b"", b"")]):
-        if shared < anchoring.seed_length:
+    for shared, suffix, payload in chain(entries, [(0, b"", bytes(_ORIGIN_BYTES))]):
+        origin, before = payload[:_ORIGIN_BYTES], payload[_ORIGIN_BYTES:]
+        if shared < _seed_length(origin):
             if len(origins) > 1:
-                reaches = _reaches(prefixes[1:], [before[::-1] for _, before in origins], anchoring.length)
+                reaches = _reaches(prefixes[1:], [earlier[::-1] for _, earlier in origins], length)
                 yield from (_span(origin, *reach) for origin, reach in zip(origins.values(), reaches) if reach)
             origins, prefixes = {}, []
-        origin, before = payload[:_ORIGIN_BYTES], payload[_ORIGIN_BYTES:]
         first = origins.setdefault((suffix, before), origin)
         if first is origin:
             prefixes.append(shared)
@@ -252,8 +253,12 @@ def _reaches(prefixes: list[int], backwards: list[bytes], length: int) -> list[t
     return reaches
 
 
+def _seed_length(origin: bytes) -> int:
+    return 1 << origin[-1]
+
+
 def _span(origin: bytes, before: int, after: int) -> Span:
-    position = int.from_bytes(origin[_KEY_BYTES:])
+    position = int.from_bytes(origin[_KEY_BYTES:-1])
     return origin[:_KEY_BYTES], position - before, position + after
 
 

@@ -4,12 +4,14 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from civiclake.llm import queries, repeated_spans, suffix_runs
+from civiclake.llm import anchors, queries, repeated_spans, suffix_runs
 from civiclake.llm.anchors import Anchoring
 from civiclake.llm.repeated_spans import mark_repeats, remove_repeats
 from civiclake.llm.suffix_runs import front_code, merge_runs, read_run
@@ -35,6 +37,18 @@ def marked(table, length, **options):
     return Counter((row.doc_id, tuple(map(tuple, row.repeated_spans)), bytes(row.kept_bytes)) for row in found)
 
 
+def largest_group(anchoring, texts):
+    """The most distinct suffixes that share a seed."""
+    found = anchoring.anchored(*flat_bytes(pa.array(texts)))
+    distinct = {(suffix[:seed_length], before, suffix) for *_, seed_length, before, suffix in found}
+    return max(Counter(seed for seed, *_ in distinct).values())
+
+
+def shuffled_boilerplate(count):
+    rng, lines = random.Random(5), [prose(f"stock line {n}", 7) for n in range(8)]
+    return ["\n".join(rng.choices(lines, k=14)) for _ in range(count)]
+
+
 def as_runs(lists):
     return [read_run(front_code((string, b"of " + string) for string in sorted(strings))) for strings in lists]
 
@@ -108,6 +122,29 @@ def test_a_line_in_every_text_does_not_gather_their_suffixes():
     assert max(seeds.values()) < 10
 
 
+def test_a_line_that_the_sample_misses_does_not_gather_suffixes(spark, monkeypatch):
+    monkeypatch.setattr(repeated_spans, "_SAMPLE_TEXTS", 0)
+    monkeypatch.setattr(anchors, "_PROBE_STRIDE", 16)
+    texts = [f"{prose(n, 80)}\n{prose('boilerplate', 45)}\n{prose(n + 1000, 80)}" for n in range(500)]
+    table = documents(spark, enumerate(texts)).select(F.col("text").cast("binary"))
+    assert largest_group(Anchoring.avoiding_frequent_seeds(400, np.zeros(0, np.uint8)), texts) > 100
+    assert largest_group(repeated_spans._Layout.of(table, 400).anchoring, texts) < 100
+
+
+def test_texts_of_nothing_but_stock_lines_are_spread_over_long_seeds():
+    texts = shuffled_boilerplate(4000)
+    anchoring = Anchoring.avoiding_frequent_seeds(400, flat_bytes(pa.array(texts))[0])
+    assert largest_group(anchoring, texts) < 20
+
+
+@pytest.mark.parametrize("length", [200, 400])
+def test_spans_equal_brute_force_where_long_and_short_seeds_meet(spark, monkeypatch, length):
+    monkeypatch.setattr(anchors, "_PROBE_STRIDE", 16)
+    stock = shuffled_boilerplate(600)
+    rows = [(n, f"{text}{prose(n % 200, n % 3 * 30)}{stock[n // 2][n % 90 :]}") for n, text in enumerate(stock)]
+    assert marked(documents(spark, rows), length, sort_buffer_bytes=200_000) == Counter(brute_force(rows, length))
+
+
 def test_odd_rows_and_clashing_columns(spark):
     table = with_clashing_columns(documents(spark, odd_rows()))
     assert marked(table, 400) == Counter(brute_force(odd_rows(), 400))
