@@ -5,7 +5,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civiclake.functions.clock import day_of
+from civiclake.operators.ranking import largest_first
 from civiclake.reports import addresses, maps, volumes
+from civiclake.reports.filters import with_values
 from civiclake.storage.journal import Journal
 from civiclake.storage.paths import unique_name
 from civiclake.storage.scratch import materialize
@@ -26,33 +29,44 @@ _COLUMNS_SHOWN = (
 
 def overview_panels(requests: DataFrame) -> DataFrame:
     """The panels total, boroughs, types and agencies, as rows of panel, label, detail, count and days."""
-    return _stack(
-        _panel("total", requests.groupBy().count()),
-        _panel("boroughs", volumes.borough_counts(requests), label="borough"),
-        _panel("types", volumes.top_complaint_types(requests), label="complaint_type"),
-        _panel("agencies", volumes.top_agencies(requests), label="agency_name"),
-    )
+    return _overview(*_count_by_each(requests, ["borough"], ["complaint_type"], ["agency_name"]))
 
 
 def all_panels(requests: DataFrame, zip_code: str | None) -> DataFrame:
-    """The overview plus top_type, zips, zip_detail, repeats, heatmap (its number of points) and daily."""
-    located = F.count_if(F.isnotnull("latitude") & F.isnotnull("longitude"))
-    repeats = addresses.repeat_addresses(requests)
+    """The overview plus top_type, zips, zip_detail, repeats, heatmap (its number of points) and daily.
+
+    One pass over the requests counts for all panels but repeats, which takes a second.
+    """
+    derived = {
+        "date": day_of("created_date"),
+        "in_zip": F.col("incident_zip") == (zip_code or None),
+        "located": F.isnotnull("latitude") & F.isnotnull("longitude"),
+    }
+    places, types, agencies, days = _count_by_each(
+        requests.withColumns(derived),
+        ["borough", "incident_zip"],
+        ["complaint_type", "in_zip", "located"],
+        ["agency_name"],
+        ["date", "status"],
+    )
+    zips = volumes.label_top_zips(with_values(places, "incident_zip", "borough"))
+    zip_types = _ranked(types.where("in_zip"), "complaint_type").limit(volumes.TOP_TYPES_OF_ZIP)
+    points = _total(types.where("located")).select(F.least("count", F.lit(maps.HEATMAP_POINTS)).alias("count"))
     return _stack(
-        overview_panels(requests),
-        _panel("top_type", volumes.top_complaint_types(requests, 1), label="complaint_type"),
-        _panel("zips", volumes.top_zips_labeled(requests), label="incident_zip", detail="primary_borough"),
-        _panel("zip_detail", volumes.zip_top_complaints(requests, zip_code), label="complaint_type"),
+        _overview(places, types, agencies),
+        _panel("top_type", _ranked(types, "complaint_type").limit(1), label="complaint_type"),
+        _panel("zips", zips, label="incident_zip", detail="primary_borough"),
+        _panel("zip_detail", zip_types, label="complaint_type"),
         _panel(
             "repeats",
-            repeats,
+            addresses.repeat_addresses(requests),
             label="incident_address",
             detail="complaint_type",
             count="complaint_count",
             days="days_with_complaints",
         ),
-        _panel("heatmap", requests.agg(F.least(located, F.lit(maps.HEATMAP_POINTS)).alias("count"))),
-        _panel("daily", volumes.daily_status_counts(requests), label="date", detail="status"),
+        _panel("heatmap", points),
+        _panel("daily", days, label="date", detail="status"),
     )
 
 
@@ -85,6 +99,33 @@ class PublishedDashboard:
         return self._spark.read.parquet(f"{self._folder}/{entry['refresh']}/{part}")
 
 
+def _count_by_each(requests: DataFrame, *breakdowns: list[str]) -> list[DataFrame]:
+    """The `count` of requests by each list of columns, from a single pass. No column may be in two lists."""
+    columns = [column for breakdown in breakdowns for column in breakdown]
+    which = F.coalesce(*(F.when(F.grouping(breakdown[0]) == 0, n) for n, breakdown in enumerate(breakdowns)))
+    counts = requests.groupingSets(breakdowns, *columns).agg(which.alias("breakdown"), F.count("*").alias("count"))
+    counts = materialize(counts, "panel-counts")
+    return [counts.where(F.col("breakdown") == n).select(*breakdown, "count") for n, breakdown in enumerate(breakdowns)]
+
+
+def _overview(places: DataFrame, types: DataFrame, agencies: DataFrame) -> DataFrame:
+    named_agencies = _ranked(with_values(agencies, "agency_name"), "agency_name")
+    return _stack(
+        _panel("total", _total(types)),
+        _panel("boroughs", _ranked(with_values(places, "borough"), "borough"), label="borough"),
+        _panel("types", _ranked(types, "complaint_type").limit(volumes.TOP_TYPES), label="complaint_type"),
+        _panel("agencies", named_agencies.limit(volumes.TOP_AGENCIES), label="agency_name"),
+    )
+
+
+def _total(counts: DataFrame) -> DataFrame:
+    return counts.agg(F.zeroifnull(F.sum("count")).alias("count"))
+
+
+def _ranked(counts: DataFrame, label: str) -> DataFrame:
+    return counts.groupBy(label).agg(F.sum("count").alias("count")).orderBy(*largest_first("count", label))
+
+
 def _panel(name: str, report: DataFrame, count: str = "count", **sources: str) -> DataFrame:
     """A report under the shared panel columns; those without a source are null."""
     values = {column: F.col(source) for column, source in {**sources, "count": count}.items()}

@@ -9,6 +9,12 @@ from civiclake.reports.filters import with_values
 
 NO_TYPE = "N/A"
 
+# How many entries the dashboard's lists show.
+TOP_TYPES = 15
+TOP_AGENCIES = 10
+TOP_ZIPS = 15
+TOP_TYPES_OF_ZIP = 10
+
 
 def headline() -> list[Column]:
     """Aggregates over counts per complaint type: total, top_complaint_type and top_count."""
@@ -24,12 +30,12 @@ def key_metrics(requests: DataFrame) -> DataFrame:
     return requests.groupBy("complaint_type").count().agg(*headline())
 
 
-def top_complaint_types(requests: DataFrame, k: int = 15) -> DataFrame:
+def top_complaint_types(requests: DataFrame, k: int = TOP_TYPES) -> DataFrame:
     """The commonest complaint types; null counts as one."""
     return ranked_counts(requests, "complaint_type").limit(k)
 
 
-def top_agencies(requests: DataFrame, k: int = 10) -> DataFrame:
+def top_agencies(requests: DataFrame, k: int = TOP_AGENCIES) -> DataFrame:
     """The busiest agencies, with their share of the `k` agencies' requests, as a pie chart shows them."""
     top = ranked_counts(with_values(requests, "agency_name"), "agency_name").limit(k)
     return top.withColumn("share", F.col("count") / top.agg(F.sum("count")).scalar())
@@ -45,14 +51,19 @@ def status_counts(requests: DataFrame) -> DataFrame:
     return ranked_counts(requests, "status")
 
 
-def top_zips(requests: DataFrame, k: int = 15) -> DataFrame:
+def top_zips(requests: DataFrame, k: int = TOP_ZIPS) -> DataFrame:
     """The busiest ZIP codes, whether or not their requests name a borough."""
     return ranked_counts(with_values(requests, "incident_zip"), "incident_zip").limit(k)
 
 
-def top_zips_labeled(requests: DataFrame, k: int = 15) -> DataFrame:
+def top_zips_labeled(requests: DataFrame, k: int = TOP_ZIPS) -> DataFrame:
     """The busiest ZIP codes among requests that name a borough, labeled like "10001 (MANHATTAN)"."""
-    zips = _zip_borough_pairs(requests).groupBy("incident_zip")
+    return label_top_zips(_zip_borough_pairs(requests), k)
+
+
+def label_top_zips(pairs: DataFrame, k: int = TOP_ZIPS) -> DataFrame:
+    """`top_zips_labeled` from the `count` of each pair of ZIP code and borough."""
+    zips = pairs.groupBy("incident_zip")
     totals = zips.agg(F.sum("count").alias("count"), commonest("borough").alias("primary_borough"))
     label = F.format_string("%s (%s)", "incident_zip", "primary_borough")
     return totals.withColumn("zip_borough", label).orderBy(*largest_first("count", "incident_zip")).limit(k)
@@ -66,12 +77,12 @@ def zip_borough_counts(requests: DataFrame) -> DataFrame:
     )
 
 
-def zip_top_complaints(requests: DataFrame, zip_code: str | None, k: int = 10) -> DataFrame:
+def zip_top_complaints(requests: DataFrame, zip_code: str | None, k: int = TOP_TYPES_OF_ZIP) -> DataFrame:
     """The commonest complaint types of one ZIP code, as typed. A blank one gives no rows."""
     return top_complaint_types(requests.where(F.col("incident_zip") == (zip_code or None)), k)
 
 
-def top_complaints_per_zip(requests: DataFrame, k: int = 10) -> DataFrame:
+def top_complaints_per_zip(requests: DataFrame, k: int = TOP_TYPES_OF_ZIP) -> DataFrame:
     """Every ZIP code's commonest complaint types, with their rank and their share of the ZIP's requests."""
     counts = with_values(requests, "incident_zip").groupBy("incident_zip", "complaint_type").count()
     totals = counts.groupBy("incident_zip").agg(F.sum("count").alias("total"))

@@ -9,10 +9,10 @@ completes it. A page that was fetched again counts once.
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.functions.strict_json import parse_array, parse_object
+from civiclake.functions.strict_json import array_objects, parse_array, parse_object
 from civiclake.operators.joins import salted_join
 from civiclake.sources.records import array_records
 from civiclake.storage.scratch import materialize
@@ -33,10 +33,15 @@ def judge_pages(calls: DataFrame) -> DataFrame:
 
     Bodies are reduced to their number of elements before anything is shuffled.
     """
+    elements = F.when(F.col("http_status") == OK, F.array_size(parse_array(F.col("body"))))
+    return _judge(calls.withColumn("elements", elements))
+
+
+def _judge(calls: DataFrame) -> DataFrame:
+    """`judge_pages` for calls with their number of `elements`, which is null unless the response is good."""
     busy = F.col("http_status").eqNullSafe(BUSY)
     answers = (F.col("attempt") <= MAX_ATTEMPTS) & ~busy
-    elements = F.when(F.col("http_status") == OK, F.array_size(parse_array(F.col("body")))).alias("elements")
-    answer = F.when(answers, F.struct("requested_at", "response_id", "page_limit", elements))
+    answer = F.when(answers, F.struct("requested_at", "response_id", "page_limit", "elements"))
     pages = materialize(
         calls.select("fetch_id", "page_offset", busy.alias("busy"), answer.alias("answer"))
         .groupBy("fetch_id", "page_offset")
@@ -72,20 +77,31 @@ def fetch_outcomes(pages: DataFrame) -> DataFrame:
 
 def fetched_records(calls: DataFrame, pages: DataFrame) -> DataFrame:
     """One row per JSON object on the pages that were read. A failed fetch gives none."""
-    used = pages.where(F.col("was_read") & (F.col("outcome") != "failed")).select("response_id")
-    bodies = calls.join(used, "response_id", "left_semi")
-    return array_records(bodies.select("fetch_id", "page_offset", "body"))
+    return array_records(_used(calls, pages).select("fetch_id", "page_offset", "body"))
 
 
 def read_fetches(calls: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The records of all fetches, with `fields` as unparsed text. Warns of fetches that failed.
 
     A failed fetch has no rows, just like an empty one; `fetch_outcomes` lists which is which.
+    Bodies are read once and never shuffled: only the wanted fields are kept while the pages are judged.
     """
-    pages = judge_pages(calls)
+
+    def wanted(payload: Column) -> Column:
+        return F.when(payload.isNotNull(), F.struct(parse_object(payload, fields).alias("record")))
+
+    items = F.when(F.col("http_status") == OK, F.transform(array_objects(F.col("body")), wanted))
+    parsed = materialize(calls.withColumn("items", items).drop("body"), "parsed-calls")
+    pages = _judge(parsed.withColumn("elements", F.array_size("items")))
     failures = pages.where(F.col("outcome") == "failed")
     failed, first = failures.agg(F.count_distinct("fetch_id"), F.min("fetch_id")).first()
     if failed:
         log.warning("%d fetches failed and give no records; the first is fetch %d", failed, first)
-    records = fetched_records(calls, pages).withColumn("record", parse_object(F.col("payload"), fields))
-    return records.select("fetch_id", "page_offset", "item_no", *(f"record.{name}" for name in fields))
+    listed = _used(parsed, pages).select("fetch_id", "page_offset", F.posexplode("items").alias("item_no", "item"))
+    records = listed.where(F.col("item").isNotNull())
+    return records.select("fetch_id", "page_offset", "item_no", *(f"item.record.{name}" for name in fields))
+
+
+def _used(calls: DataFrame, pages: DataFrame) -> DataFrame:
+    answers = pages.where(F.col("was_read") & (F.col("outcome") != "failed")).select("response_id")
+    return calls.join(answers, "response_id", "left_semi")

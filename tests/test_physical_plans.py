@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from civiclake.operators.joins import match_on
 from civiclake.plans.registry import PLANS
+from civiclake.reports.dashboard import all_panels
 from civiclake.reports.filters import RequestFilter
 from civiclake.sources import tables
 from civiclake.sources.records import normalize
@@ -36,6 +37,17 @@ def test_a_payload_is_parsed_once_however_it_is_filtered(spark, sample_dir, caps
     assert plan_of(rows, capsys).count("from_json") == 1
 
 
+def test_only_the_repeats_panel_reads_the_requests_again(spark, sample_dir, capsys):
+    plan = plan_of(all_panels(tables.requests(spark, sample_dir), "10001"), capsys)
+    scans = re.findall("ReadSchema: .*", plan)
+    assert ["incident_address" in scan for scan in scans if "breakdown" not in scan] == [True]
+
+
+def test_judged_pages_give_their_records_without_the_bodies(spark, sample_dir, capsys):
+    plan = plan_of(PLANS["paged_feed_read"].run(spark, sample_dir), capsys)
+    assert "body" not in plan and "from_json" not in plan
+
+
 def test_a_hot_key_is_split_when_joined_to_its_own_total(spark, configure, capsys):
     configure(
         {
