@@ -1,7 +1,7 @@
 """Groups of near copies: fast similarity sketches, banding, exact verification and connected components.
 
 Equal texts become one node first. Nodes that agree in a band form a bucket, and the buckets with the
-same least node, their pivot, form a neighborhood. Tasks compare full shingle sets within a
+same most central node, their pivot, form a neighborhood. Tasks compare full shingle sets within a
 neighborhood and emit a spanning forest, never all pairs. A neighborhood too large for one task is cut
 into blocks; what its blocks leave unconnected is compared across blocks afterwards.
 """
@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclake.llm.rows import row_key, whole_text
@@ -126,12 +126,19 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity, bloc
 
 
 def _neighborhoods(nodes: DataFrame) -> DataFrame:
-    """Distinct (pivot, node). Two nodes that agree in a band have a pivot in common."""
+    """Distinct (pivot, node). Two nodes that agree in a band have a pivot in common.
+
+    A bucket's pivot is the member that agrees with others most often over all of its bands. Among edited
+    copies that is the original, which links them all even if no two of them are similar enough.
+    """
     banded = nodes.select("node", F.explode("bands").alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("members"))
+    buckets = banded.groupBy("bucket").agg(F.count("*").alias("members"))
     shared = materialize(buckets.where(F.col("members") > 1), "buckets")
-    met = HotKeys.counted(shared, ["bucket"], "members").join(banded, shared, ["bucket"], spread="node")
-    return met.select("pivot", "node").distinct()
+    hot = HotKeys.counted(shared, ["bucket"], "members")
+    agreements = F.sum(F.col("members") - 1).over(Window.partitionBy("node")).alias("agreements")
+    met = materialize(hot.join(banded, shared, ["bucket"], spread="node").select("bucket", "node", agreements), "bands")
+    pivots = met.groupBy("bucket").agg(F.max(F.struct("agreements", "node"))["node"].alias("pivot"))
+    return hot.join(met, pivots, ["bucket"], spread="node").select("pivot", "node").distinct()
 
 
 def _tiles_across_blocks(

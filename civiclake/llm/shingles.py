@@ -64,24 +64,24 @@ def spanning_links(
 ) -> Iterator[tuple[int, int]]:
     """Pairs of classes that connect whatever sets of at least `threshold` similarity connect.
 
-    Sets of one class are already known to be connected. The search spreads from set to set and
-    measures only those that it has not reached, so a crowd of near copies costs a single pass.
+    Sets of one class are already known to be connected. The search spreads from set to set and ends
+    once it has reached all, so a crowd of near copies costs a single pass.
     """
     sizes = np.diff(offsets)
     uses = np.bincount(numbers)
     # A set with too many shingles of its own is similar to no other.
     waiting = np.flatnonzero(sums(uses[numbers] > 1, offsets) * threshold.denominator >= sizes * threshold.numerator)
-    marked = np.zeros(len(uses), bool)
+    if len(waiting) < 2:
+        return
+    departures = _Departures(numbers, sizes, uses)
     reached: list[int] = []
     while len(waiting):
         if reached:
             current = reached.pop()
-            own = numbers[offsets[current] : offsets[current + 1]]
-            marked[own] = True
-            common = sums(marked[waiting_numbers], waiting_offsets)
-            marked[own] = False
-            union = sizes[waiting] + sizes[current] - common
-            linked = np.unique(classes[waiting[common * threshold.denominator >= union * threshold.numerator]])
+            apart, total = departures.distances(current)[waiting], sizes[waiting] + sizes[current]
+            # Twice the intersection against twice the union.
+            similar = (total - apart) * threshold.denominator >= (total + apart) * threshold.numerator
+            linked = np.unique(classes[waiting[similar]])
             yield from ((int(classes[current]), other) for other in linked.tolist())
         else:
             linked = classes[waiting[:1]]
@@ -89,8 +89,33 @@ def spanning_links(
             joins = np.isin(classes[waiting], linked)
             reached += waiting[joins].tolist()
             waiting = waiting[~joins]
-            waiting_numbers = numbers[ranges(offsets[waiting], sizes[waiting])]
-            waiting_offsets = offsets_of(sizes[waiting])
+
+
+class _Departures:
+    """An inverted index of where each set departs from the majority: usual shingles it lacks, and others it has.
+
+    Two sets differ in exactly the departures that only one of them makes. So the text that a crowd has in
+    common is never compared, and measuring a member costs what its edits cost.
+    """
+
+    def __init__(self, numbers: np.ndarray, sizes: np.ndarray, uses: np.ndarray):
+        owners, is_usual = np.repeat(np.arange(len(sizes)), sizes), 2 * uses > len(sizes)
+        usual, conforms = np.flatnonzero(is_usual), is_usual[numbers]
+        # Most of this table is filled, so it has fewer than two cells per shingle of the input.
+        lacks = np.ones((len(sizes), len(usual)), bool)
+        lacks[owners[conforms], (np.cumsum(is_usual) - 1)[numbers[conforms]]] = False
+        lacking, lacked = np.nonzero(lacks)
+        sets, shingles = np.append(owners[~conforms], lacking), np.append(numbers[~conforms], usual[lacked])
+
+        self._per_set, self._per_shingle = np.bincount(sets, minlength=len(sizes)), np.bincount(shingles)
+        self._set_offsets, self._shingle_offsets = offsets_of(self._per_set), offsets_of(self._per_shingle)
+        self._shingles, self._sets = shingles[np.argsort(sets, kind="stable")], sets[np.argsort(shingles)]
+
+    def distances(self, one: int) -> np.ndarray:
+        """For every set, the size of its symmetric difference with this one."""
+        own = self._shingles[self._set_offsets[one] : self._set_offsets[one + 1]]
+        alike = self._sets[ranges(self._shingle_offsets[own], self._per_shingle[own])]
+        return self._per_set + len(own) - 2 * np.bincount(alike, minlength=len(self._per_set))
 
 
 def _shingle_columns(values: np.ndarray, words: Words, width: int) -> tuple[Iterator[np.ndarray], np.ndarray]:

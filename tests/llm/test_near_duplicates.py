@@ -1,14 +1,17 @@
 import random
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from civiclake.llm import queries
+from civiclake.llm import near_duplicates, queries
 from civiclake.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
-from civiclake.llm.shingles import fast_sketches
-from civiclake.llm.words import mix
+from civiclake.llm.shingles import fast_sketches, spanning_links
+from civiclake.llm.words import mix, offsets_of
 from civiclake.operators import joins
 from tests.llm.corpus import documents, lower_ascii, odd_rows, prose, sample_rows, split_words, with_clashing_columns
 
@@ -32,6 +35,14 @@ def edited(text, places, mark):
     return " ".join(f"{mark}-{n}" if n in places else word for n, word in enumerate(text.split()))
 
 
+def expecting_no_texts(step):
+    def checked(texts, *others):
+        assert texts.isEmpty()
+        return step(texts, *others)
+
+    return checked
+
+
 @pytest.mark.parametrize("size", [3, 30, 3000])
 def test_sketches_fill_and_concentrate_around_the_similarity(size):
     trials, third = 200, size // 3
@@ -57,6 +68,36 @@ def test_crowds_chains_and_shared_passages_equal_brute_force(spark, monkeypatch,
     assert Counter(near_duplicate_groups(documents(spark, rows), STRICT, block_shingles).collect()) == brute_force(rows)
 
 
+def test_copies_that_only_their_original_links_need_no_pass_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_linkable", expecting_no_texts(near_duplicates._linkable))
+    rng, original = random.Random(2), prose("original", 400)
+    texts = [edited(original, rng.sample(range(2, 398, 3), 9), n) for n in range(300)]
+    texts.insert(170, original)
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)), STRICT, block_shingles=8_000)
+    assert Counter(row.component_id for row in groups.collect()) == {0: 301}
+
+
+@given(st.lists(st.sets(st.integers(0, 7), min_size=1), min_size=1, max_size=9), st.integers(4, 10))
+@settings(deadline=None, max_examples=400, database=None)
+def test_spanning_links_are_a_forest_of_the_similar_pairs(sets, tenths):
+    def is_similar(a, b):
+        return 10 * len(sets[a] & sets[b]) >= tenths * len(sets[a] | sets[b])
+
+    def groups(pairs):
+        labels = list(range(len(sets)))
+        for pair in pairs:
+            low, high = sorted(labels[n] for n in pair)
+            labels = [low if label == high else label for label in labels]
+        return labels
+
+    numbers, offsets = np.concatenate([sorted(own) for own in sets]), offsets_of([len(own) for own in sets])
+    links = list(spanning_links(numbers, offsets, np.arange(len(sets)), Fraction(tenths, 10)))
+    expected = groups(pair for pair in combinations(range(len(sets)), 2) if is_similar(*pair))
+    assert all(is_similar(*link) for link in links)
+    assert groups(links) == expected
+    assert len(links) == len(sets) - len(set(expected))
+
+
 def test_the_threshold_is_inclusive_and_short_texts_are_one_shingle(spark):
     words = [f"w{n}" for n in range(300)]
     texts = [" ".join(words[a:b]) for a, b in ((0, 102), (0, 87), (150, 252), (150, 236))]
