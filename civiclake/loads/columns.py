@@ -15,8 +15,8 @@ from civiclake.storage.scratch import materialize
 def backfill_columns(table: RequestTable, records: DataFrame, names: Sequence[str]) -> None:
     """Add text columns, and fill each from the latest record of a row's key that has the field as a JSON string.
 
-    Only the months in which a value changes are rewritten. Loads and upserts leave added columns null
-    in the rows they write, so run this again after them.
+    Only the months in which a value changes are rewritten. Upserts keep added columns current; loads
+    leave them null in the rows they append, so run this again after those.
     """
     table.add_columns(names)
     latest, stored = materialize(_latest_texts(records, names), "field-values"), table.read()
@@ -31,18 +31,27 @@ def backfill_columns(table: RequestTable, records: DataFrame, names: Sequence[st
         table.replace_months(touched, arranged_by_month(matched(stored.where(in_months(touched))).withColumns(filled)))
 
 
-def _latest_texts(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Per unique_key with any of the fields, their latest texts as the struct `_latest`."""
+def sent_texts(names: Sequence[str]) -> Column:
+    """An array with each named field of `payload`, null where that is not a JSON string."""
+    if not names:
+        return F.array().cast("array<string>")
+    return F.transform(F.array(_parsed(names)), lambda fields: F.array(*(_text(fields[name]) for name in names)))[0]
+
+
+def _parsed(names: Sequence[str]) -> Column:
+    # Read as text, a number or an object could not be told from a string; a variant knows its type.
+    return parse_struct(F.col("payload"), ", ".join(["unique_key string", *(f"`{name}` variant" for name in names)]))
 
-    def text(name: str) -> Column:
-        # Read as text, a number or an object could not be told from a string; a variant knows its type.
-        value = F.col("fields")[name]
-        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
-    members = ", ".join(["unique_key string", *(f"`{name}` variant" for name in names)])
-    parsed = records.withColumn("fields", F.explode(F.array(parse_struct(F.col("payload"), members))))
+def _text(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def _latest_texts(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per unique_key with any of the fields, their latest texts as the struct `_latest`."""
+    parsed = records.withColumn("fields", F.explode(F.array(_parsed(names))))
     order = F.struct(*PUBLICATION_ORDER).alias("_order")
-    texts = parsed.select("fields.unique_key", order, *(text(name).alias(name) for name in names))
+    texts = parsed.select("fields.unique_key", order, *(_text(F.col("fields")[name]).alias(name) for name in names))
     latest = (F.max_by(name, F.when(F.col(name).isNotNull(), F.col("_order"))).alias(name) for name in names)
     telling = texts.dropna(subset="unique_key").dropna("all", subset=list(names))
     return telling.groupBy("unique_key").agg(F.struct(*latest).alias("_latest"))

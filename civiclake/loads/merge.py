@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.clock import instant
+from civiclake.loads.columns import sent_texts
 from civiclake.loads.lake import Lake
 from civiclake.operators.joins import salted_join
 from civiclake.operators.ranking import first_per_key
@@ -90,33 +91,44 @@ def upsert_latest(table: RequestTable, records: DataFrame) -> None:
     """Replace all stored rows of each key in the feed by its latest dated version, or insert it.
 
     Only the months in which something changes are rewritten, so a repeated upsert writes nothing.
+    An added column takes the version's field if that is a JSON string, and else keeps its stored value.
     """
-    updates = materialize(normalize(latest_dated_records(records)).select(*COLUMNS), "updates")
+    added = table.added_columns()
+    versions = normalize(latest_dated_records(records).withColumn("added", sent_texts(added)))
+    updates = materialize(versions.select(*COLUMNS, "added"), "updates")
     stored, extent = table.open().read(), _Extent.of(updates)
-    changes = materialize(_changes(stored, updates, extent), "changes")
+    changes = materialize(_changes(stored, updates, extent, added), "changes")
     touched = months_of(changes.select(F.inline("months")))
     if not touched:
         return
 
-    rows, keys, updates = stored.where(in_months(touched)), changes.select("unique_key"), changes.drop("months")
+    rows, keys = stored.where(in_months(touched)), changes.select("unique_key")
+    updates = changes.select(*COLUMNS, *(F.col("added")[place].alias(name) for place, name in enumerate(added)))
     if extent.is_small:
         # The rows that stay are read month by month, and so need no shuffle.
         kept = rows.join(F.broadcast(keys), "unique_key", "left_anti")
-        merged = kept.unionByName(arranged_by_month(updates), allowMissingColumns=True)
+        merged = kept.unionByName(arranged_by_month(updates))
     else:
         kept = salted_join(rows, keys, ["unique_key"], spread="_metadata.row_index", how="left_anti")
-        merged = arranged_by_month(kept.unionByName(updates, allowMissingColumns=True))
+        merged = arranged_by_month(kept.unionByName(updates))
     table.replace_months(touched, merged)
 
 
-def _changes(stored: DataFrame, updates: DataFrame, extent: _Extent) -> DataFrame:
+def _changes(stored: DataFrame, updates: DataFrame, extent: _Extent, added: Sequence[str]) -> DataFrame:
     """The updates whose key is not stored as exactly one equal row, with the `months` that lose or gain a row."""
     digest = F.sha2(F.to_json(F.struct(*COLUMNS), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}), 256)
     month = F.struct(*PARTITION_COLUMNS)
     copies = _possible_copies(stored, updates, extent).groupBy("unique_key")
-    known = copies.agg(F.when(F.count("*") == 1, F.max(digest)).alias("sole"), F.collect_set(month).alias("months"))
-    changed = updates.join(known, "unique_key", "left").where(~digest.eqNullSafe(F.col("sole")))
-    return changed.select(*COLUMNS, F.coalesce(F.array_append("months", month), F.array(month)).alias("months"))
+    known = copies.agg(
+        F.when(F.count("*") == 1, F.max(digest)).alias("sole"),
+        F.collect_set(month).alias("months"),
+        F.array(*map(F.max, added)).cast("array<string>").alias("held"),
+    )
+    filled = F.transform("added", lambda sent, place: F.coalesce(sent, F.get("held", place)))
+    matched = updates.join(known, "unique_key", "left").withColumn("added", filled)
+    changed = matched.where(~digest.eqNullSafe(F.col("sole")) | (F.col("added") != F.col("held")))
+    months = F.coalesce(F.array_append("months", month), F.array(month))
+    return changed.select(*COLUMNS, "added", months.alias("months"))
 
 
 def _keyless_content() -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.strict_json import array_objects
+from civiclake.loads.columns import backfill_columns
 from civiclake.loads.lake import Lake
 from civiclake.loads.merge import append_missing, first_arrivals
 from civiclake.operators.joins import salted_join
@@ -73,6 +74,7 @@ def replay_archive(lake: Lake, target: RequestTable) -> ReplayReport:
 
     The runs are not repeated one by one. A request's row is that of its last upsert or, without one,
     that of the first run to bring it; checked loads add all of theirs that no later upsert replaced.
+    Columns that were added to the lake's table are added too, and filled from the same records.
     """
     if not target.open().read().isEmpty():
         raise ValueError(f"{target.name} already has rows; replay into a new lake")
@@ -84,7 +86,9 @@ def replay_archive(lake: Lake, target: RequestTable) -> ReplayReport:
     upserts = rows.where(is_upsert).groupBy("unique_key").agg(F.max("run_no").alias("replaced_in"))
     checked = salted_join(rows.where(is_checked), upserts, ["unique_key"], "_metadata.row_index", "left")
     surviving = checked.where(F.col("run_no") > F.zeroifnull("replaced_in")).drop("replaced_in")
-    target.append(winners.unionByName(surviving))
+    target.append(winners.unionByName(surviving).select(*COLUMNS))
+    if added := lake.table.added_columns():
+        backfill_columns(target, taken_records(lake), added)
 
     skipped = lake.archive.read().select("batch").distinct().subtract(lake.runs.read().select("batch"))
     report = ReplayReport(sorted(row.batch for row in skipped.collect()))

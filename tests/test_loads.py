@@ -236,6 +236,24 @@ def test_added_columns_take_the_latest_string_and_outlast_later_writes(spark, la
         lake.table.add_columns(["status"])
 
 
+def test_upserts_keep_added_columns_current_and_a_replay_restores_them(spark, lake, tmp_path):
+    names = ["channel", "corner"]
+    lake.table.add_columns(names)
+    earlier = [payload("a", channel="PHONE", corner="Elm"), payload("b", channel="APP")]
+    later = [payload("a", status="Closed", channel=5), payload("b", channel="WEB"), payload("c", corner="")]
+    records = published(earlier + later)
+    for some in (records[:2], records[2:]):
+        merge.upsert_into_lake(lake, frame(spark, "feed_records", some), NOW)
+    files = data_files(lake.root)
+    merge.upsert_latest(lake.table, frame(spark, "feed_records", records))
+    assert data_files(lake.root) == files
+
+    copy = Lake(spark, str(tmp_path / "copy"), scratch_database_name()).table
+    replay_archive(lake, copy)
+    expected = [("a", "PHONE", "Elm"), ("b", "WEB", None), ("c", None, "")]
+    assert values(lake.table.read(), "unique_key", *names) == values(copy.read(), "unique_key", *names) == expected
+
+
 def test_checked_load_puts_each_record_in_the_table_or_the_quarantine(spark, lake, caplog):
     # The first payload is cut off on purpose.
     rejected = ['{"unique_key": "1', None, payload("undated", None)]
