@@ -1,9 +1,10 @@
 """A small causal self-attention language model in NumPy.
 
 One attention layer with a residual connection reads token and position embeddings. The softmax is
-factored by frequency classes (Mikolov et al., ICASSP 2011): the network predicts the next token's
-class, and corpus counts give the token's share of its class. Probabilities sum to one over the whole
-vocabulary, and the untrained network is the unigram model.
+factored by classes (Goodman, ICASSP 2001): the network predicts the next token's class, and corpus
+counts give the token's share of its class. That share ignores the context, so a class holds tokens that
+follow the same tokens. Probabilities sum to one over the whole vocabulary, and the untrained network is
+the unigram model.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ _LOGIT_CAP = np.float32(30)
 _FIRST_STEP_TOKENS = 200
 _STEP_GROWTH = 100
 _TOKENS_PER_STEP = 3_000
+_CLUSTERING_PASSES = 20
+_PAIR_SMOOTHING = 0.1
 
 
 class ModelShape(NamedTuple):
@@ -45,18 +48,22 @@ class AttentionModel(NamedTuple):
     weights: Weights
 
     @classmethod
-    def untrained(cls, token_counts: np.ndarray, start_id: int, shape: ModelShape = ModelShape()) -> AttentionModel:
+    def untrained(
+        cls,
+        token_counts: np.ndarray,
+        start_id: int,
+        shape: ModelShape = ModelShape(),
+        pair_counts: np.ndarray | None = None,
+    ) -> AttentionModel:
+        """Classes are learned from `pair_counts` (see `count_pairs`). Without them, rows are dealt out in turn."""
         if not 0 < shape.stride <= shape.context:
             raise ValueError("the stride must be positive and no longer than the context")
         shares = (token_counts + 1) / (token_counts + 1).sum()
-        order = np.argsort(-shares, kind="stable")
-        ranks = np.argsort(order)
-        more_frequent = (np.cumsum(shares[order]) - shares[order])[ranks]
-        classes = np.unique((more_frequent * shape.classes).astype(int), return_inverse=True)[1]
+        rows, row_classes = embedding_rows(token_counts, shape), np.arange(shape.embeddings) % shape.classes
+        if pair_counts is not None:
+            row_classes = _regrouped(row_classes, pair_counts.reshape(shape.embeddings, -1))
+        classes = np.unique(row_classes[rows], return_inverse=True)[1]
         class_shares = np.bincount(classes, shares)
-        # Frequent tokens have an embedding of their own; the others share the second half of the table.
-        own = shape.embeddings // 2
-        rows = np.where(ranks < own, ranks, own + ranks % own)
 
         normal = np.random.RandomState(0).standard_normal
         weights = {
@@ -105,9 +112,7 @@ class AttentionModel(NamedTuple):
         return self._replace(weights=shaped)
 
     def _inputs(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        previous = np.roll(ids, 1)
-        previous[offsets[:-1]] = self.start_id
-        return self.rows[previous]
+        return self.rows[_previous(ids, offsets, self.start_id)]
 
     def _attend(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
         """Masked attention over a batch of windows. The last array is the hidden state; the others serve training.
@@ -175,6 +180,18 @@ class RmsProp:
             self._weights[name] -= self._rate * gradient / np.sqrt(squares)
 
 
+def embedding_rows(token_counts: np.ndarray, shape: ModelShape) -> np.ndarray:
+    """Each token id's row. Frequent tokens have one of their own; the others share the second half of the table."""
+    ranks, own = np.argsort(np.argsort(-token_counts, kind="stable")), shape.embeddings // 2
+    return np.where(ranks < own, ranks, own + ranks % own)
+
+
+def count_pairs(ids: np.ndarray, offsets: np.ndarray, start_id: int, rows: np.ndarray, shape: ModelShape) -> np.ndarray:
+    """A flattened square table of how often a token of one embedding row comes after one of another."""
+    cells = rows[ids] * shape.embeddings + rows[_previous(ids, offsets, start_id)]
+    return np.bincount(cells, minlength=shape.embeddings**2)
+
+
 def context_windows(offsets: np.ndarray, context: int, stride: int) -> tuple[np.ndarray, np.ndarray]:
     """Per window, the places of its tokens and which of them it scores. Each token is scored in exactly one."""
     overlap = context - stride
@@ -186,6 +203,20 @@ def context_windows(offsets: np.ndarray, context: int, stride: int) -> tuple[np.
     return np.minimum(places, ends - 1), scored
 
 
+def _previous(ids: np.ndarray, offsets: np.ndarray, start_id: int) -> np.ndarray:
+    previous = np.roll(ids, 1)
+    previous[offsets[:-1]] = start_id
+    return previous
+
+
+def _regrouped(classes: np.ndarray, predecessors: np.ndarray) -> np.ndarray:
+    """Move each row, again and again, to the class under which its counts of `predecessors` are likeliest."""
+    for _ in range(_CLUSTERING_PASSES):
+        totals = (classes == np.arange(classes.max() + 1)[:, None]) @ predecessors + _PAIR_SMOOTHING
+        classes = (predecessors @ np.log(totals / totals.sum(axis=1, keepdims=True)).T).argmax(axis=1)
+    return classes
+
+
 def _cells(classes: np.ndarray) -> np.ndarray:
     """Where each token's class lies in a flattened table of odds."""
     return classes * len(classes) + np.arange(len(classes))

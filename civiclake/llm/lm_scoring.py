@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.llm.attention import AttentionModel, ModelShape, RmsProp
+from civiclake.llm.attention import AttentionModel, ModelShape, RmsProp, count_pairs, embedding_rows
 from civiclake.llm.rows import whole_text
 from civiclake.llm.subwords import SubwordEncoder, read_word_tokenizer
 from civiclake.llm.word_counts import HEAD_WORDS, WordCounts, with_ends
@@ -29,6 +29,7 @@ from civiclake.storage.scratch import materialize
 _TURN_BOUNDS = (0, 1, 4, 16)
 _LEARNING_RATES = (0.02, 0.01, 0.004)
 _SLICE_BYTES = 1 << 20
+_VECTOR = "place int, value double"
 
 
 def score_documents(
@@ -85,12 +86,14 @@ def score_documents(
 
 
 def _train(encoded: DataFrame, end_id: int, shape: ModelShape) -> AttentionModel:
-    """Only totals per token id and per weight are collected, however many tasks there are."""
-    tallies = encoded.select("ids").mapInArrow(partial(_count_ids, end_id), "vector array<double>")
-    model = AttentionModel.untrained(_vector_sum(tallies, end_id + 1), end_id, shape)
+    """Only totals per token id, pair of embedding rows and weight are collected, however many tasks there are."""
+    ids = encoded.select("ids")
+    token_counts = _vector_sum(ids.mapInArrow(partial(_count_ids, end_id), _VECTOR), end_id + 1)
+    pairs = ids.mapInArrow(partial(_count_pairs, end_id, embedding_rows(token_counts, shape), shape), _VECTOR)
+    model = AttentionModel.untrained(token_counts, end_id, shape, _vector_sum(pairs, shape.embeddings**2))
     for (first, end), rate in zip(pairwise(_TURN_BOUNDS), _LEARNING_RATES):
         share = encoded.where(F.col("lot").between(first, end - 1)).select("ids")
-        reached = share.mapInArrow(partial(_descend, model, rate), "vector array<double>")
+        reached = share.mapInArrow(partial(_descend, model, rate), _VECTOR)
         totals = _vector_sum(reached, len(model.flat_weights()) + 1)
         if totals[-1]:
             model = model.with_flat_weights(totals[:-1] / totals[-1])
@@ -98,8 +101,8 @@ def _train(encoded: DataFrame, end_id: int, shape: ModelShape) -> AttentionModel
 
 
 def _vector_sum(vectors: DataFrame, size: int) -> np.ndarray:
-    totals = vectors.select(F.posexplode("vector")).groupBy("pos").agg(F.sum("col").alias("total")).toArrow()
-    return np.bincount(totals["pos"].to_numpy(), totals["total"].to_numpy(), size)
+    totals = vectors.groupBy("place").agg(F.sum("value").alias("total")).toArrow()
+    return np.bincount(totals["place"].to_numpy(), totals["total"].to_numpy(), size)
 
 
 def _encode(
@@ -129,7 +132,16 @@ def _count_ids(end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     counts = np.zeros(end_id + 1)
     for batch in in_slices(batches, "ids"):
         counts += np.bincount(_stored_ids(batch, end_id)[0], minlength=end_id + 1)
-    yield _vector_row(counts)
+    yield _vector_rows(counts)
+
+
+def _count_pairs(
+    end_id: int, rows: np.ndarray, shape: ModelShape, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(shape.embeddings**2)
+    for batch in in_slices(batches, "ids"):
+        counts += count_pairs(*_stored_ids(batch, end_id), end_id, rows, shape)
+    yield _vector_rows(counts)
 
 
 def _descend(start: AttentionModel, rate: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +153,7 @@ def _descend(start: AttentionModel, rate: float, batches: Iterator[pa.RecordBatc
         for gradients in model.training_steps(ids, offsets, tokens):
             optimizer.step(gradients)
         tokens += len(ids)
-    yield _vector_row(tokens * np.append(model.flat_weights().astype(np.float64), 1))
+    yield _vector_rows(tokens * np.append(model.flat_weights().astype(np.float64), 1))
 
 
 def _score(model: AttentionModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,5 +170,6 @@ def _stored_ids(batch: pa.RecordBatch, end_id: int) -> tuple[np.ndarray, np.ndar
     return ids.astype(np.int64), offsets // ids.itemsize
 
 
-def _vector_row(vector: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"vector": list_array(vector, np.array([0, len(vector)]))})
+def _vector_rows(vector: np.ndarray) -> pa.RecordBatch:
+    places = np.flatnonzero(vector)
+    return pa.record_batch({"place": places.astype(np.int32), "value": vector[places]})

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civiclake.llm import queries
-from civiclake.llm.attention import AttentionModel, ModelShape, RmsProp, context_windows
+from civiclake.llm.attention import AttentionModel, ModelShape, RmsProp, context_windows, count_pairs, embedding_rows
 from civiclake.llm.lm_scoring import score_documents
 from civiclake.llm.subwords import read_word_tokenizer
 from civiclake.llm.words import offsets_of
@@ -74,6 +74,18 @@ def test_gradients_equal_finite_differences():
             assert gradients[name][place] == pytest.approx(slope, abs=1e-3)
 
 
+def test_tokens_that_follow_the_same_tokens_share_a_class():
+    rng, shape = np.random.RandomState(5), ModelShape(classes=2, embeddings=16)
+    # Texts alternate between one of the tokens 0 to 2 and one of 3 to 5.
+    turns = rng.choice([0, 1, 2], 4_000, p=[0.7, 0.2, 0.1]), rng.choice([3, 4, 5], 4_000, p=[0.4, 0.32, 0.28])
+    ids = np.column_stack(turns).reshape(-1)
+    counts = np.bincount(ids, minlength=7)
+    pairs = count_pairs(ids, np.arange(0, 8_001, 20), 6, embedding_rows(counts, shape), shape)
+    classes = AttentionModel.untrained(counts, 6, shape, pairs).classes
+    assert pairs.sum() == len(ids)
+    assert classes[0] == classes[1] == classes[2] != classes[3] == classes[4] == classes[5]
+
+
 def test_attention_learns_to_copy_from_three_tokens_back():
     texts = np.tile(np.random.RandomState(3).randint(0, 8, (60_000, 3)), 2)
     model = AttentionModel.untrained(np.ones(9), 8, ModelShape(context=6, stride=6))
@@ -118,4 +130,4 @@ def test_the_sample_model_beats_subword_counts_on_held_out_documents(spark, samp
     total = counts.total() + tokenizer.get_vocab_size() + 1
     unigram = sum(math.log10((counts[token] + 1) / total) for row in found if row.held_out for token in ids[row.doc_id])
     assert all(row.n_subwords == len(ids[row.doc_id]) for row in found)
-    assert sum(row.score for row in found if row.held_out) > 0.98 * unigram
+    assert sum(row.score for row in found if row.held_out) > 0.9 * unigram
