@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from civiclake.functions.clock import instant
 from civiclake.loads.columns import sent_texts
 from civiclake.loads.lake import Lake
-from civiclake.operators.joins import salted_join
+from civiclake.operators.key_filter import KeyFilter
 from civiclake.operators.ranking import first_per_key
 from civiclake.schema import COLUMNS, PARTITION_COLUMNS
+from civiclake.session import temporary_settings
 from civiclake.sources.published_feed import latest_versions
 from civiclake.sources.records import drop_undated, normalize, readable_records
 from civiclake.storage.request_table import Month, RequestTable, arranged_by_month, in_months, months_of
@@ -24,6 +25,9 @@ from civiclake.storage.scratch import materialize
 BROADCAST_KEY_BYTES = 32 * 1024 * 1024
 _BYTES_PER_ENTRY = 32
 
+# With a file open per month, a task need not sort, and so spill, the rows that it only copies.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 @dataclass(frozen=True)
 class _Extent:
@@ -97,38 +101,57 @@ def upsert_latest(table: RequestTable, records: DataFrame) -> None:
     versions = normalize(latest_dated_records(records).withColumn("added", sent_texts(added)))
     updates = materialize(versions.select(*COLUMNS, "added"), "updates")
     stored, extent = table.open().read(), _Extent.of(updates)
-    changes = materialize(_changes(stored, updates, extent, added), "changes")
-    touched = months_of(changes.select(F.inline("months")))
+    copies = _possible_copies(stored, updates, extent)
+    key_filter = None if extent.is_small else KeyFilter.of(updates, "unique_key")
+    known = _stored_per_key(key_filter.passed(copies) if key_filter else copies, added)
+    touched = _changed_months(updates, known)
     if not touched:
         return
 
-    rows, keys = stored.where(in_months(touched)), changes.select("unique_key")
-    updates = changes.select(*COLUMNS, *(F.col("added")[place].alias(name) for place, name in enumerate(added)))
-    if extent.is_small:
-        # The rows that stay are read month by month, and so need no shuffle.
-        kept = rows.join(F.broadcast(keys), "unique_key", "left_anti")
-        merged = kept.unionByName(arranged_by_month(updates))
+    # In a month that is rewritten anyway, an update that changes nothing takes the place of its equal.
+    rows, incoming = stored.where(in_months(touched)), updates.where(in_months(touched))
+    if added:
+        incoming = _matched(incoming, known)
+    incoming = incoming.select(*COLUMNS, *(F.col("added")[place].alias(name) for place, name in enumerate(added)))
+    # The rows that stay are read month by month, and so need no shuffle.
+    if key_filter:
+        kept = key_filter.rejected(rows)
+        incoming = incoming.unionByName(key_filter.strangers(rows, spread="_metadata.row_index"))
     else:
-        kept = salted_join(rows, keys, ["unique_key"], spread="_metadata.row_index", how="left_anti")
-        merged = arranged_by_month(kept.unionByName(updates))
-    table.replace_months(touched, merged)
-
-
-def _changes(stored: DataFrame, updates: DataFrame, extent: _Extent, added: Sequence[str]) -> DataFrame:
-    """The updates whose key is not stored as exactly one equal row, with the `months` that lose or gain a row."""
-    digest = F.sha2(F.to_json(F.struct(*COLUMNS), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}), 256)
-    month = F.struct(*PARTITION_COLUMNS)
-    copies = _possible_copies(stored, updates, extent).groupBy("unique_key")
-    known = copies.agg(
-        F.when(F.count("*") == 1, F.max(digest)).alias("sole"),
-        F.collect_set(month).alias("months"),
+        kept = rows.join(F.broadcast(updates.select("unique_key")), "unique_key", "left_anti")
+    with temporary_settings(table.spark, _UNSORTED_WRITE):
+        table.replace_months(touched, kept.unionByName(arranged_by_month(incoming)))
+
+
+def _digests(rows: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """Rows cut down to what comparing them takes: unique_key, `_digest`, `_folder` and the `carried` columns."""
+    text = F.to_json(F.struct(*COLUMNS), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+    digest, folder = F.unhex(F.sha2(text, 256)), F.struct(*PARTITION_COLUMNS)
+    return rows.select("unique_key", digest.alias("_digest"), folder.alias("_folder"), *carried)
+
+
+def _stored_per_key(copies: DataFrame, added: Sequence[str]) -> DataFrame:
+    """Per key: the digest of its `sole` row if it has just one, its `months`, and the values `held` in `added`."""
+    by_key = _digests(copies, added).groupBy("unique_key")
+    return by_key.agg(
+        F.when(F.count("*") == 1, F.max("_digest")).alias("sole"),
+        F.collect_set("_folder").alias("months"),
         F.array(*map(F.max, added)).cast("array<string>").alias("held"),
     )
+
+
+def _matched(updates: DataFrame, known: DataFrame) -> DataFrame:
+    """Each update beside what is stored under its key, with the gaps in `added` filled from there."""
     filled = F.transform("added", lambda sent, place: F.coalesce(sent, F.get("held", place)))
-    matched = updates.join(known, "unique_key", "left").withColumn("added", filled)
-    changed = matched.where(~digest.eqNullSafe(F.col("sole")) | (F.col("added") != F.col("held")))
-    months = F.coalesce(F.array_append("months", month), F.array(month))
-    return changed.select(*COLUMNS, "added", months.alias("months"))
+    return updates.join(known, "unique_key", "left").withColumn("added", filled)
+
+
+def _changed_months(updates: DataFrame, known: DataFrame) -> list[Month]:
+    """The months that lose or gain a row by the updates whose key is not stored as exactly one equal row."""
+    matched = _matched(_digests(updates, ["added"]), known)
+    changed = matched.where(~F.col("_digest").eqNullSafe(F.col("sole")) | (F.col("added") != F.col("held")))
+    months = F.coalesce(F.array_append("months", F.col("_folder")), F.array("_folder"))
+    return months_of(changed.select(F.inline(months)))
 
 
 def _keyless_content() -> Column:

@@ -16,7 +16,7 @@ from civiclake.loads.rebuild import RebuildReport, count_differences, rebuild_fr
 from civiclake.loads.retention import expire_array_files
 from civiclake.loads.summary import DailySummary
 from civiclake.loads.validated import load_with_checks
-from civiclake.operators import joins
+from civiclake.operators import joins, key_filter
 from civiclake.plans import sql_parts
 from civiclake.plans.loads import scheduled_load_runs
 from civiclake.plans.settings import scratch_database_name, scratch_lake
@@ -217,6 +217,37 @@ def test_upsert_sees_equal_copies_and_a_change_of_a_microsecond(spark, lake):
     assert values(lake.table.read(), "unique_key", "created_date") == expected
 
 
+def test_upsert_does_not_shuffle_the_rows_that_stay(spark, lake, either_join, monkeypatch):
+    lake.table.append(frame(spark, "requests", [stored(str(n)) for n in range(2000)]))
+    arranged, arrange = [], merge.arranged_by_month
+
+    def counting(rows):
+        arranged.append(rows.count())
+        return arrange(rows)
+
+    monkeypatch.setattr(merge, "arranged_by_month", counting)
+    versions = [payload(str(n), status="Closed") for n in range(0, 2000, 20)]
+    merge.upsert_latest(lake.table, frame(spark, "feed_records", published(versions)))
+    expected = sorted((str(n), "Open" if n % 20 else "Closed") for n in range(2000))
+    assert values(lake.table.read(), "unique_key", "status") == expected
+    assert 100 <= sum(arranged) < 110
+
+
+def test_upsert_stays_exact_with_an_overfull_key_filter(spark, lake, monkeypatch, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(merge, "BROADCAST_KEY_BYTES", 0)
+    monkeypatch.setattr(key_filter, "MAX_CELLS", 1)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1)
+    lake.table.add_columns(["channel"])
+    existing = frame(spark, "requests", [stored(key) for key in (None, *map(str, range(300)))] * 2)
+    lake.table.append(existing.selectExpr("*", "'APP' AS channel"))
+    versions = [payload(str(n), "2025-07-01") for n in range(0, 302, 2)]
+    merge.upsert_latest(lake.table, frame(spark, "feed_records", published(versions)))
+    moved, spared = [(str(n), "07", "APP") for n in range(0, 300, 2)], [(str(n), "06", "APP") for n in range(1, 300, 2)]
+    expected = sorted([*moved, *spared * 2, ("300", "07", None)]) + [(None, "06", "APP")] * 2
+    assert values(lake.table.read(), "unique_key", "month", "channel") == expected
+
+
 def test_added_columns_take_the_latest_string_and_outlast_later_writes(spark, lake):
     lake.table.append(frame(spark, "requests", [stored("a"), stored("a"), stored(None), stored("b", "2025-01-01")]))
     versions = [payload("a", channel="PHONE", corner="Elm"), payload("a", channel=""), payload(None, channel="APP")]
