@@ -14,7 +14,7 @@ from civiclake.llm.near_duplicates import Similarity, near_duplicate_groups
 from civiclake.llm.packing import pack_documents
 from civiclake.llm.quality_classifier import fit_quality_model, score_quality
 from civiclake.llm.quality_rules import clean_lines
-from civiclake.llm.repeated_spans import mark_repeats
+from civiclake.llm.repeated_spans import Passages, mark_repeats
 from civiclake.llm.rows import whole_text
 from civiclake.llm.token_counts import UnigramVocabulary, count_tokens
 from civiclake.sources.tables import location, spread_over_cores
@@ -31,14 +31,21 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, what is left without the bytes covered by a repeated 400-byte string."""
+    """Per document, what is left without the bytes covered by a repeated 400-byte string.
+
+    Fifty words often take fewer bytes than that, so the repeated passages of at least 50 words are reported too.
+    """
     size = F.octet_length(whole_text()).cast("long")
-    return mark_repeats(read_documents(spark, data_dir), length=400).select(
+    passage_bytes = F.aggregate("repeated_passages", F.lit(0), lambda total, span: total + (span.end - span.start))
+    marked = mark_repeats(read_documents(spark, data_dir), length=400, passages=Passages(length=200, min_words=50))
+    return marked.select(
         "doc_id",
         size.alias("n_bytes"),
         (size - F.length("kept_bytes")).alias("n_removed"),
         F.size("repeated_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        (F.size("repeated_passages") > 0).alias("has_repeated_passage"),
+        passage_bytes.cast("long").alias("n_passage_bytes"),
     )
 
 

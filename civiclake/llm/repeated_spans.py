@@ -26,6 +26,9 @@ from civiclake.llm.anchors import Anchoring
 from civiclake.llm.rows import attach, let, row_key, whole_text, words_of
 from civiclake.llm.suffix_runs import Entry, common_prefix, front_code, merge_runs, read_run
 from civiclake.llm.words import flat_bytes
+from civiclake.operators.key_filter import KeyFilter
+from civiclake.session import temporary_settings
+from civiclake.storage.scratch import materialize
 
 # A map task sends off what it has sorted once that takes about this much memory.
 SORT_BUFFER_BYTES = 64 << 20
@@ -36,6 +39,9 @@ _SAMPLE_TEXT_BYTES = 3_000
 _MAX_SPLITTERS = 255
 _CONTAINERS_TRIED = 16
 
+# Of two searches in a row, the first gives its disk space back before the second starts.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _EXCHANGED = pa.schema(
     {"range": pa.int32(), "run": pa.binary(), "key": pa.binary(), "start": pa.int32(), "end": pa.int32()}
 )
@@ -50,13 +56,28 @@ Anchored = tuple[bytes, bytes, bytes]
 Span = tuple[bytes, int, int]
 
 
-def mark_repeats(documents: DataFrame, length: int = 400, sort_buffer_bytes: int = SORT_BUFFER_BYTES) -> DataFrame:
+class Passages(NamedTuple):
+    """A repeated passage is a run of at least `min_words` words, covered by repeated strings of `length` bytes."""
+
+    length: int
+    min_words: int
+
+
+def mark_repeats(
+    documents: DataFrame,
+    length: int = 400,
+    sort_buffer_bytes: int = SORT_BUFFER_BYTES,
+    passages: Passages | None = None,
+) -> DataFrame:
     """Find every UTF-8 byte covered by a string of `length` bytes that also starts anywhere else.
 
     Adds `repeated_spans`, the maximal runs of such bytes as (start, end) with the end excluded, and
     `kept_bytes`, all other bytes in order. They replace input columns of those names. Matches may
     overlap or lie in one text but never cross texts, and every occurrence is marked.
 
+    Many short words can repeat and still not fill `length` bytes. With `passages`, whose length must not
+    be greater, `repeated_passages` is added too: the spans that `remove_repeats` would cut by that rule.
+
     Each input row gives one row. Null and short texts have no spans, and long ones are read whole.
     A repeated row is a copy like any other. Ids may be null or reused.
     """
@@ -64,8 +85,15 @@ def mark_repeats(documents: DataFrame, length: int = 400, sort_buffer_bytes: int
     def columns(finding: Column) -> dict[str, Column]:
         spans = F.coalesce(finding["spans"], F.array().cast(_SPANS))
         kept = let(whole_text().cast("binary"), lambda data: _without(data, spans))
-        return {"repeated_spans": spans, "kept_bytes": kept.cast("binary")}
-
+        marks = {"repeated_spans": spans, "kept_bytes": kept.cast("binary")}
+        if passages:
+            shorter = F.coalesce(finding["shorter"], F.array().cast(_SPANS))
+            wordy = let(whole_text().cast("binary"), lambda data: _wordy(data, shorter, passages.min_words))
+            marks["repeated_passages"] = wordy
+        return marks
+
+    if passages:
+        return attach(documents, _spans_at_two_lengths(documents, length, passages.length, sort_buffer_bytes), columns)
     return attach(documents, _spans_by_row(documents, length, sort_buffer_bytes), columns)
 
 
@@ -77,10 +105,7 @@ def remove_repeats(documents: DataFrame, length: int = 400, min_words: int = 0)
     """
 
     def cut(data: Column, spans: Column) -> Column:
-        whole = F.transform(spans, lambda span: _whole_characters(data, span))
-        filled = F.filter(whole, lambda span: span["start"] < span["end"])
-        wordy = F.filter(filled, lambda span: F.size(words_of(_part(data, span["start"], span["end"]))) >= min_words)
-        return let(wordy, lambda chosen: _without(data, chosen))
+        return let(_wordy(data, spans, min_words), lambda chosen: _without(data, chosen))
 
     def columns(finding: Column) -> dict[str, Column]:
         shortened = let(F.col("text").cast("binary"), lambda data: cut(data, finding["spans"]))
@@ -89,6 +114,21 @@ def remove_repeats(documents: DataFrame, length: int = 400, min_words: int = 0)
     return attach(documents, _spans_by_row(documents, length, SORT_BUFFER_BYTES), columns)
 
 
+def _spans_at_two_lengths(documents: DataFrame, length: int, shorter: int, sort_buffer_bytes: int) -> DataFrame:
+    """Per row key with repeats of the `shorter` length, those spans, and its `spans` at `length` or null.
+
+    Every occurrence of a long repeat holds a short one, so the second search needs only the texts that the first found.
+    """
+    if shorter > length:
+        raise ValueError("the length of passages must not be greater than length")
+    with temporary_settings(documents.sparkSession, _FREE_SHUFFLE_FILES):
+        found = materialize(_spans_by_row(documents, shorter, sort_buffer_bytes), "short-repeats")
+    # Behind a generator the key is computed once, not for every bit that the filter looks at.
+    keyed = documents.select("doc_id", "text", F.explode_outer(F.array(row_key())).alias("key"))
+    longer = _spans_by_row(KeyFilter.of(found, "key").passed(keyed), length, sort_buffer_bytes)
+    return found.withColumnRenamed("spans", "shorter").join(longer, "key", "left")
+
+
 def _spans_by_row(documents: DataFrame, length: int, sort_buffer_bytes: int) -> DataFrame:
     """Per row key with repeats, its maximal `spans` in order."""
     if length < 1:
@@ -272,6 +312,13 @@ def _without(data: Column, spans: Column) -> Column:
     return F.array_join(F.zip_with(starts, ends, lambda start, end: _part(data, start, end)), "")
 
 
+def _wordy(data: Column, spans: Column, min_words: int) -> Column:
+    """The spans that, shrunk to whole characters, have at least `min_words` words."""
+    whole = F.transform(spans, lambda span: _whole_characters(data, span))
+    filled = F.filter(whole, lambda span: span["start"] < span["end"])
+    return F.filter(filled, lambda span: F.size(words_of(_part(data, span["start"], span["end"]))) >= min_words)
+
+
 def _whole_characters(data: Column, span: Column) -> Column:
     """The span, shrunk until neither end lies inside a character."""
 

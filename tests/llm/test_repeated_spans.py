@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from civiclake.llm import anchors, queries, repeated_spans, suffix_runs
 from civiclake.llm.anchors import Anchoring
-from civiclake.llm.repeated_spans import mark_repeats, remove_repeats
+from civiclake.llm.repeated_spans import Passages, mark_repeats, remove_repeats
 from civiclake.llm.suffix_runs import front_code, merge_runs, read_run
 from civiclake.llm.words import flat_bytes
 from tests.llm.corpus import documents, odd_rows, prose, sample_rows, with_clashing_columns
@@ -32,6 +32,13 @@ def brute_force(rows, length):
         yield doc_id, spans, bytes(byte for byte, mark in zip(data, covered) if not mark)
 
 
+def passage_sizes(rows):
+    """Per row, the bytes of each run of repeated 200-byte strings that has at least 50 words."""
+    for (_, text), (_, spans, _) in zip(rows, brute_force(rows, 200)):
+        runs = [text.encode()[start:end].decode(errors="ignore").encode() for start, end in spans]
+        yield tuple(len(run) for run in runs if len(run.split()) >= 50)
+
+
 def marked(table, length, **options):
     found = mark_repeats(table, length, **options).collect()
     return Counter((row.doc_id, tuple(map(tuple, row.repeated_spans)), bytes(row.kept_bytes)) for row in found)
@@ -168,5 +175,23 @@ def test_digests_of_the_sample(spark, small_dir):
     sizes = {doc_id: len(text.encode()) for doc_id, text in rows}
     assert sorted(queries.repeated_passages(spark, small_dir).collect()) == sorted(
         (doc_id, sizes[doc_id], sizes[doc_id] - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, spans, kept in brute_force(rows, 400)
+        + (bool(passages), sum(passages))
+        for (doc_id, spans, kept), passages in zip(brute_force(rows, 400), passage_sizes(rows))
     )
+
+
+def test_a_passage_of_short_words_is_reported_though_too_short_to_remove(spark, tmp_path):
+    short, few, long = (" ".join(f"{tag}{n:03d}" for n in range(words)) for tag, words in zip("abc", (51, 49, 90)))
+    texts = [f"{edge}{passage}{edge}" for passage in (short, few, long) for edge in "<>"]
+    documents(spark, enumerate([*texts, None])).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.repeated_passages(spark, str(tmp_path)).collect()
+    expected = [(0, True, 254)] * 2 + [(0, False, 0)] * 2 + [(449, True, 449)] * 2 + [(0, False, 0)]
+    assert [(row.n_removed, row.has_repeated_passage, row.n_passage_bytes) for row in sorted(found)] == expected
+
+
+@pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
+def test_asking_for_passages_changes_no_span(spark, rows):
+    table = with_clashing_columns(documents(spark, rows))
+    assert marked(table, 400, passages=Passages(200, 50)) == Counter(brute_force(rows, 400))
+    with pytest.raises(ValueError, match="must not be greater"):
+        mark_repeats(table, 100, passages=Passages(200, 50))
